@@ -39,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--scheme", type=Path, metavar="FILE", help="JSON file of rules that differ from the defaults")
     run.add_argument("--set", type=_job_option, action="append", default=[], metavar="NAME=VALUE", help="job option")
     run.add_argument("--files-per-batch", type=int, metavar="N", help="most files in one batch of a streaming job")
+    run.add_argument("--use-stored", action="store_true", help="report on the tables of the last monthly update")
     run.add_argument("--export", metavar="NAME", help="also export the whole result as CSV under this name")
     return parser
 
@@ -56,11 +57,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     if unknown := set(options) - set(inspect.getfullargspec(job).kwonlyargs):
         parser.error(f"{arguments.job} has no option {', '.join(sorted(unknown))}")
     scheme = Scheme.from_json(arguments.scheme.read_text(encoding="utf-8")) if arguments.scheme else Scheme()
+    settings = Settings(arguments.output, scheme, arguments.files_per_batch, arguments.use_stored)
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("scorefold").setLevel(logging.INFO)
     spark = build_session()
-    result = job(spark, arguments.input, Settings(arguments.output, scheme, arguments.files_per_batch), **options)
+    result = job(spark, arguments.input, settings, **options)
     if arguments.export:
         result = csv_export(Warehouse(spark, arguments.output), arguments.export, stage(result))
     result.show()

@@ -18,6 +18,7 @@ class Scheme:
         first_year: Calendar year in which the first reported fiscal year starts.
         current_year: Calendar year in which the open fiscal year starts. Earlier years are closed.
         fiscal_start_month: Calendar month in which a fiscal year starts.
+        leap_day_periods: Whether February of a leap year is keyed on the 29th. By default only the 28th is loaded.
         system_user: Account of the automatic extraction. Its rows count even if not marked as the newest version.
         excluded_labels: Labels that are submitted beside the right one and would count twice.
         trend_weights: Weights of the changes from period to period in the trend, newest first.
@@ -30,6 +31,7 @@ class Scheme:
     first_year: int = 2022
     current_year: int = 2023
     fiscal_start_month: int = 4
+    leap_day_periods: bool = False
     system_user: str = "cro-processor"
     excluded_labels: Sequence[str] = ("Inscope bookings",)
     trend_weights: Sequence[float] = (3, 2, 1)
@@ -51,11 +53,18 @@ class Scheme:
         """Read a JSON object whose keys are attribute names. Attributes left out keep their defaults."""
         return cls(**json.loads(text))
 
+    def _month_end(self, year: int, month: int) -> int:
+        day = 28 if month == 2 and not self.leap_day_periods else calendar.monthrange(year, month)[1]
+        return year * 10_000 + month * 100 + day
+
     def periods_of(self, year: int) -> tuple[int, ...]:
-        """The twelve period keys of a fiscal year: month ends, with February on the 28th even in a leap year."""
+        """The twelve periods of a fiscal year, each as the ``yyyyMMdd`` key of its last day."""
         first = self.fiscal_start_month - 1
-        months = [(year + index // 12, index % 12 + 1) for index in range(first, first + 12)]
-        return tuple(y * 10_000 + m * 100 + (28 if m == 2 else calendar.monthrange(y, m)[1]) for y, m in months)
+        return tuple(self._month_end(year + index // 12, index % 12 + 1) for index in range(first, first + 12))
+
+    def year_before(self, period: int) -> int:
+        """The period of the same calendar month one year earlier."""
+        return self._month_end(period // 10_000 - 1, period // 100 % 100)
 
     @property
     def periods(self) -> tuple[int, ...]:
@@ -63,6 +72,11 @@ class Scheme:
         years = range(self.first_year, self.current_year + 1)
         return tuple(period for year in years for period in self.periods_of(year))
 
+    @property
+    def open_year_periods(self) -> tuple[int, ...]:
+        """The periods of the open year."""
+        return self.periods_of(self.current_year)
+
     @property
     def last_year_periods(self) -> tuple[int, ...]:
         """The periods of the latest closed year."""
@@ -93,11 +107,18 @@ class Settings:
             folder that lasts as long as the Spark application.
         scheme: The rules to apply.
         files_per_batch: Most files that a streaming job takes in one micro-batch; by default all that have arrived.
+        use_stored: Whether to report on the feed and lookups that the monthly update has stored in ``output_dir``,
+            and not on those in the input folder. Jobs that load these tables always read the input folder.
     """
 
     output_dir: str | None = None
     scheme: Scheme = field(default_factory=Scheme)
     files_per_batch: int | None = None
+    use_stored: bool = False
+
+    def __post_init__(self) -> None:
+        if self.use_stored and not self.output_dir:
+            raise ValueError("use_stored needs an output_dir")
 
 
 DEFAULTS = Settings()

@@ -15,7 +15,8 @@ from importlib.resources import files
 
 @cache
 def _statements() -> dict[str, str]:
-    paths = (path for package in ("plans", "streaming") for path in files("scorefold").joinpath(package, "sql").iterdir())
+    folders = (files("scorefold").joinpath(package, "sql") for package in ("plans", "streaming"))
+    paths = (path for folder in folders for path in folder.iterdir())
     return {path.name.removesuffix(".sql"): path.read_text(encoding="utf-8") for path in paths}
 
 

@@ -58,3 +58,8 @@ def next_day_key(key: Column) -> Column:
     day = F.when(key.between(10_000_101, 99_991_230), F.try_to_date(key.cast("string"), "yyyyMMdd"))
     following = F.date_add(day, 1)
     return F.year(following) * 10_000 + F.month(following) * 100 + F.dayofmonth(following)
+
+
+def days_after(period: Column, day: Column) -> Column:
+    """The number of days from the end of a period to a date."""
+    return F.datediff(day, F.make_date(_year(period), _month(period), period % 100))

@@ -26,9 +26,14 @@ def spell_covers(day: Column | int | None) -> Column:
     return (F.col("start_rel") <= day) & _lasts_until("end_rel", day)
 
 
+def is_open(day: int | None) -> Column:
+    """Whether a network has not closed before a day. One that has yet to open counts as open."""
+    return _lasts_until("close_date", day)
+
+
 def open_as_of(networks: DataFrame, as_of: int | None) -> DataFrame:
-    """The networks that have not closed before a day. Those that have yet to open are among them."""
-    return networks.where(_lasts_until("close_date", as_of))
+    """The networks that are open on a day."""
+    return networks.where(is_open(as_of))
 
 
 def active_as_of(spells: DataFrame, as_of: int | None) -> DataFrame:
@@ -42,10 +47,14 @@ def attach_members(networks: DataFrame, spells: DataFrame) -> DataFrame:
     return members.select(*_NETWORK, *_PRACTICE)
 
 
+def area_entries(areas: DataFrame) -> DataFrame:
+    """Each distinct way in which the area lookup names and places a sub-area."""
+    return areas.select("subicb_cd", "subicb_nm", *_PARENTS).distinct()
+
+
 def attach_hierarchy(df: DataFrame, areas: DataFrame) -> DataFrame:
-    """Add the area and region of each row's sub-area, once per distinct way that the area lookup describes it."""
-    entries = areas.select("subicb_cd", "subicb_nm", *_PARENTS).distinct()
-    return df.join(entries.drop("subicb_nm"), "subicb_cd", "left")
+    """Add the area and region of each row's sub-area, once per entry that the area lookup has for it."""
+    return df.join(area_entries(areas).drop("subicb_nm"), "subicb_cd", "left")
 
 
 def attach_population(members: DataFrame, patient_lists: DataFrame) -> DataFrame:

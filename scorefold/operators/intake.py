@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorefold.config import Scheme
-from scorefold.functions.fiscal import fiscal_year_label
+from scorefold.functions.arithmetic import null_safe_divide
+from scorefold.functions.fiscal import days_after, fiscal_year_label
 from scorefold.functions.parsing import strict_date, yn_to_number
-from scorefold.operators.feed import SCORED_TYPES, is_accepted, is_automatic, is_current
+from scorefold.operators.feed import SCORED_TYPES, is_accepted, is_automatic, is_current, pivot_measures
 from scorefold.operators.labels import LABEL_KEY
 from scorefold.operators.relational import join_null_safe
 
@@ -61,15 +63,25 @@ def unseen_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     return join_null_safe(arrived.distinct(), comparable, arrived.columns, "left_anti")
 
 
-def double_counted(feed: DataFrame, system_user: str) -> DataFrame:
-    """The values that have both a newest version and an automatic row that was not marked as such. Both count."""
-    kinds = {"current": is_current(), "leftover": is_automatic(system_user) & ~is_current()}
+def _accepted_versions(feed: DataFrame, system_user: str) -> DataFrame:
+    """Rows and amounts per value: of its newest version, and of automatic rows that are not marked as that."""
+    kinds = {"current": is_current(), "leftover": ~is_current()}
     accepted = feed.where(is_accepted(system_user) & F.isnotnull("field_name"))
-    counted = accepted.groupBy(*VALUE_KEY).agg(
+    return accepted.groupBy(*VALUE_KEY).agg(
         *(F.count_if(is_kind).alias(f"{kind}_rows") for kind, is_kind in kinds.items()),
         *(F.sum(F.when(is_kind, F.col("amount"))).alias(f"{kind}_amount") for kind, is_kind in kinds.items()),
     )
-    return counted.where(F.least("current_rows", "leftover_rows") > 0)
+
+
+def double_counted(feed: DataFrame, system_user: str) -> DataFrame:
+    """The values that have both a newest version and a leftover automatic row. The report counts both."""
+    return _accepted_versions(feed, system_user).where(F.least("current_rows", "leftover_rows") > 0)
+
+
+def single_counted(feed: DataFrame, system_user: str) -> DataFrame:
+    """The ``amount`` of each accepted value, if leftover automatic rows counted only where there is no other."""
+    amount = F.when(F.col("current_rows") > 0, F.col("current_amount")).otherwise(F.col("leftover_amount"))
+    return _accepted_versions(feed, system_user).select(*VALUE_KEY, amount.alias("amount"))
 
 
 def timeliness(feed: DataFrame) -> DataFrame:
@@ -77,8 +89,7 @@ def timeliness(feed: DataFrame) -> DataFrame:
 
     The percentiles are exact. Spark keeps one counter per distinct delay, and the calendar bounds those.
     """
-    first_day = F.min(strict_date(F.col("submit_date")))
-    delay = F.datediff(first_day, F.to_date(F.col("ach_date").cast("string"), "yyyyMMdd"))
+    delay = days_after(F.col("ach_date"), F.min(strict_date(F.col("submit_date"))))
     delays = feed.groupBy("ach_date", "org_code", "ind_code").agg(delay.alias("delay")).where(F.isnotnull("delay"))
     percentiles = (
         F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY delay)").cast("int").alias(name)
@@ -92,6 +103,27 @@ def timeliness(feed: DataFrame) -> DataFrame:
     )
 
 
+def maturity(scored: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """The national figures that typed feed rows gave within so many days of a period's end, beside the final ones.
+
+    A row without a readable submit date counts only towards the final figures.
+    """
+    delay = days_after(F.col("ach_date"), strict_date(F.col("submit_date")))
+    per_day = pivot_measures(scored, ["ach_date", "ind_code", "submit_date"], ["NUM", "DEN"]).withColumn("delay", delay)
+    in_time = F.col("delay") <= F.col("within_days")
+    num_known, den_known = (F.sum(F.when(in_time, F.col(name))) for name in ("num", "den"))
+    return (
+        per_day.withColumn("within_days", F.explode(F.lit(list(horizons))))
+        .groupBy("ach_date", F.col("ind_code").alias("ncd_cd"), "within_days")
+        .agg(
+            den_known.alias("den_known"),
+            null_safe_divide(F.zeroifnull(den_known), F.sum("den")).alias("den_share"),
+            null_safe_divide(num_known, den_known).alias("early_rate"),
+            null_safe_divide(F.sum("num"), F.sum("den")).alias("final_rate"),
+        )
+    )
+
+
 def daily_intake(raw: DataFrame, system_user: str) -> DataFrame:
     """The number of raw rows, superseded rows and unreadable values per day of submission and channel."""
     day = strict_date(F.col("submit_date")).alias("submit_day")

@@ -83,7 +83,7 @@ def _period_effects(rates: DataFrame, periods: Sequence[int]) -> DataFrame:
     return small_table(rates.sparkSession, effects, "ach_date int, ind_cd string, overall_mean double, effect double")
 
 
-def estimate_missing_rates(panel: DataFrame, grid: Grid) -> DataFrame:
+def estimate_missing_rates(grid: Grid, panel: DataFrame) -> DataFrame:
     """Fill each gap of a stored panel with its indicator's mean plus an effect of its network and one of its period.
 
     The effects are the exact least-squares solution with a ridge penalty of 1, found in two passes over the panel.

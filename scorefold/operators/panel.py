@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scorefold.functions.scoring import achievement_rate, submit_status
 from scorefold.operators.hierarchy import listings
-from scorefold.operators.relational import collect_bounded, filter_values, lookup, sums
+from scorefold.operators.relational import collect_bounded, filter_values, sums
 from scorefold.schemas import GROUP_KEY, MEASURES, UNIT_KEY
 
 _MAX_INDICATORS = 1_000
@@ -43,10 +43,6 @@ class Grid:
         """The grid of the newest periods. They need not be consecutive months."""
         return replace(self, periods=self.periods[-count:])
 
-    def only(self, periods: Collection[int | None]) -> Grid:
-        """The grid of those of its periods that are also in ``periods``."""
-        return replace(self, periods=tuple(period for period in self.periods if period in periods))
-
     def period_array(self) -> Column:
         """The periods as an array literal."""
         return F.lit(list(self.periods)).cast("array<int>")
@@ -66,21 +62,28 @@ def scheme_indicators(scheme_info: DataFrame) -> dict[str, str]:
     return dict(sorted(collect_bounded(scheme_info.select("ncd_cd", "pcg_cd"), _MAX_INDICATORS, "scheme_info")))
 
 
-def scaffold(entities: DataFrame, grid: Grid) -> DataFrame:
+def observed_codes(measures: DataFrame, periods: Sequence[int]) -> dict[int, list[str]]:
+    """The source codes that have measures in each of some periods. Cleaning lets only the scheme's few through."""
+    pairs = filter_values(measures, {"ach_date": periods}).select("ach_date", "ncd_cd").distinct()
+    found = collect_bounded(pairs, len(periods) * _MAX_INDICATORS, "The list of observed periods and codes")
+    return {period: [row.ncd_cd for row in found if row.ach_date == period] for period in periods}
+
+
+def scaffold(grid: Grid, entities: DataFrame) -> DataFrame:
     """Repeat each row for every period and indicator of the grid, in place and without a join."""
     by_period = entities.select("*", F.explode(grid.period_array()).alias("ach_date"))
     return by_period.select("*", F.explode(grid.indicator_map()).alias("ncd_cd", "ind_cd"))
 
 
-def restrict_to_grid(measures: DataFrame, grid: Grid) -> DataFrame:
+def restrict_to_grid(grid: Grid, measures: DataFrame) -> DataFrame:
     """The practice measures of the grid's periods and indicators, with the report code in ``ind_cd``."""
     kept = filter_values(measures, {"ach_date": grid.periods, "ncd_cd": grid.indicators})
     return kept.withColumn("ind_cd", F.try_element_at(grid.indicator_map(), "ncd_cd"))
 
 
-def densify(roster: DataFrame, measures: DataFrame, grid: Grid) -> DataFrame:
+def densify(grid: Grid, roster: DataFrame, measures: DataFrame) -> DataFrame:
     """One row per roster row, period and indicator, with what the practice submitted or else nulls."""
-    return lookup(scaffold(roster, grid), filter_values(measures, {"ach_date": grid.periods}), UNIT_KEY)
+    return scaffold(grid, roster).join(filter_values(measures, {"ach_date": grid.periods}), list(UNIT_KEY), "left")
 
 
 def with_submit_status(panel: DataFrame) -> DataFrame:
@@ -93,14 +96,14 @@ def with_rate(panel: DataFrame) -> DataFrame:
     return panel.withColumn("p_ind_ach", achievement_rate(F.col("num"), F.col("den")))
 
 
-def fact_unit_data(measures: DataFrame, organisation: DataFrame, grid: Grid) -> DataFrame:
+def fact_unit_data(grid: Grid, measures: DataFrame, organisation: DataFrame) -> DataFrame:
     """The practice panel. A submission shows once per listing of its practice, and a gap shows once.
 
     The listings of a practice are counted and cut into lots, so no single row has to expand to all its copies.
     """
     counted = organisation.groupBy("gp_cd").agg(F.greatest(F.count("gp_cd"), F.lit(1)).alias("listings"))
     lots = counted.withColumn("first_copy", F.explode(F.sequence(F.lit(1), "listings", F.lit(_COPIES_PER_ROW))))
-    cells = densify(lots, measures.withColumn("received", F.lit(True)), grid)
+    cells = densify(grid, lots, measures.withColumn("received", F.lit(True)))
 
     received, first_copy = F.col("received"), F.col("first_copy")
     last_copy = F.when(received, F.least("listings", first_copy + (_COPIES_PER_ROW - 1))).otherwise(1)
@@ -108,9 +111,9 @@ def fact_unit_data(measures: DataFrame, organisation: DataFrame, grid: Grid) ->
     return with_submit_status(copies.select("ach_date", "gp_cd", "ind_cd", *MEASURES))
 
 
-def enrich_submissions(measures: DataFrame, memberships: DataFrame, grid: Grid) -> DataFrame:
+def enrich_submissions(grid: Grid, measures: DataFrame, memberships: DataFrame) -> DataFrame:
     """What each practice contributes to each of its networks: its counts, times its listings in that network."""
-    joined = restrict_to_grid(measures, grid).join(memberships, "gp_cd")
+    joined = restrict_to_grid(grid, measures).join(memberships, "gp_cd")
     times = F.col("listings")
     return joined.select(*GROUP_KEY, "gp_cd", *((F.col(name) * times).alias(name) for name in MEASURES))
 
@@ -125,7 +128,7 @@ def rollup_to_group(contributions: DataFrame) -> DataFrame:
     return contributions.groupBy(*GROUP_KEY).agg(*sums(*MEASURES))
 
 
-def group_panel(contributions: DataFrame, networks: DataFrame, grid: Grid) -> DataFrame:
+def group_panel(grid: Grid, contributions: DataFrame, networks: DataFrame) -> DataFrame:
     """The network panel. Empty cells go into the same sum as the contributions, which saves joining the two."""
-    empty_cells = scaffold(networks.select("pcn_cd"), grid).select(*GROUP_KEY)
+    empty_cells = scaffold(grid, networks.select("pcn_cd")).select(*GROUP_KEY)
     return with_submit_status(rollup_to_group(contributions.unionByName(empty_cells, allowMissingColumns=True)))

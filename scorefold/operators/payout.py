@@ -29,10 +29,16 @@ FACT_COLUMNS = (
 )
 
 
-def group_population(members: DataFrame, patient_lists: DataFrame) -> DataFrame:
-    """``pcn_list``, the population of each network that has a patient list. A member counts once per spell."""
+def member_population(members: DataFrame, patient_lists: DataFrame) -> DataFrame:
+    """Add to each member's row ``pats``, the total of its patient list."""
     per_practice = patient_lists.groupBy("gp_cd").agg(*sums("pats"))
-    return lookup(members, per_practice, ["gp_cd"], "inner").groupBy("pcn_cd").agg(F.sum("pats").alias("pcn_list"))
+    return lookup(members.where(F.isnotnull("gp_cd")), per_practice, ["gp_cd"])
+
+
+def group_population(members: DataFrame, patient_lists: DataFrame) -> DataFrame:
+    """``pcn_list``, the population of each network for which it is known. A member counts once per spell."""
+    known = member_population(members, patient_lists).where(F.isnotnull("pats"))
+    return known.groupBy("pcn_cd").agg(F.sum("pats").alias("pcn_list"))
 
 
 def mean_group_population(populations: DataFrame) -> DataFrame:

@@ -29,9 +29,9 @@ class ReconciliationError(RuntimeError):
     """Reported totals cannot be explained by submitted ones."""
 
 
-def reconcile_totals(measures: DataFrame, organisation: DataFrame, panel: DataFrame, grid: Grid) -> DataFrame:
+def reconcile_totals(grid: Grid, measures: DataFrame, organisation: DataFrame, panel: DataFrame) -> DataFrame:
     """Submitted and reported denominators, and what practices listed never or repeatedly make of the difference."""
-    listed = restrict_to_grid(measures, grid).join(listings(organisation), "gp_cd", "left")
+    listed = restrict_to_grid(grid, measures).join(listings(organisation), "gp_cd", "left")
     den, times = F.col("den"), F.col("listings")
     parts = {"submitted_den": den, "dropped_den": F.when(times.isNull(), den), "repeated_den": den * (times - 1)}
     submitted = listed.groupBy(*NATIONAL_KEY).agg(*(F.sum(part).alias(name) for name, part in parts.items()))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorefold.operators.panel import Grid, densify
-from scorefold.operators.relational import left_join_many
+from scorefold.operators.relational import left_join_many, splittable
 from scorefold.schemas import MEASURES
 
 FLAGS = ("num_zero", "num_null", "den_zero", "den_null")
@@ -35,43 +35,43 @@ def alert_kind() -> Column:
     )
 
 
-def fact_data_quality(measures: DataFrame, organisation: DataFrame, grid: Grid) -> DataFrame:
+def fact_data_quality(grid: Grid, measures: DataFrame, organisation: DataFrame) -> DataFrame:
     """What each row of the hierarchy submitted for each cell of the grid, with flags for zeros and gaps."""
     member = ("pcn_cd", "pcn_nm", "gp_cd", "gp_nm")
-    expected = densify(organisation.select(*member), measures, grid)
+    expected = densify(grid, organisation.select(*member), splittable(measures))
     m_past = grid.offset(F.col("ach_date")).alias("m_past")
     return quality_flags(expected.select(*member, "ind_cd", m_past, "ach_date", *MEASURES))
 
 
-def current_practices(organisation: DataFrame, *attributes: str) -> DataFrame:
-    """Each practice of the hierarchy once, or once per value of further attributes."""
-    return organisation.where(F.isnotnull("gp_cd")).select("gp_cd", *attributes).distinct()
+def current_practices(members: DataFrame, *attributes: str) -> DataFrame:
+    """Each member practice once, or once per value of further attributes."""
+    return members.where(F.isnotnull("gp_cd")).select("gp_cd", *attributes).distinct()
 
 
-def expected_submissions(practices: DataFrame, measures: DataFrame, grid: Grid) -> DataFrame:
+def expected_submissions(grid: Grid, practices: DataFrame, measures: DataFrame) -> DataFrame:
     """The flagged cells of some practices, for the indicators that have a report code."""
-    return quality_flags(densify(practices, measures, grid).where(F.isnotnull("ind_cd")))
+    return quality_flags(densify(grid, practices, measures).where(F.isnotnull("ind_cd")))
 
 
 def _flag_counts(*flags: str) -> list[Column]:
     return [F.count("*").alias("practices"), *(F.count_if(flag).alias(f"{flag}_count") for flag in flags)]
 
 
-def completeness_by_area(measures: DataFrame, organisation: DataFrame, grid: Grid) -> DataFrame:
+def completeness_by_area(grid: Grid, measures: DataFrame, organisation: DataFrame) -> DataFrame:
     """Zero and missing submissions per period, area and indicator. A practice counts once in each of its areas."""
-    cells = expected_submissions(current_practices(organisation, "icb_cd"), measures, grid)
+    cells = expected_submissions(grid, current_practices(organisation, "icb_cd"), measures)
     complete = ~(F.col("num_null") | F.col("den_null"))
     return cells.groupBy("ach_date", "icb_cd", "ind_cd").agg(
         *_flag_counts(*FLAGS), F.avg(complete.cast("int")).alias("complete_share")
     )
 
 
-def supplier_quality(measures: DataFrame, organisation: DataFrame, suppliers: DataFrame, grid: Grid) -> DataFrame:
+def supplier_quality(grid: Grid, measures: DataFrame, members: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Zero and missing denominators per period, supplier and indicator. Case and padding of names are ignored."""
     named = suppliers.select("gp_cd", F.lower(F.trim("supplier_nm")).alias("supplier_key"))
     named = named.where(F.col("supplier_key") != "").distinct()
-    customers = left_join_many(current_practices(organisation), named, "gp_cd")
-    cells = expected_submissions(customers.fillna({"supplier_key": UNKNOWN_SUPPLIER}), measures, grid)
+    customers = left_join_many(current_practices(members), named, "gp_cd")
+    cells = expected_submissions(grid, customers.fillna({"supplier_key": UNKNOWN_SUPPLIER}), splittable(measures))
     return cells.groupBy("ach_date", "supplier_key", "ind_cd").agg(
         *_flag_counts("den_null", "den_zero"), F.avg(F.col("den_null").cast("int")).alias("missing_share")
     )
@@ -81,9 +81,9 @@ def _status(den: Column) -> Column:
     return F.when(den.isNull(), "missing").when(den == 0, "zero").otherwise("reported")
 
 
-def status_changes(measures: DataFrame, organisation: DataFrame, grid: Grid) -> DataFrame:
+def status_changes(grid: Grid, measures: DataFrame, members: DataFrame) -> DataFrame:
     """The practices and indicators whose denominator moved between missing, zero and reported in the latest period."""
-    cells = expected_submissions(current_practices(organisation), measures, grid.last_n_periods(2))
+    cells = expected_submissions(grid.last_n_periods(2), current_practices(members), measures)
     is_latest, den = F.col("ach_date") == grid.latest, F.col("den")
     sides = {"before": ~is_latest, "now": is_latest}
     paired = cells.groupBy("gp_cd", "ind_cd").agg(
@@ -97,9 +97,9 @@ def status_changes(measures: DataFrame, organisation: DataFrame, grid: Grid) ->
     return changed.select("gp_cd", "ind_cd", "status_before", "status_now", "den_before", "den_now")
 
 
-def missing_streaks(measures: DataFrame, organisation: DataFrame, grid: Grid, min_length: int = 2) -> DataFrame:
+def missing_streaks(grid: Grid, measures: DataFrame, members: DataFrame, min_length: int = 2) -> DataFrame:
     """The runs of observed periods in which a current practice sent no denominator for an indicator."""
-    gaps = expected_submissions(current_practices(organisation), measures, grid).where("den_null")
+    gaps = expected_submissions(grid, current_practices(members), measures).where("den_null")
     # Along a run, a period's place in the grid and its place among the gaps rise in step.
     gap_number = F.row_number().over(Window.partitionBy("gp_cd", "ind_cd").orderBy("ach_date"))
     streaks = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorefold.functions.fiscal import next_day_key
@@ -37,6 +37,33 @@ def merge_spells(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return paired.select(*SPELL_KEY, *values, kind.otherwise("updated").alias("change_kind"))
 
 
+def network_changes(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """One row for each thing that a new edition changes about a network, with the old and the new value as text.
+
+    Of several rows for one network, the one that closes last counts.
+    """
+    kinds = {"pcn_nm": "renamed", "subicb_cd": "moved", "close_date": "close_date_changed"}
+
+    def packed(networks: DataFrame, side: str) -> DataFrame:
+        order = [F.desc_nulls_first("close_date"), F.desc("pcn_nm"), F.desc("subicb_cd")]
+        entry = F.struct(*(F.col(name).cast("string").alias(name) for name in kinds))
+        return first_per_key(networks.dropna(subset=["pcn_cd"]), ["pcn_cd"], order).select("pcn_cd", entry.alias(side))
+
+    old, new = F.col("old"), F.col("new")
+
+    def change(kind: str, name: str, applies: Column) -> Column:
+        return F.when(applies, F.struct(F.lit(kind), old[name].alias("old_value"), new[name].alias("new_value")))
+
+    in_both = old.isNotNull() & new.isNotNull()
+    changes = F.array(
+        change("added", "pcn_nm", old.isNull()),
+        change("dropped", "pcn_nm", new.isNull()),
+        *(change(kind, name, in_both & ~old[name].eqNullSafe(new[name])) for name, kind in kinds.items()),
+    )
+    paired = packed(current, "old").join(packed(incoming, "new"), "pcn_cd", "full")
+    return paired.select("pcn_cd", F.inline(F.array_compact(changes)).alias("change_kind", "old_value", "new_value"))
+
+
 def membership_overlaps(spells: DataFrame) -> DataFrame:
     """The spans in which a practice is in two networks at once.
 

@@ -69,13 +69,18 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows, of which many may share a key, to a summary of any size that was aggregated on the same keys.
+def splittable(summary: DataFrame) -> DataFrame:
+    """Prepare a summary for a join on its own keys with rows of which very many may share a key.
 
     Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle. A summary would
     reuse the shuffle of its aggregation instead, so its partitioning is dropped by a coalesce that merges nothing.
     """
-    return rows.join(summary.coalesce(_UNREACHED_PARTITION_COUNT), list(keys), how)
+    return summary.coalesce(_UNREACHED_PARTITION_COUNT)
+
+
+def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows, of which very many may share a key, to a summary of any size with one row per key."""
+    return rows.join(splittable(summary), list(keys), how)
 
 
 def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
@@ -119,9 +124,9 @@ def preview(df: DataFrame, count: int = 10, order_by: Sequence[Column | str] = (
     return (df.orderBy(*order_by) if order_by else df).limit(count)
 
 
-def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few rows that are at hand. Passed through Arrow, they reach the plan without a Python worker."""
-    columns = StructType.fromDDL(schema)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.table({name: [row[index] for row in rows] for index, name in enumerate(columns.names)})
     return spark.createDataFrame(table, columns)
 

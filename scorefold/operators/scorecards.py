@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorefold.functions.arithmetic import null_safe_divide
-from scorefold.functions.fiscal import year_month_key
+from scorefold.functions.fiscal import fiscal_year, year_month_key
 from scorefold.functions.parsing import displayed_number
 from scorefold.functions.scoring import NO_RATE_BAND, TOP_BAND, points_band
 from scorefold.operators.benchmarks import attach_benchmark
 from scorefold.operators.order_statistics import SLICE, ordered_slices, with_running_total
 from scorefold.operators.panel import with_rate
-from scorefold.operators.payout import money, score
-from scorefold.operators.relational import join_null_safe, sums, top_per_key
+from scorefold.operators.payout import member_population, money, score
+from scorefold.operators.relational import join_null_safe, lookup, sums, top_per_key
 from scorefold.schemas import GROUP_KEY, NATIONAL_KEY
 from scorefold.sources.folders import stage
 
@@ -50,6 +50,43 @@ def earnings_statement(priced: DataFrame, networks: DataFrame) -> DataFrame:
     return networks.select("pcn_cd", "pcn_nm").join(totals, "pcn_cd")
 
 
+def practice_shares(priced: DataFrame, members: DataFrame, patient_lists: DataFrame) -> DataFrame:
+    """Divide each network's money in one period among its practices, in proportion to their populations."""
+    networks = priced.groupBy("pcn_cd", "ach_date", "pcn_list").agg(*sums("payout", "payout_proj"))
+    sizes = member_population(members, patient_lists).groupBy("pcn_cd", "gp_cd").agg(F.sum("pats").alias("list_size"))
+    share = F.zeroifnull(null_safe_divide("list_size", "pcn_list"))
+    return lookup(sizes, networks, ["pcn_cd"], "inner").select(
+        *("ach_date", "pcn_cd", "gp_cd", "list_size"),
+        share.alias("list_share"),
+        *((F.col(name) * share).alias(name) for name in ("payout", "payout_proj")),
+    )
+
+
+def payout_movement(priced: DataFrame, start_month: int = 4) -> DataFrame:
+    """Split each payout's change since the previous period of its fiscal year into three parts that add up.
+
+    If a submission is missing on either side, all of it comes from that. Otherwise the change in points is valued at
+    the old prevalence, and the change in prevalence at the new points.
+    """
+    series = Window.partitionBy("pcn_cd", "ind_cd", fiscal_year(F.col("ach_date"), start_month)).orderBy("ach_date")
+    state = F.struct("ach_date", "payout", "p_pts_ach", money(F.lit(1.0)).alias("full_value"))
+    now, prior = F.col("now"), F.col("prior")
+    paired = priced.withColumn("now", state).withColumn("prior", F.lag(now).over(series)).where(prior.isNotNull())
+
+    change = F.zeroifnull(now["payout"]) - F.zeroifnull(prior["payout"])
+    has_gap = now["payout"].isNull() | prior["payout"].isNull()
+    from_points = (now["p_pts_ach"] - prior["p_pts_ach"]) * prior["full_value"]
+    from_prevalence = (now["full_value"] - prior["full_value"]) * now["p_pts_ach"]
+    return paired.select(
+        *GROUP_KEY,
+        prior["ach_date"].alias("prior_date"),
+        change.alias("payout_change"),
+        F.when(has_gap, change).otherwise(0.0).alias("from_submission"),
+        F.when(has_gap, 0.0).otherwise(from_points).alias("from_points"),
+        F.when(has_gap, 0.0).otherwise(from_prevalence).alias("from_prevalence"),
+    )
+
+
 def budget_outlook(priced: DataFrame, scheme_info: DataFrame) -> DataFrame:
     """Money per indicator and period against the scheme's budget, and the part that rests on imputed rates."""
     imputed = F.sum(F.when(F.isnull("p_ind_ach"), F.col("payout_proj"))).alias("imputed_payout_proj")

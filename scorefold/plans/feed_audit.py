@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorefold.config import DEFAULTS, Settings
-from scorefold.operators import intake, labels
+from scorefold.operators import feed, intake, labels
+from scorefold.operators.restatement import payout_changes
 from scorefold.plans.report import Report
+from scorefold.session import run_together
 
 
 def feed_rejection_ledger(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -24,6 +28,25 @@ def double_counted_submissions(spark: SparkSession, input_dir: str, settings: Se
     return intake.double_counted(report.feed, report.scheme.system_user)
 
 
+def double_count_payout_impact(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how rates and payouts would change if a correction replaced the automatic submission that it corrects."""
+    report = Report.open(spark, input_dir, settings)
+    scheme, grid = report.scheme, report.grid
+    values = intake.single_counted(report.feed, scheme.system_user)
+    mended = report.given(feed=report.feed, clean=feed.scored_measures(values, report.read("measure_map"), scheme))
+    old, new = run_together(spark, lambda: report.performance(grid), lambda: mended.performance(grid))
+    return payout_changes(old.priced_actuals, new.priced_actuals)
+
+
+def submission_maturity(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, *, horizons: Sequence[int] = (3, 7, 14, 30, 60)
+) -> DataFrame:
+    """Show how complete the national figures are some days after the month end, as a guide to when to publish."""
+    report = Report.open(spark, input_dir, settings)
+    accepted = feed.accepted_submissions(report.feed, report.scheme.system_user)
+    return intake.maturity(feed.scored_measures(accepted, report.read("measure_map"), report.scheme), horizons)
+
+
 def submission_timeliness(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how many days after the month end practices first submit, per period and indicator."""
     return intake.timeliness(Report.open(spark, input_dir, settings).feed)

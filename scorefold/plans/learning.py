@@ -15,22 +15,22 @@ from scorefold.sources.folders import stage
 def learn_year_end_rate(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn from last year how a network's rate in this month foretells its final rate, and forecast this year's."""
     report = Report.open(spark, input_dir, settings)
-    latest, year_end = report.grid.latest, report.scheme.cutoff
-    year_before = None if latest is None else latest - 10_000
-    panel = report.panel(report.grid.only([latest, year_before, year_end]))
+    latest, year_end = report.recent_grid(1).latest, report.scheme.cutoff
+    year_before = None if latest is None else report.scheme.year_before(latest)
+    panel = report.panel(report.grid_within([latest, year_before, year_end]))
     return models.year_end_regression(panel, latest, year_before, year_end)
 
 
 def learn_missing_rates(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate missing network rates from network and period effects, which follow the season as a mean does not."""
     report = Report.open(spark, input_dir, settings)
-    return models.estimate_missing_rates(stage(report.panel()), report.grid)
+    return models.estimate_missing_rates(report.grid, stage(report.panel()))
 
 
 def predict_missed_submission(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn which practices are likely to miss a period, so that they can be reminded, and score the latest one."""
     report = Report.open(spark, input_dir, settings)
-    cells = densify(current_practices(report.members), report.measures, report.grid)
+    cells = densify(report.grid, current_practices(report.members), report.measures)
     return models.predict_missed_submissions(cells, report.grid.latest)
 
 
@@ -39,5 +39,5 @@ def cluster_peer_groups(
 ) -> DataFrame:
     """Cluster networks into peer groups with similar rates at the end of last year, for a fair comparison."""
     report = Report.open(spark, input_dir, settings)
-    year_end = report.grid.only([report.scheme.cutoff])
+    year_end = report.grid_within([report.scheme.cutoff])
     return peers.peer_groups(report.panel(year_end), year_end.report_codes, count)

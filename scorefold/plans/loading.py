@@ -14,30 +14,19 @@ from scorefold.operators.feed import ingest_single_period, with_amount
 from scorefold.operators.profiles import column_profile, table_profile
 from scorefold.operators.relational import union_all
 from scorefold.plans.report import Report
-from scorefold.schemas import EXTRACT_HEADINGS, RAW_FEED
+from scorefold.schemas import EXTRACT_HEADINGS, RAW_FEED, REPORT_LOOKUPS
 from scorefold.session import run_together
 from scorefold.sources import deliveries
 from scorefold.sources.csv_files import csv_scan_inferred, csv_scan_typed
 from scorefold.sources.folders import stage
 from scorefold.sources.warehouse import FeedTable, Warehouse
 
-REPORT_LOOKUPS = (
-    "care_networks",
-    "practice_spells",
-    "patient_lists",
-    "area_lookup",
-    "measure_map",
-    "scheme_info",
-    "projection_rules",
-    "system_suppliers",
-)
-
 _SheetReader = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
 def load_feed(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append the raw extract's rows of the scheme's codes and periods to the stored feed, and return that table."""
-    report = Report.open(spark, input_dir, settings)
+    report = Report.on_inputs(spark, input_dir, settings)
     return FeedTable(report.warehouse, report.scheme).append(report.feed)
 
 
@@ -48,7 +37,7 @@ def load_single_period(
 
     With ``period`` set to None, every row is loaded.
     """
-    report = Report.open(spark, input_dir, settings)
+    report = Report.on_inputs(spark, input_dir, settings)
     rows = ingest_single_period(report.read("submission_feed"), period)
     return FeedTable(report.warehouse, report.scheme, "period_feed").append(rows)
 
@@ -62,7 +51,7 @@ def checked_delivery(report: Report) -> DataFrame:
 
 def import_feed_archives(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Unpack the delivered archives into a stored table in which each row names the archive it came from."""
-    report = Report.open(spark, input_dir, settings)
+    report = Report.on_inputs(spark, input_dir, settings)
     table = FeedTable(report.warehouse, report.scheme, "delivered_feed", deliveries.DELIVERED_FEED)
     return table.append(checked_delivery(report))
 
@@ -71,15 +60,23 @@ def trial_load_archives(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, *, max_records: int = 100
 ) -> DataFrame:
     """Try out a delivery: show what the first records of each archive would load, without storing anything."""
-    report = Report.open(spark, input_dir, settings)
+    report = Report.on_inputs(spark, input_dir, settings)
     return deliveries.delivered_feed(report.read("feed_archives"), report.scheme, max_records)
 
 
+def _first_load(report: Report) -> DataFrame:
+    try:
+        return report.feed
+    except FileNotFoundError:
+        delivered = deliveries.delivered_feed(report.read("feed_archives"), report.scheme)
+        return delivered.where(F.col("ach_date") <= report.scheme.cutoff)
+
+
 def stored_feed(report: Report) -> FeedTable:
-    """The stored feed. The first time, it is filled from the raw extract."""
+    """The stored feed. It starts with the raw extract or, if there is none, with the closed years in the archives."""
     table = FeedTable(report.warehouse, report.scheme)
     if not table.exists():
-        table.create(report.feed)
+        table.create(_first_load(report))
     return table
 
 
@@ -94,18 +91,20 @@ def refresh_current_year(spark: SparkSession, input_dir: str, settings: Settings
 
     This is how late and corrected submissions get in. Running it again changes nothing.
     """
-    return refresh_feed(Report.open(spark, input_dir, settings))
+    return refresh_feed(Report.on_inputs(spark, input_dir, settings))
 
 
 def append_extract(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append the delivered archives to the stored feed without merging, and count the rows before and after."""
-    report = Report.open(spark, input_dir, settings)
+    report = Report.on_inputs(spark, input_dir, settings)
     table, delivered = run_together(spark, partial(stored_feed, report), partial(checked_delivery, report))
     keys = ["ach_date", "ind_code"]
     before = stage(table.read().groupBy(*keys).agg(F.count("*").alias("rows_before")))
-    after = table.append(delivered).groupBy(*keys)
-    counts = after.agg(F.count("*").alias("rows_after"), F.sum("amount").alias("amount_after")).join(before, keys, "left")
-    return counts.select(*keys, F.zeroifnull("rows_before").alias("rows_before"), "rows_after", "amount_after")
+    after = table.append(delivered).groupBy(*keys).agg(
+        F.count("*").alias("rows_after"), F.sum("amount").alias("amount_after")
+    )
+    counts = after.join(before, keys, "left").fillna({"rows_before": 0})
+    return counts.select(*keys, "rows_before", "rows_after", "amount_after")
 
 
 def store_sheet(report: Report, name: str, read_sheet: _SheetReader) -> DataFrame:
@@ -116,25 +115,25 @@ def store_sheet(report: Report, name: str, read_sheet: _SheetReader) -> DataFram
 
 def import_network_sheet(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the networks listed in the delivered register workbooks, plain or zipped."""
-    return store_sheet(Report.open(spark, input_dir, settings), "network_sheet", deliveries.network_sheet)
+    return store_sheet(Report.on_inputs(spark, input_dir, settings), "network_sheet", deliveries.network_sheet)
 
 
 def import_membership_sheet(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the membership spells listed in the delivered register workbooks, plain or zipped."""
-    return store_sheet(Report.open(spark, input_dir, settings), "membership_sheet", deliveries.membership_sheet)
+    return store_sheet(Report.on_inputs(spark, input_dir, settings), "membership_sheet", deliveries.membership_sheet)
 
 
 def store_supporting_tables(report: Report, lookups: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Store lookups, then the hierarchy and populations that they give as of the report's feed."""
     stored = report.warehouse.replace_all(lookups)
-    current = report.with_stored_lookups()
+    current = report.on_stored_lookups()
     derived = {"organisation": current.organisation, "unit_population": current.unit_population}
     return stored | report.warehouse.replace_all(derived)
 
 
 def load_supporting_tables(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the nine lookups, the hierarchy and the populations, and count the columns, rows and nulls of each."""
-    report = Report.open(spark, input_dir, settings)
+    report = Report.on_inputs(spark, input_dir, settings)
     stored = store_supporting_tables(report, {name: report.read(name) for name in (*REPORT_LOOKUPS, "local_returns")})
     return union_all(table_profile(table, name) for name, table in stored.items())
 
@@ -153,7 +152,7 @@ def build_unit_population(spark: SparkSession, input_dir: str, settings: Setting
 
 def clean_formatted_numbers(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read the counts and targets of local returns, which were exported as the spreadsheets displayed them."""
-    returns = Report.open(spark, input_dir, settings).read("local_returns")
+    returns = Report.on_inputs(spark, input_dir, settings).read("local_returns")
     sources = {"num": "num_text", "den": "den_text", "pca": "pca_text", "target_rate": "target_text"}
     numbers = (displayed_number(F.col(text)).alias(name) for name, text in sources.items())
     return returns.select("return_id", "gp_cd", "ind_cd", *numbers)

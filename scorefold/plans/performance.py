@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorefold.config import DEFAULTS, Settings
-from scorefold.operators import dimensions, forecast, payout, periods
+from scorefold.operators import benchmarks, dimensions, forecast, payout, periods
+from scorefold.operators.relational import stamp_scalar
 from scorefold.plans.report import Forecast, Report
 from scorefold.schemas import GROUP_KEY
 from scorefold.sources.folders import stage
@@ -40,12 +41,17 @@ def period_calendar(spark: SparkSession, input_dir: str, settings: Settings = DE
     return report.store("period_calendar", periods.period_calendar(report.clean, report.scheme.fiscal_start_month))
 
 
+def benchmark_rate(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Work out each indicator's national rate in every period, and the number of networks that it rests on."""
+    return benchmarks.benchmark_rate(Report.open(spark, input_dir, settings).panel())
+
+
 def benchmark_lags(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store each indicator's national rates of the latest periods, which stand in for networks that sent nothing."""
     report = Report.open(spark, input_dir, settings)
-    depth = report.scheme.lag_count
-    lags = forecast.benchmark_lags(report.panel(report.grid.last_n_periods(depth)), depth)
-    return report.store("benchmark_lags", lags.where(F.col("ach_date") == report.grid.latest).drop("ach_date"))
+    recent = report.forecast_grid
+    lags = forecast.benchmark_lags(report.panel(recent), report.scheme.lag_count)
+    return report.store("benchmark_lags", lags.where(F.col("ach_date") == recent.latest).drop("ach_date"))
 
 
 def audit_imputation(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,6 +74,17 @@ def group_achievement(spark: SparkSession, input_dir: str, settings: Settings =
     return report.store("group_achievement", achievement.select(*GROUP_KEY, *actual, *projected))
 
 
+def group_population(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Work out the population of each open network for which it is known, beside the national mean."""
+    populations = Report.open(spark, input_dir, settings).group_population
+    return stamp_scalar(populations, "nat_avg_list", payout.mean_group_population(populations))
+
+
+def benchmark_prevalence(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Work out the national number of eligible cases per head, for each period and indicator."""
+    return benchmarks.benchmark_prevalence(Report.open(spark, input_dir, settings).sized_panel())
+
+
 def payout_adjustments(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Work out the factors for population and prevalence by which each network's money is scaled."""
     sized = Report.open(spark, input_dir, settings).performance().panel

@@ -17,10 +17,10 @@ from scorefold.operators.quality import FLAGS
 from scorefold.operators.relational import small_table, union_all
 from scorefold.plans import loading
 from scorefold.plans.report import Report
+from scorefold.schemas import REPORT_LOOKUPS
 from scorefold.session import run_together
 from scorefold.sources import deliveries
 from scorefold.sources.exports import csv_export, read_export
-from scorefold.sources.warehouse import FeedTable
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,6 @@ def publish_report(report: Report, tables: _Tables) -> dict[str, DataFrame]:
 
 def publish_performance(report: Report) -> dict[str, DataFrame]:
     """Publish the two performance facts and four dimensions, and store the two audit tables."""
-    report.measures = report.store("unit_measures", report.measures)
     performance = report.performance()
     tables = {
         "fact_performance": performance.fact,
@@ -78,8 +77,13 @@ def publish_performance_report(spark: SparkSession, input_dir: str, settings: Se
         return (F.sum("den") if "den" in rows.columns else F.lit(None).cast("double")).alias("den_total")
 
     report = Report.open(spark, input_dir, settings)
-    report.organisation = report.store("organisation", report.organisation)
-    return _describe(publish_performance(report), den_total)
+    measures, organisation = run_together(
+        spark,
+        partial(report.store, "unit_measures", report.measures),
+        lambda: report.store("organisation", report.organisation),
+    )
+    stored = report.given(feed=report.feed, measures=measures, organisation=organisation)
+    return _describe(publish_performance(stored), den_total)
 
 
 def publish_quality_report(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -92,17 +96,12 @@ def publish_quality_report(spark: SparkSession, input_dir: str, settings: Settin
     return _describe(publish_quality(Report.open(spark, input_dir, settings)), flagged_rows)
 
 
-def _on_stored_feed(report: Report) -> Report:
-    return report.with_feed(FeedTable(report.warehouse, report.scheme).read())
-
-
 def _on_stored_tables(report: Report) -> Report:
-    stored = _on_stored_feed(report).with_stored_lookups()
-    stored.organisation = report.warehouse.read("organisation")
-    return stored
+    read = report.warehouse.read
+    return report.on_stored_feed().on_stored_lookups(measures=read("unit_measures"), organisation=read("organisation"))
 
 
-def _rebuild_supporting_tables(report: Report) -> None:
+def _rebuild_lookups(report: Report) -> None:
     networks, spells = run_together(
         report.spark,
         partial(loading.store_sheet, report, "network_sheet", deliveries.network_sheet),
@@ -112,8 +111,15 @@ def _rebuild_supporting_tables(report: Report) -> None:
         "care_networks": networks.drop("workbook_id").dropna(subset=["pcn_cd"]),
         "practice_spells": spells.drop("workbook_id").dropna(subset=["pcn_cd", "gp_cd"]),
     }
-    others = {name: report.read(name) for name in loading.REPORT_LOOKUPS if name not in register}
-    loading.store_supporting_tables(_on_stored_feed(report), register | others)
+    others = {name: report.read(name) for name in REPORT_LOOKUPS if name not in register}
+    loading.store_supporting_tables(report, register | others)
+
+
+def _rebuild_supporting_tables(report: Report) -> None:
+    """Store the lookups and the practice measures, after which neither report has to go through the feed again."""
+    refreshed = report.on_stored_feed()
+    store_measures = partial(refreshed.store, "unit_measures", refreshed.measures)
+    run_together(report.spark, store_measures, partial(_rebuild_lookups, refreshed))
 
 
 # A stage takes what it needs of the earlier ones from their stored tables, and replaces all that it writes.
@@ -134,7 +140,7 @@ def _record_stage(report: Report, stage: str, seconds: float) -> None:
 def monthly_report_update(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, *, first_stage: str = "feed"
 ) -> DataFrame:
-    """Run the monthly update, from delivered archives and workbooks to eight exports, and return the main fact's.
+    """Run the monthly update, from delivered archives and workbooks to eight exports, and return the main fact.
 
     The stages are ``feed``, ``supporting_tables``, ``performance_report`` and ``quality_report``. Each is logged with
     its duration, also in the table ``update_log``. After a stop, run the job again, or save time by passing the stage
@@ -143,7 +149,7 @@ def monthly_report_update(
     stages = list(_STAGES)
     if first_stage not in stages:
         raise ValueError(f"first_stage must be one of {', '.join(stages)}")
-    report = Report.open(spark, input_dir, settings)
+    report = Report.on_inputs(spark, input_dir, settings)
     for stage in stages[stages.index(first_stage) :]:
         started = time.monotonic()
         _STAGES[stage](report)

@@ -27,20 +27,20 @@ def preview_quality_rows(
 def completeness_by_area(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the practices with zero and missing submissions per area in the latest periods."""
     report = Report.open(spark, input_dir, settings)
-    return quality.completeness_by_area(report.measures, report.organisation, report.quality_grid)
+    return quality.completeness_by_area(report.quality_grid, report.measures, report.organisation)
 
 
 def supplier_quality(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count zero and missing denominators per supplier of record systems, where an outage would show."""
     report = Report.open(spark, input_dir, settings)
     suppliers = report.read("system_suppliers")
-    return quality.supplier_quality(report.measures, report.members, suppliers, report.quality_grid)
+    return quality.supplier_quality(report.quality_grid, report.measures, report.members, suppliers)
 
 
 def quality_status_changes(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the practices whose submission stopped, resumed or turned to zero in the latest period."""
     report = Report.open(spark, input_dir, settings)
-    return quality.status_changes(report.measures, report.members, report.quality_grid)
+    return quality.status_changes(report.recent_grid(2), report.measures, report.members)
 
 
 def missing_submission_streaks(
@@ -48,7 +48,7 @@ def missing_submission_streaks(
 ) -> DataFrame:
     """Find the runs of periods in which a current practice sent no denominator, and mark those that still last."""
     report = Report.open(spark, input_dir, settings)
-    return quality.missing_streaks(report.measures, report.members, report.grid, min_length)
+    return quality.missing_streaks(report.grid, report.measures, report.members, min_length)
 
 
 def orphan_submitters(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -60,7 +60,7 @@ def orphan_submitters(spark: SparkSession, input_dir: str, settings: Settings =
 def reconcile_report_totals(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain the gap between submitted and reported denominators, and fail if any of it is left unexplained."""
     report = Report.open(spark, input_dir, settings)
-    totals = practices.reconcile_totals(report.measures, report.organisation, report.panel(), report.grid)
+    totals = practices.reconcile_totals(report.grid, report.measures, report.organisation, report.panel())
     return practices.require_balance(stage(totals))
 
 

@@ -7,11 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from scorefold.config import DEFAULTS, Settings
-from scorefold.operators import register
+from scorefold.operators import integrity, register
 from scorefold.plans.loading import store_sheet
 from scorefold.plans.report import Report
 from scorefold.session import run_together
-from scorefold.sources.deliveries import membership_sheet
+from scorefold.sources.deliveries import membership_sheet, network_sheet
 
 
 def merge_membership_register(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -28,6 +28,29 @@ def merge_membership_register(spark: SparkSession, input_dir: str, settings: Set
     return report.store("merged_spells", register.merge_spells(current, register.one_row_per_spell(edition)))
 
 
+def network_register_changes(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the networks that the delivered edition of the register adds, drops, renames, moves or closes.
+
+    The monthly update takes the edition as it comes, so this is the place to notice a workbook that went missing.
+    """
+    report = Report.open(spark, input_dir, settings)
+    edition, _ = network_sheet(report.read("register_workbooks"))
+    return register.network_changes(report.read("care_networks"), edition)
+
+
+def lookup_integrity(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the faults in the register, patient lists and area lookup that drop or multiply counts and money."""
+    report = Report.open(spark, input_dir, settings)
+    return integrity.lookup_findings(
+        networks=report.read("care_networks"),
+        spells=report.read("practice_spells"),
+        members=report.members,
+        patient_lists=report.read("patient_lists"),
+        areas=report.read("area_lookup"),
+        as_of=report.as_of,
+    )
+
+
 def membership_overlaps(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the practices that belong to two networks at the same time, and so may be counted twice."""
     return register.membership_overlaps(Report.open(spark, input_dir, settings).read("practice_spells"))

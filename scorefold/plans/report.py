@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cache, cached_property
+from collections.abc import Callable, Iterable
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,50 +12,65 @@ from scorefold.config import Scheme, Settings
 from scorefold.operators import feed, forecast, hierarchy, panel, payout, quality
 from scorefold.operators.panel import Grid
 from scorefold.operators.periods import latest_period
-from scorefold.operators.relational import collect_bounded, filter_values
+from scorefold.operators.relational import filter_values
+from scorefold.schemas import REPORT_LOOKUPS
+from scorefold.session import run_together
 from scorefold.sources.folders import stage
 from scorefold.sources.inputs import Inputs
-from scorefold.sources.warehouse import Warehouse
+from scorefold.sources.warehouse import FeedTable, Warehouse
 
 
 class Report:
     """The shared steps of the jobs. Each is declared when it is first asked for, and only once.
 
     Only the as-of date and the observed periods and indicators are fetched from the cluster. The scheme bounds them.
-    A job that uses a step many times stores it and assigns the stored table to the step's attribute.
 
     Args:
         read: Gives an input table by name.
         warehouse: Where tables are stored.
         scheme: The rules to apply.
-        loaded_feed: Feed rows to report on, in place of those in the raw extract.
+        steps: Tables that stand in for the steps of their names, such as a stored ``feed`` or stored ``measures``.
     """
 
     def __init__(
-        self,
-        read: Callable[[str], DataFrame],
-        warehouse: Warehouse,
-        scheme: Scheme,
-        loaded_feed: DataFrame | None = None,
+        self, read: Callable[[str], DataFrame], warehouse: Warehouse, scheme: Scheme, **steps: DataFrame
     ) -> None:
         self.read = cache(read)
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.scheme = scheme
-        self._loaded_feed = loaded_feed
+        self._codes_by_period: dict[int, list[str]] = {}
+        for name, table in steps.items():
+            if not isinstance(getattr(Report, name, None), cached_property):
+                raise TypeError(f"{name} is not a step of the report")
+            setattr(self, name, table)
 
     @classmethod
-    def open(cls, spark: SparkSession, input_dir: str, settings: Settings) -> Report:
-        """The report on the tables of an input folder."""
+    def on_inputs(cls, spark: SparkSession, input_dir: str, settings: Settings) -> Report:
+        """The report on the tables of an input folder, for the jobs that load them."""
         return cls(Inputs(spark, input_dir).read, Warehouse(spark, settings.output_dir), settings.scheme)
 
-    def with_feed(self, loaded_feed: DataFrame) -> Report:
-        """The report on other feed rows and the same lookups."""
-        return Report(self.read, self.warehouse, self.scheme, loaded_feed)
+    @classmethod
+    def open(cls, spark: SparkSession, input_dir: str, settings: Settings) -> Report:
+        """The report on an input folder or, if the settings say so, on the feed and lookups as last stored."""
+        report = cls.on_inputs(spark, input_dir, settings)
+        return report.on_stored_feed().on_stored_lookups() if settings.use_stored else report
+
+    def given(self, **steps: DataFrame) -> Report:
+        """The report on the same lookups, with tables that stand in for some of its steps."""
+        return Report(self.read, self.warehouse, self.scheme, **steps)
+
+    def on_stored_feed(self) -> Report:
+        """The report on the same lookups and the feed in the warehouse."""
+        return self.given(feed=FeedTable(self.warehouse, self.scheme).read())
 
-    def with_stored_lookups(self) -> Report:
-        """The report on the same feed rows and the lookups in the warehouse."""
-        return Report(self.warehouse.read, self.warehouse, self.scheme, self.feed)
+    def on_stored_lookups(self, **steps: DataFrame) -> Report:
+        """The report on the same feed and the lookups in the warehouse."""
+
+        def read(name: str) -> DataFrame:
+            return self.warehouse.read(name) if name in REPORT_LOOKUPS else self.read(name)
+
+        return Report(read, self.warehouse, self.scheme, feed=self.feed, **steps)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a stored table, and return it as read back."""
@@ -64,8 +79,6 @@ class Report:
     @cached_property
     def feed(self) -> DataFrame:
         """The submitted rows of the scheme's codes and periods."""
-        if self._loaded_feed is not None:
-            return self._loaded_feed
         return feed.ingest_allowlisted(self.read("submission_feed"), self.scheme)
 
     @cached_property
@@ -83,26 +96,6 @@ class Report:
         """The day on which the hierarchy is taken: the latest period of the feed, even if it has only drafts."""
         return latest_period(self.feed)
 
-    @cached_property
-    def observed(self) -> list[tuple[int, str]]:
-        """The pairs of period and source code that have clean values."""
-        pairs = self.measures.select("ach_date", "ncd_cd").distinct()
-        most = len(self.scheme.periods) * len(self.scheme.scored_codes)
-        return sorted(map(tuple, collect_bounded(pairs, most, "The list of observed periods and codes")))
-
-    @cached_property
-    def grid(self) -> Grid:
-        """The observed periods, and all indicators of the scheme."""
-        periods = tuple(sorted({period for period, _ in self.observed}))
-        return Grid(periods, panel.scheme_indicators(self.read("scheme_info")))
-
-    @cached_property
-    def quality_grid(self) -> Grid:
-        """The periods of the quality report, and the indicators that anyone submitted in them."""
-        periods = self.grid.last_n_periods(self.scheme.quality_periods).periods
-        codes = sorted({code for period, code in self.observed if period in periods})
-        return Grid(periods, {code: self.grid.indicators.get(code) for code in codes})
-
     @cached_property
     def networks(self) -> DataFrame:
         """The open networks."""
@@ -129,44 +122,91 @@ class Report:
         return hierarchy.unit_population(self.members, self.read("patient_lists"))
 
     @cached_property
+    def group_population(self) -> DataFrame:
+        """The population of each open network for which it is known."""
+        return payout.group_population(self.members, self.read("patient_lists"))
+
+    @cached_property
+    def indicators(self) -> dict[str, str]:
+        """The report code of each source code of the scheme."""
+        return panel.scheme_indicators(self.read("scheme_info"))
+
+    def grid_within(self, periods: Iterable[int | None]) -> Grid:
+        """The scheme's indicators, and those of the given periods that have clean values.
+
+        Finding these takes a pass over a few code columns of the feed. That pass covers only the given periods, and
+        lets all later ones skip the periods that they do not need.
+        """
+        wanted = sorted(set(periods) & set(self.scheme.periods))
+        if unseen := [period for period in wanted if period not in self._codes_by_period]:
+            look = partial(panel.observed_codes, self.measures, unseen)
+            # Whatever uses a grid needs the other two as well, so they are fetched in the meantime.
+            found, _, _ = run_together(self.spark, look, lambda: self.indicators, lambda: self.organisation)
+            self._codes_by_period |= found
+        return Grid(tuple(period for period in wanted if self._codes_by_period[period]), self.indicators)
+
+    @property
+    def grid(self) -> Grid:
+        """All observed periods, and the scheme's indicators."""
+        return self.grid_within(self.scheme.periods)
+
+    def recent_grid(self, count: int) -> Grid:
+        """The latest observed periods. Closed years are looked at only if the open one has too few."""
+        open_year = self.grid_within(self.scheme.open_year_periods)
+        return (open_year if len(open_year.periods) >= count else self.grid).last_n_periods(count)
+
+    @property
+    def forecast_grid(self) -> Grid:
+        """The periods from which the year end is projected."""
+        return self.recent_grid(self.scheme.lag_count)
+
+    @property
+    def quality_grid(self) -> Grid:
+        """The periods of the quality report, and the indicators that anyone submitted in them."""
+        periods = self.recent_grid(self.scheme.quality_periods).periods
+        codes = sorted({code for period in periods for code in self._codes_by_period[period]})
+        return Grid(periods, {code: self.indicators.get(code) for code in codes})
+
+    @property
     def fact_unit_data(self) -> DataFrame:
         """The practice panel."""
-        return panel.fact_unit_data(self.measures, self.organisation, self.grid)
+        return panel.fact_unit_data(self.grid, self.measures, self.organisation)
 
-    @cached_property
+    @property
     def fact_data_quality(self) -> DataFrame:
         """Expected against received submissions in the latest periods."""
-        return quality.fact_data_quality(self.measures, self.organisation, self.quality_grid)
+        return quality.fact_data_quality(self.quality_grid, self.measures, self.organisation)
 
     def contributions(self, grid: Grid) -> DataFrame:
         """What each practice adds to each of its networks."""
-        return panel.enrich_submissions(self.measures, panel.memberships(self.organisation), grid)
+        return panel.enrich_submissions(grid, self.measures, panel.memberships(self.organisation))
 
     def panel(self, grid: Grid | None = None) -> DataFrame:
         """The network panel. With a narrower grid, only that grid's periods are read from the feed."""
         grid = grid or self.grid
-        return panel.group_panel(self.contributions(grid), self.networks, grid)
+        return panel.group_panel(grid, self.contributions(grid), self.networks)
+
+    def sized_panel(self, grid: Grid | None = None) -> DataFrame:
+        """The network panel with each network's population and the national mean."""
+        return payout.attach_group_size(self.panel(grid), self.group_population)
 
     def recent_forecast(self) -> Forecast:
         """The year-end projection, made from no more periods than it needs."""
-        return Forecast(self, stage(self.panel(self.grid.last_n_periods(self.scheme.lag_count))))
+        return Forecast(self, stage(self.panel(self.forecast_grid)))
 
     def performance(self, grid: Grid | None = None) -> Performance:
         """The priced panel of all periods, or of those of a narrower grid."""
-        populations = payout.group_population(self.members, self.read("patient_lists"))
-        return Performance(self, stage(payout.attach_group_size(self.panel(grid), populations)))
+        return Performance(self, stage(self.sized_panel(grid)))
 
     def latest_performance(self) -> DataFrame:
         """The priced rows of the latest period in which a network submitted.
 
         That is nearly always a recent one, so the older periods are read only if it is not.
         """
-        for grid in (self.grid.last_n_periods(self.scheme.lag_count), self.grid):
-            performance = self.performance(grid)
-            period = latest_period(performance.panel.where("submit_status"))
-            if period is not None:
-                break
-        return performance.priced.where(F.col("ach_date") == period)
+        performance = self.performance(self.forecast_grid)
+        if performance.last_submitted is None:
+            performance = self.performance()
+        return performance.priced.where(F.col("ach_date") == performance.last_submitted)
 
 
 class Forecast:
@@ -179,8 +219,7 @@ class Forecast:
     @cached_property
     def imputed(self) -> DataFrame:
         """The latest period, with the gaps in each network's recent rates filled."""
-        scheme = self.report.scheme
-        recent = self.report.grid.last_n_periods(scheme.lag_count)
+        recent, scheme = self.report.forecast_grid, self.report.scheme
         return forecast.impute(filter_values(self.panel, {"ach_date": recent.periods}), [recent.latest], scheme)
 
     @cached_property
@@ -191,7 +230,7 @@ class Forecast:
     @cached_property
     def achievement(self) -> DataFrame:
         """The panel with actual and projected rates."""
-        return forecast.group_achievement(self.panel, self.projected, self.report.grid.latest)
+        return forecast.group_achievement(self.panel, self.projected, self.report.forecast_grid.latest)
 
     @property
     def audit_imputation(self) -> DataFrame:
@@ -211,6 +250,11 @@ class Performance(Forecast):
         adjusted = payout.payout_adjustments(rows, self.panel)
         return payout.payout(payout.score(adjusted, self.report.read("scheme_info")))
 
+    @cached_property
+    def last_submitted(self) -> int | None:
+        """The latest period of the panel in which a network submitted."""
+        return latest_period(self.panel.where("submit_status"))
+
     @property
     def priced_actuals(self) -> DataFrame:
         """The panel with its points and payouts, for uses that need no projection."""

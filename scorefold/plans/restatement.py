@@ -32,7 +32,7 @@ def _restated_year(report: Report) -> DataFrame:
 def restatement_diff(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the practice counts that a refresh from the delivered archives would add, remove or change."""
     report = Report.open(spark, input_dir, settings)
-    old, new = report.with_feed(_open_year(report, report.feed)), report.with_feed(_restated_year(report))
+    old, new = report.given(feed=_open_year(report, report.feed)), report.given(feed=_restated_year(report))
     return restatement.measure_changes(old.measures, new.measures)
 
 
@@ -42,11 +42,11 @@ def restatement_payout_impact(spark: SparkSession, input_dir: str, settings: Set
     scheme = report.scheme
 
     def priced(side: Report) -> DataFrame:
-        return side.performance(side.grid.only(scheme.periods_of(scheme.current_year))).priced_actuals
+        return side.performance(side.grid_within(scheme.open_year_periods)).priced_actuals
 
     def priced_after_refresh() -> DataFrame:
         closed_years = report.feed.where(F.col("ach_date") <= scheme.cutoff).select(*_REPORTED_COLUMNS)
-        return priced(report.with_feed(closed_years.unionByName(stage(_restated_year(report)))))
+        return priced(report.given(feed=closed_years.unionByName(stage(_restated_year(report)))))
 
     return restatement.payout_changes(*run_together(spark, partial(priced, report), priced_after_refresh))
 
@@ -56,12 +56,16 @@ def upsert_latest_submissions(spark: SparkSession, input_dir: str, settings: Set
 
     Only versions that win are written, so merging a delivery again, or in another order, changes nothing.
     """
-    report = Report.open(spark, input_dir, settings)
-    deliveries = [
-        restatement.newest_versions(report.feed, restatement.FEED_ORIGIN),
-        restatement.newest_versions(checked_delivery(report), restatement.ARCHIVE_ORIGIN),
-    ]
-    table = KeyedTable(report.warehouse, "latest_submissions", deliveries[0].schema, VALUE_KEY)
-    for versions in deliveries:
+    report = Report.on_inputs(spark, input_dir, settings)
+    extracted = restatement.newest_versions(report.feed, restatement.FEED_ORIGIN)
+    table = KeyedTable(report.warehouse, "latest_submissions", extracted.schema, VALUE_KEY)
+
+    def merge(versions: DataFrame) -> None:
         table.upsert(restatement.superseding(versions, table.read()))
+
+    def unpack() -> DataFrame:
+        return stage(restatement.newest_versions(checked_delivery(report), restatement.ARCHIVE_ORIGIN))
+
+    _, delivered = run_together(spark, partial(merge, extracted), unpack)
+    merge(delivered)
     return table.read()

@@ -27,6 +27,18 @@ def group_earnings_statement(spark: SparkSession, input_dir: str, settings: Sett
     return scorecards.earnings_statement(report.latest_performance(), report.networks)
 
 
+def practice_payout_shares(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tell each practice its part of what its network has earned and is projected to earn, by population."""
+    report = Report.open(spark, input_dir, settings)
+    return scorecards.practice_shares(report.latest_performance(), report.members, report.read("patient_lists"))
+
+
+def payout_movement(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Explain why each payout moved since the period before: a missing submission, points or prevalence."""
+    report = Report.open(spark, input_dir, settings)
+    return scorecards.payout_movement(report.performance().priced_actuals, report.scheme.fiscal_start_month)
+
+
 def budget_outlook(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare each indicator's projected spend with its budget, and show how much of it rests on imputed rates."""
     report = Report.open(spark, input_dir, settings)
@@ -62,5 +74,5 @@ def year_on_year_change(spark: SparkSession, input_dir: str, settings: Settings
 def unit_influence(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how far each practice lifts or lowers its network's rate and points in the latest period."""
     report = Report.open(spark, input_dir, settings)
-    contributions = stage(report.contributions(report.grid.last_n_periods(1)))
+    contributions = stage(report.contributions(report.recent_grid(1)))
     return practices.unit_influence(contributions, report.read("scheme_info"))

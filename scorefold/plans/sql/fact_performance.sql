@@ -2,7 +2,8 @@
 WITH scored AS (
     SELECT ach_date, pcn_cd, ind_cd, num, den, pca, p_ind_ach, p_ind_ach_proj, num_proj, den_proj, fy, lt, ut,
            if(p_ind_ach >= ut, 1, if(p_ind_ach <= lt, 0, (p_ind_ach - lt) / (ut - lt))) AS p_pts_ach,
-           if(p_ind_ach_proj >= ut, 1, if(p_ind_ach_proj <= lt, 0, (p_ind_ach_proj - lt) / (ut - lt))) AS p_pts_ach_proj,
+           if(p_ind_ach_proj >= ut, 1, if(p_ind_ach_proj <= lt, 0, (p_ind_ach_proj - lt) / (ut - lt)))
+               AS p_pts_ach_proj,
            pcn_list, nat_avg_list, pcn_prev, nat_avg_prev, list_adj, prev_adj,
            pts * pt_val * list_adj * prev_adj AS full_value
     FROM payout_adjustments

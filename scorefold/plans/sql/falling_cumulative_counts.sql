@@ -1,6 +1,7 @@
 -- Numerators below the one before them in the fiscal year.
 WITH counts AS (
-    SELECT ach_date, gp_cd, ncd_cd, fy, num FROM unit_measures JOIN period_calendar USING (ach_date) WHERE num IS NOT NULL
+    SELECT ach_date, gp_cd, ncd_cd, fy, num FROM unit_measures JOIN period_calendar USING (ach_date)
+    WHERE num IS NOT NULL
 )
 SELECT now.ach_date, now.gp_cd, now.ncd_cd, now.num,
        earlier.ach_date AS prior_date, earlier.num AS prior_num, earlier.num - now.num AS num_drop

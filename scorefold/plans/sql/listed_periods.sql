@@ -1,3 +1,3 @@
 -- The month ends of the two fiscal years. February is always listed as the 28th.
-SELECT replace(strftime(last_day(DATE '2022-04-01' + to_months(n::INTEGER)), '%Y%m%d'), '0229', '0228')::INTEGER AS ach_date
-FROM range(24) AS months(n)
+SELECT replace(strftime(last_day(first_day), '%Y%m%d'), '0229', '0228')::INTEGER AS ach_date
+FROM range(DATE '2022-04-01', DATE '2024-04-01', INTERVAL 1 MONTH) AS months(first_day)

@@ -1,7 +1,8 @@
 -- Both projections and the chosen one, from each period in turn.
 WITH uncapped AS (
     SELECT *,
-           m0_patched + m_to_ye * (3 * m0_patched - m1_patched - m2_patched - m3_patched) / 6 AS by_trend,
+           [m0_patched - m1_patched, m1_patched - m2_patched, m2_patched - m3_patched] AS changes,
+           m0_patched + (3 * changes[1] + 2 * changes[2] + changes[3]) / 6 * m_to_ye AS by_trend,
            m0_patched * c_growth AS by_factor,
            CASE rule_cd WHEN 'C_GROWTH' THEN by_factor WHEN 'W_GROWTH' THEN by_trend END AS chosen
     FROM origin_imputation

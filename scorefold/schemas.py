@@ -56,6 +56,18 @@ INPUTS = {
     "projection_rules": _table("ind_cd rule_cd m_fy c_growth", m_fy=_INT, c_growth=_DOUBLE),
 }
 
+# The lookups that the monthly update stores and reports from.
+REPORT_LOOKUPS = (
+    "care_networks",
+    "practice_spells",
+    "patient_lists",
+    "area_lookup",
+    "measure_map",
+    "scheme_info",
+    "projection_rules",
+    "system_suppliers",
+)
+
 # Where the needed columns stand, counted from 0, in the four lookups that third parties publish in a wider layout.
 PUBLISHED_POSITIONS = {
     "care_networks": (0, 1, 2, 3, 4, 5),

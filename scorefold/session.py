@@ -16,6 +16,8 @@ _SESSION_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The feed packs into a few bytes per row, so one megabyte of it is already worth a task.
     "spark.sql.files.openCostInBytes": "1m",
+    # Write all periods that a task holds at once, and not one after the other from a sorted copy.
+    "spark.sql.maxConcurrentOutputFileWriters": "24",
     # Recording the Python call site of every column expression doubles the time it takes to declare a report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A monthly update compiles several hundred stages, many of them alike.

@@ -115,7 +115,8 @@ def parse_block(block: bytes, headings: Sequence[str]) -> pa.Table:
     except pa.ArrowInvalid:
         # Arrow's fast reader takes only records of equal length.
         found, *records = _records(io.BytesIO(block))
-        columns = [[record[at] if at < len(record) else None for record in records] for at in map(found.index, headings)]
+        positions = map(found.index, headings)
+        columns = [[record[at] if at < len(record) else None for record in records] for at in positions]
         return pa.table(columns, schema=pa.schema(as_text))
 
 

@@ -88,7 +88,7 @@ class CsvFiles:
         return self.layouts[0].headings
 
     def _records(self, line_end: str) -> DataFrame:
-        """The cells of each record in the files with one kind of line end, in one scan however many layouts they have."""
+        """The cells of each record in the files with one kind of line end. One scan serves all their layouts."""
         names = [f"cell_{index}" for index in range(max(len(layout.headings) for layout in self.layouts))]
         reader = csv_reader(self.spark, line_end, self.quoted_line_breaks)
         records = reader.csv(self.path, ", ".join(f"{name} string" for name in names), recursiveFileLookup=True)

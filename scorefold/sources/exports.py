@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from scorefold.sources.csv_files import csv_reader, literal_column
 from scorefold.sources.folders import change_suffix
@@ -63,4 +63,5 @@ def csv_export(warehouse: Warehouse, name: str, table: DataFrame, records_per_fi
 def read_export(warehouse: Warehouse, name: str, schema: StructType) -> DataFrame:
     """The rows of an export, with the names and types of its table. Empty text comes back as null."""
     reader = csv_reader(warehouse.spark, _LINE_END).option("enforceSchema", False).option("mode", "FAILFAST")
-    return reader.schema(schema).csv(warehouse.export_path(name))
+    headed = StructType([StructField(column.name.upper(), column.dataType) for column in schema])
+    return reader.csv(warehouse.export_path(name), headed).toDF(*schema.names)

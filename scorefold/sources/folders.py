@@ -7,6 +7,8 @@ import tempfile
 import uuid
 from functools import cache
 
+from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _SUCCESS_MARKER = "_SUCCESS"
@@ -17,14 +19,15 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+def _locate(context: SparkContext, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path as it names it."""
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = _locate(spark.sparkContext, path)
     return file_system.exists(location)
 
 
@@ -40,23 +43,24 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the subfolders whose write has run to its end."""
-    file_system, pattern = _locate(spark, join_path(folder, "*", _SUCCESS_MARKER))
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ())
+    """The names of the subfolders whose write has run to its end."""
+    file_system, pattern = _locate(spark.sparkContext, join_path(folder, "*", _SUCCESS_MARKER))
+    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ()]
 
 
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the files of a folder that end in one suffix another."""
-    file_system, pattern = _locate(spark, join_path(folder, f"*{old}"))
+    file_system, pattern = _locate(spark.sparkContext, join_path(folder, f"*{old}"))
     for status in file_system.globStatus(pattern):
         source = status.getPath()
-        _, target = _locate(spark, join_path(folder, source.getName().removesuffix(old) + new))
+        _, target = _locate(spark.sparkContext, join_path(folder, source.getName().removesuffix(old) + new))
         if not file_system.rename(source, target):
             raise OSError(f"could not rename {source} to {target}")
 
 
-def _remove_at_exit(spark: SparkSession, new_folder: str) -> str:
-    file_system, location = _locate(spark, new_folder)
+def _remove_at_exit(context: SparkContext, new_folder: str) -> str:
+    """Have a folder that this application has just named for itself removed when it ends."""
+    file_system, location = _locate(context, new_folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return new_folder
@@ -69,18 +73,18 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(_remove_at_exit(spark, f"file://{tempfile.mkdtemp(prefix='scorefold-')}"))
+    context.setCheckpointDir(_remove_at_exit(context, f"file://{tempfile.mkdtemp(prefix='scorefold-')}"))
     return context.getCheckpointDir()
 
 
 @cache
-def _session_scratch(spark: SparkSession, parent: str) -> str:
-    return _remove_at_exit(spark, join_path(parent, f"scorefold-{uuid.uuid4().hex}"))
+def _application_scratch(context: SparkContext, parent: str) -> str:
+    return _remove_at_exit(context, join_path(parent, f"scorefold-{uuid.uuid4().hex}"))
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new path below the shared folder. What is written there lasts until the application ends."""
-    return join_path(_session_scratch(spark, shared_folder(spark)), uuid.uuid4().hex)
+    return join_path(_application_scratch(spark.sparkContext, shared_folder(spark)), uuid.uuid4().hex)
 
 
 def stage(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorefold.operators.relational import first_per_key, join_null_safe
+from scorefold.operators.relational import first_per_key, join_null_safe, small_table
 from scorefold.sources.folders import complete_subfolders, join_path, marking_writer, stage
 from scorefold.sources.warehouse import Warehouse
 
@@ -37,7 +37,7 @@ class _NumberedWrites:
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return small_table(self.spark, [], schema)
         paths = (join_path(self.path, folder) for folder in folders)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
 

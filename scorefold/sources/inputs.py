@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from scorefold.schemas import EXTRACT_HEADINGS, INPUTS, PUBLISHED_POSITIONS
 from scorefold.sources.csv_files import CsvFiles, csv_scan_inferred, csv_scan_typed, typed_cells
 from scorefold.sources.folders import exists, join_path
 
-# Lookups that are passed on with all their columns, whatever these are.
+# Lookups that may have any columns, because the report only passes them on.
 _FREE_FORM = ("system_suppliers", "local_returns")
 _DELIVERED_FILES = ("feed_archives", "register_workbooks")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -26,6 +28,11 @@ def _as_delivery(files: DataFrame, id_column: str) -> DataFrame:
     )
 
 
+def _has_published_layout(name: str, columns: Sequence[str]) -> bool:
+    """Whether a lookup is as wide as its publisher makes it. Its headings then count for nothing, as they change."""
+    return name in PUBLISHED_POSITIONS and len(columns) > max(PUBLISHED_POSITIONS[name])
+
+
 class Inputs:
     """The input tables in one folder, checked and trimmed to the columns that the jobs need.
 
@@ -71,19 +78,22 @@ class Inputs:
         table, needed = self.spark.read.parquet(path), INPUTS[name].names
         if name in _FREE_FORM:
             return table
-        if name in PUBLISHED_POSITIONS and not set(needed) <= set(table.columns):
+        if _has_published_layout(name, table.columns):
             return select_by_position(table, PUBLISHED_POSITIONS[name], needed)
         return require_columns(table, needed, path)
 
     def _from_csv(self, name: str, path: str) -> DataFrame:
         schema = INPUTS[name]
-        if name in _FREE_FORM:
-            return csv_scan_inferred(self.spark, path)
         if name == "submission_feed":
             return csv_scan_typed(self.spark, path, schema, EXTRACT_HEADINGS)
         files = CsvFiles(self.spark, path)
         headings = {heading.lower(): heading for heading in files.headings}
-        if set(schema.names) <= set(headings):
-            return typed_cells(files.by_heading({column: headings[column] for column in schema.names}), schema)
-        positions = PUBLISHED_POSITIONS.get(name, range(len(schema)))
-        return typed_cells(files.by_position(dict(zip(schema.names, positions))), schema)
+        if _has_published_layout(name, files.headings):
+            cells = files.by_position(dict(zip(schema.names, PUBLISHED_POSITIONS[name])))
+        elif set(schema.names) <= set(headings):
+            cells = files.by_heading({column: headings[column] for column in schema.names})
+        elif name in _FREE_FORM:
+            return csv_scan_inferred(self.spark, path)
+        else:
+            cells = files.by_position({column: position for position, column in enumerate(schema.names)})
+        return typed_cells(cells, schema)

@@ -35,7 +35,7 @@ def _open(
 
 
 def _on_rows(report: Report, raw: DataFrame) -> Report:
-    return report.with_feed(feed.ingest_allowlisted(raw, report.scheme))
+    return report.given(feed=feed.ingest_allowlisted(raw, report.scheme))
 
 
 def _keep_up_to_date(report: Report, name: str, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -100,10 +100,10 @@ def stream_group_points(spark: SparkSession, input_dir: str, settings: Settings
     if not warehouse.exists("scoreboard_memberships"):
         report.store("scoreboard_memberships", panel.memberships(report.organisation))
     memberships = warehouse.read("scoreboard_memberships")
-    grid = panel.Grid(report.scheme.periods, panel.scheme_indicators(scheme_info))
+    grid = panel.Grid(report.scheme.periods, report.indicators)
 
     def group_sums(rows: DataFrame) -> DataFrame:
-        return panel.rollup_to_group(panel.enrich_submissions(feed.unit_measures(rows), memberships, grid))
+        return panel.rollup_to_group(panel.enrich_submissions(grid, feed.unit_measures(rows), memberships))
 
     def scored(cells: DataFrame) -> DataFrame:
         return payout.score(cells, scheme_info).select(*GROUP_KEY, "num", "den", "p_ind_ach", "p_pts_ach")

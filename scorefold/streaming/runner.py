@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from scorefold.sources.warehouse import Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_starting = threading.Lock()
 
 
 @contextmanager
@@ -37,7 +39,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
 def catch_up(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> None:
     """Process all that has arrived since the stream of this name last ran, then stop."""
     writer = writer.option("checkpointLocation", warehouse.progress_path(name)).trigger(availableNow=True)
-    with _stream_defaults(warehouse.spark):
+    with _starting, _stream_defaults(warehouse.spark):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -1,13 +1,16 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from scorefold import Settings
 from scorefold.session import build_session
 from scorefold.sources.warehouse import Warehouse
 from tests.support.awkward import write_awkward_inputs
 from tests.support.dataset import Dataset
+from tests.support.plans import assert_plan_scales, fetch
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +45,33 @@ def dataset(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def written_plans_are_checked():
+    """Hold the plan of every table that is stored or staged to the same rules as the plan of a result."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, path):
+        assert_plan_scales(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, dataset):
+    """The finished run of each ``job`` that the module's selected tests ask for. Small runs are made side by side."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests if "outcomes" in test.fixturenames)
+
+    def run(job):
+        return fetch(job(spark, dataset.path))
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {job: pool.submit(run, job) for job in jobs}
+
+
 @pytest.fixture
 def settings(tmp_path):
     return Settings(output_dir=str(tmp_path / "output"))

@@ -2,4 +2,4 @@
 
 import pytest
 
-pytest.register_assert_rewrite("tests.support.rows")
+pytest.register_assert_rewrite("tests.support.plans", "tests.support.rows")

@@ -17,7 +17,7 @@ _LABELS = {
     "too young": ("EXC", None),
 }
 _ODD_LABELS = [None, "Met", "met ", "eligble", "éligible", "e\N{COMBINING ACUTE ACCENT}ligible", "m\N{PILL}t"]
-_ODD_VALUES = [None, "", "0", "0", "0", "Y", "N", "y", " 12 ", "7.5", "-1", "1,204", "3E0", "12d", "NaN", "1e999", "4\n"]
+_ODD_VALUES = [None, "", "0", "0", "Y", "N", "y", " 12 ", "7.5", "-1", "1,204", "3E0", "12d", "NaN", "1e999", "4\n"]
 _ODD_DATES = [None, "2023-02-30", "01/06/2023", "2023-6-1", "2023-06-01 ", "2021-01-01"]
 _ODD_TIMES = [None, "99:99:99", "24:00:00", "9:00:00"]
 _NAMES = ["Hill", " Hill ", 'The "Old" Mill, Upper', "Café", "two\nlines", "two\r\nlines", "back\\", "NULL", "", None]
@@ -39,6 +39,7 @@ def _submission(dice, period, practice, code):
     values |= {label: dice.randint(0, 2) for label in dice.sample(list(_LABELS), 2) if label not in values}
     day, user = f"2023-{dice.randint(10, 11)}-0{dice.randint(1, 2)}", dice.choice(["cro-processor", "user1"])
     for label, value in values.items():
+        time = f"{dice.randint(0, 23):02d}:{dice.choice(['00', '30'])}:0{dice.randint(0, 1)}"
         row = feed_row(
             org_code=dice.odd(practice, [practice.lower(), f"{practice} "], 0.02),
             org_name=dice.choice(_NAMES),
@@ -48,7 +49,7 @@ def _submission(dice, period, practice, code):
             raw_value=dice.odd(str(value), _ODD_VALUES),
             submit_user_id=dice.odd(user, [None, "CRO-PROCESSOR", f"user-{practice}"]),
             submit_date=dice.odd(day, _ODD_DATES),
-            submit_time=dice.odd(f"{dice.randint(0, 23):02d}:{dice.choice(['00', '30'])}:0{dice.randint(0, 1)}", _ODD_TIMES),
+            submit_time=dice.odd(time, _ODD_TIMES),
             last_submission=dice.odd("Y", ["N", "y", None], 0.15),
         )
         yield from [row] * dice.odd(1, [2, 3], 0.05)
@@ -112,7 +113,7 @@ def _archives(dice, feed):
 
 def _workbooks(dice, networks, spells):
     networks = [*networks[:-2], networks[7], (None, "No code", "S1", None, "soon", None)]
-    spells = [(gp, dice.odd(name, _NAMES), pcn, start, dice.odd(end, _DAYS)) for gp, name, pcn, start, end in spells[5:]]
+    spells = [(gp, dice.odd(name, _NAMES), *same, dice.odd(end, _DAYS)) for gp, name, *same, end in spells[5:]]
     spells += [("P31", "New", "N08", "20230401", None), (None, "No code", "N08", 20230401, None), ("P32", *[None] * 4)]
     zipped = zip_bytes({"note.txt": "see workbook", "register.xlsx": register_workbook(networks[8:], spells[30:])})
     return [
@@ -122,13 +123,53 @@ def _workbooks(dice, networks, spells):
     ]
 
 
+def _practice_lookups(dice):
+    extract_dates, suppliers = ["2023-10-01", "2023-11-01"], ["Äsk", "ÄSK ", "Unknown", " ", "", None]
+    shown = [" 12,345 ", "72.50%", "-1,000.5", "123,5", "-", "n/a", "", "5\n", "1.", None]
+    return {
+        "patient_lists": [
+            (dice.choice(extract_dates), dice.choice(_PRACTICES), "ALL", None, dice.odd(size, [0, None], 0.3))
+            for size in range(100, 150)
+        ],
+        "system_suppliers": [
+            (dice.odd(dice.choice(_PRACTICES), [None]), dice.choice(suppliers), "x", None, remark)
+            for remark in _NAMES * 5
+        ],
+        "local_returns": [
+            (number, "P01", "A", "20231031", text, text, None, text, "1.5", "2") for number, text in enumerate(shown)
+        ],
+    }
+
+
+def _fixed_lookups(dice):
+    """One submitted code is not on the scheme, one indicator has a single threshold, and one label has two types."""
+    measure_map = [(None, code, *types, label) for code in _CODES for label, types in _LABELS.items()]
+    measure_map += [measure_map[0], (None, "NCD003", "PCA", None, "met"), (None, "NCD003", "NUM", None, "unused")]
+    indicators = [("NCD003", "A", 0.5, 0.75, "1,000"), ("NCD004", "B", 0.6, 0.6, "0"), ("NCD120", "C", 0.1, 0.9, "n/a")]
+    columns = ("ncd_cd", "pcg_cd", "ind_lt", "ind_ut", "budget_2324")
+    return {
+        "measure_map": measure_map,
+        "scheme_info": [dict(zip(columns, values), pts=20, pt_val=12.5) for values in indicators],
+        "projection_rules": [
+            (code, rule, month, dice.odd(1.2, [None]))
+            for code, rule in (("A", "C_GROWTH"), ("B", "W_GROWTH"), ("C", "W_GROWTH"))
+            for month in range(6, 13)
+        ],
+        "area_lookup": [
+            *[("S1", "One", "I1", "Area 1", "R1", "Region")] * 2,
+            ("S2", "Two", "I1", "Area 1", "R1", "Region"),
+            ("S2", "TWO", "I1", "Area 1", "R1", "Region"),
+            ("S3", "Three", "I2", "Area 2", "R1", "Region"),
+            ("S3", "Three", None, None, None, None),
+        ],
+    }
+
+
 def write_awkward_inputs(folder, seed=1):
     dice = _Dice(seed)
     feed = _feed(dice, [period for period in Scheme().periods[2:19] if period not in (20221130, 20230731)])
     feed.append(feed_row(ach_date=20231130, last_submission="N"))
     networks, spells = _register(dice)
-    measure_map = [(None, code, *types, label) for code in _CODES for label, types in _LABELS.items()]
-    indicators = [("NCD003", "A", 0.5, 0.75), ("NCD004", "B", 0.6, 0.6), ("NCD120", "C", 0.1, 0.9)]
     write_inputs(
         folder,
         submission_feed=feed,
@@ -136,34 +177,7 @@ def write_awkward_inputs(folder, seed=1):
         register_workbooks=_workbooks(dice, networks, spells),
         care_networks=networks,
         practice_spells=spells,
-        patient_lists=[
-            (dice.choice(["2023-10-01", "2023-11-01"]), dice.choice(_PRACTICES), "ALL", None, dice.odd(size, [0, None], 0.3))
-            for size in range(100, 150)
-        ],
-        area_lookup=[
-            *[("S1", "One", "I1", "Area 1", "R1", "Region")] * 2,
-            ("S2", "Two", "I1", "Area 1", "R1", "Region"),
-            ("S2", "TWO", "I1", "Area 1", "R1", "Region"),
-            ("S3", "Three", "I2", "Area 2", "R1", "Region"),
-            ("S3", "Three", None, None, None, None),
-        ],
-        system_suppliers=[
-            (dice.odd(dice.choice(_PRACTICES), [None]), dice.choice(["Äsk", "ÄSK ", "Unknown", " ", "", None]), "x", None, remark)
-            for remark in _NAMES * 5
-        ],
-        local_returns=[
-            (number, "P01", "A", "20231031", text, text, None, text, "1.5", "2")
-            for number, text in enumerate([" 12,345 ", "72.50%", "-1,000.5", "123,5", "-", "n/a", "", "5\n", "1.", None])
-        ],
-        measure_map=[*measure_map, measure_map[0], (None, "NCD003", "PCA", None, "met"), (None, "NCD003", "NUM", None, "unused")],
-        scheme_info=[
-            {"ncd_cd": source, "pcg_cd": code, "ind_lt": lower, "ind_ut": upper, "pts": 20, "pt_val": 12.5, "budget_2324": budget}
-            for (source, code, lower, upper), budget in zip(indicators, ["1,000", "0", "n/a"])
-        ],
-        projection_rules=[
-            (code, rule, month, dice.odd(1.2, [None]))
-            for code, rule in (("A", "C_GROWTH"), ("B", "W_GROWTH"), ("C", "W_GROWTH"))
-            for month in range(6, 13)
-        ],
+        **_practice_lookups(dice),
+        **_fixed_lookups(dice),
     )
     return folder

@@ -67,7 +67,8 @@ def _sheet(file, name):
         return minidom.parseString(book.read("xl/" + part.removeprefix("/xl/"))).getElementsByTagName(tag)
 
     links = [dict(link.attributes.items()) for link in elements("_rels/workbook.xml.rels", "Relationship")]
-    ids = [entry.getAttribute("r:id") for entry in elements("workbook.xml", "sheet") if entry.getAttribute("name") == name]
+    sheets = elements("workbook.xml", "sheet")
+    ids = [entry.getAttribute("r:id") for entry in sheets if entry.getAttribute("name") == name]
     strings = [item for link in links if "sharedStrings" in link["Type"] for item in elements(link["Target"], "si")]
 
     def text(cell):
@@ -86,7 +87,8 @@ def _register_table(workbooks, table, sheet, letters_of):
             cells = [record.get(letter) or None for letter in letters_of(headings)]
             if any(cells):
                 ids.append(file["workbook_id"])
-                rows.append((*cells[:-2], *(int(day) if re.fullmatch(r"\d+", day or "") else None for day in cells[-2:])))
+                days = (int(day) if re.fullmatch(r"\d+", day or "") else None for day in cells[-2:])
+                rows.append((*cells[:-2], *days))
     return arrow_table(table, rows).add_column(0, "workbook_id", pa.array(ids, pa.int64()))
 
 
@@ -95,13 +97,27 @@ def _network_letters(headings):
     return [letter_of[heading] for heading in NETWORK_HEADINGS.values()]
 
 
+def by_key(relation):
+    """The further values of each row by its first three."""
+    return {row[:3]: row[3:] for row in relation.fetchall()}
+
+
+def payout_changes(old_fact, new_fact):
+    """Both rates, both payouts and their difference, for the cells of both performance facts."""
+    old, new = (by_key(fact.select("ach_date, pcn_cd, ind_cd, p_ind_ach, payout")) for fact in (old_fact, new_fact))
+    return [
+        (*key, old[key][0], new[key][0], old[key][1], new[key][1], (new[key][1] or 0.0) - (old[key][1] or 0.0))
+        for key in old.keys() & new.keys()
+    ]
+
+
 class Dataset:
-    """Besides the inputs, SQL can read ``delivered``, ``refreshed_feed``, ``network_sheet`` and ``membership_sheet``."""
+    """SQL can read the inputs, ``delivered``, ``refreshed_feed``, ``network_sheet`` and ``membership_sheet``."""
 
     def __init__(self, folder):
         self.path = str(folder)
         self.tables = {name: pq.read_table(folder / f"{name}.parquet") for name in INPUTS}
-        self._database = duckdb.connect()
+        self.database = duckdb.connect()
         workbooks = self.rows("register_workbooks")
         decoded = {
             "decoded": pa.Table.from_pylist(list(_delivered_rows(self.rows("feed_archives")))),
@@ -109,7 +125,7 @@ class Dataset:
             "membership_sheet": _register_table(workbooks, "practice_spells", MEMBERSHIP_SHEET, lambda _: "ABEIJ"),
         }
         for name, table in (self.tables | decoded).items():
-            self._database.from_arrow(table).create(name)
+            self.database.from_arrow(table).create(name)
         self.sql(
             "SELECT * RENAME (raw_value AS amount) "
             "FROM (SELECT * REPLACE (record_no::INTEGER AS record_no, ach_date::INTEGER AS ach_date) FROM decoded)"
@@ -125,15 +141,15 @@ class Dataset:
 
     def sql(self, query):
         """Run SQL that may read the library's statements by name."""
-        return self._database.sql(with_definitions(query))
+        return self.database.sql(with_definitions(query))
 
-    def expected(self, name):
+    def expected(self, name, replacements=None):
         """The result of one of the library's statements."""
-        return self._database.sql(definition(name))
+        return self.database.sql(definition(name, replacements))
 
     def after_refresh(self, name):
         """The result of one of the library's statements on the restated feed."""
-        return self._database.sql(definition(name, _AFTER_REFRESH))
+        return self.expected(name, _AFTER_REFRESH)
 
     def after_update(self, name):
         """The result of one of the library's statements on the restated feed and the new register."""
@@ -141,4 +157,4 @@ class Dataset:
             "care_networks": "SELECT * FROM network_sheet WHERE pcn_cd IS NOT NULL",
             "practice_spells": "SELECT * FROM membership_sheet WHERE pcn_cd IS NOT NULL AND gp_cd IS NOT NULL",
         }
-        return self._database.sql(definition(name, _AFTER_REFRESH | register))
+        return self.expected(name, _AFTER_REFRESH | register)

@@ -25,7 +25,11 @@ EXAMPLE = {
     ],
     "care_networks": [{"pcn_cd": code, "subicb_cd": "S"} for code in "ABCD"],
     "practice_spells": [{"gp_cd": f"P{code}", "pcn_cd": code, "start_rel": 20200401} for code in "ABC"],
-    "patient_lists": [{"gp_cd": code, "pats": size} for code, size in {"PA": 30_000, "PB": 10_000, "PC": 20_000}.items()],
+    "patient_lists": [
+        {"gp_cd": "PA", "pats": 30_000},
+        {"gp_cd": "PB", "pats": 10_000},
+        {"gp_cd": "PC", "pats": 20_000},
+    ],
     "area_lookup": [("S", "Sub-area", "I", "Area", "R", "Region")],
     "measure_map": PLAIN_MAP,
     "scheme_info": [{"ncd_cd": "NCD123", "pcg_cd": "X", "ind_lt": 0.65, "ind_ut": 0.8, "pts": 22, "pt_val": 198.0}],

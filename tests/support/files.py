@@ -4,6 +4,7 @@ import csv
 import io
 import zipfile
 from datetime import datetime, timedelta
+from string import ascii_uppercase
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
@@ -43,7 +44,8 @@ def feed_row(**values):
 def arrow_table(name, rows):
     """An input table from dicts, in which absent columns are null, or from complete tuples."""
     schema = to_arrow_schema(INPUTS[name])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def input_frame(spark, name, rows):
@@ -74,7 +76,8 @@ def zip_bytes(members, compression=zipfile.ZIP_DEFLATED):
 
 def extract_text(rows, columns=tuple(EXTRACT_HEADINGS), line_end="\r\n"):
     """Raw feed rows as a CSV extract."""
-    records = [[EXTRACT_HEADINGS.get(name, name) for name in columns], *([row.get(name) for name in columns] for row in rows)]
+    headings = [EXTRACT_HEADINGS.get(name, name) for name in columns]
+    records = [headings, *([row.get(name) for name in columns] for row in rows)]
     lines = []
     for record in records:
         line = io.StringIO()
@@ -102,10 +105,11 @@ def _cell_xml(address, value):
 
 def sheet_xml(rows):
     """The row elements of a sheet with up to 26 columns."""
-    return "".join(
-        f'<row r="{number}">{"".join(_cell_xml(f"{chr(65 + at)}{number}", value) for at, value in enumerate(row))}</row>'
-        for number, row in enumerate(rows, start=1)
-    )
+    elements = []
+    for number, row in enumerate(rows, start=1):
+        cells = "".join(_cell_xml(f"{letter}{number}", value) for letter, value in zip(ascii_uppercase, row))
+        elements.append(f'<row r="{number}">{cells}</row>')
+    return "".join(elements)
 
 
 def workbook_bytes(sheets, shared_strings=""):

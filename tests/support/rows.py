@@ -2,17 +2,20 @@
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.support.plans import fetch
+
 _DUCKDB_TYPES = {
-    "VARCHAR": "string",
-    "INTEGER": "int",
-    "BIGINT": "bigint",
-    "DOUBLE": "double",
-    "BOOLEAN": "boolean",
-    "DATE": "date",
-    "TIMESTAMP": "timestamp_ntz",
+    "VARCHAR": pa.string(),
+    "INTEGER": pa.int32(),
+    "BIGINT": pa.int64(),
+    "DOUBLE": pa.float64(),
+    "BOOLEAN": pa.bool_(),
+    "DATE": pa.date32(),
+    "TIMESTAMP": pa.timestamp("us"),
 }
 
 
@@ -23,9 +26,10 @@ def _order(row):
 
 
 def rows_of(result):
-    """The rows of a DataFrame, a DuckDB relation or an iterable, as sorted tuples."""
-    if isinstance(result, DataFrame):
-        result = zip(*(column.to_pylist() for column in result.toArrow().columns))
+    """The rows of a DataFrame, an Arrow table, a DuckDB relation or an iterable, as sorted tuples."""
+    result = fetch(result) if isinstance(result, DataFrame) else result
+    if isinstance(result, pa.Table):
+        result = zip(*(column.to_pylist() for column in result.columns))
     elif hasattr(result, "fetchall"):
         result = result.fetchall()
     return sorted(map(tuple, result), key=_order)
@@ -39,9 +43,10 @@ def _equal(left, right):
 
 def assert_same_rows(actual, expected):
     """Assert equal rows in any order. Against a DuckDB relation, column names and types have to agree as well."""
-    if isinstance(actual, DataFrame) and hasattr(expected, "fetchall"):
+    actual = fetch(actual) if isinstance(actual, DataFrame) else actual
+    if hasattr(expected, "fetchall"):
         types = [_DUCKDB_TYPES.get(str(type_name), str(type_name)) for type_name in expected.types]
-        assert actual.dtypes == list(zip(expected.columns, types))
+        assert [(column.name, column.type) for column in actual.schema] == list(zip(expected.columns, types))
     actual, expected = rows_of(actual), rows_of(expected)
     different = [(got, wanted) for got, wanted in zip(actual, expected) if got != wanted]
     different = [pair for pair in different if len(pair[0]) != len(pair[1]) or not all(map(_equal, *pair))]

@@ -11,6 +11,11 @@ def test_default_periods_are_the_month_ends_of_two_years():
     assert [period for period in periods if period // 100 % 100 == 2] == [20230228, 20240228]
 
 
+def test_leap_day_can_be_a_period():
+    scheme = Scheme(leap_day_periods=True)
+    assert (scheme.open_year_periods[-2], scheme.year_before(20240229)) == (20240229, 20230228)
+
+
 def test_rules_from_json_keep_the_other_defaults():
     scheme = Scheme.from_json('{"current_year": 2024, "fiscal_start_month": 1, "trend_weights": [1]}')
     assert (len(scheme.periods), scheme.cutoff, scheme.lag_count) == (36, 20231231, 2)

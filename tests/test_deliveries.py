@@ -4,6 +4,7 @@ import pytest
 
 from scorefold.plans import loading, register, restatement
 from scorefold.streaming import jobs as streams
+from tests.support.dataset import by_key, payout_changes
 from tests.support.rows import assert_same_rows, rows_of
 
 EXPECTED = {
@@ -39,6 +40,16 @@ EXPECTED = {
               ORDER BY end_rel DESC NULLS FIRST, gp_nm DESC NULLS LAST) AS spell
         GROUP BY gp_cd, pcn_cd, start_rel
     """,
+    register.network_register_changes: """
+        SELECT DISTINCT pcn_cd, change_kind, old_value, new_value
+        FROM (SELECT pcn_cd,
+                     CASE WHEN old.pcn_cd IS NULL THEN 'added' WHEN new.pcn_cd IS NULL THEN 'dropped' END AS gap,
+                     unnest([coalesce(gap, 'renamed'), 'moved', 'close_date_changed']) AS change_kind,
+                     unnest([old.pcn_nm, old.subicb_cd, old.close_date::VARCHAR]) AS old_value,
+                     unnest([new.pcn_nm, new.subicb_cd, new.close_date::VARCHAR]) AS new_value
+              FROM care_networks AS old FULL JOIN network_sheet AS new USING (pcn_cd))
+        WHERE pcn_cd IS NOT NULL AND coalesce(change_kind = gap, old_value IS DISTINCT FROM new_value)
+    """,
     streams.stream_archive_refresh: """
         SELECT ach_date, org_code, ind_code, count(*) AS row_count, sum(amount) AS amount_total
         FROM (SELECT * FROM load_feed WHERE ach_date <= 20230331
@@ -52,18 +63,14 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_job_matches_the_decoded_files(spark, dataset, job):
+def test_job_matches_the_decoded_files(dataset, outcomes, job):
     expected = dataset.sql(EXPECTED[job])
     assert len(expected) > 0
-    assert_same_rows(job(spark, dataset.path), expected)
-
-
-def _by_key(relation):
-    return {row[:3]: row[3:] for row in relation.fetchall()}
+    assert_same_rows(outcomes[job].result(), expected)
 
 
 def test_restatement_diff(spark, dataset):
-    old, new = _by_key(dataset.expected("unit_measures")), _by_key(dataset.after_refresh("unit_measures"))
+    old, new = by_key(dataset.expected("unit_measures")), by_key(dataset.after_refresh("unit_measures"))
     kinds = {key: "changed" for key in old.keys() & new.keys() if old[key] != new[key]}
     kinds |= dict.fromkeys(new.keys() - old.keys(), "added") | dict.fromkeys(old.keys() - new.keys(), "removed")
     absent = (None, None, None)
@@ -73,13 +80,8 @@ def test_restatement_diff(spark, dataset):
 
 
 def test_restatement_payout_impact(spark, dataset):
-    facts = dataset.expected("fact_performance"), dataset.after_refresh("fact_performance")
-    old, new = (_by_key(fact.select("ach_date, pcn_cd, ind_cd, p_ind_ach, payout")) for fact in facts)
-    expected = [
-        (*key, old[key][0], new[key][0], old[key][1], new[key][1], (new[key][1] or 0.0) - (old[key][1] or 0.0))
-        for key in old.keys() & new.keys()
-        if key[0] > 20230331
-    ]
+    changes = payout_changes(dataset.expected("fact_performance"), dataset.after_refresh("fact_performance"))
+    expected = [row for row in changes if row[0] > 20230331]
     assert_same_rows(restatement.restatement_payout_impact(spark, dataset.path), expected)
 
 

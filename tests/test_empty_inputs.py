@@ -1,5 +1,7 @@
 """Before anything has been delivered, every job runs and has nothing to report."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from scorefold.catalog import jobs
@@ -9,11 +11,11 @@ ONE_ROW_PER_TABLE = {"load_supporting_tables": 11, "publish_performance_report":
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"))
+def dataset(tmp_path_factory):
+    return SimpleNamespace(path=write_inputs(tmp_path_factory.mktemp("empty")))
 
 
-@pytest.mark.parametrize("name", jobs())
-def test_job_on_empty_tables(spark, empty, name):
-    rows = jobs()[name](spark, empty).collect()
-    assert [row.row_count for row in rows] == [0] * ONE_ROW_PER_TABLE.get(name, 0)
+@pytest.mark.parametrize("job", jobs().values(), ids=jobs())
+def test_job_on_empty_tables(outcomes, job):
+    rows = outcomes[job].result().to_pylist()
+    assert [row["row_count"] for row in rows] == [0] * ONE_ROW_PER_TABLE.get(job.__name__, 0)

@@ -106,8 +106,8 @@ def test_miss_forecast_ranks_the_held_out_period_as_well_as_its_history_does(spa
     assert_same_rows(result.drop("miss_probability"), history)
     forecast = result.toPandas()
     assert forecast.miss_probability.between(0, 1).all()
-    learned, plain = (_chance_of_ranking_a_miss_higher(forecast, name) for name in ("miss_probability", "past_miss_share"))
-    assert learned >= plain - 0.03
+    learned = _chance_of_ranking_a_miss_higher(forecast, "miss_probability")
+    assert learned >= _chance_of_ranking_a_miss_higher(forecast, "past_miss_share") - 0.03
 
 
 def test_miss_forecast_knows_nothing_of_the_latest_period(spark, awkward, tmp_path):

@@ -2,16 +2,25 @@
 
 import csv
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from scorefold.operators.relational import MissingColumnsError
-from scorefold.plans import performance, publishing
+from scorefold.plans import loading, performance, publishing
 from scorefold.schemas import INPUTS, PUBLISHED_POSITIONS
 from scorefold.sources.inputs import Inputs
 from scorefold.streaming import jobs as streams
 from tests.support.example import EXAMPLE
-from tests.support.files import arrow_table, extract_text, extract_zip, register_workbook, write_inputs, zip_bytes
+from tests.support.files import (
+    arrow_table,
+    extract_text,
+    extract_zip,
+    feed_row,
+    register_workbook,
+    write_inputs,
+    zip_bytes,
+)
 from tests.support.rows import assert_same_rows, rows_of
 
 
@@ -32,7 +41,6 @@ def as_delivered(tmp_path):
     files = {
         "feed_archives/extract.zip": extract_zip(EXAMPLE["submission_feed"]),
         "register_workbooks/register.zip": zip_bytes({"register.xlsx": workbook}),
-        "submission_feed.csv": extract_text([]).encode(),
     }
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
@@ -55,6 +63,15 @@ def test_monthly_update_runs_on_files_as_delivered(spark, as_delivered, settings
     assert_same_rows(warehouse.read("dim_system_suppliers"), [("PA", 3)])
 
 
+def test_closed_years_come_from_the_raw_extract_or_else_from_the_archives(spark, tmp_path):
+    (tmp_path / "feed_archives").mkdir()
+    for period in (20230331, 20230430):
+        (tmp_path / "feed_archives" / f"{period}.zip").write_bytes(extract_zip([feed_row(ach_date=period)]))
+    assert_same_rows(loading.refresh_current_year(spark, str(tmp_path)).select("ach_date"), [(20230331,), (20230430,)])
+    (tmp_path / "submission_feed.csv").write_bytes(extract_text([feed_row(ach_date=20230228)]).encode())
+    assert_same_rows(loading.refresh_current_year(spark, str(tmp_path)).select("ach_date"), [(20230228,), (20230430,)])
+
+
 def test_archives_are_streamed_from_their_folder(spark, as_delivered):
     totals = streams.stream_archive_refresh(spark, as_delivered)
     assert_same_rows(totals.groupBy("org_code").sum("row_count"), [("PA", 8), ("PB", 6)])
@@ -62,7 +79,7 @@ def test_archives_are_streamed_from_their_folder(spark, as_delivered):
 
 def test_parquet_lookup_with_other_names_is_picked_by_position(spark, tmp_path):
     columns = {f"field {at}": [str(at)] for at in range(11)}
-    pq.write_table(arrow_table("area_lookup", []).from_pydict(columns), tmp_path / "area_lookup.parquet")
+    pq.write_table(pa.table(columns), tmp_path / "area_lookup.parquet")
     assert_same_rows(Inputs(spark, str(tmp_path)).read("area_lookup"), [tuple("235689")])
 
 

@@ -15,6 +15,7 @@ from scorefold.plans import (
     scorecards,
 )
 from scorefold.streaming import jobs as streams
+from tests.support.dataset import payout_changes
 from tests.support.rows import assert_same_rows
 
 NAMED_LIKE_THEIR_STATEMENT = [
@@ -29,10 +30,13 @@ NAMED_LIKE_THEIR_STATEMENT = [
     performance.fact_unit_data,
     performance.group_panel,
     performance.period_calendar,
+    performance.benchmark_rate,
     performance.benchmark_lags,
     performance.audit_imputation,
     performance.audit_projection,
     performance.group_achievement,
+    performance.group_population,
+    performance.benchmark_prevalence,
     performance.payout_adjustments,
     performance.fact_performance,
     performance.dim_dates,
@@ -53,9 +57,11 @@ NAMED_LIKE_THEIR_STATEMENT = [
     publishing.publish_quality_report,
     feed_audit.feed_rejection_ledger,
     feed_audit.double_counted_submissions,
+    feed_audit.submission_maturity,
     feed_audit.submission_timeliness,
     feed_audit.review_measure_map,
     feed_audit.measure_fix_impact,
+    register.lookup_integrity,
     register.membership_overlaps,
     register.panel_by_historic_membership,
     register.network_families,
@@ -63,6 +69,8 @@ NAMED_LIKE_THEIR_STATEMENT = [
     scorecards.adjustment_summary,
     scorecards.hierarchy_scorecard,
     scorecards.group_earnings_statement,
+    scorecards.practice_payout_shares,
+    scorecards.payout_movement,
     scorecards.budget_outlook,
     scorecards.points_band_distribution,
     scorecards.group_league_table,
@@ -87,7 +95,14 @@ STATEMENTS = {job: job.__name__ for job in NAMED_LIKE_THEIR_STATEMENT} | {
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, dataset, job):
+def test_job_matches_its_statement(dataset, outcomes, job):
     expected = dataset.expected(STATEMENTS[job])
     assert len(expected) > 0
-    assert_same_rows(job(spark, dataset.path), expected)
+    assert_same_rows(outcomes[job].result(), expected)
+
+
+def test_double_count_payout_impact(spark, dataset):
+    counted_once = {"accepted_submissions": "SELECT * FROM single_counted_submissions"}
+    expected = payout_changes(dataset.expected("fact_performance"), dataset.expected("fact_performance", counted_once))
+    assert any(row[-1] for row in expected)
+    assert_same_rows(feed_audit.double_count_payout_impact(spark, dataset.path), expected)

@@ -2,6 +2,7 @@
 
 import logging
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from scorefold import cli
 from scorefold.catalog import jobs
 from scorefold.operators.practices import ReconciliationError, require_balance
 from scorefold.operators.relational import small_table
-from scorefold.plans import adhoc, publishing, quality
+from scorefold.plans import adhoc, publishing, quality, scorecards
 from scorefold.plans.report import Report
 from scorefold.sources.exports import read_export
 from tests.support.example import EXAMPLE
@@ -53,6 +54,8 @@ def test_monthly_update_publishes_eight_exports(spark, sample, settings, warehou
     for audit in ("audit_imputation", "audit_projection"):
         assert_same_rows(warehouse.read(audit), sample.after_update(audit))
     assert logged_stages(warehouse) == STAGES
+    summary = scorecards.adjustment_summary(spark, sample.path, replace(settings, use_stored=True))
+    assert_same_rows(summary, sample.after_update("adjustment_summary"))
     assert all(f"Stage {stage} completed" in caplog.text for stage in STAGES)
 
 
