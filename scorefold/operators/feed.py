@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scorefold.config import Scheme
 from scorefold.functions.parsing import yn_to_number
-from scorefold.operators.relational import delete_not_in, filter_values, update_where
+from scorefold.operators.relational import broadcast_if_small, delete_not_in, filter_values, update_where
 from scorefold.schemas import MEASURES, UNIT_KEY
 
 SCORED_TYPES = tuple(measure.upper() for measure in MEASURES)
@@ -63,7 +63,7 @@ def classify_measures(feed: DataFrame, measure_map: DataFrame, types: Collection
     """Give each row the ``measure_type`` of its exact code and label, once per matching map row of a wanted type."""
     wanted = filter_values(measure_map, {"measure_type": types})
     labels = wanted.select("ind_code", F.col("measure_label").alias("field_name"), "measure_type")
-    return feed.join(labels, ["ind_code", "field_name"])
+    return feed.join(broadcast_if_small(labels), ["ind_code", "field_name"])
 
 
 def remap_codes(rows: DataFrame, mapping: Mapping[str, str], until: int) -> DataFrame:

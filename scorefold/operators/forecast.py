@@ -18,7 +18,7 @@ from scorefold.functions.arithmetic import cap, row_mean
 from scorefold.functions.fiscal import fiscal_month, months_to_year_end
 from scorefold.operators.benchmarks import attach_benchmark, benchmark_rate
 from scorefold.operators.panel import with_rate
-from scorefold.operators.relational import filter_values
+from scorefold.operators.relational import broadcast_if_small, filter_values
 
 # The codes by which the rule table picks a projection method.
 FACTOR_RULE = "C_GROWTH"
@@ -92,7 +92,8 @@ def project_weighted_trend(imputed: DataFrame, weights: Sequence[float] = (3, 2,
 
 def project_growth_factor(imputed: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the rule of the indicator and fiscal month, and ``p_ind_ach_c``: the latest rate times the rule's factor."""
-    ruled = imputed.join(rules.select("ind_cd", "m_fy", "rule_cd", "c_growth"), ["ind_cd", "m_fy"], "left")
+    rules = broadcast_if_small(rules.select("ind_cd", "m_fy", "rule_cd", "c_growth"))
+    ruled = imputed.join(rules, ["ind_cd", "m_fy"], "left")
     return _with_projection(ruled, "p_ind_ach_c", F.col("m0_patched") * F.col("c_growth"))
 
 

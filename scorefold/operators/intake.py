@@ -14,7 +14,7 @@ from scorefold.functions.fiscal import days_after, fiscal_year_label
 from scorefold.functions.parsing import strict_date, yn_to_number
 from scorefold.operators.feed import SCORED_TYPES, is_accepted, is_automatic, is_current, pivot_measures
 from scorefold.operators.labels import LABEL_KEY
-from scorefold.operators.relational import join_null_safe
+from scorefold.operators.relational import broadcast_if_small, join_null_safe
 
 KEPT_OUTCOMES = ("kept", "kept_without_value")
 VALUE_KEY = ("ach_date", "org_code", "ind_code", "field_name")
@@ -26,7 +26,7 @@ _DAY_BUCKETS = 1_024
 
 def with_outcome(raw: DataFrame, measure_map: DataFrame, scheme: Scheme) -> DataFrame:
     """Add to each raw row the first reason for which loading or cleaning drops it, or else that it is kept."""
-    labels = measure_map.select("ind_code", F.col("measure_label").alias("field_name"), "measure_type")
+    labels = broadcast_if_small(measure_map).withColumnRenamed("measure_label", "field_name")
     labels = labels.groupBy(*LABEL_KEY).agg(F.bool_or(F.col("measure_type").isin(*SCORED_TYPES)).alias("is_scored"))
 
     code, period, is_scored = F.col("ind_code"), F.col("ach_date"), F.col("is_scored")

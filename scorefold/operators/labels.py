@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorefold.config import Scheme
 from scorefold.operators.feed import accepted_submissions, scored_measures
-from scorefold.operators.relational import first_per_key
+from scorefold.operators.relational import broadcast_if_small, first_per_key
 from scorefold.sources.folders import stage
 
 UNKNOWN_TYPE = "UKN"
@@ -15,6 +15,7 @@ LABEL_KEY = ["ind_code", "field_name"]
 
 # How far the wording of two labels counts towards their likeness. Their submitted values make up the rest.
 _WORDING_WEIGHT = 0.75
+_MAX_BROADCAST_EXAMPLES = 1_000
 
 
 def _effective_type() -> Column:
@@ -25,6 +26,10 @@ def _by_field_name(measure_map: DataFrame) -> DataFrame:
     return measure_map.withColumn("field_name", F.col("measure_label"))
 
 
+def _mapped_labels(measure_map: DataFrame) -> DataFrame:
+    return broadcast_if_small(_by_field_name(measure_map).select(*LABEL_KEY))
+
+
 def label_usage(feed: DataFrame) -> DataFrame:
     """The number of rows and practices, and the first and last period, per source code and label."""
     return feed.groupBy(*LABEL_KEY).agg(
@@ -37,20 +42,19 @@ def label_usage(feed: DataFrame) -> DataFrame:
 
 def review_measure_map(feed: DataFrame, measure_map: DataFrame) -> DataFrame:
     """Each distinct map row, with its type after manual fixes and its use in the feed. Unused labels stay."""
-    entries = _by_field_name(measure_map)
-    usage = label_usage(feed.join(entries, LABEL_KEY, "left_semi"))
-    used = entries.distinct().join(usage, LABEL_KEY, "left").fillna(0, ["feed_rows", "practices"])
+    usage = label_usage(feed.join(_mapped_labels(measure_map), LABEL_KEY, "left_semi"))
+    used = _by_field_name(measure_map).distinct().join(usage, LABEL_KEY, "left").fillna(0, ["feed_rows", "practices"])
     counts = usage.drop(*LABEL_KEY).columns
     return used.select(*measure_map.columns, _effective_type().alias("effective_type"), *counts)
 
 
 def unmapped_labels(feed: DataFrame, measure_map: DataFrame) -> DataFrame:
     """The labels that the map lacks for their code, each with the mapped label that is the fewest edits away."""
-    strays = feed.where(F.isnotnull("field_name")).join(_by_field_name(measure_map), LABEL_KEY, "left_anti")
+    strays = feed.where(F.isnotnull("field_name")).join(_mapped_labels(measure_map), LABEL_KEY, "left_anti")
     usage = label_usage(strays).select(*LABEL_KEY, F.col("feed_rows").alias("row_count"), "practices")
     known = measure_map.select("ind_code", F.col("measure_label").alias("nearest_label"))
     distance = F.levenshtein("field_name", "nearest_label")
-    compared = usage.join(known, "ind_code", "left").withColumn("edit_distance", distance)
+    compared = usage.join(broadcast_if_small(known), "ind_code", "left").withColumn("edit_distance", distance)
     return first_per_key(compared, LABEL_KEY, ["edit_distance", "nearest_label"])
 
 
@@ -59,7 +63,7 @@ def measure_fix_impact(feed: DataFrame, measure_map: DataFrame, scheme: Scheme)
 
     The feed is read once: it is summed per label, and only these sums are typed by both versions of the map.
     """
-    mapped = accepted_submissions(feed, scheme.system_user).join(_by_field_name(measure_map), LABEL_KEY, "left_semi")
+    mapped = accepted_submissions(feed, scheme.system_user).join(_mapped_labels(measure_map), LABEL_KEY, "left_semi")
     per_label = stage(
         mapped.groupBy("ach_date", *LABEL_KEY).agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
     )
@@ -112,7 +116,7 @@ def suggest_measure_types(feed: DataFrame, measure_map: DataFrame) -> DataFrame:
     """
     traits = stage(_label_traits(feed, measure_map))
     untyped = traits.where(F.isnull("known_type"))
-    typed = traits.where(F.isnotnull("known_type")).select(
+    typed = broadcast_if_small(traits.where(F.isnotnull("known_type")), _MAX_BROADCAST_EXAMPLES).select(
         F.struct("field_name", "ind_code", "known_type").alias("example"),
         "ind_code",
         *(F.col(name).alias(f"example_{name}") for name in ("trigrams", "magnitude", "flag_share")),

@@ -14,7 +14,7 @@ from scorefold.functions.fiscal import fiscal_year_label
 from scorefold.functions.scoring import points_band, threshold_points
 from scorefold.operators.benchmarks import attach_benchmark, benchmark_prevalence
 from scorefold.operators.panel import with_rate
-from scorefold.operators.relational import lookup, stamp_scalar, sums
+from scorefold.operators.relational import broadcast_if_small, lookup, stamp_scalar, sums
 from scorefold.schemas import GROUP_KEY, MEASURES
 
 ADJUSTMENT_COLUMNS = ("pcn_list", "nat_avg_list", "pcn_prev", "nat_avg_prev", "list_adj", "prev_adj")
@@ -74,7 +74,7 @@ def payout_adjustments(rows: DataFrame, sized_panel: DataFrame) -> DataFrame:
 
 def attach_parameters(df: DataFrame, scheme_info: DataFrame) -> DataFrame:
     """Add the indicator's thresholds ``lt`` and ``ut``, its points ``pts`` and the value of a point ``pt_val``."""
-    parameters = scheme_info.select("pcg_cd", "ind_lt", "ind_ut", "pts", "pt_val")
+    parameters = broadcast_if_small(scheme_info.select("pcg_cd", "ind_lt", "ind_ut", "pts", "pt_val"))
     return df.join(parameters.toDF("ind_cd", "lt", "ut", "pts", "pt_val"), "ind_cd", "left")
 
 

@@ -69,6 +69,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Have a stored parameter table broadcast if it has few rows. A larger one is joined by shuffle like any other."""
+    return F.broadcast(table) if len(table.select().take(max_rows + 1)) <= max_rows else table
+
+
 def splittable(summary: DataFrame) -> DataFrame:
     """Prepare a summary for a join on its own keys with rows of which very many may share a key.
 

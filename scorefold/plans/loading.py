@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +15,12 @@ from scorefold.operators.profiles import column_profile, table_profile
 from scorefold.operators.relational import union_all
 from scorefold.plans.report import Report
 from scorefold.schemas import EXTRACT_HEADINGS, RAW_FEED, REPORT_LOOKUPS
-from scorefold.session import run_together
+from scorefold.session import run_for_each, run_together
 from scorefold.sources import deliveries
 from scorefold.sources.csv_files import csv_scan_inferred, csv_scan_typed
 from scorefold.sources.folders import stage
 from scorefold.sources.warehouse import FeedTable, Warehouse
 
-_SheetReader = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
-
 
 def load_feed(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append the raw extract's rows of the scheme's codes and periods to the stored feed, and return that table."""
@@ -107,7 +105,7 @@ def append_extract(spark: SparkSession, input_dir: str, settings: Settings = DEF
     return counts.select(*keys, "rows_before", "rows_after", "amount_after")
 
 
-def store_sheet(report: Report, name: str, read_sheet: _SheetReader) -> DataFrame:
+def store_sheet(report: Report, name: str, read_sheet: deliveries.SheetReader) -> DataFrame:
     """Store one sheet of the delivered workbooks as ``name``, and the unusable files as ``name_rejected``."""
     rows, rejected = read_sheet(report.read("register_workbooks"))
     return report.warehouse.replace_all({name: rows, f"{name}_rejected": rejected})[name]
@@ -123,18 +121,26 @@ def import_membership_sheet(spark: SparkSession, input_dir: str, settings: Setti
     return store_sheet(Report.on_inputs(spark, input_dir, settings), "membership_sheet", deliveries.membership_sheet)
 
 
-def store_supporting_tables(report: Report, lookups: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Store lookups, then the hierarchy and populations that they give as of the report's feed."""
-    stored = report.warehouse.replace_all(lookups)
-    current = report.on_stored_lookups()
-    derived = {"organisation": current.organisation, "unit_population": current.unit_population}
-    return stored | report.warehouse.replace_all(derived)
+def store_lookups(report: Report, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Store input tables under their own names, trimmed to the columns that the jobs need."""
+
+    def store(name: str) -> DataFrame:
+        return report.store(name, report.read(name))
+
+    return run_for_each(report.spark, store, names)
+
+
+def store_hierarchy(report: Report) -> dict[str, DataFrame]:
+    """Store the hierarchy and the populations as of the latest period of the report's feed."""
+    tables = {"organisation": report.organisation, "unit_population": report.unit_population}
+    return report.warehouse.replace_all(tables)
 
 
 def load_supporting_tables(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the nine lookups, the hierarchy and the populations, and count the columns, rows and nulls of each."""
     report = Report.on_inputs(spark, input_dir, settings)
-    stored = store_supporting_tables(report, {name: report.read(name) for name in (*REPORT_LOOKUPS, "local_returns")})
+    stored = store_lookups(report, [*REPORT_LOOKUPS, "local_returns"])
+    stored |= store_hierarchy(report.on_stored_lookups())
     return union_all(table_profile(table, name) for name, table in stored.items())
 
 
@@ -169,4 +175,4 @@ def load_untyped_lookups(warehouse: Warehouse, paths: Mapping[str, str]) -> Data
     def load(name: str) -> DataFrame:
         return column_profile(warehouse.replace(name, csv_scan_inferred(warehouse.spark, paths[name])), name)
 
-    return union_all(run_together(warehouse.spark, *(partial(load, name) for name in paths)))
+    return union_all(run_for_each(warehouse.spark, load, paths).values())

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from scorefold.config import DEFAULTS, Settings
 from scorefold.operators import dimensions
+from scorefold.operators.panel import Grid
 from scorefold.operators.profiles import table_profile
 from scorefold.operators.quality import FLAGS
 from scorefold.operators.relational import small_table, union_all
 from scorefold.plans import loading
 from scorefold.plans.report import Report
 from scorefold.schemas import REPORT_LOOKUPS
-from scorefold.session import run_together
+from scorefold.session import run_for_each, run_together
 from scorefold.sources import deliveries
 from scorefold.sources.exports import csv_export, read_export
 
@@ -33,24 +34,40 @@ def publish_report(report: Report, tables: _Tables) -> dict[str, DataFrame]:
     def publish(name: str) -> DataFrame:
         return csv_export(report.warehouse, name, report.store(name, tables[name]))
 
-    return dict(zip(tables, run_together(report.spark, *(partial(publish, name) for name in tables))))
+    return run_for_each(report.spark, publish, tables)
 
 
-def publish_performance(report: Report) -> dict[str, DataFrame]:
-    """Publish the two performance facts and four dimensions, and store the two audit tables."""
-    performance = report.performance()
+def _publish_network_tables(report: Report, grid: Grid) -> dict[str, DataFrame]:
+    performance = report.performance(grid)
+    dates = dimensions.dim_dates(performance.panel, report.scheme.fiscal_start_month)
+    audits = {"audit_imputation": performance.audit_imputation, "audit_projection": performance.audit_projection}
+    exports, _ = run_together(
+        report.spark,
+        lambda: publish_report(report, {"fact_performance": performance.fact, "dim_dates": dates}),
+        lambda: report.warehouse.replace_all(audits),
+    )
+    return exports
+
+
+def _publish_practice_tables(report: Report) -> dict[str, DataFrame]:
     tables = {
-        "fact_performance": performance.fact,
         "fact_gpdata": report.fact_unit_data,
-        "dim_dates": dimensions.dim_dates(performance.panel, report.scheme.fiscal_start_month),
         "dim_organisation": dimensions.dim_organisation(report.organisation),
         "dim_gpmapping": dimensions.dim_unit_mapping(report.organisation),
         "dim_scheme_info": dimensions.dim_scheme_info(report.read("scheme_info")),
     }
-    audits = {"audit_imputation": performance.audit_imputation, "audit_projection": performance.audit_projection}
-    store_audits = partial(report.warehouse.replace_all, audits)
-    exports, _ = run_together(report.spark, partial(publish_report, report, tables), store_audits)
-    return exports
+    return publish_report(report, tables)
+
+
+def publish_performance(report: Report) -> dict[str, DataFrame]:
+    """Publish the two performance facts and four dimensions, and store the two audit tables.
+
+    The tables that do not rest on the network panel do not wait for it.
+    """
+    of_networks, of_practices = run_together(
+        report.spark, partial(_publish_network_tables, report, report.grid), partial(_publish_practice_tables, report)
+    )
+    return of_networks | of_practices
 
 
 def publish_quality(report: Report) -> dict[str, DataFrame]:
@@ -101,25 +118,23 @@ def _on_stored_tables(report: Report) -> Report:
     return report.on_stored_feed().on_stored_lookups(measures=read("unit_measures"), organisation=read("organisation"))
 
 
-def _rebuild_lookups(report: Report) -> None:
-    networks, spells = run_together(
-        report.spark,
-        partial(loading.store_sheet, report, "network_sheet", deliveries.network_sheet),
-        partial(loading.store_sheet, report, "membership_sheet", deliveries.membership_sheet),
-    )
-    register = {
-        "care_networks": networks.drop("workbook_id").dropna(subset=["pcn_cd"]),
-        "practice_spells": spells.drop("workbook_id").dropna(subset=["pcn_cd", "gp_cd"]),
-    }
-    others = {name: report.read(name) for name in REPORT_LOOKUPS if name not in register}
-    loading.store_supporting_tables(report, register | others)
+def _store_register_table(report: Report, name: str, read_sheet: deliveries.SheetReader, keys: list[str]) -> None:
+    rows, rejected = read_sheet(report.read("register_workbooks"))
+    report.warehouse.replace_all({name: rows.drop("workbook_id").dropna(subset=keys), f"{name}_rejected": rejected})
 
 
 def _rebuild_supporting_tables(report: Report) -> None:
-    """Store the lookups and the practice measures, after which neither report has to go through the feed again."""
+    """Store the lookups, the hierarchy and the practice measures. Neither report then has to read the feed."""
     refreshed = report.on_stored_feed()
-    store_measures = partial(refreshed.store, "unit_measures", refreshed.measures)
-    run_together(report.spark, store_measures, partial(_rebuild_lookups, refreshed))
+    copied = [name for name in REPORT_LOOKUPS if name not in ("care_networks", "practice_spells")]
+    run_together(
+        report.spark,
+        lambda: _store_register_table(report, "care_networks", deliveries.network_sheet, ["pcn_cd"]),
+        lambda: _store_register_table(report, "practice_spells", deliveries.membership_sheet, ["pcn_cd", "gp_cd"]),
+        lambda: loading.store_lookups(report, copied),
+        lambda: report.store("unit_measures", refreshed.measures),
+    )
+    loading.store_hierarchy(refreshed.on_stored_lookups())
 
 
 # A stage takes what it needs of the earlier ones from their stored tables, and replaces all that it writes.

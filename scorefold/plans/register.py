@@ -2,30 +2,30 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorefold.config import DEFAULTS, Settings
 from scorefold.operators import integrity, register
 from scorefold.plans.loading import store_sheet
 from scorefold.plans.report import Report
-from scorefold.session import run_together
 from scorefold.sources.deliveries import membership_sheet, network_sheet
+from scorefold.sources.incremental import KeyedTable
 
 
 def merge_membership_register(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge the delivered edition of the register into the current spells, marking what it changes.
+    """Merge the delivered edition of the register into ``membership_register``, marking what this edition changed.
 
-    The spells before the merge stay in ``current_spells``, and the result is stored as ``merged_spells``.
+    The table starts with the current spells and keeps those that an edition no longer lists.
     """
-    report = Report.open(spark, input_dir, settings)
-    current, edition = run_together(
-        spark,
-        partial(report.store, "current_spells", register.one_row_per_spell(report.read("practice_spells"))),
-        partial(store_sheet, report, "membership_sheet", membership_sheet),
-    )
-    return report.store("merged_spells", register.merge_spells(current, register.one_row_per_spell(edition)))
+    report = Report.on_inputs(spark, input_dir, settings)
+    current = register.one_row_per_spell(report.read("practice_spells")).withColumn("change_kind", F.lit("retained"))
+    table = KeyedTable(report.warehouse, "membership_register", current.schema, register.SPELL_KEY)
+    if not table.exists():
+        table.replace(current)
+    edition = store_sheet(report, "membership_sheet", membership_sheet)
+    table.replace(register.merge_spells(table.read(), register.one_row_per_spell(edition)))
+    return table.read()
 
 
 def network_register_changes(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

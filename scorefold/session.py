@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,8 +17,6 @@ _SESSION_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The feed packs into a few bytes per row, so one megabyte of it is already worth a task.
     "spark.sql.files.openCostInBytes": "1m",
-    # Write all periods that a task holds at once, and not one after the other from a sorted copy.
-    "spark.sql.maxConcurrentOutputFileWriters": "24",
     # Recording the Python call site of every column expression doubles the time it takes to declare a report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A monthly update compiles several hundred stages, many of them alike.
@@ -39,3 +38,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def run_for_each(spark: SparkSession, action: Callable[[str], Any], names: Collection[str]) -> dict[str, Any]:
+    """Run one action for several names at once, and return its results by name."""
+    return dict(zip(names, run_together(spark, *(partial(action, name) for name in names))))

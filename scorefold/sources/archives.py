@@ -10,10 +10,8 @@ from __future__ import annotations
 import codecs
 import csv
 import io
-import lzma
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import islice
 from typing import IO
@@ -23,10 +21,10 @@ import pyarrow.csv as arrow_csv
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from scorefold.sources.csv_files import typed_cells
+from scorefold.sources.cells import typed_cells
+from scorefold.sources.packed_files import DAMAGED_ZIP, each_file, spread_files
 
-# What the standard library raises for a ZIP file that is cut short, damaged, encrypted or packed by an unknown method.
-DAMAGED_ZIP = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
+REJECTED_ARCHIVES = StructType().add("archive_id", "long").add("file_name", "string").add("reason", "string")
 
 _BLOCK_BYTES = 4 * 2**20
 _MAX_FIELD_LENGTH = 2**31 - 1
@@ -35,13 +33,6 @@ _MAX_FIELD_LENGTH = 2**31 - 1
 _CLOSED_FIELDS = re.compile(rb'(?:[^"]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])")*+')
 
 
-def each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of Arrow batches, converted one at a time because each holds a whole file."""
-    for batch in batches:
-        for row in zip(*batch.columns):
-            yield tuple(cell.as_py() for cell in row)
-
-
 def _first_member(content: bytes) -> IO[bytes]:
     archive = zipfile.ZipFile(io.BytesIO(content))
     if not archive.infolist():
@@ -129,8 +120,8 @@ def rejected_archives(archives: DataFrame, headings: Mapping[str, str]) -> DataF
             if reason := _rejection(content, needed):
                 yield pa.record_batch({"archive_id": [archive_id], "file_name": [file_name], "reason": [reason]})
 
-    files = archives.select("archive_id", "file_name", "file_bytes")
-    return files.mapInArrow(check, "archive_id long, file_name string, reason string")
+    files = spread_files(archives.select("archive_id", "file_name", "file_bytes"), "archive_id")
+    return files.mapInArrow(check, REJECTED_ARCHIVES)
 
 
 def zip_csv_scan(
@@ -170,7 +161,7 @@ def zip_csv_scan(
             yield from pa.table([*origin, *cells.columns], ["archive_id", "record_no", *names]).to_batches()
 
     cells = (
-        archives.select("archive_id", "file_bytes")
+        spread_files(archives.select("archive_id", "file_bytes"), "archive_id")
         .mapInArrow(inflate, "archive_id long, block_no long, text binary")
         .hint("rebalance", "archive_id", "block_no")
         .mapInArrow(parse, ", ".join(["archive_id long", "record_no int", *(f"{name} string" for name in names)]))

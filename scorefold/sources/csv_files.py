@@ -6,20 +6,17 @@ import csv
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from scorefold.functions.parsing import matches, missing_to_null
 from scorefold.operators.relational import MissingColumnsError, collect_bounded, small_table, union_all
+from scorefold.sources.cells import typed_cells, with_inferred_types
 
 _MAX_FILES = 1_000_000
 _BOM = "\N{BYTE ORDER MARK}"
 _FILE_PATH = "_metadata.file_path"
 
-# From the narrowest type to the widest, with the cells that each can hold. Anything else is text.
-_NUMERIC_TYPES = {"bigint": r"-?[0-9]{1,18}", "double": r"-?[0-9]+(?:\.[0-9]+)?"}
-
 
 @dataclass(frozen=True)
 class _FileLayout:
@@ -33,21 +30,6 @@ def csv_reader(spark: SparkSession, line_end: str, quoted_line_breaks: bool = Tr
     return spark.read.options(header=True, escape='"', lineSep=line_end, multiLine=quoted_line_breaks)
 
 
-def literal_column(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    escaped = name.replace("`", "``")
-    return F.col(f"`{escaped}`")
-
-
-def typed_cells(cells: DataFrame, schema: StructType) -> DataFrame:
-    """Give text columns their declared types. Words for a missing value, and text of another type, become null."""
-    typed = {}
-    for column in schema:
-        text = missing_to_null(literal_column(column.name))
-        typed[column.name] = text if column.dataType == StringType() else text.try_cast(column.dataType)
-    return cells.withColumns(typed)
-
-
 def _file_layouts(spark: SparkSession, path: str) -> list[_FileLayout]:
     """The heading line of every file that has one. Executors find it in the first split of each file."""
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
@@ -134,26 +116,7 @@ def csv_scan_typed(
     return rows if max_rows is None else rows.limit(max_rows)
 
 
-def infer_types(cells: DataFrame) -> dict[str, str]:
-    """The narrowest type that holds every value of each text column. A column without any value is ``double``."""
-    types = [*_NUMERIC_TYPES, "string"]
-
-    def widest(name: str) -> Column:
-        text = missing_to_null(literal_column(name))
-        width = F.when(text.isNull(), None)
-        for index, pattern in enumerate(_NUMERIC_TYPES.values()):
-            width = width.when(matches(text, pattern), index)
-        return F.max(width.otherwise(len(_NUMERIC_TYPES)))
-
-    widths = cells.agg(*map(widest, cells.columns)).first()
-    return {name: "double" if width is None else types[width] for name, width in zip(cells.columns, widths)}
-
-
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files that come without a schema. Types follow from all cells, not from a sample."""
     files = CsvFiles(spark, path)
-    cells = files.by_heading({heading: heading for heading in files.headings})
-    schema = StructType()
-    for name, type_name in infer_types(cells).items():
-        schema.add(name, StructType.fromDDL(type_name))
-    return typed_cells(cells, schema)
+    return with_inferred_types(files.by_heading({heading: heading for heading in files.headings}))

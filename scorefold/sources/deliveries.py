@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -13,6 +15,9 @@ from scorefold.sources.workbooks import xlsx_sheet_scan
 
 DELIVERED_FEED = StructType([StructField("archive_id", LongType()), *schemas.FEED])
 
+# From workbooks to the rows of one sheet and the rejected files.
+SheetReader = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
 
 def delivered_feed(archives: DataFrame, scheme: Scheme, max_records: int | None = None) -> DataFrame:
     """The feed rows in the archives, with their ``archive_id``. A cap on records applies before rows are filtered."""

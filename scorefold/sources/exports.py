@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from scorefold.sources.csv_files import csv_reader, literal_column
+from scorefold.sources.cells import literal_column
+from scorefold.sources.csv_files import csv_reader
 from scorefold.sources.folders import change_suffix
 from scorefold.sources.warehouse import Warehouse
 

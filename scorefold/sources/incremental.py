@@ -74,9 +74,12 @@ class KeyedTable(_NumberedWrites):
         snapshots = [index for index, folder in enumerate(folders) if folder.startswith(_SNAPSHOT)]
         return folders[snapshots[-1] :] if snapshots else []
 
+    def _remaining(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col(WITHDRAWN)).select(*self.schema.names)
+
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
-        return changes.where(~F.col(WITHDRAWN)).select(*self.schema.names).unionByName(untouched)
+        return self._remaining(changes).unionByName(untouched)
 
     def _combine(self, folders: Sequence[str]) -> DataFrame:
         rows, later = self._scan(folders[:1], self.schema), folders[1:]
@@ -89,16 +92,27 @@ class KeyedTable(_NumberedWrites):
         """The rows of the table, now or as they were before a write."""
         return self._combine(self._live_folders(before))
 
+    def exists(self) -> bool:
+        """Whether any write has been completed."""
+        return bool(self._folders(None))
+
+    def _write(self, rows: DataFrame, kind: str, number: int | None) -> None:
+        if number is None:
+            number = max(map(_number_of, self._folders(None)), default=-1) + 1
+        marking_writer(rows, "overwrite").parquet(join_path(self.path, f"{kind}={number}"))
+
+    def replace(self, rows: DataFrame, number: int | None = None) -> None:
+        """Make rows the whole content of the table. They may be derived from the table itself."""
+        self._write(rows, _SNAPSHOT, number)
+
     def upsert(self, changes: DataFrame, number: int | None = None) -> None:
         """Insert or replace one row per key. A row whose optional column ``withdrawn`` is true removes its key."""
-        folders = self._live_folders(number)
-        if number is None:
-            number = _number_of(folders[-1]) + 1 if folders else 0
         if WITHDRAWN not in changes.columns:
             changes = changes.withColumn(WITHDRAWN, F.lit(False))
-
-        if 0 < len(folders) <= self.max_changes:
-            kind, rows = _CHANGES, changes
+        folders = self._live_folders(number)
+        if not folders:
+            self.replace(self._remaining(changes), number)
+        elif len(folders) > self.max_changes:
+            self.replace(self._apply(self._combine(folders), stage(changes)), number)
         else:
-            kind, rows = _SNAPSHOT, self._apply(self._combine(folders), stage(changes) if folders else changes)
-        marking_writer(rows, "overwrite").parquet(join_path(self.path, f"{kind}={number}"))
+            self._write(changes, _CHANGES, number)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from scorefold.operators.relational import require_columns, select_by_position
 from scorefold.schemas import EXTRACT_HEADINGS, INPUTS, PUBLISHED_POSITIONS
-from scorefold.sources.csv_files import CsvFiles, csv_scan_inferred, csv_scan_typed, typed_cells
+from scorefold.sources.cells import typed_cells
+from scorefold.sources.csv_files import CsvFiles, csv_scan_inferred, csv_scan_typed
 from scorefold.sources.folders import exists, join_path
 
 # Lookups that may have any columns, because the report only passes them on.
@@ -65,7 +66,8 @@ class Inputs:
         suffix = self._suffix(name)
         if suffix == ".csv":
             raise ValueError(f"{name} can be streamed from Parquet, but not from CSV")
-        reader = self.spark.readStream
+        # By default, Spark skips a file that is dated over a week before the newest one that it has seen.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if suffix == ".parquet":

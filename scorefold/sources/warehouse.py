@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql.types import StructType
 from scorefold.config import Scheme
 from scorefold.functions.fiscal import fiscal_year
 from scorefold.schemas import FEED
-from scorefold.session import run_together
+from scorefold.session import run_for_each
 from scorefold.sources.folders import is_complete, join_path, marking_writer, scratch_folder
 
 
@@ -64,8 +63,7 @@ class Warehouse:
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return them as stored."""
-        writes = (partial(self.replace, name, rows) for name, rows in tables.items())
-        return dict(zip(tables, run_together(self.spark, *writes)))
+        return run_for_each(self.spark, lambda name: self.replace(name, tables[name]), tables)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if it is absent, and return the stored table."""

@@ -9,17 +9,22 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from scorefold.functions.parsing import digits_to_int
-from scorefold.sources.archives import DAMAGED_ZIP, each_file
+from scorefold.operators.relational import MissingColumnsError
+from scorefold.sources.cells import with_inferred_types
 from scorefold.sources.folders import stage
+from scorefold.sources.packed_files import DAMAGED_ZIP, each_file, spread_files
+
+# The text of a row's filled cells by their position.
+_Row = dict[int, str]
 
 
 class _UnusableWorkbook(Exception):
@@ -64,8 +69,8 @@ def _cell_text(cell: ElementTree.Element, shared: Sequence[str]) -> str | None:
     return str(int(float(value))) if kind == "n" and not value.isdigit() and float(value).is_integer() else value
 
 
-def _row_cells(row: ElementTree.Element, shared: Sequence[str]) -> dict[int, str]:
-    """The filled cells of a row by position. A cell without an address follows the one before it."""
+def _row_cells(row: ElementTree.Element, shared: Sequence[str]) -> _Row:
+    """Read a row element. A cell without an address follows the one before it."""
     cells, number = {}, 0
     for cell in row.findall("{*}c"):
         letters = cell.get("r", "").rstrip("0123456789")
@@ -75,7 +80,7 @@ def _row_cells(row: ElementTree.Element, shared: Sequence[str]) -> dict[int, str
     return cells
 
 
-def _sheet_rows(workbook: zipfile.ZipFile, sheet: str) -> Iterator[dict[int, str]]:
+def _sheet_rows(workbook: zipfile.ZipFile, sheet: str) -> Iterator[_Row]:
     sheets = {entry.get("name"): dict(entry.attrib) for entry in _elements(workbook, "workbook.xml", "sheet")}
     if sheet not in sheets:
         raise _UnusableWorkbook(f"missing sheet: {sheet}")
@@ -89,8 +94,7 @@ def _sheet_rows(workbook: zipfile.ZipFile, sheet: str) -> Iterator[dict[int, str
     return (_row_cells(row, shared) for row in _elements(workbook, parts[link_id], "row"))
 
 
-def _picked_cells(workbook: zipfile.ZipFile, sheet: str, columns: Sequence[str | int]) -> list[list[str | None]]:
-    rows = _sheet_rows(workbook, sheet)
+def _picked_cells(rows: Iterator[_Row], columns: Sequence[str | int]) -> list[list[str | None]]:
     position_of = {heading: position for position, heading in reversed(next(rows, {}).items())}
     if missing := [column for column in columns if isinstance(column, str) and column not in position_of]:
         raise _UnusableWorkbook(f"missing headings: {', '.join(missing)}")
@@ -98,6 +102,26 @@ def _picked_cells(workbook: zipfile.ZipFile, sheet: str, columns: Sequence[str |
     return [cells for row in rows if any(cells := [row.get(position) for position in positions])]
 
 
+def _read_sheets(workbooks: DataFrame, sheet: str, pick: Callable[[Iterator[_Row]], list[list]]) -> DataFrame:
+    """The lists of ``cells`` that ``pick`` takes from each workbook's sheet, or else one row with the ``reason``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for workbook_id, file_name, content in each_file(batches):
+            rows, reason = [None], None
+            try:
+                rows = pick(_sheet_rows(_open_workbook(file_name, content), sheet))
+            except _UnusableWorkbook as error:
+                reason = str(error)
+            except (*DAMAGED_ZIP, LookupError, ElementTree.ParseError) as error:
+                reason = f"unreadable: {error}"
+            about = [pa.repeat(value, len(rows)) for value in (workbook_id, file_name, pa.scalar(reason, pa.string()))]
+            cells = pa.array(rows, pa.list_(pa.string()))
+            yield pa.record_batch([*about, cells], ["workbook_id", "file_name", "reason", "cells"])
+
+    files = spread_files(workbooks.select("workbook_id", "file_name", "file_bytes"), "workbook_id")
+    return files.mapInArrow(read, "workbook_id long, file_name string, reason string, cells array<string>")
+
+
 def xlsx_sheet_scan(
     workbooks: DataFrame, sheet: str, schema: StructType, columns: Mapping[str, str | int]
 ) -> tuple[DataFrame, DataFrame]:
@@ -114,22 +138,7 @@ def xlsx_sheet_scan(
         The rows with their ``workbook_id``, and the files that could not be used, each with the reason.
     """
     wanted = [columns[name] for name in schema.names]
-    cell_list = pa.list_(pa.string())
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for workbook_id, file_name, content in each_file(batches):
-            rows, reason = [None], None
-            try:
-                rows = _picked_cells(_open_workbook(file_name, content), sheet, wanted)
-            except _UnusableWorkbook as error:
-                reason = str(error)
-            except (*DAMAGED_ZIP, LookupError, ElementTree.ParseError) as error:
-                reason = f"unreadable: {error}"
-            about = [pa.repeat(value, len(rows)) for value in (workbook_id, file_name, pa.scalar(reason, pa.string()))]
-            yield pa.record_batch([*about, pa.array(rows, cell_list)], ["workbook_id", "file_name", "reason", "cells"])
-
-    files = workbooks.select("workbook_id", "file_name", "file_bytes")
-    outcome = stage(files.mapInArrow(read, "workbook_id long, file_name string, reason string, cells array<string>"))
+    outcome = stage(_read_sheets(workbooks, sheet, lambda rows: _picked_cells(rows, wanted)))
 
     cells = []
     for index, column in enumerate(schema):
@@ -140,3 +149,15 @@ def xlsx_sheet_scan(
         outcome.where(F.isnull("reason")).select("workbook_id", *cells),
         outcome.where(F.isnotnull("reason")).drop("cells"),
     )
+
+
+def xlsx_scan_inferred(workbooks: DataFrame, sheet: str) -> tuple[DataFrame, DataFrame]:
+    """Read all columns of a sheet with inferred types. The workbook with the least id says which columns there are."""
+    heading_rows = _read_sheets(workbooks, sheet, lambda rows: [list(next(rows, {}).values())])
+    first = heading_rows.where(F.size("cells") > 0).orderBy("workbook_id").first()
+    if first is None:
+        raise MissingColumnsError(f"no workbook has headings on a sheet {sheet}")
+    columns = {heading: heading for heading in first.cells}
+    as_text = StructType([StructField(name, StringType()) for name in columns])
+    rows, rejected = xlsx_sheet_scan(workbooks, sheet, as_text, columns)
+    return with_inferred_types(rows.drop("workbook_id")), rejected

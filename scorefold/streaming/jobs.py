@@ -20,6 +20,7 @@ from scorefold.plans.report import Report
 from scorefold.schemas import FEED, GROUP_KEY, UNIT_KEY
 from scorefold.session import run_together
 from scorefold.sources import deliveries
+from scorefold.sources.archives import REJECTED_ARCHIVES
 from scorefold.sources.folders import stage
 from scorefold.sources.incremental import WITHDRAWN, AppendTable, KeyedTable
 from scorefold.sources.inputs import Inputs
@@ -144,7 +145,7 @@ def _unpack_arrivals(report: Report, archives: DataFrame) -> DataFrame:
     warehouse = report.warehouse
     unpacked = AppendTable(warehouse, "arrived_rows", deliveries.DELIVERED_FEED)
     usable = AppendTable(warehouse, "arrived_archives", archives.drop("file_bytes").schema)
-    rejected = AppendTable(warehouse, "arrived_archives_rejected", deliveries.rejected_extracts(archives).schema)
+    rejected = AppendTable(warehouse, "arrived_archives_rejected", REJECTED_ARCHIVES)
 
     def unpack(batch: DataFrame, number: int) -> None:
         rejected.append(deliveries.rejected_extracts(batch), number)

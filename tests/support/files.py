@@ -53,10 +53,12 @@ def input_frame(spark, name, rows):
 
 
 def add_file(folder, name, rows):
-    """Add one Parquet file to an input table."""
+    """Add one Parquet file to an input table, and return its path."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"part-{len(list(table.iterdir())):04d}.parquet")
+    file = table / f"part-{len(list(table.iterdir())):04d}.parquet"
+    pq.write_table(arrow_table(name, rows), file)
+    return file
 
 
 def write_inputs(folder, **tables):

@@ -87,12 +87,7 @@ def test_restatement_payout_impact(spark, dataset):
 
 @pytest.mark.parametrize(
     "job",
-    [
-        loading.refresh_current_year,
-        loading.load_supporting_tables,
-        restatement.upsert_latest_submissions,
-        register.merge_membership_register,
-    ],
+    [loading.refresh_current_year, loading.load_supporting_tables, restatement.upsert_latest_submissions],
     ids=lambda job: job.__name__,
 )
 def test_second_run_changes_nothing(spark, awkward, settings, job):
@@ -100,6 +95,12 @@ def test_second_run_changes_nothing(spark, awkward, settings, job):
     assert_same_rows(job(spark, awkward.path, settings), first)
 
 
+def test_merging_an_edition_again_changes_no_spell(spark, awkward, settings):
+    first, second = (rows_of(register.merge_membership_register(spark, awkward.path, settings)) for _ in range(2))
+    assert {row[-1] for row in first} == {"inserted", "updated", "unchanged", "retained"}
+    assert second == [(*spell, kind if kind == "retained" else "unchanged") for *spell, kind in first]
+
+
 def test_loading_twice_stores_rows_twice(spark, awkward, settings):
     first = rows_of(loading.load_feed(spark, awkward.path, settings))
     assert_same_rows(loading.load_feed(spark, awkward.path, settings), first * 2)

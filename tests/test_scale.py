@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from scorefold.operators.relational import collect_bounded, left_join_many, lookup, top_per_key
+from scorefold.operators.relational import broadcast_if_small, collect_bounded, left_join_many, lookup, top_per_key
 from scorefold.plans import loading, performance
 from scorefold.plans.report import Report
 from tests.support.plans import assert_plan_scales, plan_of
@@ -58,6 +58,11 @@ def test_parent_with_a_third_of_all_children_is_split(spark, as_if_large, lopsid
     assert largest_task_share(left_join_many(parents, lopsided, "key")) < 1 / 5
 
 
+def test_parameter_table_is_broadcast_only_up_to_its_bound(spark, as_if_large, lopsided):
+    for size, join in [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")]:
+        assert join in plan_of(lopsided.join(broadcast_if_small(spark.range(size).toDF("key"), 10), "key"))
+
+
 def test_top_rows_are_cut_before_the_shuffle(lopsided):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(top_per_key(lopsided, ["key"], ["id"], 10)))
 

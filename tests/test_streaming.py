@@ -1,5 +1,6 @@
 """Streaming jobs end with the same table however their input is ordered, split up and interrupted."""
 
+import os
 import random
 from dataclasses import replace
 from datetime import datetime
@@ -48,6 +49,13 @@ def test_shuffled_arrivals_with_a_repeated_batch(spark, awkward, settings, tmp_p
     assert_same_rows(job(spark, str(folder), settings), awkward.expected(STATEMENTS[job]))
 
 
+def test_file_with_an_old_date_is_still_taken_in(spark, settings, tmp_path):
+    add_file(tmp_path, "submission_feed", [feed_row()])
+    streams.stream_feed_load(spark, str(tmp_path), settings)
+    os.utime(add_file(tmp_path, "submission_feed", [feed_row()]), (1e9, 1e9))
+    assert streams.stream_feed_load(spark, str(tmp_path), settings).count() == 2
+
+
 def test_alert_changes_and_is_withdrawn(spark, settings, tmp_path):
     folder = write_inputs(tmp_path, measure_map=PLAIN_MAP)
     for label, value, alerts in [("num", "5", ["den_null"]), ("den", "4", ["num_above_den"]), ("den", "1", [])]:

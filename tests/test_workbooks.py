@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorefold.sources.workbooks import xlsx_sheet_scan
+from scorefold.sources.workbooks import xlsx_scan_inferred, xlsx_sheet_scan
 from tests.support.files import delivery, input_frame, sheet_xml, workbook_bytes, zip_bytes
 from tests.support.rows import assert_same_rows
 
@@ -28,6 +28,15 @@ def test_plain_and_zipped_workbooks(scan):
     assert rejected.isEmpty()
 
 
+def test_whole_sheet_with_inferred_types(spark):
+    other = workbook_bytes({"Data": sheet_xml([["Name", "x", "Day"], ["b", 2.5, "n/a"]])})
+    files = [delivery(0, b"", "empty.xlsx"), delivery(1, PLAIN, "a.xlsx"), delivery(2, other, "b.xlsx")]
+    rows, rejected = xlsx_scan_inferred(input_frame(spark, "register_workbooks", files), "Data")
+    assert rows.dtypes == [("Day", "bigint"), ("x", "double"), ("Name", "string")]
+    assert_same_rows(rows, [(1, 2.0, "a"), (None, 2.5, "b")])
+    assert_same_rows(rejected.select("file_name"), [("empty.xlsx",)])
+
+
 def test_every_kind_of_cell(scan):
     shared = "<si><t> shared </t></si><si><r><t>rich </t></r><r><t>text</t></r><rPh><t>sound</t></rPh></si>"
     body = (
