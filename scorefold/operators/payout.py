@@ -98,6 +98,11 @@ def payout(scored: DataFrame) -> DataFrame:
     return scored.withColumn("payout", money(F.col("p_pts_ach")))
 
 
+def price(rows: DataFrame, sized_panel: DataFrame, scheme_info: DataFrame) -> DataFrame:
+    """Adjust, score and pay some rows of a panel with populations."""
+    return payout(score(payout_adjustments(rows, sized_panel), scheme_info))
+
+
 def budget(scored: DataFrame, share: float = 0.9) -> DataFrame:
     """Add what is set aside for the network, whether it submitted or not."""
     return scored.withColumn("budget", money(F.lit(share)))

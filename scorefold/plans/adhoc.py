@@ -61,7 +61,7 @@ def report_tables(report: Report) -> dict[str, Callable[[], DataFrame]]:
         "fact_performance": lambda: performance().fact,
         "fact_gpdata": lambda: report.fact_unit_data,
         "fact_data_quality": lambda: report.fact_data_quality,
-        "dim_dates": lambda: dimensions.dim_dates(report.contributions(report.grid), start_month),
+        "dim_dates": lambda: dimensions.dim_dates(report.contributions(report.listed_grid()), start_month),
         "dim_organisation": lambda: dimensions.dim_organisation(report.organisation),
         "dim_gpmapping": lambda: dimensions.dim_unit_mapping(report.organisation),
         "dim_scheme_info": lambda: dimensions.dim_scheme_info(report.read("scheme_info")),

@@ -17,7 +17,7 @@ def learn_year_end_rate(spark: SparkSession, input_dir: str, settings: Settings
     report = Report.open(spark, input_dir, settings)
     latest, year_end = report.recent_grid(1).latest, report.scheme.cutoff
     year_before = None if latest is None else report.scheme.year_before(latest)
-    panel = report.panel(report.grid_within([latest, year_before, year_end]))
+    panel = report.panel(report.listed_grid([latest, year_before, year_end]))
     return models.year_end_regression(panel, latest, year_before, year_end)
 
 
@@ -39,5 +39,5 @@ def cluster_peer_groups(
 ) -> DataFrame:
     """Cluster networks into peer groups with similar rates at the end of last year, for a fair comparison."""
     report = Report.open(spark, input_dir, settings)
-    year_end = report.grid_within([report.scheme.cutoff])
+    year_end = report.listed_grid([report.scheme.cutoff])
     return peers.peer_groups(report.panel(year_end), year_end.report_codes, count)

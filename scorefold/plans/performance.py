@@ -87,7 +87,7 @@ def benchmark_prevalence(spark: SparkSession, input_dir: str, settings: Settings
 
 def payout_adjustments(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Work out the factors for population and prevalence by which each network's money is scaled."""
-    sized = Report.open(spark, input_dir, settings).performance().panel
+    sized = stage(Report.open(spark, input_dir, settings).sized_panel())
     return payout.payout_adjustments(sized, sized).select(*GROUP_KEY, *payout.ADJUSTMENT_COLUMNS)
 
 
@@ -100,7 +100,7 @@ def fact_performance(spark: SparkSession, input_dir: str, settings: Settings = D
 def dim_dates(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the date dimension of the periods in the performance fact, and return it newest first."""
     report = Report.open(spark, input_dir, settings)
-    dates = dimensions.dim_dates(report.contributions(report.grid), report.scheme.fiscal_start_month)
+    dates = dimensions.dim_dates(report.contributions(report.listed_grid()), report.scheme.fiscal_start_month)
     return report.store("dim_dates", dates).orderBy(F.desc("ach_date"))
 
 

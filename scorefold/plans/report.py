@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from functools import cache, cached_property, partial
+from collections.abc import Callable, Collection, Iterable
+from functools import cache, cached_property
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from scorefold.sources.folders import stage
 from scorefold.sources.inputs import Inputs
 from scorefold.sources.warehouse import FeedTable, Warehouse
 
+_T = TypeVar("_T")
+
 
 class Report:
     """The shared steps of the jobs. Each is declared when it is first asked for, and only once.
@@ -131,7 +134,21 @@ class Report:
         """The report code of each source code of the scheme."""
         return panel.scheme_indicators(self.read("scheme_info"))
 
-    def grid_within(self, periods: Iterable[int | None]) -> Grid:
+    def _prepare_panel(self, meanwhile: Callable[[], _T]) -> _T:
+        """Fetch what every panel needs, the indicators and the hierarchy, while something else is worked out."""
+        result, _, _ = run_together(self.spark, meanwhile, lambda: self.indicators, lambda: self.organisation)
+        return result
+
+    def listed_grid(self, periods: Collection[int | None] | None = None) -> Grid:
+        """The scheme's indicators, and all or some of its periods up to the as-of date, observed or not.
+
+        This is enough wherever periods without submissions drop out in the end, and it saves looking for them.
+        """
+        self._prepare_panel(lambda: self.measures)
+        listed = (period for period in self.scheme.periods if periods is None or period in periods)
+        return Grid(tuple(period for period in listed if period <= (self.as_of or 0)), self.indicators)
+
+    def observed_grid(self, periods: Iterable[int | None]) -> Grid:
         """The scheme's indicators, and those of the given periods that have clean values.
 
         Finding these takes a pass over a few code columns of the feed. That pass covers only the given periods, and
@@ -139,20 +156,17 @@ class Report:
         """
         wanted = sorted(set(periods) & set(self.scheme.periods))
         if unseen := [period for period in wanted if period not in self._codes_by_period]:
-            look = partial(panel.observed_codes, self.measures, unseen)
-            # Whatever uses a grid needs the other two as well, so they are fetched in the meantime.
-            found, _, _ = run_together(self.spark, look, lambda: self.indicators, lambda: self.organisation)
-            self._codes_by_period |= found
+            self._codes_by_period |= self._prepare_panel(lambda: panel.observed_codes(self.measures, unseen))
         return Grid(tuple(period for period in wanted if self._codes_by_period[period]), self.indicators)
 
     @property
     def grid(self) -> Grid:
         """All observed periods, and the scheme's indicators."""
-        return self.grid_within(self.scheme.periods)
+        return self.observed_grid(self.scheme.periods)
 
     def recent_grid(self, count: int) -> Grid:
         """The latest observed periods. Closed years are looked at only if the open one has too few."""
-        open_year = self.grid_within(self.scheme.open_year_periods)
+        open_year = self.observed_grid(self.scheme.open_year_periods)
         return (open_year if len(open_year.periods) >= count else self.grid).last_n_periods(count)
 
     @property
@@ -187,16 +201,23 @@ class Report:
         return panel.group_panel(grid, self.contributions(grid), self.networks)
 
     def sized_panel(self, grid: Grid | None = None) -> DataFrame:
-        """The network panel with each network's population and the national mean."""
-        return payout.attach_group_size(self.panel(grid), self.group_population)
+        """The network panel of the listed periods or a narrower grid, with each network's population and their mean."""
+        return payout.attach_group_size(self.panel(grid or self.listed_grid()), self.group_population)
 
     def recent_forecast(self) -> Forecast:
         """The year-end projection, made from no more periods than it needs."""
         return Forecast(self, stage(self.panel(self.forecast_grid)))
 
+    def payouts(self, grid: Grid | None = None) -> DataFrame:
+        """The panel with its points and payouts, for uses that need no projection."""
+        sized = stage(self.sized_panel(grid))
+        return payout.price(sized, sized, self.read("scheme_info"))
+
     def performance(self, grid: Grid | None = None) -> Performance:
-        """The priced panel of all periods, or of those of a narrower grid."""
-        return Performance(self, stage(self.sized_panel(grid)))
+        """The projected and priced panel of all periods, or of the recent ones in a narrower grid."""
+        sized = self.sized_panel(grid)
+        staged, _ = run_together(self.spark, lambda: stage(sized), lambda: self.forecast_grid)
+        return Performance(self, staged)
 
     def latest_performance(self) -> DataFrame:
         """The priced rows of the latest period in which a network submitted.
@@ -246,25 +267,16 @@ class Forecast:
 class Performance(Forecast):
     """The further steps to money, from a stored panel that also has the networks' populations."""
 
-    def _with_payout(self, rows: DataFrame) -> DataFrame:
-        adjusted = payout.payout_adjustments(rows, self.panel)
-        return payout.payout(payout.score(adjusted, self.report.read("scheme_info")))
-
     @cached_property
     def last_submitted(self) -> int | None:
         """The latest period of the panel in which a network submitted."""
         return latest_period(self.panel.where("submit_status"))
 
-    @property
-    def priced_actuals(self) -> DataFrame:
-        """The panel with its points and payouts, for uses that need no projection."""
-        return self._with_payout(self.panel)
-
     @property
     def priced(self) -> DataFrame:
         """The panel with its points, payouts, budgets and projections."""
-        budgeted = payout.budget(self._with_payout(self.achievement), self.report.scheme.budget_share)
-        return payout.projected_payout(budgeted)
+        earned = payout.price(self.achievement, self.panel, self.report.read("scheme_info"))
+        return payout.projected_payout(payout.budget(earned, self.report.scheme.budget_share))
 
     @property
     def fact(self) -> DataFrame:

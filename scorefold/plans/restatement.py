@@ -42,7 +42,7 @@ def restatement_payout_impact(spark: SparkSession, input_dir: str, settings: Set
     scheme = report.scheme
 
     def priced(side: Report) -> DataFrame:
-        return side.performance(side.grid_within(scheme.open_year_periods)).priced_actuals
+        return side.payouts(side.listed_grid(scheme.open_year_periods))
 
     def priced_after_refresh() -> DataFrame:
         closed_years = report.feed.where(F.col("ach_date") <= scheme.cutoff).select(*_REPORTED_COLUMNS)

@@ -36,7 +36,7 @@ def practice_payout_shares(spark: SparkSession, input_dir: str, settings: Settin
 def payout_movement(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain why each payout moved since the period before: a missing submission, points or prevalence."""
     report = Report.open(spark, input_dir, settings)
-    return scorecards.payout_movement(report.performance().priced_actuals, report.scheme.fiscal_start_month)
+    return scorecards.payout_movement(report.payouts(), report.scheme.fiscal_start_month)
 
 
 def budget_outlook(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -48,13 +48,13 @@ def budget_outlook(spark: SparkSession, input_dir: str, settings: Settings = DEF
 def points_band_distribution(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the networks in each band of points earned, per period and indicator."""
     report = Report.open(spark, input_dir, settings)
-    return scorecards.band_distribution(report.panel(), report.read("scheme_info"))
+    return scorecards.band_distribution(report.panel(report.listed_grid()), report.read("scheme_info"))
 
 
 def group_league_table(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank networks by their rate, nationally and within their sub-area, in every period."""
     report = Report.open(spark, input_dir, settings)
-    return scorecards.league_table(report.panel(), report.networks)
+    return scorecards.league_table(report.panel(report.listed_grid()), report.networks)
 
 
 def top_unearned_opportunities(
