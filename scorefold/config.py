@@ -14,7 +14,8 @@ class Scheme:
 
     Attributes:
         scored_codes: Source codes of the indicators that are reported.
-        renamed_codes: Codes of the closed years, with the scored code that each continues under.
+        renamed_codes: Retired codes, with the scored code that each continues under.
+        renamed_until: The last period in which the retired codes were valid. Later rows under them are dropped.
         first_year: Calendar year in which the first reported fiscal year starts.
         current_year: Calendar year in which the open fiscal year starts. Earlier years are closed.
         fiscal_start_month: Calendar month in which a fiscal year starts.
@@ -28,6 +29,7 @@ class Scheme:
 
     scored_codes: Sequence[str] = ("NCD003", "NCD004", "NCD026", "NCD120", "NCD123")
     renamed_codes: Mapping[str, str] = field(default_factory=lambda: {"NCD005": "NCD120", "NCD112": "NCD123"})
+    renamed_until: int = 20230331
     first_year: int = 2022
     current_year: int = 2023
     fiscal_start_month: int = 4

@@ -77,10 +77,11 @@ def remap_codes(rows: DataFrame, mapping: Mapping[str, str], until: int) -> Data
 def scored_measures(accepted: DataFrame, measure_map: DataFrame, scheme: Scheme) -> DataFrame:
     """Type accepted rows and bring them under today's codes. Labels are looked up under the code they were sent with.
 
-    A renamed code that is still sent after the cutoff is dropped.
+    A code that is still sent after it was retired is dropped.
     """
     typed = classify_measures(accepted, exclude_labels(measure_map, scheme.excluded_labels))
-    return delete_not_in(remap_codes(typed, scheme.renamed_codes, scheme.cutoff), "ind_code", scheme.scored_codes)
+    recoded = remap_codes(typed, scheme.renamed_codes, scheme.renamed_until)
+    return delete_not_in(recoded, "ind_code", scheme.scored_codes)
 
 
 def clean_submissions(feed: DataFrame, measure_map: DataFrame, scheme: Scheme) -> DataFrame:

@@ -37,7 +37,7 @@ def with_outcome(raw: DataFrame, measure_map: DataFrame, scheme: Scheme) -> Data
         .when(is_scored.isNull(), "label_unmapped")
         .when(~is_scored, "type_not_scored")
         .when(F.col("field_name").isin(*scheme.excluded_labels), "label_excluded")
-        .when(~code.isin(*scheme.scored_codes) & (period > scheme.cutoff), "code_retired")
+        .when(~code.isin(*scheme.scored_codes) & (period > scheme.renamed_until), "code_retired")
         .when(yn_to_number(F.col("raw_value")).isNull(), "kept_without_value")
         .otherwise("kept")
     )

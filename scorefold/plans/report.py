@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable
-from functools import cache, cached_property
+from functools import cached_property
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from scorefold.operators.panel import Grid
 from scorefold.operators.periods import latest_period
 from scorefold.operators.relational import filter_values
 from scorefold.schemas import REPORT_LOOKUPS
-from scorefold.session import run_together
+from scorefold.session import once_per_name, run_together
 from scorefold.sources.folders import stage
 from scorefold.sources.inputs import Inputs
 from scorefold.sources.warehouse import FeedTable, Warehouse
@@ -29,7 +29,7 @@ class Report:
     Only the as-of date and the observed periods and indicators are fetched from the cluster. The scheme bounds them.
 
     Args:
-        read: Gives an input table by name.
+        read: Gives an input table by name. Each is opened once, so all steps see the same files.
         warehouse: Where tables are stored.
         scheme: The rules to apply.
         steps: Tables that stand in for the steps of their names, such as a stored ``feed`` or stored ``measures``.
@@ -38,7 +38,7 @@ class Report:
     def __init__(
         self, read: Callable[[str], DataFrame], warehouse: Warehouse, scheme: Scheme, **steps: DataFrame
     ) -> None:
-        self.read = cache(read)
+        self.read = once_per_name(read)
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.scheme = scheme

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -43,3 +44,14 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def run_for_each(spark: SparkSession, action: Callable[[str], Any], names: Collection[str]) -> dict[str, Any]:
     """Run one action for several names at once, and return its results by name."""
     return dict(zip(names, run_together(spark, *(partial(action, name) for name in names))))
+
+
+def once_per_name(fetch: Callable[[str], Any]) -> Callable[[str], Any]:
+    """Remember what a function gives for each name. Actions that ask at the same moment get the same answer."""
+    remembered, locks = cache(fetch), {}
+
+    def fetch_once(name: str) -> Any:
+        with locks.setdefault(name, threading.Lock()):
+            return remembered(name)
+
+    return fetch_once

@@ -31,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
+    file_system, location = _locate(spark.sparkContext, path)
+    file_system.createNewFile(location)
+
+
 def marking_writer(df: DataFrame, mode: str) -> DataFrameWriter:
     """A writer that treats its folder as a whole and marks it as complete, whatever the cluster's defaults are."""
     writer = df.write.mode(mode).option("partitionOverwriteMode", "static")

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # What the standard library raises for a ZIP file that is cut short, damaged, encrypted or packed by an unknown method.
 DAMAGED_ZIP = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
@@ -17,7 +18,8 @@ DAMAGED_ZIP = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError
 def spread_files(files: DataFrame, id_column: str) -> DataFrame:
     """Deal files out to all cores if their scan would use fewer. Their packed size understates the work they hold."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, id_column) if files.rdd.getNumPartitions() < cores else files
+    busy_tasks = len(files.select(F.spark_partition_id()).distinct().take(cores))
+    return files.repartition(cores, id_column) if busy_tasks < cores else files
 
 
 def each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

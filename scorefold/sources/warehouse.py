@@ -17,7 +17,7 @@ from scorefold.config import Scheme
 from scorefold.functions.fiscal import fiscal_year
 from scorefold.schemas import FEED
 from scorefold.session import run_for_each
-from scorefold.sources.folders import is_complete, join_path, marking_writer, scratch_folder
+from scorefold.sources.folders import exists, is_complete, join_path, marking_writer, scratch_folder, touch
 
 
 class Warehouse:
@@ -83,10 +83,12 @@ class FeedTable:
         self.path = warehouse.table_path(name)
         self.scheme = scheme
         self.schema = schema
+        # Spark's own mark will not do: some committers take it away during an append, and for good if that fails.
+        self._loaded_mark = join_path(self.path, "_LOADED")
 
     def exists(self) -> bool:
         """Whether a first load has been completed."""
-        return is_complete(self.spark, self.path)
+        return exists(self.spark, self._loaded_mark)
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -97,13 +99,17 @@ class FeedTable:
         declared = rows.select(*self.schema.names).to(self.schema)
         return declared.withColumn("fiscal_year", fiscal_year(F.col("ach_date"), self.scheme.fiscal_start_month))
 
+    def _load(self, rows: DataFrame, mode: str) -> None:
+        marking_writer(self.laid_out(rows), mode).partitionBy(*self.PARTITIONS).parquet(self.path)
+        touch(self.spark, self._loaded_mark)
+
     def create(self, rows: DataFrame) -> None:
         """Make the first load, in place of whatever an attempt that was cut short has left."""
-        marking_writer(self.laid_out(rows), "overwrite").partitionBy(*self.PARTITIONS).parquet(self.path)
+        self._load(rows, "overwrite")
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows without looking for repeats, creating the table if it is absent, and return the stored table."""
-        marking_writer(self.laid_out(rows), "append").partitionBy(*self.PARTITIONS).parquet(self.path)
+        self._load(rows, "append")
         return self.read()
 
     def refresh_after_cutoff(self, delivered: DataFrame) -> DataFrame:

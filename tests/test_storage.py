@@ -63,6 +63,22 @@ def test_first_load_that_stopped_does_not_count(spark, warehouse):
     assert not table.exists()
 
 
+def test_append_that_stopped_leaves_the_table_loaded(spark, warehouse):
+    table, rows = FeedTable(warehouse, Scheme()), feed(spark, {20230331: 1})
+    table.append(rows)
+    Path(table.path, "_SUCCESS").unlink()
+    with pytest.raises(Exception, match="stopped"):
+        table.append(failing(rows))
+    assert (table.exists(), table.read().count()) == (True, 1)
+
+
+def test_year_that_was_closed_is_no_longer_restated(spark, warehouse):
+    FeedTable(warehouse, Scheme()).create(feed(spark, {20240331: 1}))
+    next_year = FeedTable(warehouse, Scheme(current_year=2024))
+    refreshed = next_year.refresh_after_cutoff(feed(spark, {20240331: 2, 20240430: 2}))
+    assert_same_rows(refreshed.select("ach_date", "amount"), [(20240331, 1.0), (20240430, 2.0)])
+
+
 def test_keyed_table_follows_upserts_across_snapshots(spark, warehouse):
     table, expected = KeyedTable(warehouse, "keyed", SCHEMA, ["key"], max_changes=2), {}
     assert table.read().isEmpty()

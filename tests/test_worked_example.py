@@ -44,10 +44,11 @@ def test_latest_period_is_scored_projected_and_priced(run):
 
 
 def test_filled_rates_do_not_feed_other_fills(run):
-    audit = run(performance.audit_imputation, submission_feed=[
+    feed = [
         *submissions("PA", [(2, 10), None, (6, 10), None]),
         *submissions("PB", [None, (15, 10), None, (1, None)]),
-    ])
+    ]
+    audit = run(performance.audit_imputation, submission_feed=feed)
     patched = audit.select("pcn_cd", "m0_patched", "m1_patched", "m2_patched", "m3_patched")
     uncapped_national = (None, 0.6, 1.5, 0.2)
     own = [("A", 0.4, 0.6, 0.4, 0.2), ("B", 1.0, 1.0, 1.0, 1.0)]
@@ -110,6 +111,16 @@ def test_automatic_row_and_its_correction_both_count(run):
     assert_same_rows(measures.select("num", "den", "pca"), [(None, 7.0, None)])
 
 
+@pytest.mark.parametrize("current_year", [2023, 2024])
+def test_retired_code_counts_only_while_it_was_valid(run, current_year):
+    tables = {
+        "submission_feed": [feed_row(ind_code="NCD112", ach_date=period) for period in (20230331, 20230430)],
+        "measure_map": [(None, "NCD112", "DEN", None, "den")],
+    }
+    clean = run(performance.clean_submissions, Scheme(current_year=current_year), **tables)
+    assert_same_rows(clean.select("ach_date", "ind_code"), [(20230331, "NCD123")])
+
+
 def test_submission_shows_once_per_listing_and_a_gap_once(run):
     spells = [{"gp_cd": "PB", "pcn_cd": "B", "start_rel": 20200401}] * 2_500
     fact = run(performance.fact_unit_data, practice_spells=spells)
