@@ -59,7 +59,7 @@ def unseen_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """
     day = F.pmod(F.hash("submit_date"), _DAY_BUCKETS).alias("day_bucket")
     touched = F.broadcast(arrived.select("ach_date", day).distinct())
-    comparable = stored.select("*", day).join(touched, touched.columns, "left_semi")
+    comparable = stored.select("*", day).join(touched, touched.columns, "left_semi").hint("merge")
     return join_null_safe(arrived.distinct(), comparable, arrived.columns, "left_anti")
 
 

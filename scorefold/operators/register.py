@@ -86,10 +86,10 @@ def membership_overlaps(spells: DataFrame) -> DataFrame:
 
 def historic_panel(measures: DataFrame, spells: DataFrame, periods: Sequence[int]) -> DataFrame:
     """Sum practice measures into the networks that each practice was in at the time, once per network."""
-    dated = spells.withColumn("ach_date", F.explode(F.lit(list(periods)))).where(spell_covers(F.col("ach_date")))
-    members = dated.select("ach_date", "gp_cd", "pcn_cd").distinct()
-    cells = measures.join(members, ["ach_date", "gp_cd"]).groupBy("ach_date", "pcn_cd", "ncd_cd")
-    return cells.agg(F.count("*").alias("practices"), *sums(*MEASURES))
+    covered = F.flatten(F.collect_set(F.filter(F.lit(list(periods)), spell_covers)))
+    members = spells.groupBy("gp_cd", "pcn_cd").agg(F.array_distinct(covered).alias("periods"))
+    belonging = measures.join(members, "gp_cd").where(F.array_contains("periods", F.col("ach_date")))
+    return belonging.groupBy("ach_date", "pcn_cd", "ncd_cd").agg(F.count("*").alias("practices"), *sums(*MEASURES))
 
 
 def network_families(networks: DataFrame, spells: DataFrame) -> DataFrame:

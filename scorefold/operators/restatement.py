@@ -58,5 +58,7 @@ def newest_versions(feed: DataFrame, origin: str) -> DataFrame:
 def superseding(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming versions whose key is new, or that win against the stored version."""
     precedence, to_beat = F.struct(*_precedence()), F.col("to_beat")
-    compared = join_null_safe(incoming, stored.select(*VALUE_KEY, precedence.alias("to_beat")), VALUE_KEY, "left")
+    # The stored table packs so tightly that Spark would go by its file size and broadcast millions of rows.
+    standing = stored.select(*VALUE_KEY, precedence.alias("to_beat")).hint("merge")
+    compared = join_null_safe(incoming, standing, VALUE_KEY, "left")
     return compared.where(to_beat.isNull() | (precedence > to_beat)).drop("to_beat")

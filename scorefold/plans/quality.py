@@ -59,7 +59,8 @@ def orphan_submitters(spark: SparkSession, input_dir: str, settings: Settings =
 
 def reconcile_report_totals(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain the gap between submitted and reported denominators, and fail if any of it is left unexplained."""
-    report = Report.open(spark, input_dir, settings)
+    opened = Report.open(spark, input_dir, settings)
+    report = opened.given(feed=opened.feed, measures=stage(opened.measures))
     totals = practices.reconcile_totals(report.grid, report.measures, report.organisation, report.panel())
     return practices.require_balance(stage(totals))
 
