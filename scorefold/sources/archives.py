@@ -47,7 +47,10 @@ def _records(stream: IO[bytes]) -> Iterator[list[str]]:
 
 def _heading_line(member: IO[bytes]) -> bytes:
     lines = (line.removeprefix(codecs.BOM_UTF8) for line in member)
-    return next((line for line in lines if line.strip(b"\r\n")), b"")
+    heading = next((line for line in lines if line.strip(b"\r\n")), b"")
+    if b"\r" in heading.rstrip(b"\r\n") or not _CLOSED_FIELDS.fullmatch(heading):
+        raise ValueError("the headings are not one line that ends in LF or CRLF")
+    return heading
 
 
 def _rejection(content: bytes, headings: Sequence[str]) -> str | None:

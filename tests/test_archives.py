@@ -55,13 +55,14 @@ def test_damaged_archive_gives_a_reason_and_no_rows(archives):
         zip_bytes({"a.csv": text + b"2,\xff\n"}),
         zip_bytes({}),
         b"",
+        "N,NOTE\r1,old line ends\r",
         "N,note\n1,x\n",
         "",
         "N,NOTE\n7,sound\n",
     )
-    assert_same_rows(zip_csv_scan(files, SCHEMA, HEADINGS, block_bytes=64), [(7, 7, "sound")])
+    assert_same_rows(zip_csv_scan(files, SCHEMA, HEADINGS, block_bytes=64), [(8, 7, "sound")])
     reasons = rejected_archives(files, HEADINGS).select("archive_id", F.substring_index("reason", ":", 1))
-    assert_same_rows(reasons, enumerate(["unreadable"] * 5 + ["missing headings"] * 2))
+    assert_same_rows(reasons, enumerate(["unreadable"] * 6 + ["missing headings"] * 2))
 
 
 def test_trial_counts_records_and_not_lines(archives):
