@@ -6,40 +6,52 @@ import csv
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorefold.operators.relational import MissingColumnsError, collect_bounded, small_table, union_all
 from scorefold.sources.cells import typed_cells, with_inferred_types
+from scorefold.sources.csv_records import whole_records
 
 _MAX_FILES = 1_000_000
+_LARGE_FILE_BYTES = 2**30
 _BOM = "\N{BYTE ORDER MARK}"
-_FILE_PATH = "_metadata.file_path"
+_FILE_PATH, _FILE_SIZE = "_metadata.file_path", "_metadata.file_size"
 
 
 @dataclass(frozen=True)
 class _FileLayout:
     path: str
+    size: int
     headings: list[str]
     line_end: str
 
 
-def csv_reader(spark: SparkSession, line_end: str, quoted_line_breaks: bool = True) -> DataFrameReader:
+def csv_reader(spark: SparkSession, line_end: str) -> DataFrameReader:
     """A reader of headed CSV with doubled quotes. Naming the line end keeps line breaks inside fields as they are."""
-    return spark.read.options(header=True, escape='"', lineSep=line_end, multiLine=quoted_line_breaks)
+    return spark.read.options(header=True, escape='"', lineSep=line_end, multiLine=True)
+
+
+def _lines(spark: SparkSession, path: str, condition: Column) -> DataFrame:
+    """The lines that meet a condition, numbered in file order within each split."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(condition)
+    return lines.select(
+        F.col(_FILE_PATH).alias("path"),
+        F.col(_FILE_SIZE).alias("size"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("text"),
+    )
 
 
 def _file_layouts(spark: SparkSession, path: str) -> list[_FileLayout]:
     """The heading line of every file that has one. Executors find it in the first split of each file."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    numbered = lines.where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r")).select(
-        F.col(_FILE_PATH).alias("path"), F.struct(F.monotonically_increasing_id(), "value").alias("line")
-    )
-    first_lines = numbered.groupBy("path").agg(F.min("line")["value"])
+    lines = _lines(spark, path, (F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r"))
+    first_lines = lines.groupBy("path", "size").agg(F.min_by("text", "line_no"))
     return [
-        _FileLayout(file, next(csv.reader([line.removeprefix(_BOM)])), "\r\n" if line.endswith("\r") else "\n")
-        for file, line in sorted(collect_bounded(first_lines, _MAX_FILES, f"The file list of {path}"))
+        _FileLayout(file, size, next(csv.reader([line.removeprefix(_BOM)])), "\r\n" if line.endswith("\r") else "\n")
+        for file, size, line in sorted(collect_bounded(first_lines, _MAX_FILES, f"The file list of {path}"))
     ]
 
 
@@ -52,14 +64,14 @@ def _positions(layout: _FileLayout, wanted: Sequence[str]) -> list[int]:
 class CsvFiles:
     """The headed CSV files at a path. Each may have its own column order, and LF or CRLF line ends.
 
-    A file whose fields can hold line breaks has to be read by one task. If it is known that there are none, turn
-    ``quoted_line_breaks`` off, and Spark splits large files.
+    Fields may hold line breaks, and Spark's CSV reader then gives each file to a single task. Files above
+    ``large_file_bytes`` are split all the same, at the price of a copy and a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> None:
+    def __init__(self, spark: SparkSession, path: str, large_file_bytes: int = _LARGE_FILE_BYTES) -> None:
         self.spark = spark
         self.path = path
-        self.quoted_line_breaks = quoted_line_breaks
+        self.large_file_bytes = large_file_bytes
         self.layouts = _file_layouts(spark, path)
         if not self.layouts:
             raise MissingColumnsError(f"{path} has no heading line")
@@ -69,20 +81,32 @@ class CsvFiles:
         """The headings of the first file."""
         return self.layouts[0].headings
 
-    def _records(self, line_end: str) -> DataFrame:
-        """The cells of each record in the files with one kind of line end. One scan serves all their layouts."""
+    def _small_files(self, line_end: str, schema: str) -> DataFrame:
+        """The records of the small files with one kind of line end. One scan serves all their column orders."""
+        other_files = [layout.path for layout in self.layouts if layout.line_end != line_end]
+        wanted = (F.col(_FILE_SIZE) <= self.large_file_bytes) & ~F.col(_FILE_PATH).isin(other_files)
+        records = csv_reader(self.spark, line_end).csv(self.path, schema, recursiveFileLookup=True).where(wanted)
+        return records.select(F.col(_FILE_PATH).alias("path"), "*")
+
+    def _large_files(self, schema: str) -> DataFrame:
+        records = whole_records(_lines(self.spark, self.path, F.col(_FILE_SIZE) > self.large_file_bytes))
+        parsed = records.withColumn("record", F.from_csv("text", schema, {"escape": '"'}))
+        return parsed.select("path", "record.*")
+
+    def _records(self) -> DataFrame:
+        """The ``path`` and the array of ``cells`` of every record."""
         names = [f"cell_{index}" for index in range(max(len(layout.headings) for layout in self.layouts))]
-        reader = csv_reader(self.spark, line_end, self.quoted_line_breaks)
-        records = reader.csv(self.path, ", ".join(f"{name} string" for name in names), recursiveFileLookup=True)
-        if other_files := [layout.path for layout in self.layouts if layout.line_end != line_end]:
-            records = records.where(~F.col(_FILE_PATH).isin(other_files))
-        return records.select(F.col(_FILE_PATH).alias("path"), F.array(*names).alias("cells"))
+        schema = ", ".join(f"{name} string" for name in names)
+        small = [layout for layout in self.layouts if layout.size <= self.large_file_bytes]
+        scans = [self._small_files(line_end, schema) for line_end in sorted({layout.line_end for layout in small})]
+        if len(small) < len(self.layouts):
+            scans.append(self._large_files(schema))
+        return union_all(scans).select("path", F.array(*names).alias("cells"))
 
     def _pick(self, positions: Sequence[Sequence[int]], names: Sequence[str]) -> DataFrame:
         paths = [layout.path for layout in self.layouts]
         per_file = small_table(self.spark, list(zip(paths, positions)), "path string, positions array<int>")
-        records = union_all(map(self._records, sorted({layout.line_end for layout in self.layouts})))
-        located = records.join(F.broadcast(per_file), "path")
+        located = self._records().join(F.broadcast(per_file), "path")
         position = F.col("positions")
         return located.select(*(F.get("cells", position[index]).alias(name) for index, name in enumerate(names)))
 

@@ -5,6 +5,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorefold.operators.relational import MissingColumnsError, small_table
@@ -55,12 +56,25 @@ def test_file_without_a_needed_heading_is_named(spark, folder):
         csv_scan_typed(spark, folder("n,note\n1,a\n", "n,NOTE\n2,b\n"), SCHEMA)
 
 
-def test_file_without_quoted_line_breaks_is_split(spark, folder, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "2000"})
-    path = folder("n,note\r\n" + "".join(f"{number},x\r\n" for number in range(1_000)))
-    rows = CsvFiles(spark, path, quoted_line_breaks=False).by_position({"n": 0})
-    assert rows.rdd.getNumPartitions() > 1
-    assert_same_rows(rows, [(str(number),) for number in range(1_000)])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_file_is_split_between_records(spark, folder, configure, many_partitions, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "3000"})
+    dice, pieces = random.Random(1), ['"', ",", "\\", " ", "\n", "\n\n", "\r\n", "\r", "é"]
+    notes = ["".join(dice.choices(pieces, k=dice.randint(1, 20))) for _ in range(2_000)] + ['"\n' * 20_000, "last"]
+    rows = [{"n": str(number), "note": note} for number, note in enumerate(notes)]
+    large = "\N{BYTE ORDER MARK}" + line_end + extract_text(rows, ("n", "note"), line_end) + f"{line_end}short"
+    files = CsvFiles(spark, folder(large, "note,n\nsmall,x\n"), large_file_bytes=100)
+
+    read = files.by_heading({"n": "n", "note": "note"})
+    assert_same_rows(read, [*(row.values() for row in rows), ("short", None), ("x", "small")])
+    assert max(count for _, count in read.groupBy(F.spark_partition_id()).count().collect()) < 1_000
+
+
+def test_stray_quote_in_a_large_file_is_not_passed_over(spark, folder):
+    path, columns = folder('n,note\n1,5" nail\n2,plain\n3,6" nail\n'), {"note": "note"}
+    assert_same_rows(CsvFiles(spark, path).by_heading(columns), [('5" nail',), ("plain",), ('6" nail',)])
+    with pytest.raises(Exception, match="has a quote that neither opens nor closes a field"):
+        CsvFiles(spark, path, large_file_bytes=1).by_heading(columns).collect()
 
 
 def test_unpacked_extracts_get_the_types_of_the_feed(spark, folder):
