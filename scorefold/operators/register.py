@@ -67,8 +67,8 @@ def network_changes(current: DataFrame, incoming: DataFrame) -> DataFrame:
 def membership_overlaps(spells: DataFrame) -> DataFrame:
     """The spans in which a practice is in two networks at once.
 
-    Two spells overlap exactly if one includes the day on which the other starts. Each spell is so matched to its
-    practice's start days, of which the calendar allows only so many, and spells meet only if they do overlap.
+    Two spells overlap exactly if one includes the day on which the other starts. Each spell is first matched to
+    its practice's distinct start days, which the calendar bounds, so two spells meet only if they do overlap.
     """
     valid = spells.where(spell_covers(F.col("start_rel"))).select("gp_cd", "pcn_cd", "start_rel", "end_rel").distinct()
     starting = valid.toDF("gp_cd", "other_cd", "overlap_start", "other_end")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import csv
+import io
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from scorefold.sources.cells import literal_column
 from scorefold.sources.csv_files import csv_reader
-from scorefold.sources.folders import change_suffix
+from scorefold.sources.folders import file_sizes, rename, write_text
 from scorefold.sources.warehouse import Warehouse
 
 _LINE_END = "\r\n"
@@ -34,30 +37,34 @@ def _has_line_feed(table: DataFrame) -> bool:
     return not table.where(F.concat_ws("", *texts).contains("\n")).isEmpty()
 
 
-def _csv_line(fields: list[Column]) -> Column:
-    return F.to_csv(F.struct(*fields), _FIELD_OPTIONS)
+def _write_with_csv_writer(table: DataFrame, path: str, records_per_file: int) -> None:
+    writer = table.write.mode("overwrite").option("maxRecordsPerFile", records_per_file)
+    writer.csv(path, header=True, lineSep=_LINE_END, **_FIELD_OPTIONS)
 
 
-def _headed_lines(table: DataFrame, records_per_file: int) -> DataFrame:
-    """Each record as text, with the heading line in front of those that will come first in a file."""
+def _write_as_text(table: DataFrame, path: str, records_per_file: int) -> None:
+    """Format each record on its own, and put the heading line in front of those that will come first in a file."""
+    spark, heading = table.sparkSession, io.StringIO()
+    csv.writer(heading, lineterminator=_LINE_END).writerow(table.columns)
     starts_file = F.monotonically_increasing_id() % _ROWS_PER_PARTITION % records_per_file == 0
-    heading = F.when(starts_file, _csv_line([F.lit(name) for name in table.columns]))
-    return table.select(F.concat_ws(_LINE_END, heading, _csv_line([literal_column(name) for name in table.columns])))
+    record = F.to_csv(F.struct(*map(literal_column, table.columns)), _FIELD_OPTIONS)
+    lines = table.select(F.concat_ws("", F.when(starts_file, heading.getvalue()), record))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", records_per_file).text(path, lineSep=_LINE_END)
+
+    for file, size in file_sizes(spark, path, ".txt").items():
+        if size == 0:
+            write_text(spark, file, heading.getvalue())
+        rename(spark, file, file.removesuffix(".txt") + ".csv")
 
 
 def csv_export(warehouse: Warehouse, name: str, table: DataFrame, records_per_file: int = 1_000_000) -> DataFrame:
     """Export a stored table in place of any earlier export, and return the rows read back from the files.
 
     Tasks write their own files, each with a heading line. Spark's CSV writer would turn a line feed inside a field
-    into CRLF, so a table that holds one is formatted record by record and written as text.
+    into CRLF, so a table that holds one is written as text.
     """
-    path, displayed = warehouse.export_path(name), _as_displayed(table)
-    file_options = {"lineSep": _LINE_END, "maxRecordsPerFile": records_per_file}
-    if _has_line_feed(table):
-        _headed_lines(displayed, records_per_file).write.mode("overwrite").options(**file_options).text(path)
-        change_suffix(warehouse.spark, path, ".txt", ".csv")
-    else:
-        displayed.write.mode("overwrite").options(header=True, **file_options, **_FIELD_OPTIONS).csv(path)
+    write = _write_as_text if _has_line_feed(table) else _write_with_csv_writer
+    write(_as_displayed(table), warehouse.export_path(name), records_per_file)
     return read_export(warehouse, name, table.schema)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from contextlib import closing
 from functools import cache
 
 from py4j.java_gateway import JavaObject
@@ -31,10 +32,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, unless there is one."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark.sparkContext, path)
-    file_system.createNewFile(location)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def file_sizes(spark: SparkSession, folder: str, suffix: str) -> dict[str, int]:
+    """The size in bytes of each file in a folder whose name ends in a suffix, by its path."""
+    file_system, pattern = _locate(spark.sparkContext, join_path(folder, f"*{suffix}"))
+    return {status.getPath().toString(): status.getLen() for status in file_system.globStatus(pattern)}
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another name."""
+    file_system, location = _locate(spark.sparkContext, source)
+    if not file_system.rename(location, _locate(spark.sparkContext, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
 
 
 def marking_writer(df: DataFrame, mode: str) -> DataFrameWriter:
@@ -54,16 +69,6 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or ()]
 
 
-def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
-    """Give the files of a folder that end in one suffix another."""
-    file_system, pattern = _locate(spark.sparkContext, join_path(folder, f"*{old}"))
-    for status in file_system.globStatus(pattern):
-        source = status.getPath()
-        _, target = _locate(spark.sparkContext, join_path(folder, source.getName().removesuffix(old) + new))
-        if not file_system.rename(source, target):
-            raise OSError(f"could not rename {source} to {target}")
-
-
 def _remove_at_exit(context: SparkContext, new_folder: str) -> str:
     """Have a folder that this application has just named for itself removed when it ends."""
     file_system, location = _locate(context, new_folder)

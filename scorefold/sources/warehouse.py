@@ -17,7 +17,7 @@ from scorefold.config import Scheme
 from scorefold.functions.fiscal import fiscal_year
 from scorefold.schemas import FEED
 from scorefold.session import run_for_each
-from scorefold.sources.folders import exists, is_complete, join_path, marking_writer, scratch_folder, touch
+from scorefold.sources.folders import exists, is_complete, join_path, marking_writer, scratch_folder, write_text
 
 
 class Warehouse:
@@ -49,7 +49,9 @@ class Warehouse:
         return is_complete(self.spark, self.table_path(name))
 
     def read(self, name: str) -> DataFrame:
-        """The rows of a stored table."""
+        """The rows of a stored table. Fails if its last write did not run to its end."""
+        if not self.exists(name):
+            raise FileNotFoundError(f"{self.output_dir} has no complete table {name}")
         return self.spark.read.parquet(self.table_path(name))
 
     def _write(self, name: str, rows: DataFrame, mode: str) -> DataFrame:
@@ -101,7 +103,8 @@ class FeedTable:
 
     def _load(self, rows: DataFrame, mode: str) -> None:
         marking_writer(self.laid_out(rows), mode).partitionBy(*self.PARTITIONS).parquet(self.path)
-        touch(self.spark, self._loaded_mark)
+        if not self.exists():
+            write_text(self.spark, self._loaded_mark, "")
 
     def create(self, rows: DataFrame) -> None:
         """Make the first load, in place of whatever an attempt that was cut short has left."""

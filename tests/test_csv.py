@@ -121,6 +121,12 @@ def test_free_text_survives_an_export_in_many_files(spark, warehouse, line_feeds
     assert_same_rows([record for file in files for record in file[1:]], rows)
 
 
+def test_empty_partition_leaves_no_file_without_a_heading(spark, warehouse):
+    table = spark.range(0, 4, 1, 4).where("id = 3").withColumn("note", F.lit("two\nlines"))
+    csv_export(warehouse, "notes", table)
+    assert sorted(exported_files(warehouse, "notes")) == [[["ID", "NOTE"]], [["ID", "NOTE"], ["3", "two\nlines"]]]
+
+
 def test_export_replaces_an_earlier_one_even_with_no_rows(spark, warehouse):
     csv_export(warehouse, "numbers", warehouse.replace("numbers", spark.range(100)))
     assert csv_export(warehouse, "numbers", warehouse.replace("numbers", spark.range(0))).isEmpty()

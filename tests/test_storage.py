@@ -56,6 +56,13 @@ def test_refresh_that_stopped_is_run_again(spark, warehouse):
     assert_same_rows(table.refresh_after_cutoff(delivered).select("ach_date"), [(20230331,), (20230430,)])
 
 
+def test_table_whose_write_stopped_is_not_read(spark, warehouse):
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.replace("numbers", failing(spark.range(3)))
+    with pytest.raises(FileNotFoundError, match="no complete table numbers"):
+        warehouse.read("numbers")
+
+
 def test_first_load_that_stopped_does_not_count(spark, warehouse):
     table = FeedTable(warehouse, Scheme())
     with pytest.raises(Exception, match="stopped"):
