@@ -42,7 +42,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def file_sizes(spark: SparkSession, folder: str, suffix: str) -> dict[str, int]:
     """The size in bytes of each file in a folder whose name ends in a suffix, by its path."""
     file_system, pattern = _locate(spark.sparkContext, join_path(folder, f"*{suffix}"))
-    return {status.getPath().toString(): status.getLen() for status in file_system.globStatus(pattern)}
+    return {status.getPath().toString(): status.getLen() for status in file_system.globStatus(pattern) or ()}
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

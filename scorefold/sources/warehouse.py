@@ -17,7 +17,18 @@ from scorefold.config import Scheme
 from scorefold.functions.fiscal import fiscal_year
 from scorefold.schemas import FEED
 from scorefold.session import run_for_each
-from scorefold.sources.folders import exists, is_complete, join_path, marking_writer, scratch_folder, write_text
+from scorefold.sources.folders import (
+    exists,
+    file_sizes,
+    is_complete,
+    join_path,
+    marking_writer,
+    scratch_folder,
+    write_text,
+)
+
+# Holds the fiscal year while that is being replaced, and is empty otherwise.
+_REFRESH_MARK = "_REFRESHING"
 
 
 class Warehouse:
@@ -93,7 +104,9 @@ class FeedTable:
         return exists(self.spark, self._loaded_mark)
 
     def read(self) -> DataFrame:
-        """The stored rows."""
+        """The stored rows. Fails after a refresh that did not finish, since the open year may be missing."""
+        if any(file_sizes(self.spark, self.path, _REFRESH_MARK).values()):
+            raise RuntimeError(f"A refresh of {self.path} has not finished; run it again")
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
     def laid_out(self, rows: DataFrame) -> DataFrame:
@@ -124,5 +137,7 @@ class FeedTable:
         year = self.scheme.current_year
         restated = self.laid_out(delivered).where(F.col("fiscal_year") == year).drop("fiscal_year")
         year_path = join_path(self.path, f"fiscal_year={year}")
+        write_text(self.spark, join_path(self.path, _REFRESH_MARK), str(year))
         marking_writer(restated, "overwrite").partitionBy("ach_date").parquet(year_path)
+        write_text(self.spark, join_path(self.path, _REFRESH_MARK), "")
         return self.read()

@@ -52,6 +52,8 @@ def test_refresh_that_stopped_is_run_again(spark, warehouse):
     table.create(feed(spark, {20230331: 1, 20230531: 1}))
     with pytest.raises(Exception, match="stopped"):
         table.refresh_after_cutoff(failing(delivered))
+    with pytest.raises(RuntimeError, match="has not finished"):
+        table.read()
     assert table.exists()
     assert_same_rows(table.refresh_after_cutoff(delivered).select("ach_date"), [(20230331,), (20230430,)])
 
