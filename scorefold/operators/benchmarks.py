@@ -33,9 +33,18 @@ def benchmark_rate(panel: DataFrame) -> DataFrame:
 
 
 def benchmark_prevalence(sized_panel: DataFrame) -> DataFrame:
-    """Eligible cases per head in the submitting networks. A submitter without a population adds only its cases."""
-    submitted = sized_panel.where(F.isnotnull("den"))
-    return submitted.groupBy(*NATIONAL_KEY).agg(null_safe_divide(F.sum("den"), F.sum("pcn_list")).alias("nat_avg_prev"))
+    """The national size and prevalence, per period and indicator that anyone submitted.
+
+    ``nat_avg_list`` is the mean population of all networks, as a dense panel has each of them once in every cell.
+    ``nat_avg_prev`` is the eligible cases per head in the submitting ones. One without a population adds only cases.
+    """
+    submitters_population = F.sum(F.when(F.isnotnull("den"), F.col("pcn_list")))
+    national = sized_panel.groupBy(*NATIONAL_KEY).agg(
+        F.avg("pcn_list").alias("nat_avg_list"),
+        null_safe_divide(F.sum("den"), submitters_population).alias("nat_avg_prev"),
+        F.bool_or("submit_status").alias("submitted"),
+    )
+    return national.where("submitted").drop("submitted")
 
 
 def adjustment_summary(panel: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorefold.operators.relational import left_join_many, stamp_scalar
+from scorefold.operators.relational import broadcast_if_small, left_join_many, stamp_scalar
 
 _NETWORK = ("subicb_cd", "subicb_nm", "pcn_cd", "pcn_nm")
 _PRACTICE = ("gp_cd", "gp_nm")
@@ -54,7 +54,7 @@ def area_entries(areas: DataFrame) -> DataFrame:
 
 def attach_hierarchy(df: DataFrame, areas: DataFrame) -> DataFrame:
     """Add the area and region of each row's sub-area, once per entry that the area lookup has for it."""
-    return df.join(area_entries(areas).drop("subicb_nm"), "subicb_cd", "left")
+    return df.join(broadcast_if_small(area_entries(areas).drop("subicb_nm")), "subicb_cd", "left")
 
 
 def attach_population(members: DataFrame, patient_lists: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorefold.operators.hierarchy import active_as_of, area_entries, is_open, listings
-from scorefold.operators.relational import union_all
+from scorefold.operators.relational import broadcast_if_small, union_all
 
 
 def _findings(subjects: DataFrame, code: str, checks: Mapping[str, Column]) -> DataFrame:
@@ -20,9 +20,10 @@ def _findings(subjects: DataFrame, code: str, checks: Mapping[str, Column]) -> D
 def _network_findings(networks: DataFrame, spells: DataFrame, areas: DataFrame, as_of: int | None) -> DataFrame:
     present = F.lit(True)
     with_members = active_as_of(spells, as_of).select("pcn_cd", present.alias("has_members")).distinct()
+    located = broadcast_if_small(areas.select("subicb_cd", present.alias("is_located")).distinct())
     subjects = (
         networks.select("pcn_cd", "subicb_cd", is_open(as_of).alias("is_open"))
-        .join(areas.select("subicb_cd", present.alias("is_located")).distinct(), "subicb_cd", "left")
+        .join(located, "subicb_cd", "left")
         .join(with_members, "pcn_cd", "full")
     )
     still_open, has_members = F.col("is_open"), F.isnotnull("has_members")

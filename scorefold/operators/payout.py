@@ -14,7 +14,7 @@ from scorefold.functions.fiscal import fiscal_year_label
 from scorefold.functions.scoring import points_band, threshold_points
 from scorefold.operators.benchmarks import attach_benchmark, benchmark_prevalence
 from scorefold.operators.panel import with_rate
-from scorefold.operators.relational import broadcast_if_small, lookup, stamp_scalar, sums
+from scorefold.operators.relational import broadcast_if_small, lookup, sums
 from scorefold.schemas import GROUP_KEY, MEASURES
 
 ADJUSTMENT_COLUMNS = ("pcn_list", "nat_avg_list", "pcn_prev", "nat_avg_prev", "list_adj", "prev_adj")
@@ -47,8 +47,8 @@ def mean_group_population(populations: DataFrame) -> DataFrame:
 
 
 def attach_group_size(panel: DataFrame, populations: DataFrame) -> DataFrame:
-    """Add the network's population and the national mean."""
-    return stamp_scalar(panel.join(populations, "pcn_cd", "left"), "nat_avg_list", mean_group_population(populations))
+    """Add the network's population."""
+    return panel.join(populations, "pcn_cd", "left")
 
 
 def group_prevalence(df: DataFrame) -> DataFrame:

@@ -142,7 +142,7 @@ def _successors(leavers: DataFrame, joiners: DataFrame) -> DataFrame:
 def network_successors(networks: DataFrame, spells: DataFrame) -> DataFrame:
     """For each network with a close date, its direct successor and the network at the end of that line of mergers."""
     closed = networks.where(F.isnotnull("close_date")).select("pcn_cd", next_day_key(F.col("close_date")).alias("day"))
-    leavers = spells.join(closed, "pcn_cd").select("pcn_cd", "gp_cd", "day").distinct()
+    leavers = spells.select("pcn_cd", "gp_cd").distinct().join(closed, "pcn_cd")
     joiners = spells.select("gp_cd", "start_rel", "pcn_cd").toDF("gp_cd", "day", "successor_cd").distinct()
     successors = stage(_successors(leavers, joiners))
     chains = follow_chains(successors.toDF("node", "target")).withColumnRenamed("node", "pcn_cd")

@@ -70,7 +70,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Have a stored parameter table broadcast if it has few rows. A larger one is joined by shuffle like any other."""
+    """Count a table that is cheap to read, and have it broadcast if it has few rows. Otherwise it is shuffled."""
     return F.broadcast(table) if len(table.select().take(max_rows + 1)) <= max_rows else table
 
 

@@ -76,13 +76,13 @@ def group_achievement(spark: SparkSession, input_dir: str, settings: Settings =
 
 def group_population(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Work out the population of each open network for which it is known, beside the national mean."""
-    populations = Report.open(spark, input_dir, settings).group_population
+    populations = stage(Report.open(spark, input_dir, settings).group_population)
     return stamp_scalar(populations, "nat_avg_list", payout.mean_group_population(populations))
 
 
 def benchmark_prevalence(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Work out the national number of eligible cases per head, for each period and indicator."""
-    return benchmarks.benchmark_prevalence(Report.open(spark, input_dir, settings).sized_panel())
+    return benchmarks.benchmark_prevalence(Report.open(spark, input_dir, settings).sized_panel()).drop("nat_avg_list")
 
 
 def payout_adjustments(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -201,7 +201,7 @@ class Report:
         return panel.group_panel(grid, self.contributions(grid), self.networks)
 
     def sized_panel(self, grid: Grid | None = None) -> DataFrame:
-        """The network panel of the listed periods or a narrower grid, with each network's population and their mean."""
+        """The network panel of the listed periods or a narrower grid, with each network's population."""
         return payout.attach_group_size(self.panel(grid or self.listed_grid()), self.group_population)
 
     def recent_forecast(self) -> Forecast:
