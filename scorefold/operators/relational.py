@@ -74,13 +74,13 @@ def broadcast_if_small(table: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(table) if len(table.select().take(max_rows + 1)) <= max_rows else table
 
 
-def splittable(summary: DataFrame) -> DataFrame:
-    """Prepare a summary for a join on its own keys with rows of which very many may share a key.
+def splittable(df: DataFrame) -> DataFrame:
+    """Make the planner forget how rows are partitioned, by a coalesce that merges nothing.
 
-    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle. A summary would
-    reuse the shuffle of its aggregation instead, so its partitioning is dropped by a coalesce that merges nothing.
+    Adaptive execution splits a hot join key only if both sides come straight from a shuffle, and if no later step
+    counts on the join's partitioning. Use this on a side that was aggregated on the join keys, or on the join's result.
     """
-    return summary.coalesce(_UNREACHED_PARTITION_COUNT)
+    return df.coalesce(_UNREACHED_PARTITION_COUNT)
 
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -97,7 +97,7 @@ def left_join_many(parents: DataFrame, children: DataFrame, key: str) -> DataFra
     column = F.col(key)
     childless = lookup(parents.where(column.isNotNull()), children.select(key).distinct(), [key], "left_anti")
     unmatched = childless.unionByName(parents.where(column.isNull()))
-    return parents.join(children, key).unionByName(unmatched, allowMissingColumns=True)
+    return splittable(parents.join(children, key)).unionByName(unmatched, allowMissingColumns=True)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

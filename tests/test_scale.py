@@ -19,6 +19,7 @@ def as_if_large(configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
@@ -55,7 +56,9 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(as_if_large, lopsid
 def test_parent_with_a_third_of_all_children_is_split(spark, as_if_large, lopsided):
     parents = spark.range(-5, 90_000).toDF("key")
     assert largest_task_share(parents.join(lopsided, "key", "left")) > 1 / 3
-    assert largest_task_share(left_join_many(parents, lopsided, "key")) < 1 / 5
+    joined = left_join_many(parents, lopsided, "key")
+    assert largest_task_share(joined) < 1 / 5
+    assert largest_task_share(joined.where(F.isnotnull("id")).distinct()) < 1 / 5
 
 
 def test_parameter_table_is_broadcast_only_up_to_its_bound(spark, as_if_large, lopsided):
