@@ -5,42 +5,11 @@ Every pass is staged in shared storage, so losing an executor costs at most the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorefold.operators.relational import lookup
-from scorefold.sources.folders import stage
-
-_NODES_IN_MEMORY = 1_000_000
-
-
-def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each node straight to the least node that it reaches over the links this task holds."""
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while node in parents:
-            parents[node] = parents.get(parents[node], parents[node])
-            node = parents[node]
-        return node
-
-    def flush() -> pa.RecordBatch:
-        nodes = list(parents)
-        columns = [pa.array(nodes, pa.string()), pa.array(map(root, nodes), pa.string())]
-        parents.clear()
-        return pa.record_batch(columns, ["node", "lesser"])
-
-    for batch in batches:
-        for link in zip(*(column.to_pylist() for column in batch.columns)):
-            lesser, greater = sorted(map(root, link))
-            if lesser != greater:
-                parents[greater] = lesser
-        if len(parents) >= _NODES_IN_MEMORY:
-            yield flush()
-    yield flush()
+from scorefold.sources.folders import stage, temporary_stages
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
@@ -60,21 +29,22 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label every linked ``node`` with the least node of its ``component``. ``links`` has two text columns.
+    """Label every linked ``node`` with the least node of its ``component``. ``links`` has two columns of one type.
 
-    This alternates the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). In between,
-    each task merges the links it holds, which saves most passes.
+    This alternates the two steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), until every
+    component is a star around its least node.
     """
     ends = links.columns
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("lesser"))
     links = links.where(F.col("node") != F.col("lesser")).distinct()
-    while True:
-        links = stage(links.mapInArrow(_merge_within_task, "node string, lesser string"))
-        claims = links.select(F.explode(F.array("node", "lesser")).alias("node"), "lesser")
-        labels = claims.groupBy("node").agg(F.min("lesser").alias("component"), F.max("lesser").alias("rival"))
-        if labels.where(F.col("component") != F.col("rival")).isEmpty():
-            return labels.drop("rival")
-        links = _small_star(_large_star(links))
+    with temporary_stages(links.sparkSession) as stage_pass:
+        while True:
+            links = stage_pass(links)
+            claims = links.select(F.explode(F.array("node", "lesser")).alias("node"), "lesser")
+            labels = claims.groupBy("node").agg(F.min("lesser").alias("component"), F.max("lesser").alias("rival"))
+            if labels.where(F.col("component") != F.col("rival")).isEmpty():
+                return stage(labels.drop("rival"))
+            links = _small_star(_large_star(links))
 
 
 def follow_chains(steps: DataFrame) -> DataFrame:
@@ -85,17 +55,18 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     """
     paths = steps.select("node", "target", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended"))
     ended, unfinished = F.col("ended"), None
-    while True:
-        onward = paths.toDF("target", "onward_target", "onward_hops", "onward_ended")
-        paths = stage(
-            paths.join(onward, "target", "left").select(
-                "node",
-                F.coalesce("onward_target", "target").alias("target"),
-                (F.col("hops") + F.zeroifnull("onward_hops")).alias("hops"),
-                F.coalesce("onward_ended", F.lit(True)).alias("ended"),
+    with temporary_stages(steps.sparkSession) as stage_pass:
+        while True:
+            onward = paths.toDF("target", "onward_target", "onward_hops", "onward_ended")
+            paths = stage_pass(
+                paths.join(onward, "target", "left").select(
+                    "node",
+                    F.coalesce("onward_target", "target").alias("target"),
+                    (F.col("hops") + F.zeroifnull("onward_hops")).alias("hops"),
+                    F.coalesce("onward_ended", F.lit(True)).alias("ended"),
+                )
             )
-        )
-        previously, unfinished = unfinished, paths.where(~ended).count()
-        if unfinished in (0, previously):
-            reached = paths.select("node", F.when(ended, F.col("target")), F.when(ended, F.col("hops")))
-            return reached.toDF("node", "end", "hops")
+            previously, unfinished = unfinished, paths.where(~ended).count()
+            if unfinished in (0, previously):
+                reached = paths.select("node", F.when(ended, F.col("target")), F.when(ended, F.col("hops")))
+                return stage(reached.toDF("node", "end", "hops"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from functools import cache
 
 from py4j.java_gateway import JavaObject
@@ -98,12 +99,25 @@ def scratch_folder(spark: SparkSession) -> str:
     return join_path(_application_scratch(spark.sparkContext, shared_folder(spark)), uuid.uuid4().hex)
 
 
+def _stage_at(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once into shared scratch space and continue from there.
 
     Unlike a cache, the copy outlives a lost executor, ends the lineage and tells the planner its true size.
     """
-    spark = df.sparkSession
-    path = scratch_folder(spark)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _stage_at(df, scratch_folder(df.sparkSession))
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like ``stage`` whose copies are removed when the block ends, for the passes of a loop."""
+    folder = scratch_folder(spark)
+    try:
+        yield lambda df: _stage_at(df, join_path(folder, uuid.uuid4().hex))
+    finally:
+        file_system, location = _locate(spark.sparkContext, folder)
+        file_system.delete(location, True)
