@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 from scorefold.llm.frames import limit_batch_bytes
 from scorefold.llm.groups import merge_roots, with_component_ids
 from scorefold.llm.words import utf8_texts, word_blocks
-from scorefold.operators.relational import broadcast_if_small, lookup, small_table, union_all
+from scorefold.operators.relational import lookup, small_table, union_all
 from scorefold.sources.folders import stage
 
 _SEED = 42
@@ -93,6 +93,18 @@ def _search_buckets(
         yield pa.record_batch([members[linked], members[roots[linked]]], ["node", "other"])
 
 
+def _bucketed(rows: DataFrame, rings: Sequence[int], chains: Sequence[Sequence[int]]) -> DataFrame:
+    """A copy of each fingerprint for every ``chain`` of its ring, with a ``key`` of all but the ``open_bits``."""
+    per_ring = len(chains) // len(rings)
+    first = (F.array_position(F.lit(list(rings)), F.col("ring")).cast("int") - 1) * per_ring
+    open_bits = F.lit([masks[-1] & ~masks[0] for masks in chains]).cast("array<long>")
+    return (
+        rows.withColumn("chain", F.explode(F.sequence(first, first + (per_ring - 1))))
+        .withColumn("open_bits", F.get(open_bits, F.col("chain")))
+        .withColumn("key", F.col("node").bitwiseAND(F.bitwise_not("open_bits")))
+    )
+
+
 def near_links(fingerprints: DataFrame, max_distance: int, bucket_rows: int = 512) -> DataFrame:
     """Links among distinct fingerprints, given as ``node``, that connect just those which near pairs would connect."""
     spark = fingerprints.sparkSession
@@ -101,9 +113,7 @@ def near_links(fingerprints: DataFrame, max_distance: int, bucket_rows: int = 51
     rings = [_ALL_BITS] if max_distance else []
     while rings:
         chains = [masks for ring in rings for masks in _chains(ring, max_distance)]
-        starts = [(number, masks[-1], masks[-1] & ~masks[0]) for number, masks in enumerate(chains)]
-        starts = broadcast_if_small(small_table(spark, starts, "chain int, ring long, open_bits long"))
-        keyed = rows.join(starts, "ring").withColumn("key", F.col("node").bitwiseAND(F.bitwise_not("open_bits")))
+        keyed = _bucketed(rows, rings, chains)
         shared = keyed.groupBy("chain", "key").count().where(F.col("count") > 1)
         # With fewer open bits than segments there is no ring to lay, but no room for many members either.
         crowded = (F.col("count") > bucket_rows) & (F.bit_count("open_bits") > 2 * max_distance)
