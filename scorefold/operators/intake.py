@@ -15,6 +15,7 @@ from scorefold.functions.parsing import strict_date, yn_to_number
 from scorefold.operators.feed import SCORED_TYPES, is_accepted, is_automatic, is_current, pivot_measures
 from scorefold.operators.labels import LABEL_KEY
 from scorefold.operators.relational import broadcast_if_small, join_null_safe
+from scorefold.sources.folders import stage
 
 KEPT_OUTCOMES = ("kept", "kept_without_value")
 VALUE_KEY = ("ach_date", "org_code", "ind_code", "field_name")
@@ -106,20 +107,25 @@ def timeliness(feed: DataFrame) -> DataFrame:
 def maturity(scored: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """The national figures that typed feed rows gave within so many days of a period's end, beside the final ones.
 
-    A row without a readable submit date counts only towards the final figures.
+    A row without a readable submit date counts only towards the final figures. The feed is taken to end on the last
+    day on which a row was submitted. A horizon after that day has no figures, and until the longest has passed, the
+    period's final figures are ``provisional``.
     """
-    delay = days_after(F.col("ach_date"), strict_date(F.col("submit_date")))
-    per_day = pivot_measures(scored, ["ach_date", "ind_code", "submit_date"], ["NUM", "DEN"]).withColumn("delay", delay)
-    in_time = F.col("delay") <= F.col("within_days")
+    per_day = pivot_measures(scored, ["ach_date", "ind_code", "submit_date"], ["NUM", "DEN"])
+    per_day = stage(per_day.withColumn("day", strict_date(F.col("submit_date"))))
+    period, horizon = F.col("ach_date"), F.col("within_days")
+    age = days_after(period, F.lit(per_day.agg(F.max("day")).first()[0]).cast("date"))
+    in_time, has_passed = days_after(period, F.col("day")) <= horizon, horizon <= age
     num_known, den_known = (F.sum(F.when(in_time, F.col(name))) for name in ("num", "den"))
     return (
         per_day.withColumn("within_days", F.explode(F.lit(list(horizons))))
         .groupBy("ach_date", F.col("ind_code").alias("ncd_cd"), "within_days")
         .agg(
-            den_known.alias("den_known"),
-            null_safe_divide(F.zeroifnull(den_known), F.sum("den")).alias("den_share"),
-            null_safe_divide(num_known, den_known).alias("early_rate"),
+            F.when(has_passed, den_known).alias("den_known"),
+            F.when(has_passed, null_safe_divide(F.zeroifnull(den_known), F.sum("den"))).alias("den_share"),
+            F.when(has_passed, null_safe_divide(num_known, den_known)).alias("early_rate"),
             null_safe_divide(F.sum("num"), F.sum("den")).alias("final_rate"),
+            F.coalesce(age < max(horizons), F.lit(True)).alias("provisional"),
         )
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorefold.operators.hierarchy import active_as_of, area_entries, is_open, listings
-from scorefold.operators.relational import broadcast_if_small, union_all
+from scorefold.operators.relational import broadcast_if_small, sums, union_all
 
 
 def _findings(subjects: DataFrame, code: str, checks: Mapping[str, Column]) -> DataFrame:
@@ -43,13 +43,17 @@ def _spell_findings(spells: DataFrame) -> DataFrame:
 
 
 def _member_findings(members: DataFrame, patient_lists: DataFrame) -> DataFrame:
-    lists = patient_lists.groupBy("gp_cd").agg(
-        F.sum("pats").alias("population"), (F.min("extract_date") != F.max("extract_date")).alias("mixed_extracts")
+    bands = patient_lists.groupBy("gp_cd", "extract_date", "sex", "age_band")
+    lists = bands.agg(*sums("pats"), F.count("*").alias("copies")).groupBy("gp_cd").agg(
+        F.sum("pats").alias("population"),
+        (F.min("extract_date") != F.max("extract_date")).alias("mixed_extracts"),
+        F.max("copies").alias("copies"),
     )
     checks = {
         "member_listed_repeatedly": F.col("listings") > 1,
         "member_without_population": F.zeroifnull("population") <= 0,
         "population_from_several_extracts": F.col("mixed_extracts"),
+        "population_listed_repeatedly": F.col("copies") > 1,
     }
     return _findings(listings(members).join(lists, "gp_cd", "left"), "gp_cd", checks)
 

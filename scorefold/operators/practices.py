@@ -15,7 +15,7 @@ from scorefold.operators.hierarchy import listings, spell_covers
 from scorefold.operators.order_statistics import exact_median
 from scorefold.operators.panel import Grid, restrict_to_grid
 from scorefold.operators.payout import attach_parameters, points_share
-from scorefold.operators.relational import lookup
+from scorefold.operators.relational import sums
 from scorefold.operators.restatement import COUNT_TOLERANCE
 from scorefold.schemas import GROUP_KEY, NATIONAL_KEY, UNIT_KEY
 from scorefold.sources.folders import stage
@@ -23,6 +23,7 @@ from scorefold.sources.folders import stage
 # Scales a median absolute deviation so that scores compare with standard deviations (Iglewicz and Hoaglin, 1993).
 _DEVIATION_SCALE = 0.6745
 _COHORT = ("ach_date", "ncd_cd")
+_PRACTICE_BUCKETS = 1_024
 
 
 class ReconciliationError(RuntimeError):
@@ -113,21 +114,36 @@ def rate_outliers(measures: DataFrame, limit: float = 3.5) -> DataFrame:
     return spread.select(*UNIT_KEY, "unit_rate", "median_rate", "median_deviation", score).where(F.abs("score") > limit)
 
 
-def unit_influence(contributions: DataFrame, scheme_info: DataFrame) -> DataFrame:
-    """Each network's rate and points with and without each of its submitting practices, from one period's rows."""
-    totals = contributions.groupBy(*GROUP_KEY).agg(
-        *(F.sum(name).alias(f"{name}_total") for name in ("num", "den")),
-        *(F.count(name).alias(f"{name}_senders") for name in ("num", "den")),
-    )
+def _plus(left: Column, right: Column) -> Column:
+    return F.coalesce(left + right, left, right)
+
 
-    def of_the_others(name: str) -> Column:
-        others_sent = F.col(f"{name}_senders") > F.isnotnull(name).cast("int")
-        return F.when(others_sent, F.col(f"{name}_total") - F.zeroifnull(name))
+def _sum_of_other_rows(name: str, keys: Sequence[str], order: str) -> Column:
+    """The sum over the rows before and after this one in its group, or null if they have nothing to add."""
+    sides = (Window.partitionBy(*keys).orderBy(direction(order)) for direction in (F.asc, F.desc))
+    return _plus(*(F.sum(name).over(side.rowsBetween(Window.unboundedPreceding, -1)) for side in sides))
 
+
+def unit_influence(contributions: DataFrame, scheme_info: DataFrame) -> DataFrame:
+    """Each network's rate and points with and without each of its submitting practices, from one period's rows.
+
+    The other practices are added up, because taking a mistyped, huge count off the total would leave only rounding
+    error. They are dealt into buckets first, so that no window holds a whole network.
+    """
+    counts, bucket = ("num", "den"), [*GROUP_KEY, "bucket"]
+    practices = contributions.groupBy(*GROUP_KEY, "gp_cd").agg(*sums(*counts))
+    practices = stage(practices.withColumn("bucket", F.pmod(F.xxhash64("gp_cd"), F.lit(_PRACTICE_BUCKETS))))
+    buckets = practices.groupBy(*bucket).agg(*sums(*counts)).select(
+        *bucket,
+        *(F.sum(name).over(Window.partitionBy(*GROUP_KEY)).alias(f"{name}_total") for name in counts),
+        *(_sum_of_other_rows(name, GROUP_KEY, "bucket").alias(f"{name}_elsewhere") for name in counts),
+    )
+    practices = practices.withColumns({f"{name}_beside": _sum_of_other_rows(name, bucket, "gp_cd") for name in counts})
+    others = (_plus(F.col(f"{name}_beside"), F.col(f"{name}_elsewhere")) for name in counts)
     rates = {
         "rate_with": achievement_rate(F.col("num_total"), F.col("den_total")),
-        "rate_without": achievement_rate(of_the_others("num"), of_the_others("den")),
+        "rate_without": achievement_rate(*others),
     }
-    rated = lookup(contributions.where(F.isnotnull("den")), totals, GROUP_KEY).withColumns(rates)
+    rated = practices.where(F.isnotnull("den")).join(buckets, bucket).withColumns(rates)
     shares = (points_share(rate).alias(rate.replace("rate", "share")) for rate in rates)
     return attach_parameters(rated, scheme_info).select("pcn_cd", "gp_cd", "ind_cd", *rates, *shares)

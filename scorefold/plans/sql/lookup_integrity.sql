@@ -15,5 +15,7 @@ UNION SELECT 'member_without_population', gp_cd
 FROM members LEFT JOIN patient_lists USING (gp_cd) GROUP BY gp_cd HAVING (sum(pats) > 0) IS NOT TRUE
 UNION SELECT 'population_from_several_extracts', gp_cd
 FROM members JOIN patient_lists USING (gp_cd) GROUP BY gp_cd HAVING count(DISTINCT extract_date) > 1
+UNION SELECT 'population_listed_repeatedly', gp_cd
+FROM patient_lists SEMI JOIN members USING (gp_cd) GROUP BY gp_cd, extract_date, sex, age_band HAVING count(*) > 1
 UNION SELECT 'sub_area_described_repeatedly', subicb_cd
 FROM area_lookup GROUP BY subicb_cd HAVING count(DISTINCT (subicb_nm, icb_cd, icb_nm, reg_cd, reg_nm)) > 1
