@@ -16,6 +16,8 @@ from scorefold.sources.folders import stage
 
 SPELL_KEY = ("gp_cd", "pcn_cd", "start_rel")
 _SPELL_VALUES = ("gp_nm", "end_rel")
+_BUCKET_SIZES = [16**power for power in range(9)]
+_LAST_DAY = 2**31 - 1
 
 
 def one_row_per_spell(spells: DataFrame) -> DataFrame:
@@ -64,16 +66,27 @@ def network_changes(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return paired.select("pcn_cd", F.inline(F.array_compact(changes)).alias("change_kind", "old_value", "new_value"))
 
 
+def spells_near_days(spells: DataFrame, days: DataFrame) -> DataFrame:
+    """Pair each spell with the ``overlap_start`` days of its practice in the one or two buckets that it touches."""
+    first, last = F.col("start_rel").cast("long"), F.coalesce("end_rel", F.lit(_LAST_DAY))
+    sizes, size = F.lit(_BUCKET_SIZES), F.col("bucket_size")
+    spells = spells.withColumn("bucket_size", F.array_min(F.filter(sizes, lambda option: option > last - first)))
+    spells = spells.withColumn("bucket", F.explode(F.sequence(F.floor(first / size), F.floor(last / size))))
+    days = days.withColumn("bucket_size", F.explode(sizes)).withColumn("bucket", F.floor(F.col("overlap_start") / size))
+    return spells.join(days, ["gp_cd", "bucket_size", "bucket"]).drop("bucket_size", "bucket")
+
+
 def membership_overlaps(spells: DataFrame) -> DataFrame:
     """The spans in which a practice is in two networks at once.
 
-    Two spells overlap exactly if one includes the day on which the other starts. Each spell is first matched to
-    its practice's distinct start days, which the calendar bounds, so two spells meet only if they do overlap.
+    Two spells overlap exactly if one includes the day on which the other starts. Each spell is first matched to its
+    practice's distinct start days, through time buckets that are about as long as the spell itself. So it meets only
+    the days in and near it, and two spells meet only if they do overlap.
     """
     valid = spells.where(spell_covers(F.col("start_rel"))).select("gp_cd", "pcn_cd", "start_rel", "end_rel").distinct()
     starting = valid.toDF("gp_cd", "other_cd", "overlap_start", "other_end")
     start_days = starting.select("gp_cd", "overlap_start").distinct()
-    running = valid.join(start_days, "gp_cd").where(spell_covers(F.col("overlap_start")))
+    running = spells_near_days(valid, start_days).where(spell_covers(F.col("overlap_start")))
     pairs = running.join(starting, ["gp_cd", "overlap_start"]).where(F.col("pcn_cd") != F.col("other_cd"))
     return pairs.select(
         "gp_cd",
