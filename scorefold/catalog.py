@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from scorefold.plans import (
     adhoc,
     feed_audit,
+    history,
     learning,
     loading,
     performance,
@@ -29,6 +30,7 @@ _MODULES = (
     quality,
     feed_audit,
     restatement,
+    history,
     register,
     scorecards,
     planning,

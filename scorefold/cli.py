@@ -9,8 +9,11 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from scorefold.catalog import jobs
 from scorefold.config import Scheme, Settings
+from scorefold.plans.publishing import delivery_gate
 from scorefold.session import build_session
 from scorefold.sources.exports import csv_export
 from scorefold.sources.folders import stage
@@ -21,6 +24,8 @@ def _job_option(text: str) -> tuple[str, object]:
     name, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    if value.startswith("@"):
+        value = Path(value[1:]).read_text(encoding="utf-8")
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:
@@ -37,8 +42,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, metavar="FOLDER", help="folder of the input tables")
     run.add_argument("--output", required=True, metavar="FOLDER", help="folder for stored tables and exports")
     run.add_argument("--scheme", type=Path, metavar="FILE", help="JSON file of rules that differ from the defaults")
-    run.add_argument("--set", type=_job_option, action="append", default=[], metavar="NAME=VALUE", help="job option")
+    run.add_argument(
+        "--set", type=_job_option, action="append", default=[], metavar="NAME=VALUE", help="job option; @FILE reads it"
+    )
     run.add_argument("--files-per-batch", type=int, metavar="N", help="most files in one batch of a streaming job")
+    run.add_argument("--state-partitions", type=int, metavar="N", help="partitions of a streaming job's state")
     run.add_argument("--use-stored", action="store_true", help="report on the tables of the last monthly update")
     run.add_argument("--export", metavar="NAME", help="also export the whole result as CSV under this name")
     return parser
@@ -57,7 +65,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if unknown := set(options) - set(inspect.getfullargspec(job).kwonlyargs):
         parser.error(f"{arguments.job} has no option {', '.join(sorted(unknown))}")
     scheme = Scheme.from_json(arguments.scheme.read_text(encoding="utf-8")) if arguments.scheme else Scheme()
-    settings = Settings(arguments.output, scheme, arguments.files_per_batch, arguments.use_stored)
+    settings = Settings(
+        arguments.output, scheme, arguments.files_per_batch, arguments.use_stored, arguments.state_partitions
+    )
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("scorefold").setLevel(logging.INFO)
@@ -66,3 +76,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.export:
         result = csv_export(Warehouse(spark, arguments.output), arguments.export, stage(result))
     result.show()
+    if job is delivery_gate and not result.agg(F.bool_and(~F.col("update_stopped"))).first()[0]:
+        raise SystemExit("The monthly update was stopped by a bad delivery")

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import calendar
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -68,6 +68,16 @@ class Scheme:
         """The period of the same calendar month one year earlier."""
         return self._month_end(period // 10_000 - 1, period // 100 % 100)
 
+    def after_closing(self, year_ends: Iterable[int]) -> Scheme:
+        """The scheme once the fiscal years that end in these periods are closed, and the next is open."""
+        open_year = self.current_year
+        for year_end in year_ends:
+            year = year_end // 10_000 - (self.fiscal_start_month > 1)
+            if year < self.first_year or self.periods_of(year)[-1] != year_end:
+                raise ValueError(f"{year_end} does not end a fiscal year of the scheme")
+            open_year = max(open_year, year + 1)
+        return replace(self, current_year=open_year)
+
     @property
     def periods(self) -> tuple[int, ...]:
         """Every period that may be loaded, oldest first."""
@@ -111,12 +121,15 @@ class Settings:
         files_per_batch: Most files that a streaming job takes in one micro-batch; by default all that have arrived.
         use_stored: Whether to report on the feed and lookups that the monthly update has stored in ``output_dir``,
             and not on those in the input folder. Jobs that load these tables always read the input folder.
+        state_partitions: Number of partitions of a streaming job's state. Its first run fixes this for good, so size it
+            for the years to come. By default it is ``spark.sql.shuffle.partitions`` if that is set, and otherwise 64.
     """
 
     output_dir: str | None = None
     scheme: Scheme = field(default_factory=Scheme)
     files_per_batch: int | None = None
     use_stored: bool = False
+    state_partitions: int | None = None
 
     def __post_init__(self) -> None:
         if self.use_stored and not self.output_dir:

@@ -23,10 +23,10 @@ def attach_benchmark(
     return df.join(F.broadcast(benchmark), list(keys), how)
 
 
-def benchmark_rate(panel: DataFrame) -> DataFrame:
+def benchmark_rate(panel: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The pooled rate of the submitting networks per period and indicator: a ratio of sums, not capped."""
     submitted_num = F.when(F.isnotnull("den"), F.col("num"))
-    return panel.groupBy(*NATIONAL_KEY).agg(
+    return panel.groupBy(*within, *NATIONAL_KEY).agg(
         F.count("den").alias("submitting"),
         null_safe_divide(F.sum(submitted_num), F.sum("den")).alias("national_rate"),
     )

@@ -23,9 +23,14 @@ def with_amount(raw: DataFrame) -> DataFrame:
     return raw.withColumn("raw_value", yn_to_number(F.col("raw_value"))).withColumnRenamed("raw_value", "amount")
 
 
+def is_allowlisted(scheme: Scheme) -> Column:
+    """Whether a raw row has one of the scheme's codes and periods."""
+    return F.col("ind_code").isin(*scheme.loaded_codes) & F.col("ach_date").isin(*scheme.periods)
+
+
 def ingest_allowlisted(raw: DataFrame, scheme: Scheme) -> DataFrame:
     """The feed: the raw rows of the scheme's codes and periods, with their values as numbers."""
-    return with_amount(filter_values(raw, {"ind_code": scheme.loaded_codes, "ach_date": scheme.periods}))
+    return with_amount(raw.where(is_allowlisted(scheme)))
 
 
 def ingest_single_period(raw: DataFrame, period: int | None = None) -> DataFrame:

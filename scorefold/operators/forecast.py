@@ -34,19 +34,20 @@ def _lagged(value: str, series: WindowSpec, names: Sequence[str]) -> dict[str, C
     return {name: F.lag(value, lag).over(series) for lag, name in enumerate(names)}
 
 
-def rate_lags(panel: DataFrame, depth: int = 4) -> DataFrame:
+def rate_lags(panel: DataFrame, depth: int = 4, within: Sequence[str] = ()) -> DataFrame:
     """Add each row's recent rates. The panel is dense, so the previous row is the previous observed period."""
-    series = Window.partitionBy("pcn_cd", "ind_cd").orderBy("ach_date")
+    series = Window.partitionBy(*within, "pcn_cd", "ind_cd").orderBy("ach_date")
     return with_rate(panel).withColumns(_lagged("p_ind_ach", series, lag_names("m{}", depth)))
 
 
-def benchmark_lags(panel: DataFrame, depth: int = 4) -> DataFrame:
+def benchmark_lags(panel: DataFrame, depth: int = 4, within: Sequence[str] = ()) -> DataFrame:
     """The recent national rates per period and indicator, wherever a network submitted in any of those periods."""
-    series = Window.partitionBy("ind_cd").orderBy("ach_date")
+    series = Window.partitionBy(*within, "ind_cd").orderBy("ach_date")
     names = lag_names("nm{}", depth)
     recent_submissions = F.sum("submitting").over(series.rowsBetween(1 - depth, 0))
-    lags = benchmark_rate(panel).withColumns({**_lagged("national_rate", series, names), "recent": recent_submissions})
-    return lags.where(F.col("recent") > 0).select("ach_date", "ind_cd", *names)
+    rates = benchmark_rate(panel, within)
+    lags = rates.withColumns({**_lagged("national_rate", series, names), "recent": recent_submissions})
+    return lags.where(F.col("recent") > 0).select(*within, "ach_date", "ind_cd", *names)
 
 
 def impute_from_own_history(lags: DataFrame, depth: int = 4) -> DataFrame:
@@ -62,19 +63,26 @@ def impute_from_benchmark(patched: DataFrame, benchmarks: DataFrame, depth: int
     return attach_benchmark(patched, benchmarks).withColumns(fills)
 
 
+def _imputed(lags: DataFrame, benchmarks: DataFrame, scheme: Scheme) -> DataFrame:
+    depth, period, start_month = scheme.lag_count, F.col("ach_date"), scheme.fiscal_start_month
+    months = {"m_fy": fiscal_month(period, start_month), "m_to_ye": months_to_year_end(period, start_month)}
+    return impute_from_benchmark(impute_from_own_history(lags.withColumns(months), depth), benchmarks, depth)
+
+
 def impute(panel: DataFrame, origins: Collection[int | None], scheme: Scheme) -> DataFrame:
     """The panel rows of the origin periods with their original, national and patched rates side by side.
 
     Nothing after an origin affects its rows, so one call serves today's projection or a whole backtest.
     """
-    depth, period = scheme.lag_count, F.col("ach_date")
-    lags = filter_values(rate_lags(panel, depth), {"ach_date": origins}).withColumns(
-        {
-            "m_fy": fiscal_month(period, scheme.fiscal_start_month),
-            "m_to_ye": months_to_year_end(period, scheme.fiscal_start_month),
-        }
-    )
-    return impute_from_benchmark(impute_from_own_history(lags, depth), benchmark_lags(panel, depth), depth)
+    lags = filter_values(rate_lags(panel, scheme.lag_count), {"ach_date": origins})
+    return _imputed(lags, benchmark_lags(panel, scheme.lag_count), scheme)
+
+
+def impute_editions(panels: DataFrame, scheme: Scheme) -> DataFrame:
+    """Like ``impute``, for one panel per ``edition``. An edition is named by its origin period."""
+    is_origin = F.col("ach_date") == F.col("edition")
+    own, national = (lags(panels, scheme.lag_count, ["edition"]) for lags in (rate_lags, benchmark_lags))
+    return _imputed(own.where(is_origin).drop("edition"), national.where(is_origin).drop("edition"), scheme)
 
 
 def _with_projection(df: DataFrame, name: str, value: Column) -> DataFrame:

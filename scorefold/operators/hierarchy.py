@@ -26,7 +26,7 @@ def spell_covers(day: Column | int | None) -> Column:
     return (F.col("start_rel") <= day) & _lasts_until("end_rel", day)
 
 
-def is_open(day: int | None) -> Column:
+def is_open(day: Column | int | None) -> Column:
     """Whether a network has not closed before a day. One that has yet to open counts as open."""
     return _lasts_until("close_date", day)
 

@@ -6,6 +6,8 @@ over periods.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,10 +74,14 @@ def payout_adjustments(rows: DataFrame, sized_panel: DataFrame) -> DataFrame:
     return prevalence_adjustment(size_adjustment(group_prevalence(compared)))
 
 
-def attach_parameters(df: DataFrame, scheme_info: DataFrame) -> DataFrame:
-    """Add the indicator's thresholds ``lt`` and ``ut``, its points ``pts`` and the value of a point ``pt_val``."""
-    parameters = broadcast_if_small(scheme_info.select("pcg_cd", "ind_lt", "ind_ut", "pts", "pt_val"))
-    return df.join(parameters.toDF("ind_cd", "lt", "ut", "pts", "pt_val"), "ind_cd", "left")
+def attach_parameters(df: DataFrame, terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add the indicator's thresholds ``lt`` and ``ut``, its points ``pts`` and the value of a point ``pt_val``.
+
+    Args:
+        by: Further columns by which the terms differ, such as the fiscal year.
+    """
+    parameters = broadcast_if_small(terms.select(*by, "pcg_cd", "ind_lt", "ind_ut", "pts", "pt_val"))
+    return df.join(parameters.toDF(*by, "ind_cd", "lt", "ut", "pts", "pt_val"), [*by, "ind_cd"], "left")
 
 
 def points_share(rate: str) -> Column:
@@ -88,9 +94,9 @@ def money(share: Column) -> Column:
     return share * F.col("pts") * F.col("list_adj") * F.col("prev_adj") * F.col("pt_val")
 
 
-def score(panel: DataFrame, scheme_info: DataFrame) -> DataFrame:
+def score(panel: DataFrame, terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add the indicator's parameters, the rate and ``p_pts_ach``, the share of points that it earns."""
-    return attach_parameters(with_rate(panel), scheme_info).withColumn("p_pts_ach", points_share("p_ind_ach"))
+    return attach_parameters(with_rate(panel), terms, by).withColumn("p_pts_ach", points_share("p_ind_ach"))
 
 
 def payout(scored: DataFrame) -> DataFrame:
@@ -98,9 +104,9 @@ def payout(scored: DataFrame) -> DataFrame:
     return scored.withColumn("payout", money(F.col("p_pts_ach")))
 
 
-def price(rows: DataFrame, sized_panel: DataFrame, scheme_info: DataFrame) -> DataFrame:
+def price(rows: DataFrame, sized_panel: DataFrame, terms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Adjust, score and pay some rows of a panel with populations."""
-    return payout(score(payout_adjustments(rows, sized_panel), scheme_info))
+    return payout(score(payout_adjustments(rows, sized_panel), terms, by))
 
 
 def budget(scored: DataFrame, share: float = 0.9) -> DataFrame:

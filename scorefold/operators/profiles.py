@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from itertools import starmap
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorefold.sources.cells import literal_column
+
 
 def table_profile(table: DataFrame, name: str, *extra: Column) -> DataFrame:
     """One row with the table's name, its numbers of columns, rows and null cells, and any further aggregates."""
     rows, width = F.count("*"), len(table.columns)
-    filled = reduce(add, (F.count(table[position]) for position in range(width)))
+    filled = reduce(add, (F.count(literal_column(column)) for column in table.columns))
     return table.agg(
         F.lit(name).alias("table_name"),
         F.lit(width).alias("column_count"),
@@ -22,18 +26,26 @@ def table_profile(table: DataFrame, name: str, *extra: Column) -> DataFrame:
     )
 
 
+def _descriptions(table: DataFrame, first: int, text_total: Callable[[Column], Column]) -> Column:
+    """The aggregate that describes each column of a table from a position on."""
+
+    def describe(name: str, type_name: str) -> Column:
+        column = literal_column(name)
+        total = text_total(column) if type_name == "string" else column
+        counts = F.count("*"), F.count_if(column.isNull())
+        return F.struct(F.lit(name), F.lit(type_name), *counts, F.sum(total.cast("double")))
+
+    fields = "column_name string, inferred_type string, row_count long, missing_cells long, value_total double"
+    return F.array(*starmap(describe, table.dtypes[first:])).cast(f"array<struct<{fields}>>").alias("columns")
+
+
 def column_profile(table: DataFrame, name: str) -> DataFrame:
     """One row per column, with its type, its number of missing cells and, if it is numeric, its total."""
+    described = table.agg(_descriptions(table, 0, lambda _: F.lit(None)))
+    return described.select(F.lit(name).alias("table_name"), F.inline("columns")).drop("row_count")
+
 
-    def describe(position: int, column_name: str, type_name: str) -> Column:
-        column = table[position]
-        total = F.lit(None) if type_name == "string" else F.sum(column.cast("double"))
-        return F.struct(
-            F.lit(column_name).alias("column_name"),
-            F.lit(type_name).alias("inferred_type"),
-            F.count_if(column.isNull()).alias("missing_cells"),
-            total.cast("double").alias("value_total"),
-        )
-
-    described = table.agg(F.array(*(describe(at, *column) for at, column in enumerate(table.dtypes))).alias("columns"))
-    return described.select(F.lit(name).alias("table_name"), F.inline("columns"))
+def file_profile(table: DataFrame, name: str) -> DataFrame:
+    """The same per source file, which the first column names, with its number of rows. Text is totalled by length."""
+    described = table.groupBy(table[0].alias("file_id")).agg(_descriptions(table, 1, F.length))
+    return described.select(F.lit(name).alias("table_name"), "file_id", F.inline("columns"))

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
-from functools import cache
+import uuid
+from collections.abc import Callable, Mapping, Reversible, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scorefold.config import DEFAULTS, Settings
 from scorefold.operators import dimensions, periods
 from scorefold.plans.report import Report
+from scorefold.schemas import REPORT_LOOKUPS
+from scorefold.sources.folders import stage
 
 # Each practice's latest four denominators and their mean.
 RECENT_DENOMINATORS = """
@@ -27,6 +30,33 @@ WITH recent AS (
 SELECT *, safe_avg(den0, den1, den2, den3) AS mean_den FROM recent
 """
 
+# Each network's latest rate beside the national one, its projection rule, and how many labels and local returns it has.
+NETWORK_REVIEW = """
+CREATE TEMPORARY TABLE latest_rates AS
+SELECT pcn_cd, ind_cd, p_ind_ach, m_fy
+FROM group_achievement JOIN period_calendar USING (ach_date)
+WHERE m_past = 0;
+
+CREATE OR REPLACE TABLE network_review AS
+WITH label_counts AS (
+    SELECT info.pcg_cd AS ind_cd, count(*) AS labels
+    FROM measure_map JOIN scheme_info AS info ON ind_code = ncd_cd
+    GROUP BY ALL
+), return_counts AS (
+    SELECT pcn_cd, ind_cd, sum(sent) AS sent
+    FROM (SELECT gp_cd, ind_cd, count(*) AS sent FROM local_returns GROUP BY ALL)
+    JOIN (SELECT DISTINCT pcn_cd, gp_cd FROM organisation) USING (gp_cd)
+    GROUP BY ALL
+)
+SELECT pcn_cd, ind_cd, p_ind_ach, nm0 AS national_rate, rule_cd,
+       coalesce(labels, 0) AS mapped_labels, coalesce(sent, 0) AS return_count
+FROM latest_rates
+LEFT JOIN benchmark_lags USING (ind_cd)
+LEFT JOIN projection_rules USING (ind_cd, m_fy)
+LEFT JOIN label_counts USING (ind_cd)
+LEFT JOIN return_counts USING (pcn_cd, ind_cd);
+"""
+
 # Spark inlines a SQL function into the query, so calling it costs no more than writing out its body.
 _DEFINE_MEAN = """
 CREATE OR REPLACE TEMPORARY FUNCTION safe_avg(w DOUBLE, x DOUBLE, y DOUBLE, z DOUBLE) RETURNS DOUBLE
@@ -36,26 +66,66 @@ RETURN try_divide(
 )
 """
 
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+# A statement runs up to a semicolon outside quotes and comments.
+_STATEMENT = re.compile(
+    rf"""(?:\s|;|{_COMMENT})*+((?:'(?:\\.|[^'])*'|"(?:\\.|[^"])*"|`[^`]*`|{_COMMENT}|[^;])*)""", re.DOTALL
+)
+_CREATE_TABLE = re.compile(
+    r"CREATE\s+(?:OR\s+REPLACE\s+)?(?P<temporary>TEMP(?:ORARY)?\s+)?TABLE\s+(?P<name>\w+)\s+AS\b(?P<query>.*)",
+    re.DOTALL | re.IGNORECASE,
+)
+
+
+def _child_session(spark: SparkSession) -> SparkSession:
+    """A session with the caller's settings and ``safe_avg``, whose temporary views and functions are its own."""
+    child = spark.newSession()
+    for key, value in spark.conf.getAll.items() - child.conf.getAll.items():
+        child.conf.set(key, value)
+    child.sql(_DEFINE_MEAN)
+    return child
+
+
+def _show_to(session: SparkSession, name: str, table: DataFrame) -> None:
+    """Make a table of any session a temporary view in one."""
+    shared = f"passed_{uuid.uuid4().hex}"
+    table.createGlobalTempView(shared)
+    session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{shared}").createOrReplaceTempView(name)
+    session.catalog.dropGlobalTempView(shared)
+
+
+def _named_in(text: str, names: Reversible[str]) -> list[str]:
+    """The names that occur in a text, last first. Building a late step of the report stages the earlier ones."""
+    words = set(re.findall(r"\w+", text.lower()))
+    return [name for name in reversed(names) if name in words]
+
 
 def sql_over_tables(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Run SQL text with tables as temporary views, and with ``safe_avg``, the mean of four values that skips nulls."""
-    spark.sql(_DEFINE_MEAN)
+    """Run SQL text over tables, with ``safe_avg``, the mean of four values that skips nulls.
+
+    It runs in a session of its own, so the caller's temporary views are neither seen nor replaced.
+    """
+    session = _child_session(spark)
     for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    return spark.sql(query)
+        _show_to(session, name, table)
+    return session.sql(query)
 
 
 def report_tables(report: Report) -> dict[str, Callable[[], DataFrame]]:
-    """The tables that SQL text can name, each with a function that builds it."""
+    """The tables that SQL text can name, each with a function that builds it: the report's, and any stored one."""
     performance, start_month = cache(report.performance), report.scheme.fiscal_start_month
     return {
+        **{name: partial(report.warehouse.read, name) for name in report.warehouse.names()},
+        **{name: partial(report.read, name) for name in (*REPORT_LOOKUPS, "local_returns", "scheme_years")},
         "feed": lambda: report.feed,
         "clean_submissions": lambda: report.clean,
         "unit_measures": lambda: report.measures,
-        "period_calendar": lambda: periods.period_calendar(report.clean, start_month),
+        "period_calendar": lambda: periods.period_calendar(report.measures, start_month),
         "organisation": lambda: report.organisation,
         "unit_population": lambda: report.unit_population,
         "group_panel": report.panel,
+        "benchmark_lags": lambda: performance().benchmark_lags,
+        "group_achievement": lambda: performance().group_achievement,
         "audit_imputation": lambda: performance().audit_imputation,
         "audit_projection": lambda: performance().audit_projection,
         "fact_performance": lambda: performance().fact,
@@ -73,6 +143,36 @@ def sql_over_report_tables(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, *, query: str = RECENT_DENOMINATORS
 ) -> DataFrame:
     """Run SQL text over the report's tables. Only the tables whose names occur in the text are built."""
-    words = set(re.findall(r"\w+", query.lower()))
     builders = report_tables(Report.open(spark, input_dir, settings))
-    return sql_over_tables(spark, query, {name: build() for name, build in builders.items() if name in words})
+    return sql_over_tables(spark, query, {name: builders[name]() for name in _named_in(query, builders)})
+
+
+def run_sql_script(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, *, script: str | Sequence[str] = NETWORK_REVIEW
+) -> DataFrame:
+    """Run SQL statements in order over the report's and the stored tables, and return what the last one gives or makes.
+
+    ``CREATE TABLE name AS ...`` replaces a stored table, and ``CREATE TEMPORARY TABLE name AS ...`` makes one that only
+    the script sees. Any other statement goes to Spark as it is. The first one that fails ends the script.
+    """
+    report, session = Report.open(spark, input_dir, settings), _child_session(spark)
+    texts = [script] if isinstance(script, str) else script
+    statements = [statement for text in texts for statement in _STATEMENT.findall(text) if statement]
+    if not statements:
+        raise ValueError("the script has no statement")
+
+    unbuilt = report_tables(report)
+    for statement in statements:
+        creation = _CREATE_TABLE.fullmatch(statement)
+        query = creation["query"] if creation else statement
+        for name in _named_in(query, unbuilt):
+            _show_to(session, name, unbuilt.pop(name)())
+        result = session.sql(query)
+        if creation:
+            # Staged first, a table may be made from its own earlier version, and a failure leaves that version alone.
+            name, result = creation["name"].lower(), stage(result)
+            if not creation["temporary"]:
+                result = report.store(name, result)
+            unbuilt.pop(name, None)
+            _show_to(session, name, result)
+    return result

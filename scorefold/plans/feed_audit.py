@@ -30,7 +30,7 @@ def double_counted_submissions(spark: SparkSession, input_dir: str, settings: Se
 
 def double_count_payout_impact(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how rates and payouts would change if a correction replaced the automatic submission that it corrects."""
-    report = Report.open(spark, input_dir, settings)
+    report = Report.open(spark, input_dir, settings).summed()
     scheme, grid = report.scheme, report.listed_grid()
     values = intake.single_counted(report.feed, scheme.system_user)
     mended = report.given(feed=report.feed, clean=feed.scored_measures(values, report.read("measure_map"), scheme))

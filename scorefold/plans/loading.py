@@ -11,15 +11,27 @@ from pyspark.sql import functions as F
 from scorefold.config import DEFAULTS, Settings
 from scorefold.functions.parsing import displayed_number
 from scorefold.operators.feed import ingest_single_period, with_amount
-from scorefold.operators.profiles import column_profile, table_profile
+from scorefold.operators.profiles import column_profile, file_profile, table_profile
 from scorefold.operators.relational import union_all
 from scorefold.plans.report import Report
-from scorefold.schemas import EXTRACT_HEADINGS, RAW_FEED, REPORT_LOOKUPS
+from scorefold.schemas import EXTRACT_HEADINGS, MEMBERSHIP_SHEET, NETWORK_SHEET, RAW_FEED, REPORT_LOOKUPS
 from scorefold.session import run_for_each, run_together
 from scorefold.sources import deliveries
-from scorefold.sources.csv_files import csv_scan_inferred, csv_scan_typed
-from scorefold.sources.folders import stage
+from scorefold.sources.archives import zip_csv_all_columns
+from scorefold.sources.cells import with_inferred_types
+from scorefold.sources.csv_files import CsvFiles, csv_scan_inferred, csv_scan_typed
+from scorefold.sources.folders import join_path, stage
+from scorefold.sources.headings import SOURCE_FILE
+from scorefold.sources.inputs import Inputs
 from scorefold.sources.warehouse import FeedTable, Warehouse
+from scorefold.sources.workbooks import Sheet, xlsx_all_columns, xlsx_sheet_scan
+
+# The two deliveries as sources of named tables.
+DELIVERED_TABLES = {
+    "networks": {"workbooks": "register_workbooks", "sheet": NETWORK_SHEET},
+    "members": {"workbooks": "register_workbooks", "sheet": MEMBERSHIP_SHEET},
+    "extracts": {"archives": "feed_archives"},
+}
 
 
 def load_feed(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -42,9 +54,8 @@ def load_single_period(
 
 def checked_delivery(report: Report) -> DataFrame:
     """The feed rows in the delivered archives. Unusable archives are first listed in ``rejected_archives``."""
-    archives = report.read("feed_archives")
-    report.store("rejected_archives", deliveries.rejected_extracts(archives))
-    return deliveries.delivered_feed(archives, report.scheme)
+    report.store("rejected_archives", report.delivered.rejected)
+    return report.delivered.rows
 
 
 def import_feed_archives(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -59,22 +70,26 @@ def trial_load_archives(
 ) -> DataFrame:
     """Try out a delivery: show what the first records of each archive would load, without storing anything."""
     report = Report.on_inputs(spark, input_dir, settings)
-    return deliveries.delivered_feed(report.read("feed_archives"), report.scheme, max_records)
+    return deliveries.delivered_feed(report.read("feed_archives"), report.scheme, max_records).rows
 
 
-def _first_load(report: Report) -> DataFrame:
-    try:
-        return report.feed
-    except FileNotFoundError:
-        delivered = deliveries.delivered_feed(report.read("feed_archives"), report.scheme)
-        return delivered.where(F.col("ach_date") <= report.scheme.cutoff)
+def store_raw_extract(report: Report) -> FeedTable:
+    """Start the stored feed with the raw extract, unless it has been started or the input folder has no extract."""
+    table = FeedTable(report.warehouse, report.scheme)
+    if not table.exists():
+        try:
+            extract = report.feed
+        except FileNotFoundError:
+            return table
+        table.create(extract)
+    return table
 
 
 def stored_feed(report: Report) -> FeedTable:
     """The stored feed. It starts with the raw extract or, if there is none, with the closed years in the archives."""
-    table = FeedTable(report.warehouse, report.scheme)
+    table = store_raw_extract(report)
     if not table.exists():
-        table.create(_first_load(report))
+        table.create(report.delivered.rows.where(F.col("ach_date") <= report.scheme.cutoff))
     return table
 
 
@@ -105,24 +120,24 @@ def append_extract(spark: SparkSession, input_dir: str, settings: Settings = DEF
     return counts.select(*keys, "rows_before", "rows_after", "amount_after")
 
 
-def store_sheet(report: Report, name: str, read_sheet: deliveries.SheetReader) -> DataFrame:
+def store_sheet(report: Report, name: str, sheet: Sheet) -> DataFrame:
     """Store one sheet of the delivered workbooks as ``name``, and the unusable files as ``name_rejected``."""
-    rows, rejected = read_sheet(report.read("register_workbooks"))
+    [(rows, rejected)] = xlsx_sheet_scan(report.read("register_workbooks"), sheet)
     return report.warehouse.replace_all({name: rows, f"{name}_rejected": rejected})[name]
 
 
 def import_network_sheet(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the networks listed in the delivered register workbooks, plain or zipped."""
-    return store_sheet(Report.on_inputs(spark, input_dir, settings), "network_sheet", deliveries.network_sheet)
+    return store_sheet(Report.on_inputs(spark, input_dir, settings), "network_sheet", deliveries.NETWORK_SHEET)
 
 
 def import_membership_sheet(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the membership spells listed in the delivered register workbooks, plain or zipped."""
-    return store_sheet(Report.on_inputs(spark, input_dir, settings), "membership_sheet", deliveries.membership_sheet)
+    return store_sheet(Report.on_inputs(spark, input_dir, settings), "membership_sheet", deliveries.MEMBERSHIP_SHEET)
 
 
 def store_lookups(report: Report, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Store input tables under their own names, trimmed to the columns that the jobs need."""
+    """Store input tables under their own names."""
 
     def store(name: str) -> DataFrame:
         return report.store(name, report.read(name))
@@ -164,9 +179,9 @@ def clean_formatted_numbers(spark: SparkSession, input_dir: str, settings: Setti
     return returns.select("return_id", "gp_cd", "ind_cd", *numbers)
 
 
-def read_csv_extracts(spark: SparkSession, path: str, max_rows: int | None = None) -> DataFrame:
+def read_csv_extracts(spark: SparkSession, path: str) -> DataFrame:
     """All rows of unpacked CSV extracts with the columns and types of the feed, whatever each file's column order."""
-    return with_amount(csv_scan_typed(spark, path, RAW_FEED, EXTRACT_HEADINGS, max_rows))
+    return with_amount(csv_scan_typed(spark, path, RAW_FEED, EXTRACT_HEADINGS))
 
 
 def load_untyped_lookups(warehouse: Warehouse, paths: Mapping[str, str]) -> DataFrame:
@@ -176,3 +191,40 @@ def load_untyped_lookups(warehouse: Warehouse, paths: Mapping[str, str]) -> Data
         return column_profile(warehouse.replace(name, csv_scan_inferred(warehouse.spark, paths[name])), name)
 
     return union_all(run_for_each(warehouse.spark, load, paths).values())
+
+
+def _source_cells(inputs: Inputs, source: Mapping[str, str]) -> DataFrame:
+    match source:
+        case {"workbooks": files, "sheet": sheet}:
+            return xlsx_all_columns(inputs.packed_files(files, "workbook_id"), sheet).rows
+        case {"archives": files}:
+            return zip_csv_all_columns(inputs.packed_files(files, "archive_id")).rows
+        case {"csv": files}:
+            cells = CsvFiles(inputs.spark, join_path(inputs.folder, files)).all_columns()
+            return cells.withColumn(SOURCE_FILE, F.xxhash64(SOURCE_FILE))
+    raise ValueError(f"{dict(source)} must name csv, archives, or workbooks and a sheet")
+
+
+def import_named_tables(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    tables: Mapping[str, Mapping[str, str]] = DELIVERED_TABLES,
+) -> DataFrame:
+    """Store any CSV files, zipped or not, or any sheet as a named table, and describe its columns file by file.
+
+    A table has the headings of all its files, matched by name, and types that hold all their cells. Its first column,
+    ``_source_file``, is the id of the row's file, or a hash of its path.
+
+    Args:
+        tables: For each name, where in the input folder its files are: ``{"csv": ...}``, ``{"archives": ...}`` or
+            ``{"workbooks": ..., "sheet": ...}``.
+    """
+    inputs, warehouse = Inputs(spark, input_dir), Warehouse(spark, settings.output_dir)
+
+    def load(name: str) -> DataFrame:
+        cells = _source_cells(inputs, tables[name])
+        return file_profile(warehouse.replace(name, with_inferred_types(cells, cells.columns[1:])), name)
+
+    return union_all(run_for_each(spark, load, tables).values())

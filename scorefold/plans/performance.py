@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorefold.config import DEFAULTS, Settings
-from scorefold.operators import benchmarks, dimensions, forecast, payout, periods
+from scorefold.operators import benchmarks, dimensions, payout, periods
 from scorefold.operators.relational import stamp_scalar
 from scorefold.plans.report import Forecast, Report
 from scorefold.schemas import GROUP_KEY
@@ -25,13 +25,13 @@ def unit_measures(spark: SparkSession, input_dir: str, settings: Settings = DEFA
 
 def fact_unit_data(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the practice fact, in which every current practice has a row for every period and indicator."""
-    report = Report.open(spark, input_dir, settings)
+    report = Report.open(spark, input_dir, settings).summed()
     return report.store("fact_gpdata", report.fact_unit_data)
 
 
 def group_panel(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the counts of every open network for every period and indicator, by today's membership."""
-    report = Report.open(spark, input_dir, settings)
+    report = Report.open(spark, input_dir, settings).summed()
     return report.store("group_panel", report.panel())
 
 
@@ -49,9 +49,7 @@ def benchmark_rate(spark: SparkSession, input_dir: str, settings: Settings = DEF
 def benchmark_lags(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store each indicator's national rates of the latest periods, which stand in for networks that sent nothing."""
     report = Report.open(spark, input_dir, settings)
-    recent = report.forecast_grid
-    lags = forecast.benchmark_lags(report.panel(recent), report.scheme.lag_count)
-    return report.store("benchmark_lags", lags.where(F.col("ach_date") == recent.latest).drop("ach_date"))
+    return report.store("benchmark_lags", Forecast(report, report.panel(report.forecast_grid)).benchmark_lags)
 
 
 def audit_imputation(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,15 +66,14 @@ def audit_projection(spark: SparkSession, input_dir: str, settings: Settings = D
 
 def group_achievement(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store each network's rate in every period, with its projected year-end rate and counts in the latest."""
-    report = Report.open(spark, input_dir, settings)
-    achievement = Forecast(report, stage(report.panel())).achievement
-    actual, projected = ("submit_status", "num", "den", "p_ind_ach"), ("p_ind_ach_proj", "num_proj", "den_proj")
-    return report.store("group_achievement", achievement.select(*GROUP_KEY, *actual, *projected))
+    report = Report.open(spark, input_dir, settings).summed()
+    return report.store("group_achievement", Forecast(report, stage(report.panel())).group_achievement)
 
 
 def group_population(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Work out the population of each open network for which it is known, beside the national mean."""
-    populations = stage(Report.open(spark, input_dir, settings).group_population)
+    """Work out the population of each open network, null if it is unknown, beside the national mean."""
+    report = Report.open(spark, input_dir, settings)
+    populations = stage(report.networks.select("pcn_cd").join(report.group_population, "pcn_cd", "left"))
     return stamp_scalar(populations, "nat_avg_list", payout.mean_group_population(populations))
 
 
@@ -87,7 +84,7 @@ def benchmark_prevalence(spark: SparkSession, input_dir: str, settings: Settings
 
 def payout_adjustments(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Work out the factors for population and prevalence by which each network's money is scaled."""
-    sized = stage(Report.open(spark, input_dir, settings).sized_panel())
+    sized = stage(Report.open(spark, input_dir, settings).summed().sized_panel())
     return payout.payout_adjustments(sized, sized).select(*GROUP_KEY, *payout.ADJUSTMENT_COLUMNS)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +17,13 @@ from scorefold.operators.profiles import table_profile
 from scorefold.operators.quality import FLAGS
 from scorefold.operators.relational import small_table, union_all
 from scorefold.plans import loading
+from scorefold.plans.acceptance import DeliveryError, delivery_faults, file_verdicts
 from scorefold.plans.report import Report
 from scorefold.schemas import REPORT_LOOKUPS
 from scorefold.session import run_for_each, run_together
-from scorefold.sources import deliveries
-from scorefold.sources.exports import csv_export, read_export
+from scorefold.sources.exports import read_export, store_and_export
+from scorefold.sources.folders import stage
+from scorefold.sources.warehouse import FeedTable
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +34,7 @@ def publish_report(report: Report, tables: _Tables) -> dict[str, DataFrame]:
     """Store and export tables side by side, and return what each export holds."""
 
     def publish(name: str) -> DataFrame:
-        return csv_export(report.warehouse, name, report.store(name, tables[name]))
+        return store_and_export(report.warehouse, name, tables[name])
 
     return run_for_each(report.spark, publish, tables)
 
@@ -93,14 +95,9 @@ def publish_performance_report(spark: SparkSession, input_dir: str, settings: Se
     def den_total(rows: DataFrame) -> Column:
         return (F.sum("den") if "den" in rows.columns else F.lit(None).cast("double")).alias("den_total")
 
-    report = Report.open(spark, input_dir, settings)
-    measures, organisation = run_together(
-        spark,
-        partial(report.store, "unit_measures", report.measures),
-        lambda: report.store("organisation", report.organisation),
-    )
-    stored = report.given(feed=report.feed, measures=measures, organisation=organisation)
-    return _describe(publish_performance(stored), den_total)
+    report = Report.open(spark, input_dir, settings).summed()
+    report.organisation = stage(report.organisation)
+    return _describe(publish_performance(report), den_total)
 
 
 def publish_quality_report(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -110,63 +107,105 @@ def publish_quality_report(spark: SparkSession, input_dir: str, settings: Settin
         has_flags = set(FLAGS) <= set(rows.columns)
         return (F.count_if(F.greatest(*FLAGS)) if has_flags else F.lit(None).cast("long")).alias("flagged_rows")
 
-    return _describe(publish_quality(Report.open(spark, input_dir, settings)), flagged_rows)
-
+    return _describe(publish_quality(Report.open(spark, input_dir, settings).summed()), flagged_rows)
 
-def _on_stored_tables(report: Report) -> Report:
-    read = report.warehouse.read
-    return report.on_stored_feed().on_stored_lookups(measures=read("unit_measures"), organisation=read("organisation"))
 
-
-def _store_register_table(report: Report, name: str, read_sheet: deliveries.SheetReader, keys: list[str]) -> None:
-    rows, rejected = read_sheet(report.read("register_workbooks"))
-    report.warehouse.replace_all({name: rows.drop("workbook_id").dropna(subset=keys), f"{name}_rejected": rejected})
+def _store_register(report: Report) -> None:
+    networks, spells = report.register_edition
+    tables = {
+        "care_networks": networks.rows.drop("workbook_id").dropna(subset=["pcn_cd"]),
+        "care_networks_rejected": networks.rejected,
+        "practice_spells": spells.rows.drop("workbook_id").dropna(subset=["pcn_cd", "gp_cd"]),
+        "practice_spells_rejected": spells.rejected,
+    }
+    report.warehouse.replace_all(tables)
 
 
 def _rebuild_supporting_tables(report: Report) -> None:
     """Store the lookups, the hierarchy and the practice measures. Neither report then has to read the feed."""
-    refreshed = report.on_stored_feed()
     copied = [name for name in REPORT_LOOKUPS if name not in ("care_networks", "practice_spells")]
+    stored = report.on_stored_feed().on_stored_lookups()
     run_together(
         report.spark,
-        lambda: _store_register_table(report, "care_networks", deliveries.network_sheet, ["pcn_cd"]),
-        lambda: _store_register_table(report, "practice_spells", deliveries.membership_sheet, ["pcn_cd", "gp_cd"]),
-        lambda: loading.store_lookups(report, copied),
-        lambda: report.store("unit_measures", refreshed.measures),
+        partial(_store_register, report),
+        partial(loading.store_lookups, report, copied),
+        lambda: stored.as_of,
+    )
+    run_together(
+        report.spark,
+        partial(stored.store_step, "measures"),
+        partial(stored.store_step, "organisation"),
+        lambda: stored.store("unit_population", stored.unit_population),
     )
-    loading.store_hierarchy(refreshed.on_stored_lookups())
 
 
 # A stage takes what it needs of the earlier ones from their stored tables, and replaces all that it writes.
 _STAGES: Mapping[str, Callable[[Report], object]] = {
     "feed": loading.refresh_feed,
     "supporting_tables": _rebuild_supporting_tables,
-    "performance_report": lambda report: publish_performance(_on_stored_tables(report)),
-    "quality_report": lambda report: publish_quality(_on_stored_tables(report)),
+    "performance_report": lambda report: publish_performance(report.on_stored_tables()),
+    "quality_report": lambda report: publish_quality(report.on_stored_tables()),
 }
 
 
-def _record_stage(report: Report, stage: str, seconds: float) -> None:
-    log.info("Stage %s completed in %.1f seconds", stage, seconds)
-    entry = small_table(report.spark, [(stage, seconds)], "stage string, seconds double")
+def _record_stage(report: Report, name: str, seconds: float) -> None:
+    log.info("Stage %s completed in %.1f seconds", name, seconds)
+    entry = small_table(report.spark, [(name, seconds)], "stage string, seconds double")
     report.warehouse.append("update_log", entry.withColumn("completed_at", F.current_timestamp()))
 
 
+def _check_delivery(report: Report) -> str:
+    """The faults of the delivery. Meanwhile the raw extract is stored, if that is still to be done."""
+    return run_together(report.spark, partial(delivery_faults, report), partial(loading.store_raw_extract, report))[0]
+
+
+def _run_stages(report: Report, names: Iterable[str], started: float) -> None:
+    for name in names:
+        _STAGES[name](report)
+        _record_stage(report, name, time.monotonic() - started)
+        started = time.monotonic()
+
+
 def monthly_report_update(
-    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, *, first_stage: str = "feed"
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULTS,
+    *,
+    first_stage: str = "feed",
+    stop_on_bad_delivery: bool = False,
 ) -> DataFrame:
     """Run the monthly update, from delivered archives and workbooks to eight exports, and return the main fact.
 
     The stages are ``feed``, ``supporting_tables``, ``performance_report`` and ``quality_report``. Each is logged with
     its duration, also in the table ``update_log``. After a stop, run the job again, or save time by passing the stage
     that did not complete as ``first_stage``.
+
+    An unusable file, or a delivery that leaves the open year or the register empty, is logged as a warning. With
+    ``stop_on_bad_delivery`` it raises ``DeliveryError`` instead, before any table or export is replaced.
     """
-    stages = list(_STAGES)
+    stages, started = list(_STAGES), time.monotonic()
     if first_stage not in stages:
         raise ValueError(f"first_stage must be one of {', '.join(stages)}")
+    stages = stages[stages.index(first_stage) :]
     report = Report.on_inputs(spark, input_dir, settings)
-    for stage in stages[stages.index(first_stage) :]:
-        started = time.monotonic()
-        _STAGES[stage](report)
-        _record_stage(report, stage, time.monotonic() - started)
+    if (first_stage == "feed" or stop_on_bad_delivery) and (faults := _check_delivery(report)):
+        if stop_on_bad_delivery:
+            raise DeliveryError(faults)
+        log.warning("Updating from a bad delivery: %s", faults)
+    _run_stages(report, stages, started)
     return read_export(report.warehouse, "fact_performance", report.warehouse.read("fact_performance").schema)
+
+
+def delivery_gate(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Check every delivered file, run the monthly update only if all is well, and return the verdict on each file.
+
+    A stop is logged as an error and shown in ``update_stopped``, and it leaves all tables and exports as they were.
+    """
+    report, started = Report.on_inputs(spark, input_dir, settings), time.monotonic()
+    if faults := _check_delivery(report):
+        log.error("The monthly update was stopped: %s", faults)
+    else:
+        _run_stages(report, _STAGES, started)
+    feed = FeedTable(report.warehouse, report.scheme)
+    stored_rows = F.lit(feed.read().count() if feed.exists() else 0).cast("long")
+    return file_verdicts(report).withColumns({"update_stopped": F.lit(bool(faults)), "feed_rows_after": stored_rows})

@@ -13,7 +13,7 @@ from scorefold.sources.folders import stage
 
 def fact_data_quality(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store expected against received submissions of the latest periods, with flags for zero and missing counts."""
-    report = Report.open(spark, input_dir, settings)
+    report = Report.open(spark, input_dir, settings).summed()
     return report.store("fact_data_quality", report.fact_data_quality)
 
 
@@ -59,8 +59,7 @@ def orphan_submitters(spark: SparkSession, input_dir: str, settings: Settings =
 
 def reconcile_report_totals(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain the gap between submitted and reported denominators, and fail if any of it is left unexplained."""
-    opened = Report.open(spark, input_dir, settings)
-    report = opened.given(feed=opened.feed, measures=stage(opened.measures))
+    report = Report.open(spark, input_dir, settings).summed()
     totals = practices.reconcile_totals(report.grid, report.measures, report.organisation, report.panel())
     return practices.require_balance(stage(totals))
 

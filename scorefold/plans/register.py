@@ -9,8 +9,9 @@ from scorefold.config import DEFAULTS, Settings
 from scorefold.operators import integrity, register
 from scorefold.plans.loading import store_sheet
 from scorefold.plans.report import Report
-from scorefold.sources.deliveries import membership_sheet, network_sheet
+from scorefold.sources.deliveries import MEMBERSHIP_SHEET, NETWORK_SHEET
 from scorefold.sources.incremental import KeyedTable
+from scorefold.sources.workbooks import xlsx_sheet_scan
 
 
 def merge_membership_register(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -23,7 +24,7 @@ def merge_membership_register(spark: SparkSession, input_dir: str, settings: Set
     table = KeyedTable(report.warehouse, "membership_register", current.schema, register.SPELL_KEY)
     if not table.exists():
         table.replace(current)
-    edition = store_sheet(report, "membership_sheet", membership_sheet)
+    edition = store_sheet(report, "membership_sheet", MEMBERSHIP_SHEET)
     table.replace(register.merge_spells(table.read(), register.one_row_per_spell(edition)))
     return table.read()
 
@@ -34,7 +35,7 @@ def network_register_changes(spark: SparkSession, input_dir: str, settings: Sett
     The monthly update takes the edition as it comes, so this is the place to notice a workbook that went missing.
     """
     report = Report.open(spark, input_dir, settings)
-    edition, _ = network_sheet(report.read("register_workbooks"))
+    [(edition, _)] = xlsx_sheet_scan(report.read("register_workbooks"), NETWORK_SHEET)
     return register.network_changes(report.read("care_networks"), edition)
 
 

@@ -2,26 +2,37 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Collection, Iterable
 from functools import cached_property
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scorefold.config import Scheme, Settings
+from scorefold.functions.fiscal import fiscal_year_label
 from scorefold.operators import feed, forecast, hierarchy, panel, payout, quality
 from scorefold.operators.panel import Grid
 from scorefold.operators.periods import latest_period
 from scorefold.operators.relational import filter_values
-from scorefold.schemas import REPORT_LOOKUPS
+from scorefold.schemas import GROUP_KEY, REPORT_LOOKUPS
 from scorefold.session import once_per_name, run_together
+from scorefold.sources import deliveries
 from scorefold.sources.folders import stage
 from scorefold.sources.inputs import Inputs
+from scorefold.sources.packed_files import Unpacked
 from scorefold.sources.warehouse import FeedTable, Warehouse
+from scorefold.sources.workbooks import xlsx_sheet_scan
 
 _T = TypeVar("_T")
 
+# The steps that the monthly update stores: the name of each one's table, and the stored tables that it derives from.
+_STORED_STEPS = {
+    "measures": ("unit_measures", ("feed", "measure_map")),
+    "organisation": ("organisation", ("feed", "care_networks", "practice_spells", "area_lookup")),
+}
+
 
 class Report:
     """The shared steps of the jobs. Each is declared when it is first asked for, and only once.
@@ -43,6 +54,7 @@ class Report:
         self.spark = warehouse.spark
         self.scheme = scheme
         self._codes_by_period: dict[int, list[str]] = {}
+        self._is_summed = "measures" in steps
         for name, table in steps.items():
             if not isinstance(getattr(Report, name, None), cached_property):
                 raise TypeError(f"{name} is not a step of the report")
@@ -50,18 +62,26 @@ class Report:
 
     @classmethod
     def on_inputs(cls, spark: SparkSession, input_dir: str, settings: Settings) -> Report:
-        """The report on the tables of an input folder, for the jobs that load them."""
-        return cls(Inputs(spark, input_dir).read, Warehouse(spark, settings.output_dir), settings.scheme)
+        """The report on the tables of an input folder, for the jobs that load them. Years that were closed stay so."""
+        warehouse, scheme = Warehouse(spark, settings.output_dir), settings.scheme
+        closed = FeedTable(warehouse, scheme).closed_year_ends()
+        return cls(Inputs(spark, input_dir).read, warehouse, scheme.after_closing(closed))
 
     @classmethod
     def open(cls, spark: SparkSession, input_dir: str, settings: Settings) -> Report:
         """The report on an input folder or, if the settings say so, on the feed and lookups as last stored."""
         report = cls.on_inputs(spark, input_dir, settings)
-        return report.on_stored_feed().on_stored_lookups() if settings.use_stored else report
+        return report.on_stored_tables() if settings.use_stored else report
 
     def given(self, **steps: DataFrame) -> Report:
         """The report on the same lookups, with tables that stand in for some of its steps."""
-        return Report(self.read, self.warehouse, self.scheme, **steps)
+        return self._reading(self.read, **steps)
+
+    def _reading(self, read: Callable[[str], DataFrame], **steps: DataFrame) -> Report:
+        report = Report(read, self.warehouse, self.scheme, **steps)
+        if "as_of" in vars(self) and steps.get("feed") is self.feed:
+            report.as_of = self.as_of
+        return report
 
     def on_stored_feed(self) -> Report:
         """The report on the same lookups and the feed in the warehouse."""
@@ -73,12 +93,57 @@ class Report:
         def read(name: str) -> DataFrame:
             return self.warehouse.read(name) if name in REPORT_LOOKUPS else self.read(name)
 
-        return Report(read, self.warehouse, self.scheme, feed=self.feed, **steps)
+        return self._reading(read, feed=self.feed, **steps)
+
+    def on_stored_tables(self) -> Report:
+        """The report on the stored feed and lookups, and on the stored steps that are still up to date with them."""
+        current = {
+            step: self.warehouse.read(table)
+            for step, (table, _) in _STORED_STEPS.items()
+            if self.warehouse.revision(table) == self._revision_of(step)
+        }
+        return self.on_stored_feed().on_stored_lookups(**current)
+
+    def _revision_of(self, step: str) -> str:
+        sources = [self.scheme, *map(self.warehouse.revision, _STORED_STEPS[step][1])]
+        return hashlib.sha256(repr(sources).encode()).hexdigest()
+
+    def store_step(self, step: str) -> DataFrame:
+        """Store a step that was derived from stored tables, so that later jobs reuse it until one of those changes."""
+        return self.warehouse.replace(_STORED_STEPS[step][0], getattr(self, step), self._revision_of(step))
+
+    def summed(self) -> Report:
+        """Read the feed in one pass, and return this report, none of whose steps will then read it again.
+
+        The practice measures are staged. On the way the as-of date is noted, before cleaning, and so are the periods.
+        """
+        if not self._is_summed:
+            raw, cleaned = Observation(), Observation()
+            measures = self.given(feed=self.feed.observe(raw, F.max("ach_date").alias("as_of"))).measures
+            pairs = F.collect_set(F.struct("ach_date", "ncd_cd")).alias("pairs")
+            self.measures, self._is_summed = stage(measures.observe(cleaned, pairs)), True
+            found = cleaned.get["pairs"]
+            for period in self.scheme.periods:
+                self._codes_by_period[period] = [code for seen, code in found if seen == period]
+            # If nothing comes of cleaning, Spark may have skipped the feed.
+            if found:
+                self.as_of = raw.get["as_of"]
+        return self
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a stored table, and return it as read back."""
         return self.warehouse.replace(name, rows)
 
+    @cached_property
+    def delivered(self) -> Unpacked:
+        """The feed rows of the delivered archives, and the archives that are unusable."""
+        return deliveries.delivered_feed(self.read("feed_archives"), self.scheme)
+
+    @cached_property
+    def register_edition(self) -> list[Unpacked]:
+        """The networks and the spells of the delivered workbooks, each with the files that lack them."""
+        return xlsx_sheet_scan(self.read("register_workbooks"), deliveries.NETWORK_SHEET, deliveries.MEMBERSHIP_SHEET)
+
     @cached_property
     def feed(self) -> DataFrame:
         """The submitted rows of the scheme's codes and periods."""
@@ -210,12 +275,12 @@ class Report:
 
     def payouts(self, grid: Grid | None = None) -> DataFrame:
         """The panel with its points and payouts, for uses that need no projection."""
-        sized = stage(self.sized_panel(grid))
+        sized = stage((self if grid else self.summed()).sized_panel(grid))
         return payout.price(sized, sized, self.read("scheme_info"))
 
     def performance(self, grid: Grid | None = None) -> Performance:
         """The projected and priced panel of all periods, or of the recent ones in a narrower grid."""
-        sized = self.sized_panel(grid)
+        sized = (self if grid else self.summed()).sized_panel(grid)
         staged, _ = run_together(self.spark, lambda: stage(sized), lambda: self.forecast_grid)
         return Performance(self, staged)
 
@@ -253,6 +318,19 @@ class Forecast:
         """The panel with actual and projected rates."""
         return forecast.group_achievement(self.panel, self.projected, self.report.forecast_grid.latest)
 
+    @property
+    def group_achievement(self) -> DataFrame:
+        """The published columns of the achievement."""
+        actual, projected = ("submit_status", "num", "den", "p_ind_ach"), ("p_ind_ach_proj", "num_proj", "den_proj")
+        return self.achievement.select(*GROUP_KEY, *actual, *projected)
+
+    @property
+    def benchmark_lags(self) -> DataFrame:
+        """Each indicator's national rates of the latest periods."""
+        recent, depth = self.report.forecast_grid, self.report.scheme.lag_count
+        lags = forecast.benchmark_lags(filter_values(self.panel, {"ach_date": recent.periods}), depth)
+        return lags.where(F.col("ach_date") == recent.latest).drop("ach_date")
+
     @property
     def audit_imputation(self) -> DataFrame:
         """How gaps were filled."""
@@ -275,10 +353,18 @@ class Performance(Forecast):
     @property
     def priced(self) -> DataFrame:
         """The panel with its points, payouts, budgets and projections."""
-        earned = payout.price(self.achievement, self.panel, self.report.read("scheme_info"))
+        return self._budgeted(payout.price(self.achievement, self.panel, self.report.read("scheme_info")))
+
+    def _budgeted(self, earned: DataFrame) -> DataFrame:
         return payout.projected_payout(payout.budget(earned, self.report.scheme.budget_share))
 
     @property
     def fact(self) -> DataFrame:
         """The performance fact."""
         return payout.fact_performance(self.priced, self.report.scheme.fiscal_start_month)
+
+    def fact_on_yearly_terms(self, terms: DataFrame) -> DataFrame:
+        """The performance fact with each row priced on the terms of its own fiscal year, or not at all without any."""
+        start_month = self.report.scheme.fiscal_start_month
+        dated = self.achievement.withColumn("fy", fiscal_year_label(F.col("ach_date"), start_month))
+        return payout.fact_performance(self._budgeted(payout.price(dated, self.panel, terms, ["fy"])), start_month)

@@ -13,7 +13,6 @@ from scorefold.operators.intake import VALUE_KEY
 from scorefold.plans.loading import checked_delivery
 from scorefold.plans.report import Report
 from scorefold.session import run_together
-from scorefold.sources.deliveries import delivered_feed
 from scorefold.sources.folders import stage
 from scorefold.sources.incremental import KeyedTable
 
@@ -26,7 +25,7 @@ def _open_year(report: Report, feed: DataFrame) -> DataFrame:
 
 
 def _restated_year(report: Report) -> DataFrame:
-    return _open_year(report, delivered_feed(report.read("feed_archives"), report.scheme))
+    return _open_year(report, report.delivered.rows)
 
 
 def restatement_diff(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

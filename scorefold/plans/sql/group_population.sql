@@ -1,5 +1,4 @@
--- The known network populations and their mean.
+-- The population of every open network, and the mean of the known ones.
 SELECT pcn_cd, sum(list_size)::BIGINT AS pcn_list, avg(sum(list_size)) OVER () AS nat_avg_list
 FROM build_unit_population
-WHERE list_size IS NOT NULL
 GROUP BY pcn_cd

@@ -54,6 +54,9 @@ INPUTS = {
         pt_val=_DOUBLE,
     ),
     "projection_rules": _table("ind_cd rule_cd m_fy c_growth", m_fy=_INT, c_growth=_DOUBLE),
+    "scheme_years": _table(
+        "fy pcg_cd ind_lt ind_ut pts pt_val", ind_lt=_DOUBLE, ind_ut=_DOUBLE, pts=_LONG, pt_val=_DOUBLE
+    ),
 }
 
 # The lookups that the monthly update stores and reports from.
@@ -96,6 +99,13 @@ NETWORK_HEADINGS = {
     "close_date": "Close Date",
 }
 
+# Other headings, in lower case, under which the columns of some lookups are delivered.
+HEADING_ALIASES = {
+    "care_networks": {heading.lower(): name for name, heading in NETWORK_HEADINGS.items()},
+    "measure_map": {"measure": "measure_label", "fix": "fix_type"},
+    "projection_rules": {"rule": "rule_cd"},
+}
+
 # Numerator, denominator and cases adjusted out of the denominator. The measure map has them in upper case.
 MEASURES = ("num", "den", "pca")
 

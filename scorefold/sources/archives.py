@@ -1,130 +1,143 @@
-"""Reading CSV extracts out of many ZIP archives.
+"""Reading CSV extracts out of many ZIP archives, each of which is inflated and checked once.
 
-A ZIP member can only be inflated from front to back, but that is all that its task does. It cuts the text into blocks
-of whole records, and Spark deals the blocks out for parsing and all later steps. One very large archive is thus
-worked on by the whole cluster, and no task holds more than a few blocks of text.
+An archive of one block is parsed and filtered where it is inflated. A longer one can only be inflated from front to
+back, but that is all that its task does: it cuts the text between records, and Spark deals the pieces out for parsing.
 """
 
 from __future__ import annotations
 
 import codecs
-import csv
-import io
-import re
 import zipfile
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import IO
 
 import pyarrow as pa
-import pyarrow.csv as arrow_csv
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from scorefold.operators.relational import MissingColumnsError, broadcast_if_small
+from scorefold.sources.batches import as_batches, each_row, widened
 from scorefold.sources.cells import typed_cells
-from scorefold.sources.packed_files import DAMAGED_ZIP, each_file, spread_files
+from scorefold.sources.csv_records import BLOCK_BYTES, CELL_BYTES, parse_block, record_blocks, split_headings
+from scorefold.sources.folders import stage
+from scorefold.sources.headings import ANY_COLUMNS, Binding, as_cells, by_heading, every_heading, under_all_headings
+from scorefold.sources.packed_files import DAMAGED_ZIP, Unpacked, each_file, spread_files
 
 REJECTED_ARCHIVES = StructType().add("archive_id", "long").add("file_name", "string").add("reason", "string")
 
-_BLOCK_BYTES = 4 * 2**20
-_MAX_FIELD_LENGTH = 2**31 - 1
-
-# Text in which every quoted field is closed. A quote opens a field only at the field's start.
-_CLOSED_FIELDS = re.compile(rb'(?:[^"]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])")*+')
-
-
-def _first_member(content: bytes) -> IO[bytes]:
-    archive = zipfile.ZipFile(io.BytesIO(content))
+# Unpacking gives rows of three kinds: parsed records, pieces of text that are still to be parsed, and verdicts.
+_RECORD, _PIECE, _VERDICT = range(3)
+_OUTCOME = {
+    "archive_id": pa.int64(),
+    "row_kind": pa.int8(),
+    "record_no": pa.int32(),
+    "piece_no": pa.int64(),
+    "piece_headings": pa.list_(pa.string()),
+    "piece_text": pa.binary(),
+    "file_name": pa.string(),
+    "reason": pa.string(),
+}
+
+
+def _first_member(file: IO[bytes], piece_bytes: int) -> tuple[int, Iterator[bytes]]:
+    """The size and the text of the first member. Reading it to its end fails unless it is intact UTF-8."""
+    archive = zipfile.ZipFile(file)
     if not archive.infolist():
         raise zipfile.BadZipFile("the archive has no member")
-    return archive.open(archive.infolist()[0])
-
-
-def _records(stream: IO[bytes]) -> Iterator[list[str]]:
-    csv.field_size_limit(_MAX_FIELD_LENGTH)
-    return filter(None, csv.reader(io.TextIOWrapper(stream, encoding="utf-8", newline="")))
-
-
-def _heading_line(member: IO[bytes]) -> bytes:
-    lines = (line.removeprefix(codecs.BOM_UTF8) for line in member)
-    heading = next((line for line in lines if line.strip(b"\r\n")), b"")
-    if b"\r" in heading.rstrip(b"\r\n") or not _CLOSED_FIELDS.fullmatch(heading):
-        raise ValueError("the headings are not one line that ends in LF or CRLF")
-    return heading
 
-
-def _rejection(content: bytes, headings: Sequence[str]) -> str | None:
-    """Why an archive cannot be loaded, if so. It is checked to its last byte, so a damaged one gives no rows at all."""
-    try:
-        member = _first_member(content)
-        found = next(_records(io.BytesIO(_heading_line(member))), [])
-        decoder = codecs.getincrementaldecoder("utf-8")()
-        while chunk := member.read(_BLOCK_BYTES):
-            decoder.decode(chunk)
+    def pieces() -> Iterator[bytes]:
+        member, decoder = archive.open(archive.infolist()[0]), codecs.getincrementaldecoder("utf-8")()
+        while piece := member.read(piece_bytes):
+            decoder.decode(piece)
+            yield piece
         decoder.decode(b"", final=True)
-    except DAMAGED_ZIP as error:
-        return f"unreadable: {error}"
-    missing = [heading for heading in headings if heading not in found]
-    return f"missing headings: {', '.join(missing)}" if missing else None
-
-
-def _last_record_end(text: bytes) -> int:
-    """The position after the last line end that lies outside quotes, or 0 if there is none."""
-    closed_until = len(text)
-    while cut := text.rfind(b"\n", 0, closed_until) + 1:
-        closed_until = _CLOSED_FIELDS.match(text, 0, cut).end()
-        if closed_until == cut:
-            break
-    return cut
-
-
-def record_blocks(stream: IO[bytes], block_bytes: int) -> Iterator[bytes]:
-    """Cut CSV text into blocks of about ``block_bytes`` that each end with a whole record."""
-    pending = stream.read(block_bytes)
-    while chunk := stream.read(block_bytes):
-        if cut := _last_record_end(pending):
-            yield pending[:cut]
-        pending = pending[cut:] + chunk
-    if pending:
-        yield pending
-
-
-def _leading_records(stream: IO[bytes], count: int) -> Iterator[bytes]:
-    text = io.StringIO()
-    csv.writer(text).writerows(islice(_records(stream), count))
-    if block := text.getvalue().encode():
-        yield block
-
-
-def parse_block(block: bytes, headings: Sequence[str]) -> pa.Table:
-    """The text under the given headings in a headed block of CSV. A short record has nulls for its absent cells."""
-    as_text = dict.fromkeys(headings, pa.string())
-    try:
-        return arrow_csv.read_csv(
-            pa.BufferReader(block),
-            arrow_csv.ReadOptions(use_threads=False, block_size=len(block) + 1),
-            arrow_csv.ParseOptions(newlines_in_values=True),
-            arrow_csv.ConvertOptions(include_columns=headings, column_types=as_text),
-        )
-    except pa.ArrowInvalid:
-        # Arrow's fast reader takes only records of equal length.
-        found, *records = _records(io.BytesIO(block))
-        positions = map(found.index, headings)
-        columns = [[record[at] if at < len(record) else None for record in records] for at in positions]
-        return pa.table(columns, schema=pa.schema(as_text))
-
-
-def rejected_archives(archives: DataFrame, headings: Mapping[str, str]) -> DataFrame:
-    """The archives that give no rows because they are unreadable or lack a heading, each with the reason."""
-    needed = list(headings.values())
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive_id, file_name, content in each_file(batches):
-            if reason := _rejection(content, needed):
-                yield pa.record_batch({"archive_id": [archive_id], "file_name": [file_name], "reason": [reason]})
-
-    files = spread_files(archives.select("archive_id", "file_name", "file_bytes"), "archive_id")
-    return files.mapInArrow(check, REJECTED_ARCHIVES)
+
+    return archive.infolist()[0].file_size, pieces()
+
+
+class _Unpacker:
+    """The work of the tasks. ``columns`` are those of a parsed record: either bound by name, or ``ANY_COLUMNS``."""
+
+    def __init__(self, bind: Binding, columns: Mapping[str, pa.DataType], max_records: int | None, block_bytes: int):
+        self.bind = bind
+        self.takes_any_columns = columns == ANY_COLUMNS
+        self.schema = pa.schema({**_OUTCOME, **columns})
+        self.max_records = max_records
+        self.block_bytes = block_bytes
+        self.piece_bytes = min(block_bytes, CELL_BYTES)
+
+    def _records(self, archive_id: int, cells: pa.Table) -> list[pa.RecordBatch]:
+        cells = as_cells(cells) if self.takes_any_columns else cells
+        return widened(cells, self.schema, archive_id=archive_id, row_kind=_RECORD)
+
+    def _leading(self, headings: list[str], pieces: Iterator[bytes]) -> pa.Table:
+        """The first records, numbered. The rest of the text is only checked."""
+        positions = self.bind(headings)
+        cells = parse_block(b"", len(headings), positions)
+        for block in record_blocks(pieces, self.block_bytes):
+            if len(cells) < self.max_records:
+                cells = pa.concat_tables([cells, parse_block(block, len(headings), positions)])[: self.max_records]
+        return cells.append_column("record_no", pa.array(range(1, len(cells) + 1), pa.int32()))
+
+    def _contents(self, archive_id: int, file: IO[bytes]) -> Iterator[pa.RecordBatch]:
+        size, pieces = _first_member(file, self.piece_bytes)
+        headings, pieces = split_headings(pieces)
+        if not (positions := self.bind(headings)):
+            return
+        if self.max_records is not None:
+            yield from self._records(archive_id, self._leading(headings, pieces))
+        elif size <= self.block_bytes:
+            yield from self._records(archive_id, parse_block(b"".join(pieces), len(headings), positions))
+        else:
+            about = {"archive_id": archive_id, "row_kind": _PIECE, "piece_headings": headings}
+            rows = (
+                about | {"piece_no": number, "piece_text": text}
+                for number, text in enumerate(record_blocks(pieces, self.piece_bytes))
+            )
+            yield from as_batches(rows, self.schema)
+        if self.takes_any_columns:
+            verdict = {"archive_id": archive_id, "row_kind": _VERDICT, "columns": list(positions)}
+            yield from as_batches([verdict], self.schema)
+
+    def inflate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Unpack files. A long archive may turn out to be damaged after pieces of it have been passed on."""
+        for archive_id, file_name, file in each_file(batches):
+            try:
+                yield from self._contents(archive_id, file)
+            except DAMAGED_ZIP as error:
+                reason = str(error) if isinstance(error, MissingColumnsError) else f"unreadable: {error}"
+                verdict = {"archive_id": archive_id, "row_kind": _VERDICT, "file_name": file_name, "reason": reason}
+                yield from as_batches([verdict], self.schema)
+
+    def parse(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Parse pieces of long archives."""
+        for (archive_id, headings), rows in groupby(each_row(batches), itemgetter(0, 1)):
+            for block in record_blocks(map(itemgetter(2), rows), self.block_bytes):
+                yield from self._records(archive_id, parse_block(block, len(headings), self.bind(headings)))
+
+
+def _unpack(
+    archives: DataFrame,
+    unpacker: _Unpacker,
+    refine: Callable[[DataFrame], DataFrame],
+    keep: Callable[[DataFrame], DataFrame],
+) -> Unpacked:
+    schema = from_arrow_schema(unpacker.schema)
+    outcome = keep(refine(spread_files(archives, "archive_id").mapInArrow(unpacker.inflate, schema)))
+    rejected = outcome.where(F.isnotnull("reason")).select(*REJECTED_ARCHIVES.names)
+    pieces = outcome.where(F.col("row_kind") == _PIECE)
+    if not pieces.isEmpty():
+        pieces = pieces.join(broadcast_if_small(rejected.select("archive_id")), "archive_id", "left_anti")
+        block_no = F.floor(F.col("piece_no") * unpacker.piece_bytes / unpacker.block_bytes)
+        pieces = pieces.repartition("archive_id", block_no).sortWithinPartitions("archive_id", "piece_no")
+        pieces = pieces.select("archive_id", "piece_headings", "piece_text")
+        outcome = outcome.unionByName(refine(pieces.mapInArrow(unpacker.parse, schema)))
+    return Unpacked(outcome, rejected)
 
 
 def zip_csv_scan(
@@ -132,41 +145,37 @@ def zip_csv_scan(
     schema: StructType,
     headings: Mapping[str, str],
     max_records: int | None = None,
-    block_bytes: int = _BLOCK_BYTES,
-) -> DataFrame:
-    """The records in the first member of every sound archive, with their ``archive_id``.
+    block_bytes: int = BLOCK_BYTES,
+    *,
+    where: Column | None = None,
+    keep: Callable[[DataFrame], DataFrame] = stage,
+) -> Unpacked:
+    """The records in the first member of every sound archive, with their ``archive_id``. A damaged one gives none.
 
     Args:
-        archives: One ZIP file per row, in ``archive_id`` and ``file_bytes``.
+        archives: One ZIP file per row, with its ``archive_id`` and ``file_name``.
         schema: The columns to read.
         headings: The heading of each of these columns.
         max_records: For a trial, read only so many records of each archive, and number them in ``record_no``.
         block_bytes: How much text is parsed in one piece.
+        where: Which records are wanted. The others are dropped by the task that parses them.
+        keep: How the outcome of unpacking is staged.
     """
-    names = schema.names
-    needed = [headings[name] for name in names]
-    is_trial = max_records is not None
-
-    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive_id, content in each_file(batches):
-            if _rejection(content, needed):
-                continue
-            member = _first_member(content)
-            heading = _heading_line(member)
-            blocks = _leading_records(member, max_records) if is_trial else record_blocks(member, block_bytes)
-            for block_no, block in enumerate(blocks):
-                yield pa.record_batch({"archive_id": [archive_id], "block_no": [block_no], "text": [heading + block]})
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive_id, _, text in each_file(batches):
-            cells = parse_block(text, needed)
-            origin = [pa.repeat(archive_id, len(cells)), pa.array(range(1, len(cells) + 1), pa.int32())]
-            yield from pa.table([*origin, *cells.columns], ["archive_id", "record_no", *names]).to_batches()
-
-    cells = (
-        spread_files(archives.select("archive_id", "file_bytes"), "archive_id")
-        .mapInArrow(inflate, "archive_id long, block_no long, text binary")
-        .hint("rebalance", "archive_id", "block_no")
-        .mapInArrow(parse, ", ".join(["archive_id long", "record_no int", *(f"{name} string" for name in names)]))
-    )
-    return typed_cells(cells if is_trial else cells.drop("record_no"), schema)
+    wanted = {name: headings[name] for name in schema.names}
+    unpacker = _Unpacker(partial(by_heading, wanted), dict.fromkeys(wanted, pa.string()), max_records, block_bytes)
+    is_record = F.col("row_kind") == _RECORD
+
+    def refine(rows: DataFrame) -> DataFrame:
+        typed = typed_cells(rows, schema)
+        return typed if where is None else typed.where(~is_record | where)
+
+    outcome, rejected = _unpack(archives, unpacker, refine, keep)
+    origin = ["archive_id"] if max_records is None else ["archive_id", "record_no"]
+    return Unpacked(outcome.where(is_record).select(*origin, *schema.names), rejected)
+
+
+def zip_csv_all_columns(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> Unpacked:
+    """The id of each record's archive, and as text every column that any sound archive has."""
+    unpacker = _Unpacker(every_heading, ANY_COLUMNS, None, block_bytes)
+    outcome, rejected = _unpack(archives, unpacker, lambda rows: rows, stage)
+    return Unpacked(under_all_headings(outcome, "archive_id"), rejected)

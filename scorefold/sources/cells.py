@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
 from scorefold.functions.parsing import matches, missing_to_null
 
@@ -27,9 +29,22 @@ def typed_cells(cells: DataFrame, schema: StructType) -> DataFrame:
     return cells.withColumns(typed)
 
 
-def with_inferred_types(cells: DataFrame) -> DataFrame:
-    """Give each text column the narrowest type that holds all its values. A column without any is ``double``."""
-    types = [*_NUMERIC_TYPES, StringType()]
+def typed_without_loss(cells: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
+    """Give a text column its type only if every value would read the same afterwards. Otherwise it stays text."""
+
+    def changes(name: str) -> Column:
+        text = missing_to_null(literal_column(name))
+        return F.count_if(~text.try_cast(types[name]).cast("string").eqNullSafe(text))
+
+    schema = StructType()
+    for name, changed in zip(types, cells.agg(*map(changes, types)).first() if types else ()):
+        schema.add(name, StringType() if changed else types[name])
+    return typed_cells(cells, schema)
+
+
+def with_inferred_types(cells: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """Give all or some text columns the narrowest type that holds all their values. Without any, that is ``double``."""
+    types, names = [*_NUMERIC_TYPES, StringType()], cells.columns if names is None else names
 
     def widest(name: str) -> Column:
         text = missing_to_null(literal_column(name))
@@ -39,6 +54,6 @@ def with_inferred_types(cells: DataFrame) -> DataFrame:
         return F.max(width.otherwise(len(_NUMERIC_TYPES)))
 
     schema = StructType()
-    for name, width in zip(cells.columns, cells.agg(*map(widest, cells.columns)).first()):
+    for name, width in zip(names, cells.agg(*map(widest, names)).first() if names else ()):
         schema.add(name, DoubleType() if width is None else types[width])
     return typed_cells(cells, schema)

@@ -1,146 +1,116 @@
-"""Reading headed CSV files, by heading or with inferred types."""
+"""Reading headed CSV files. Each may have its own column order and any mix of LF and CRLF line ends.
+
+A file's headings are read and checked by the tasks that parse it, so no list of files or headings is ever fetched.
+"""
 
 from __future__ import annotations
 
-import csv
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from scorefold.operators.relational import MissingColumnsError, collect_bounded, small_table, union_all
+from scorefold.sources.batches import each_row, widened
 from scorefold.sources.cells import typed_cells, with_inferred_types
-from scorefold.sources.csv_records import whole_records
-
-_MAX_FILES = 1_000_000
-_LARGE_FILE_BYTES = 2**30
-_BOM = "\N{BYTE ORDER MARK}"
-_FILE_PATH, _FILE_SIZE = "_metadata.file_path", "_metadata.file_size"
-
-
-@dataclass(frozen=True)
-class _FileLayout:
-    path: str
-    size: int
-    headings: list[str]
-    line_end: str
-
-
-def csv_reader(spark: SparkSession, line_end: str) -> DataFrameReader:
-    """A reader of headed CSV with doubled quotes. Naming the line end keeps line breaks inside fields as they are."""
-    return spark.read.options(header=True, escape='"', lineSep=line_end, multiLine=True)
-
-
-def _lines(spark: SparkSession, path: str, condition: Column) -> DataFrame:
-    """The lines that meet a condition, numbered in file order within each split."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(condition)
-    return lines.select(
-        F.col(_FILE_PATH).alias("path"),
-        F.col(_FILE_SIZE).alias("size"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("text"),
-    )
-
-
-def _file_layouts(spark: SparkSession, path: str) -> list[_FileLayout]:
-    """The heading line of every file that has one. Executors find it in the first split of each file."""
-    lines = _lines(spark, path, (F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r"))
-    first_lines = lines.groupBy("path", "size").agg(F.min_by("text", "line_no"))
-    return [
-        _FileLayout(file, size, next(csv.reader([line.removeprefix(_BOM)])), "\r\n" if line.endswith("\r") else "\n")
-        for file, size, line in sorted(collect_bounded(first_lines, _MAX_FILES, f"The file list of {path}"))
-    ]
-
-
-def _positions(layout: _FileLayout, wanted: Sequence[str]) -> list[int]:
-    if missing := [heading for heading in wanted if heading not in layout.headings]:
-        raise MissingColumnsError(f"{layout.path} lacks the headings {', '.join(missing)}")
-    return [layout.headings.index(heading) for heading in wanted]
+from scorefold.sources.csv_records import BLOCK_BYTES, parse_block, record_blocks, split_headings
+from scorefold.sources.csv_splits import pieces_of_splits
+from scorefold.sources.folders import stage
+from scorefold.sources.headings import (
+    ANY_COLUMNS,
+    SOURCE_FILE,
+    Binding,
+    as_cells,
+    by_heading,
+    every_heading,
+    under_all_headings,
+)
+
+_LARGE_FILE_BYTES = 32 * 2**20
+_COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zstd?)\z"
+
+
+def _parsed(batches: Iterator[pa.RecordBatch], bind: Binding) -> Iterator[tuple[str, pa.Table]]:
+    """The path and the bound cells of each block of text, and an empty block for a file with nothing but headings."""
+    for (path, headings, split), rows in groupby(each_row(batches), itemgetter(0, 1, 2)):
+        pieces = (text[at : at + BLOCK_BYTES] for *_, text in rows for at in range(0, len(text), BLOCK_BYTES))
+        try:
+            if split is None:
+                headings, pieces = split_headings(pieces)
+            positions = bind(headings) if headings else {}
+        except ValueError as error:
+            raise type(error)(f"{path}: {error}") from None
+        if positions:
+            blocks = record_blocks(pieces)
+            yield path, parse_block(next(blocks, b""), len(headings), positions)
+            yield from ((path, parse_block(block, len(headings), positions)) for block in blocks)
 
 
 class CsvFiles:
-    """The headed CSV files at a path. Each may have its own column order, and LF or CRLF line ends.
+    """The headed CSV files at a path.
 
-    Fields may hold line breaks, and Spark's CSV reader then gives each file to a single task. Files above
-    ``large_file_bytes`` are split all the same, at the price of a copy and a shuffle.
+    One task reads a small file whole, and many share one above ``large_file_bytes``. All hand their text to the same
+    parser, so size never changes what a file means.
     """
 
     def __init__(self, spark: SparkSession, path: str, large_file_bytes: int = _LARGE_FILE_BYTES) -> None:
-        self.spark = spark
-        self.path = path
-        self.large_file_bytes = large_file_bytes
-        self.layouts = _file_layouts(spark, path)
-        if not self.layouts:
-            raise MissingColumnsError(f"{path} has no heading line")
-
-    @property
-    def headings(self) -> list[str]:
-        """The headings of the first file."""
-        return self.layouts[0].headings
-
-    def _small_files(self, line_end: str, schema: str) -> DataFrame:
-        """The records of the small files with one kind of line end. One scan serves all their column orders."""
-        other_files = [layout.path for layout in self.layouts if layout.line_end != line_end]
-        wanted = (F.col(_FILE_SIZE) <= self.large_file_bytes) & ~F.col(_FILE_PATH).isin(other_files)
-        records = csv_reader(self.spark, line_end).csv(self.path, schema, recursiveFileLookup=True).where(wanted)
-        return records.select(F.col(_FILE_PATH).alias("path"), "*")
-
-    def _large_files(self, schema: str) -> DataFrame:
-        records = whole_records(_lines(self.spark, self.path, F.col(_FILE_SIZE) > self.large_file_bytes))
-        parsed = records.withColumn("record", F.from_csv("text", schema, {"escape": '"'}))
-        return parsed.select("path", "record.*")
-
-    def _records(self) -> DataFrame:
-        """The ``path`` and the array of ``cells`` of every record."""
-        names = [f"cell_{index}" for index in range(max(len(layout.headings) for layout in self.layouts))]
-        schema = ", ".join(f"{name} string" for name in names)
-        small = [layout for layout in self.layouts if layout.size <= self.large_file_bytes]
-        scans = [self._small_files(line_end, schema) for line_end in sorted({layout.line_end for layout in small})]
-        if len(small) < len(self.layouts):
-            scans.append(self._large_files(schema))
-        return union_all(scans).select("path", F.array(*names).alias("cells"))
-
-    def _pick(self, positions: Sequence[Sequence[int]], names: Sequence[str]) -> DataFrame:
-        paths = [layout.path for layout in self.layouts]
-        per_file = small_table(self.spark, list(zip(paths, positions)), "path string, positions array<int>")
-        located = self._records().join(F.broadcast(per_file), "path")
-        position = F.col("positions")
-        return located.select(*(F.get("cells", position[index]).alias(name) for index, name in enumerate(names)))
+        file, text = F.col("_metadata"), F.col("value")
+        is_large = (file["file_size"] > large_file_bytes) | file["file_name"].rlike(_COMPRESSED)
+        line = F.concat(text, F.lit("\n"))
+        whole = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(~is_large)
+        self._pieces = whole.select(
+            file["file_path"].alias("path"),
+            F.lit(None).cast("array<string>").alias("headings"),
+            F.lit(None).cast("long").alias("split"),
+            F.when(text.endswith("\n"), text).otherwise(line).cast("binary").alias("text"),
+        )
+        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_large)
+        lines = lines.select(file["file_path"], file["file_block_start"], line.cast("binary"))
+        if not lines.isEmpty():
+            self._pieces = self._pieces.union(pieces_of_splits(lines.toDF("path", "split", "line")))
+
+    def columns(self, names: Sequence[str], bind: Binding) -> DataFrame:
+        """The named columns as text. Reading them fails, and names the file, if one cannot be bound."""
+
+        def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, cells in _parsed(batches, bind):
+                yield from cells.select(names).to_batches()
+
+        return self._pieces.mapInArrow(parse, from_arrow_schema(pa.schema(dict.fromkeys(names, pa.string()))))
 
     def by_heading(self, headings: Mapping[str, str]) -> DataFrame:
-        """One text column for each name and its heading. Fails if any file lacks one of the headings."""
-        return self._pick([_positions(layout, list(headings.values())) for layout in self.layouts], list(headings))
+        """One text column for each name and its heading."""
+        return self.columns(list(headings), partial(by_heading, headings))
+
+    def all_columns(self, bind: Binding = every_heading) -> DataFrame:
+        """The path of each record's file, and as text every column that any of the files has."""
+        schema = pa.schema({"path": pa.string(), **ANY_COLUMNS})
+
+        def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for path, cells in _parsed(batches, bind):
+                yield from widened(pa.table({"columns": [cells.column_names]}), schema, path=path)
+                yield from widened(as_cells(cells), schema, path=path)
 
-    def by_position(self, positions: Mapping[str, int]) -> DataFrame:
-        """One text column for each name and its position, counted from 0. Fails if any file is too narrow."""
-        for layout in self.layouts:
-            if len(layout.headings) <= max(positions.values()):
-                raise MissingColumnsError(f"{layout.path} has too few columns for {', '.join(positions)}")
-        return self._pick([list(positions.values())] * len(self.layouts), list(positions))
+        return under_all_headings(stage(self._pieces.mapInArrow(parse, from_arrow_schema(schema))), "path")
 
 
 def csv_scan_typed(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    headings: Mapping[str, str] | None = None,
-    max_rows: int | None = None,
+    spark: SparkSession, path: str, schema: StructType, headings: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read declared columns from CSV files by heading, ignoring any others.
 
     Args:
         headings: The heading of each column whose heading is not its name.
-        max_rows: Read no more rows than this, for a trial.
     """
     wanted = {name: (headings or {}).get(name, name) for name in schema.names}
-    rows = typed_cells(CsvFiles(spark, path).by_heading(wanted), schema)
-    return rows if max_rows is None else rows.limit(max_rows)
+    return typed_cells(CsvFiles(spark, path).by_heading(wanted), schema)
 
 
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files that come without a schema. Types follow from all cells, not from a sample."""
-    files = CsvFiles(spark, path)
-    return with_inferred_types(files.by_heading({heading: heading for heading in files.headings}))
+    """Read CSV files that come without a schema. Columns follow from all files, and types from all cells."""
+    return with_inferred_types(CsvFiles(spark, path).all_columns().drop(SOURCE_FILE))

@@ -1,57 +1,98 @@
-"""Putting CSV records together from their lines, so that one large file can be read by many tasks.
+"""The one meaning of CSV text, for files and archives of any size.
 
-A task that starts in the middle of a file cannot tell whether a line break ends a record or lies inside a quoted
-field. The number of quotes before it tells: the line break ends a record exactly if that number is even.
+A record ends at a line end outside quotes, a quote opens a field only at the field's start, and blank lines are no
+records. The functions here run inside tasks, on one block of text at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
-
-from scorefold.functions.parsing import matches
-from scorefold.sources.folders import stage
-
-# One record: every quoted field is closed, and there is no line feed outside them.
-_RECORD = r'(?:[^"\n]++|(?<![^,])"(?:[^"]++|"")*+"|(?<=[^,])")*+'
-
-
-def _starts_outside_quotes(in_order: WindowSpec) -> Column:
-    return (F.sum("quotes").over(in_order) - F.col("quotes")) % 2 == 0
-
-
-def _with_home_split(lines: DataFrame) -> DataFrame:
-    """Add the split in which each line's record starts. Only lines at the head of a split have an earlier one."""
-    in_order, split, own_after = Window.partitionBy("path").orderBy("split"), F.col("split"), F.col("own_after")
-    first_closing = F.min(F.when(F.col("quotes") % 2 == 1, F.col("line_no")))
-    heads = (
-        lines.groupBy("path", "split")
-        .agg(F.sum("quotes").alias("quotes"), first_closing.alias("own_after"))
-        .withColumn("own_after", F.when(_starts_outside_quotes(in_order), -1).otherwise(own_after))
-    )
-    earlier = F.max(F.when(own_after.isNotNull(), split)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    placed = lines.join(heads.select("path", "split", own_after, earlier.alias("earlier")), ["path", "split"])
-    return placed.withColumn("home", F.when(F.col("line_no") > own_after, split).otherwise(F.col("earlier")))
-
-
-def whole_records(lines: DataFrame) -> DataFrame:
-    """The ``path`` and ``text`` of each record below a file's heading. Fails if a stray quote upsets the count.
-
-    Args:
-        lines: The ``path``, the offset of the ``split``, a rising ``line_no`` and the ``text`` of each line, without
-            its line feed. They are staged, because a second scan need not split and number them alike.
-    """
-    home, text = ["path", "home"], F.col("text")
-    in_order = Window.partitionBy(*home).orderBy("split", "line_no")
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("split", "line_no", "text")))["text"], "\n")
-    records = (
-        _with_home_split(stage(lines.withColumn("quotes", F.regexp_count("text", F.lit('"')))))
-        .withColumn("record_no", F.count_if(_starts_outside_quotes(in_order)).over(in_order))
-        .groupBy(*home, "record_no")
-        .agg(F.regexp_replace(joined, r"\r\z", "").alias("text"))
-        .where(text != "")
-    )
-    is_heading = (F.col("home") == 0) & (F.row_number().over(Window.partitionBy(*home).orderBy("record_no")) == 1)
-    complaint = F.raise_error(F.format_string("%s has a quote that neither opens nor closes a field", "path"))
-    below_heading = records.withColumn("is_heading", is_heading).where(~F.col("is_heading"))
-    return below_heading.select("path", F.when(matches(text, _RECORD), text).otherwise(complaint).alias("text"))
+import codecs
+import csv
+import io
+import re
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.csv as arrow_csv
+
+# How much text is parsed in one piece, and how much goes into one cell of a staged table.
+BLOCK_BYTES = 4 * 2**20
+CELL_BYTES = 16 * 2**10
+
+_MAX_FIELD_LENGTH = 2**31 - 1
+# Text in which every quoted field is closed.
+_CLOSED_FIELDS = re.compile(rb'(?:[^"]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])")*+')
+
+
+def ends_in_quotes(text: bytes) -> bool:
+    """Whether text that starts with a record leaves a quoted field open."""
+    return not _CLOSED_FIELDS.fullmatch(text)
+
+
+def last_record_end(text: bytes) -> int:
+    """The position after the last line feed that lies outside quotes, or 0 if there is none."""
+    closed_until = len(text)
+    while cut := text.rfind(b"\n", 0, closed_until) + 1:
+        closed_until = _CLOSED_FIELDS.match(text, 0, cut).end()
+        if closed_until == cut:
+            break
+    return cut
+
+
+def _fields(record: str) -> list[str]:
+    csv.field_size_limit(_MAX_FIELD_LENGTH)
+    return next(csv.reader(io.StringIO(record, newline="")), [])
+
+
+def split_headings(pieces: Iterable[bytes]) -> tuple[list[str], Iterator[bytes]]:
+    """The headings of a text that comes in pieces, and the pieces of the rest. A blank text has no headings."""
+    pieces, start = iter(pieces), b""
+    for piece in pieces:
+        start = (start + piece).removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n")
+        if b"\n" in start:
+            break
+    line, _, rest = start.partition(b"\n")
+    if b"\r" in line.rstrip(b"\r") or ends_in_quotes(line):
+        raise ValueError("the headings are not one line that ends in LF or CRLF")
+    return _fields(line.decode(errors="replace")), chain([rest], pieces)
+
+
+def record_blocks(pieces: Iterable[bytes], block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
+    """Join pieces of text into blocks of about ``block_bytes`` that each end with a whole record."""
+    pending, wanted = bytearray(), block_bytes
+    for piece in pieces:
+        if len(pending) >= wanted:
+            if cut := last_record_end(pending):
+                yield bytes(pending[:cut])
+                del pending[:cut]
+            wanted = max(block_bytes, 2 * len(pending))
+        pending += piece
+    if pending:
+        yield bytes(pending)
+
+
+def parse_block(block: bytes, width: int, positions: Mapping[str, int]) -> pa.Table:
+    """The named cells of whole records that should have ``width`` cells each. A short record has nulls for the rest."""
+    uneven: dict[int, list[str]] = {}
+
+    def parse_alone(record: arrow_csv.InvalidRow) -> str:
+        uneven[record.number - 2] = _fields(record.text)
+        return "skip"
+
+    block = block if block.isascii() else block.decode(errors="replace").encode()
+    # Closing a field that the text leaves open keeps its final line break from being taken for a record's end.
+    headed = ",".join(map(str, range(width))).encode() + b"\n" + block + b'"' * ends_in_quotes(block)
+    as_text = {str(position): pa.string() for position in positions.values()}
+    even = arrow_csv.read_csv(
+        pa.BufferReader(headed),
+        arrow_csv.ReadOptions(use_threads=False, block_size=len(headed) + 1),
+        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=parse_alone),
+        arrow_csv.ConvertOptions(include_columns=list(as_text), column_types=as_text),
+    ).rename_columns(list(positions))
+    if not uneven:
+        return even
+    cells = [[record[at] if at < len(record) else None for record in uneven.values()] for at in positions.values()]
+    places = np.concatenate([np.setdiff1d(np.arange(len(even) + len(uneven)), list(uneven)), list(uneven)])
+    return pa.concat_tables([even, pa.table(cells, schema=even.schema)]).take(np.argsort(places))

@@ -9,33 +9,31 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from scorefold import schemas
 from scorefold.config import Scheme
-from scorefold.operators.feed import ingest_allowlisted
-from scorefold.sources.archives import rejected_archives, zip_csv_scan
-from scorefold.sources.workbooks import xlsx_sheet_scan
+from scorefold.operators.feed import is_allowlisted, with_amount
+from scorefold.sources.archives import zip_csv_scan
+from scorefold.sources.folders import stage
+from scorefold.sources.packed_files import Unpacked
+from scorefold.sources.workbooks import Sheet
 
 DELIVERED_FEED = StructType([StructField("archive_id", LongType()), *schemas.FEED])
 
-# From workbooks to the rows of one sheet and the rejected files.
-SheetReader = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
-
-
-def delivered_feed(archives: DataFrame, scheme: Scheme, max_records: int | None = None) -> DataFrame:
+NETWORK_SHEET = Sheet(schemas.NETWORK_SHEET, schemas.INPUTS["care_networks"], schemas.NETWORK_HEADINGS)
+# The columns of this sheet are picked by position, because its headings repeat.
+MEMBERSHIP_SHEET = Sheet(
+    schemas.MEMBERSHIP_SHEET,
+    schemas.INPUTS["practice_spells"],
+    dict(zip(schemas.INPUTS["practice_spells"].names, schemas.PUBLISHED_POSITIONS["practice_spells"])),
+)
+
+
+def delivered_feed(
+    archives: DataFrame,
+    scheme: Scheme,
+    max_records: int | None = None,
+    keep: Callable[[DataFrame], DataFrame] = stage,
+) -> Unpacked:
     """The feed rows in the archives, with their ``archive_id``. A cap on records applies before rows are filtered."""
-    return ingest_allowlisted(zip_csv_scan(archives, schemas.RAW_FEED, schemas.EXTRACT_HEADINGS, max_records), scheme)
-
-
-def rejected_extracts(archives: DataFrame) -> DataFrame:
-    """The archives that hold no usable extract, each with the reason."""
-    return rejected_archives(archives, schemas.EXTRACT_HEADINGS)
-
-
-def network_sheet(workbooks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The networks of the register, picked by heading, and the rejected files."""
-    return xlsx_sheet_scan(workbooks, schemas.NETWORK_SHEET, schemas.INPUTS["care_networks"], schemas.NETWORK_HEADINGS)
-
-
-def membership_sheet(workbooks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The spells of the register, picked by position because its headings repeat, and the rejected files."""
-    schema = schemas.INPUTS["practice_spells"]
-    positions = dict(zip(schema.names, schemas.PUBLISHED_POSITIONS["practice_spells"]))
-    return xlsx_sheet_scan(workbooks, schemas.MEMBERSHIP_SHEET, schema, positions)
+    raw, rejected = zip_csv_scan(
+        archives, schemas.RAW_FEED, schemas.EXTRACT_HEADINGS, max_records, where=is_allowlisted(scheme), keep=keep
+    )
+    return Unpacked(with_amount(raw), rejected)

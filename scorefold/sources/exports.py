@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import csv
 import io
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from scorefold.sources.cells import literal_column
-from scorefold.sources.csv_files import csv_reader
 from scorefold.sources.folders import file_sizes, rename, write_text
 from scorefold.sources.warehouse import Warehouse
 
@@ -24,6 +24,8 @@ _FIELD_OPTIONS = {
 
 # The lower 33 bits of ``monotonically_increasing_id`` count the rows of a partition.
 _ROWS_PER_PARTITION = 2**33
+# On an object store, a rename is a copy.
+_RENAMES_AT_ONCE = 32
 
 
 def _as_displayed(table: DataFrame) -> DataFrame:
@@ -32,9 +34,9 @@ def _as_displayed(table: DataFrame) -> DataFrame:
     return worded.toDF(*(name.upper() for name in table.columns))
 
 
-def _has_line_feed(table: DataFrame) -> bool:
+def _has_line_feed(table: DataFrame) -> Column:
     texts = [literal_column(name) for name, type_name in table.dtypes if type_name == "string"]
-    return not table.where(F.concat_ws("", *texts).contains("\n")).isEmpty()
+    return F.concat_ws("", *texts).contains("\n")
 
 
 def _write_with_csv_writer(table: DataFrame, path: str, records_per_file: int) -> None:
@@ -51,25 +53,42 @@ def _write_as_text(table: DataFrame, path: str, records_per_file: int) -> None:
     lines = table.select(F.concat_ws("", F.when(starts_file, heading.getvalue()), record))
     lines.write.mode("overwrite").option("maxRecordsPerFile", records_per_file).text(path, lineSep=_LINE_END)
 
-    for file, size in file_sizes(spark, path, ".txt").items():
+    def finish(file: str, size: int) -> None:
         if size == 0:
             write_text(spark, file, heading.getvalue())
         rename(spark, file, file.removesuffix(".txt") + ".csv")
 
+    sizes = file_sizes(spark, path, ".txt")
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(finish, sizes, sizes.values()))
 
-def csv_export(warehouse: Warehouse, name: str, table: DataFrame, records_per_file: int = 1_000_000) -> DataFrame:
+
+def csv_export(
+    warehouse: Warehouse, name: str, table: DataFrame, records_per_file: int = 1_000_000, line_feeds: bool | None = None
+) -> DataFrame:
     """Export a stored table in place of any earlier export, and return the rows read back from the files.
 
     Tasks write their own files, each with a heading line. Spark's CSV writer would turn a line feed inside a field
-    into CRLF, so a table that holds one is written as text.
+    into CRLF, so a table that holds one is written as text. Pass ``line_feeds`` if that is known, to save a scan.
     """
-    write = _write_as_text if _has_line_feed(table) else _write_with_csv_writer
+    if line_feeds is None:
+        line_feeds = not table.where(_has_line_feed(table)).isEmpty()
+    write = _write_as_text if line_feeds else _write_with_csv_writer
     write(_as_displayed(table), warehouse.export_path(name), records_per_file)
     return read_export(warehouse, name, table.schema)
 
 
+def store_and_export(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Replace a stored table and its export, and return what the export holds."""
+    seen = Observation()
+    table = warehouse.replace(name, rows.observe(seen, F.count_if(_has_line_feed(rows)).alias("line_feeds")))
+    return csv_export(warehouse, name, table, line_feeds=seen.get["line_feeds"] > 0)
+
+
 def read_export(warehouse: Warehouse, name: str, schema: StructType) -> DataFrame:
     """The rows of an export, with the names and types of its table. Empty text comes back as null."""
-    reader = csv_reader(warehouse.spark, _LINE_END).option("enforceSchema", False).option("mode", "FAILFAST")
+    # Naming the line end keeps line breaks inside fields as they are.
+    reader = warehouse.spark.read.options(header=True, escape='"', lineSep=_LINE_END, multiLine=True)
+    reader = reader.options(enforceSchema=False, mode="FAILFAST")
     headed = StructType([StructField(column.name.upper(), column.dataType) for column in schema])
     return reader.csv(warehouse.export_path(name), headed).toDF(*schema.names)

@@ -40,6 +40,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    file_system, location = _locate(spark.sparkContext, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def file_sizes(spark: SparkSession, folder: str, suffix: str) -> dict[str, int]:
     """The size in bytes of each file in a folder whose name ends in a suffix, by its path."""
     file_system, pattern = _locate(spark.sparkContext, join_path(folder, f"*{suffix}"))

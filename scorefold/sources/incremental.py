@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorefold.operators.relational import first_per_key, join_null_safe, small_table
-from scorefold.sources.folders import complete_subfolders, join_path, marking_writer, stage
+from scorefold.sources.folders import complete_subfolders, join_path, marking_writer, temporary_stages
 from scorefold.sources.warehouse import Warehouse
 
 WITHDRAWN = "withdrawn"
@@ -113,6 +113,7 @@ class KeyedTable(_NumberedWrites):
         if not folders:
             self.replace(self._remaining(changes), number)
         elif len(folders) > self.max_changes:
-            self.replace(self._apply(self._combine(folders), stage(changes)), number)
+            with temporary_stages(self.spark) as stage:
+                self.replace(self._apply(self._combine(folders), stage(changes)), number)
         else:
             self._write(changes, _CHANGES, number)

@@ -3,39 +3,59 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from scorefold.operators.relational import require_columns, select_by_position
-from scorefold.schemas import EXTRACT_HEADINGS, INPUTS, PUBLISHED_POSITIONS
-from scorefold.sources.cells import typed_cells
-from scorefold.sources.csv_files import CsvFiles, csv_scan_inferred, csv_scan_typed
-from scorefold.sources.folders import exists, join_path
+from scorefold.operators.relational import MissingColumnsError, require_columns, select_by_position
+from scorefold.schemas import EXTRACT_HEADINGS, HEADING_ALIASES, INPUTS, PUBLISHED_POSITIONS
+from scorefold.sources.cells import typed_cells, typed_without_loss
+from scorefold.sources.csv_files import CsvFiles, csv_scan_typed
+from scorefold.sources.folders import exists, join_path, stage
+from scorefold.sources.headings import SOURCE_FILE, by_heading, every_heading
 
-# Lookups that may have any columns, because the report only passes them on.
+# Lookups that need have no particular columns, because the report only passes them on.
 _FREE_FORM = ("system_suppliers", "local_returns")
 _DELIVERED_FILES = ("feed_archives", "register_workbooks")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# A larger file does not go into a cell. The task that unpacks it opens it by its path.
+_LARGEST_CELL = 2**30
 
 
 def _as_delivery(files: DataFrame, id_column: str) -> DataFrame:
     """Rows of Spark's ``binaryFile`` source in the shape of a table of delivered files."""
-    return files.select(
+    fits = F.col("length") <= _LARGEST_CELL
+    return files.where(fits).unionByName(files.where(~fits).drop("content"), allowMissingColumns=True).select(
         F.xxhash64("path").alias(id_column),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.col("content").alias("file_bytes"),
+        F.col("path").alias("file_path"),
     )
 
 
-def _has_published_layout(name: str, columns: Sequence[str]) -> bool:
-    """Whether a lookup is as wide as its publisher makes it. Its headings then count for nothing, as they change."""
-    return name in PUBLISHED_POSITIONS and len(columns) > max(PUBLISHED_POSITIONS[name])
+def _bind_lookup(name: str, headings: Sequence[str]) -> dict[str, int]:
+    """The position of each column that is kept of a lookup. Known headings, in any case, always count.
+
+    Four lookups are trimmed to their needed columns. Their publishers change the headings, so these are taken by
+    position if any is unknown. All other lookups keep every column.
+    """
+    needed = INPUTS[name].names
+    known = {column: column for column in needed} | HEADING_ALIASES.get(name, {})
+    headings = [known.get(heading.strip().lower(), heading) for heading in headings]
+    published = dict(zip(needed, PUBLISHED_POSITIONS.get(name, ())))
+    if published and not set(needed) <= set(headings) and len(headings) > max(published.values()):
+        if misplaced := [column for column, at in published.items() if column in headings and headings[at] != column]:
+            raise MissingColumnsError(f"some headings are unknown, and these are out of place: {', '.join(misplaced)}")
+        return published
+    found = by_heading({} if name in _FREE_FORM else dict(zip(needed, needed)), headings)
+    return found if published else every_heading(headings)
 
 
 class Inputs:
-    """The input tables in one folder, checked and trimmed to the columns that the jobs need.
+    """The input tables in one folder, checked for the columns that the jobs need.
 
     A table is ``NAME.parquet`` or else ``NAME.csv``, and either may be a file or a folder of files. Archives and
     workbooks may also lie as they were delivered in a folder ``NAME``.
@@ -54,12 +74,18 @@ class Inputs:
     def read(self, name: str) -> DataFrame:
         """The rows of an input table."""
         suffix = self._suffix(name)
-        path = join_path(self.folder, name + suffix)
-        if suffix == ".parquet":
-            return self._from_parquet(name, path)
-        if suffix == ".csv":
-            return self._from_csv(name, path)
-        return _as_delivery(self.spark.read.load(path, "binaryFile", recursiveFileLookup=True), INPUTS[name].names[0])
+        if name in _DELIVERED_FILES:
+            return self.packed_files(name, INPUTS[name].names[0])
+        read = self._from_parquet if suffix == ".parquet" else self._from_csv
+        return read(name, join_path(self.folder, name + suffix))
+
+    def packed_files(self, name: str, id_column: str) -> DataFrame:
+        """Archives or workbooks of any name: a Parquet table that has the id column, or else a file or folder."""
+        path = join_path(self.folder, name)
+        if exists(self.spark, f"{path}.parquet"):
+            needed = [id_column, "file_name", "received_at", "file_bytes"]
+            return require_columns(self.spark.read.parquet(f"{path}.parquet"), needed, path)
+        return _as_delivery(self.spark.read.load(path, "binaryFile", recursiveFileLookup=True), id_column)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows of a Parquet input, or the files in a delivery folder, as they arrive."""
@@ -77,25 +103,30 @@ class Inputs:
         return _as_delivery(files, INPUTS[name].names[0])
 
     def _from_parquet(self, name: str, path: str) -> DataFrame:
-        table, needed = self.spark.read.parquet(path), INPUTS[name].names
-        if name in _FREE_FORM:
-            return table
-        if _has_published_layout(name, table.columns):
-            return select_by_position(table, PUBLISHED_POSITIONS[name], needed)
-        return require_columns(table, needed, path)
+        table = self.spark.read.parquet(path)
+        if name == "submission_feed":
+            return require_columns(table, INPUTS[name].names, path)
+        try:
+            positions = _bind_lookup(name, table.columns)
+        except MissingColumnsError as error:
+            raise MissingColumnsError(f"{path}: {error}") from None
+        if name in PUBLISHED_POSITIONS:
+            return select_by_position(table, list(positions.values()), list(positions))
+        return table.toDF(*positions)
 
     def _from_csv(self, name: str, path: str) -> DataFrame:
-        schema = INPUTS[name]
+        """Lookups are parsed once into scratch space, so a faulty file fails the job before any table is replaced."""
+        schema, bind = INPUTS[name], partial(_bind_lookup, name)
         if name == "submission_feed":
             return csv_scan_typed(self.spark, path, schema, EXTRACT_HEADINGS)
         files = CsvFiles(self.spark, path)
-        headings = {heading.lower(): heading for heading in files.headings}
-        if _has_published_layout(name, files.headings):
-            cells = files.by_position(dict(zip(schema.names, PUBLISHED_POSITIONS[name])))
-        elif set(schema.names) <= set(headings):
-            cells = files.by_heading({column: headings[column] for column in schema.names})
-        elif name in _FREE_FORM:
-            return csv_scan_inferred(self.spark, path)
-        else:
-            cells = files.by_position({column: position for position, column in enumerate(schema.names)})
-        return typed_cells(cells, schema)
+        if name in PUBLISHED_POSITIONS:
+            return stage(typed_cells(files.columns(schema.names, bind), schema))
+
+        cells = files.all_columns(bind).drop(SOURCE_FILE)
+        passed_on = {column: LongType() for column in cells.columns if column not in schema.names}
+        if name in _FREE_FORM:
+            declared = {column.name: column.dataType for column in schema if column.name in cells.columns}
+            return typed_without_loss(cells, passed_on | declared)
+        require_columns(cells, schema.names, path)
+        return typed_cells(typed_without_loss(cells, passed_on), schema)

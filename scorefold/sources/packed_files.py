@@ -1,29 +1,53 @@
-"""What the readers of archives and workbooks share. Both take tables in which each row holds a whole ZIP file."""
+"""What the readers of archives and workbooks share.
+
+Both take tables with one ZIP file per row. The file is in ``file_bytes`` or, if that is null, at ``file_path``.
+"""
 
 from __future__ import annotations
 
+import io
 import lzma
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import IO, NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorefold.sources.batches import each_row
+
 # What the standard library raises for a ZIP file that is cut short, damaged, encrypted or packed by an unknown method.
 DAMAGED_ZIP = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 
+class Unpacked(NamedTuple):
+    """The rows of the usable files, and the id, name and ``reason`` of each of the others."""
+
+    rows: DataFrame
+    rejected: DataFrame
+
+
 def spread_files(files: DataFrame, id_column: str) -> DataFrame:
     """Deal files out to all cores if their scan would use fewer. Their packed size understates the work they hold."""
+    path = F.col("file_path") if "file_path" in files.columns else F.lit(None).cast("string")
+    files = files.select(id_column, "file_name", "file_bytes", path.alias("file_path"))
     cores = files.sparkSession.sparkContext.defaultParallelism
     busy_tasks = len(files.select(F.spark_partition_id()).distinct().take(cores))
     return files.repartition(cores, id_column) if busy_tasks < cores else files
 
 
-def each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of Arrow batches, converted one at a time because each holds a whole file."""
-    for batch in batches:
-        for row in zip(*batch.columns):
-            yield tuple(cell.as_py() for cell in row)
+def _open_path(path: str) -> IO[bytes]:
+    file_system, location = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+    return file_system.open_input_file(location)
+
+
+def each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, IO[bytes]]]:
+    """The id, name and opened content of each file of ``spread_files``."""
+    for file_id, name, content, path in each_row(batches):
+        with _open_path(path) if content is None and path else io.BytesIO(content) as file:
+            yield file_id, name, file

@@ -7,6 +7,7 @@ the output folder is left alone.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +19,27 @@ from scorefold.functions.fiscal import fiscal_year
 from scorefold.schemas import FEED
 from scorefold.session import run_for_each
 from scorefold.sources.folders import (
+    complete_subfolders,
     exists,
     file_sizes,
     is_complete,
     join_path,
     marking_writer,
+    read_text,
     scratch_folder,
     write_text,
 )
 
 # Holds the fiscal year while that is being replaced, and is empty otherwise.
 _REFRESH_MARK = "_REFRESHING"
+# Holds a text that changes with every write to a table.
+_REVISION_MARK = "_REVISION"
+# Ends the name of an empty file for each year end at which the feed was closed.
+_CLOSED_MARK = ".CLOSED"
+
+
+def _mark_revised(spark: SparkSession, path: str, revision: str | None = None) -> None:
+    write_text(spark, join_path(path, _REVISION_MARK), revision or uuid.uuid4().hex)
 
 
 class Warehouse:
@@ -59,20 +70,33 @@ class Warehouse:
         """Whether a table has been stored completely."""
         return is_complete(self.spark, self.table_path(name))
 
+    def names(self) -> list[str]:
+        """The names of the completely stored tables."""
+        return complete_subfolders(self.spark, join_path(self.output_dir, "tables"))
+
+    def revision(self, name: str) -> str | None:
+        """A text that is the same only as long as a table is not written to, or None if it is not stored."""
+        return read_text(self.spark, join_path(self.table_path(name), _REVISION_MARK))
+
     def read(self, name: str) -> DataFrame:
         """The rows of a stored table. Fails if its last write did not run to its end."""
         if not self.exists(name):
             raise FileNotFoundError(f"{self.output_dir} has no complete table {name}")
         return self.spark.read.parquet(self.table_path(name))
 
-    def _write(self, name: str, rows: DataFrame, mode: str) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, mode: str, revision: str | None = None) -> DataFrame:
         path = self.table_path(name)
         marking_writer(rows, mode).parquet(path)
+        _mark_revised(self.spark, path, revision)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store rows in place of any earlier version of a table, and return the stored table."""
-        return self._write(name, rows, "overwrite")
+    def replace(self, name: str, rows: DataFrame, revision: str | None = None) -> DataFrame:
+        """Store rows in place of any earlier version of a table, and return the stored table.
+
+        Args:
+            revision: For a derived table, a text that names all that it was derived from.
+        """
+        return self._write(name, rows, "overwrite", revision)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables side by side, and return them as stored."""
@@ -116,6 +140,7 @@ class FeedTable:
 
     def _load(self, rows: DataFrame, mode: str) -> None:
         marking_writer(self.laid_out(rows), mode).partitionBy(*self.PARTITIONS).parquet(self.path)
+        _mark_revised(self.spark, self.path)
         if not self.exists():
             write_text(self.spark, self._loaded_mark, "")
 
@@ -125,19 +150,30 @@ class FeedTable:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows without looking for repeats, creating the table if it is absent, and return the stored table."""
+        _mark_revised(self.spark, self.path)
         self._load(rows, "append")
         return self.read()
 
+    def closed_year_ends(self) -> list[int]:
+        """The last period of each fiscal year that has been closed, oldest first."""
+        marks = file_sizes(self.spark, self.path, _CLOSED_MARK)
+        return sorted(int(mark.removesuffix(_CLOSED_MARK).rpartition("_")[2]) for mark in marks)
+
+    def close_year(self, year_end: int) -> None:
+        """Record a year end as the cutoff of all later refreshes."""
+        write_text(self.spark, join_path(self.path, f"_{year_end}{_CLOSED_MARK}"), "")
+
     def refresh_after_cutoff(self, delivered: DataFrame) -> DataFrame:
         """Replace the open fiscal year with what a delivery holds for it, and return the stored table.
 
         A period that the delivery lacks is gone afterwards, and delivered rows of other years are ignored. The result
         depends only on the closed years and the delivery, so a refresh that stopped halfway is simply run again.
         """
-        year = self.scheme.current_year
+        year = self.scheme.after_closing(self.closed_year_ends()).current_year
         restated = self.laid_out(delivered).where(F.col("fiscal_year") == year).drop("fiscal_year")
         year_path = join_path(self.path, f"fiscal_year={year}")
         write_text(self.spark, join_path(self.path, _REFRESH_MARK), str(year))
+        _mark_revised(self.spark, self.path)
         marking_writer(restated, "overwrite").partitionBy("ach_date").parquet(year_path)
         write_text(self.spark, join_path(self.path, _REFRESH_MARK), "")
         return self.read()

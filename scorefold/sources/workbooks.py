@@ -1,4 +1,4 @@
-"""Reading one sheet out of many XLSX workbooks.
+"""Reading sheets out of many XLSX workbooks.
 
 A task reads one workbook at a time. That is a bounded piece of work, as the format allows a sheet only 2**20 rows.
 """
@@ -10,29 +10,40 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
+from typing import IO, NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import IntegerType, StructType
 
 from scorefold.functions.parsing import digits_to_int
 from scorefold.operators.relational import MissingColumnsError
-from scorefold.sources.cells import with_inferred_types
 from scorefold.sources.folders import stage
-from scorefold.sources.packed_files import DAMAGED_ZIP, each_file, spread_files
+from scorefold.sources.headings import ANY_COLUMNS, Binding, by_heading, every_heading, under_all_headings
+from scorefold.sources.packed_files import DAMAGED_ZIP, Unpacked, each_file, spread_files
 
 # The text of a row's filled cells by their position.
 _Row = dict[int, str]
 
 
+class Sheet(NamedTuple):
+    """A sheet's name, the columns to read from it, and for each its heading or else its position, counted from 0."""
+
+    name: str
+    schema: StructType
+    columns: Mapping[str, str | int]
+
+
 class _UnusableWorkbook(Exception):
     """A readable file does not hold what was asked for."""
 
 
-def _open_workbook(file_name: str, content: bytes) -> zipfile.ZipFile:
-    package = zipfile.ZipFile(io.BytesIO(content))
+def _open_workbook(file_name: str, file: IO[bytes]) -> zipfile.ZipFile:
+    package = zipfile.ZipFile(file)
     if file_name.endswith(".xlsx"):
         return package
     for member in package.infolist():
@@ -80,84 +91,80 @@ def _row_cells(row: ElementTree.Element, shared: Sequence[str]) -> _Row:
     return cells
 
 
-def _sheet_rows(workbook: zipfile.ZipFile, sheet: str) -> Iterator[_Row]:
+def _sheet_reader(workbook: zipfile.ZipFile) -> Callable[[str], Iterator[_Row]]:
+    """Read what all sheets share, and return a function that gives the rows of a sheet by its name."""
     sheets = {entry.get("name"): dict(entry.attrib) for entry in _elements(workbook, "workbook.xml", "sheet")}
-    if sheet not in sheets:
-        raise _UnusableWorkbook(f"missing sheet: {sheet}")
-    link_id = {name.rpartition("}")[2]: value for name, value in sheets[sheet].items()}["id"]
-
     parts, shared = {}, []
     for link in _elements(workbook, "_rels/workbook.xml.rels", "Relationship"):
         parts[link.attrib["Id"]] = link.attrib["Target"]
         if link.attrib["Type"].endswith("/sharedStrings"):
             shared = [_whole_text(item) for item in _elements(workbook, link.attrib["Target"], "si")]
-    return (_row_cells(row, shared) for row in _elements(workbook, parts[link_id], "row"))
 
+    def rows_of(sheet: str) -> Iterator[_Row]:
+        if sheet not in sheets:
+            raise _UnusableWorkbook(f"missing sheet: {sheet}")
+        link_id = {name.rpartition("}")[2]: value for name, value in sheets[sheet].items()}["id"]
+        return (_row_cells(row, shared) for row in _elements(workbook, parts[link_id], "row"))
+
+    return rows_of
 
-def _picked_cells(rows: Iterator[_Row], columns: Sequence[str | int]) -> list[list[str | None]]:
-    position_of = {heading: position for position, heading in reversed(next(rows, {}).items())}
-    if missing := [column for column in columns if isinstance(column, str) and column not in position_of]:
-        raise _UnusableWorkbook(f"missing headings: {', '.join(missing)}")
-    positions = [position_of.get(column, column) for column in columns]
-    return [cells for row in rows if any(cells := [row.get(position) for position in positions])]
 
+def _bound_cells(rows: Iterator[_Row], bind: Binding) -> list[dict]:
+    """A sheet as rows of ``ANY_COLUMNS``, without those in which no bound cell is filled."""
+    first = next(rows, {})
+    positions = bind([first.get(position, "") for position in range(max(first, default=-1) + 1)])
+    records = ([(name, row[at]) for name, at in positions.items() if at in row] for row in rows)
+    return [{"columns": list(positions)}, *({"cells": cells} for cells in records if cells)]
 
-def _read_sheets(workbooks: DataFrame, sheet: str, pick: Callable[[Iterator[_Row]], list[list]]) -> DataFrame:
-    """The lists of ``cells`` that ``pick`` takes from each workbook's sheet, or else one row with the ``reason``."""
+
+def _read_sheets(workbooks: DataFrame, bindings: Mapping[str, Binding]) -> dict[str, Unpacked]:
+    """Open each workbook once, and stage the rows of ``ANY_COLUMNS`` that each of some sheets gives."""
+    about = {"workbook_id": pa.int64(), "file_name": pa.string(), "reason": pa.string()}
+    schema = pa.schema({**about, "sheet": pa.string(), **ANY_COLUMNS})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for workbook_id, file_name, content in each_file(batches):
-            rows, reason = [None], None
-            try:
-                rows = pick(_sheet_rows(_open_workbook(file_name, content), sheet))
-            except _UnusableWorkbook as error:
-                reason = str(error)
-            except (*DAMAGED_ZIP, LookupError, ElementTree.ParseError) as error:
-                reason = f"unreadable: {error}"
-            about = [pa.repeat(value, len(rows)) for value in (workbook_id, file_name, pa.scalar(reason, pa.string()))]
-            cells = pa.array(rows, pa.list_(pa.string()))
-            yield pa.record_batch([*about, cells], ["workbook_id", "file_name", "reason", "cells"])
-
-    files = spread_files(workbooks.select("workbook_id", "file_name", "file_bytes"), "workbook_id")
-    return files.mapInArrow(read, "workbook_id long, file_name string, reason string, cells array<string>")
-
-
-def xlsx_sheet_scan(
-    workbooks: DataFrame, sheet: str, schema: StructType, columns: Mapping[str, str | int]
-) -> tuple[DataFrame, DataFrame]:
-    """Read the rows below the heading row of a named sheet. Rows without any of the wanted cells are left out.
-
-    Args:
-        workbooks: One file per row, in ``workbook_id``, ``file_name`` and ``file_bytes``. A file whose name does not
-            end in ``.xlsx`` is taken for a ZIP archive that holds the workbook.
-        sheet: The name of the sheet.
-        schema: The columns to read.
-        columns: For each of these, its heading or else its position, counted from 0.
-
-    Returns:
-        The rows with their ``workbook_id``, and the files that could not be used, each with the reason.
-    """
-    wanted = [columns[name] for name in schema.names]
-    outcome = stage(_read_sheets(workbooks, sheet, lambda rows: _picked_cells(rows, wanted)))
+        for workbook_id, file_name, file in each_file(batches):
+            rows_of = None
+            for sheet, bind in bindings.items():
+                try:
+                    rows_of = rows_of or _sheet_reader(_open_workbook(file_name, file))
+                    rows = _bound_cells(rows_of(sheet), bind)
+                except (_UnusableWorkbook, MissingColumnsError) as error:
+                    rows = [{"reason": str(error)}]
+                except (*DAMAGED_ZIP, LookupError, ElementTree.ParseError) as error:
+                    rows = [{"reason": f"unreadable: {error}"}]
+                origin = {"workbook_id": workbook_id, "file_name": file_name, "sheet": sheet}
+                yield pa.RecordBatch.from_pylist([row | origin for row in rows], schema)
+
+    outcome = stage(spread_files(workbooks, "workbook_id").mapInArrow(read, from_arrow_schema(schema)))
+    sheets = {sheet: outcome.where(F.col("sheet") == sheet) for sheet in bindings}
+    return {sheet: Unpacked(rows, rows.where(F.isnotnull("reason")).select(*about)) for sheet, rows in sheets.items()}
+
 
+def _by_heading_or_position(columns: Mapping[str, str | int], headings: Sequence[str]) -> dict[str, int]:
+    return {**columns, **by_heading({name: at for name, at in columns.items() if isinstance(at, str)}, headings)}
+
+
+def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
     cells = []
-    for index, column in enumerate(schema):
-        text = F.get("cells", index)
+    for column in schema:
+        text = F.try_element_at("cells", F.lit(column.name))
         typed = digits_to_int(text) if column.dataType == IntegerType() else text.try_cast(column.dataType)
         cells.append(typed.alias(column.name))
-    return (
-        outcome.where(F.isnull("reason")).select("workbook_id", *cells),
-        outcome.where(F.isnotnull("reason")).drop("cells"),
-    )
-
-
-def xlsx_scan_inferred(workbooks: DataFrame, sheet: str) -> tuple[DataFrame, DataFrame]:
-    """Read all columns of a sheet with inferred types. The workbook with the least id says which columns there are."""
-    heading_rows = _read_sheets(workbooks, sheet, lambda rows: [list(next(rows, {}).values())])
-    first = heading_rows.where(F.size("cells") > 0).orderBy("workbook_id").first()
-    if first is None:
-        raise MissingColumnsError(f"no workbook has headings on a sheet {sheet}")
-    columns = {heading: heading for heading in first.cells}
-    as_text = StructType([StructField(name, StringType()) for name in columns])
-    rows, rejected = xlsx_sheet_scan(workbooks, sheet, as_text, columns)
-    return with_inferred_types(rows.drop("workbook_id")), rejected
+    return rows.where(F.isnotnull("cells")).select("workbook_id", *cells)
+
+
+def xlsx_sheet_scan(workbooks: DataFrame, *sheets: Sheet) -> list[Unpacked]:
+    """For each sheet, its rows with their ``workbook_id``, and the files in which it could not be used.
+
+    The heading row, and rows without any of the wanted cells, are left out. A file whose name does not end in ``.xlsx``
+    is taken for a ZIP archive that holds the workbook.
+    """
+    read = _read_sheets(workbooks, {sheet.name: partial(_by_heading_or_position, sheet.columns) for sheet in sheets})
+    return [Unpacked(_typed(read[sheet.name].rows, sheet.schema), read[sheet.name].rejected) for sheet in sheets]
+
+
+def xlsx_all_columns(workbooks: DataFrame, sheet: str) -> Unpacked:
+    """The id of each row's workbook, and as text every column that the sheet has in any of the workbooks."""
+    rows, rejected = _read_sheets(workbooks, {sheet: every_heading})[sheet]
+    return Unpacked(under_all_headings(rows, "workbook_id"), rejected)

@@ -21,7 +21,7 @@ from scorefold.schemas import FEED, GROUP_KEY, UNIT_KEY
 from scorefold.session import run_together
 from scorefold.sources import deliveries
 from scorefold.sources.archives import REJECTED_ARCHIVES
-from scorefold.sources.folders import stage
+from scorefold.sources.folders import temporary_stages
 from scorefold.sources.incremental import WITHDRAWN, AppendTable, KeyedTable
 from scorefold.sources.inputs import Inputs
 from scorefold.sources.warehouse import FeedTable
@@ -39,10 +39,12 @@ def _on_rows(report: Report, raw: DataFrame) -> Report:
     return report.given(feed=feed.ingest_allowlisted(raw, report.scheme))
 
 
-def _keep_up_to_date(report: Report, name: str, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _keep_up_to_date(
+    report: Report, settings: Settings, name: str, aggregate: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """Upsert the rows of a streaming aggregate into a stored table as they change."""
     table = KeyedTable(report.warehouse, name, aggregate.drop(WITHDRAWN).schema, keys)
-    for_each_batch(report.warehouse, name, aggregate, table.upsert)
+    for_each_batch(report.warehouse, name, aggregate, table.upsert, settings.state_partitions)
     return table.read()
 
 
@@ -73,21 +75,22 @@ def stream_distinct_submissions(spark: SparkSession, input_dir: str, settings: S
 def stream_unit_measures(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each practice's numerator, denominator and adjustment up to date in ``live_unit_measures``."""
     report, raw = _open(spark, input_dir, settings)
-    return _keep_up_to_date(report, "live_unit_measures", _on_rows(report, raw).measures, UNIT_KEY)
+    return _keep_up_to_date(report, settings, "live_unit_measures", _on_rows(report, raw).measures, UNIT_KEY)
 
 
 def stream_quality_alerts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep ``open_alerts`` on incomplete or implausible counts, and withdraw an alert when later rows mend them."""
     report, raw = _open(spark, input_dir, settings)
     cells = _on_rows(report, raw).measures.select(*UNIT_KEY, quality.alert_kind().alias("alert_kind"), "num", "den")
-    return _keep_up_to_date(report, "open_alerts", cells.withColumn(WITHDRAWN, F.isnull("alert_kind")), UNIT_KEY)
+    alerts = cells.withColumn(WITHDRAWN, F.isnull("alert_kind"))
+    return _keep_up_to_date(report, settings, "open_alerts", alerts, UNIT_KEY)
 
 
 def stream_daily_intake(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep ``daily_intake``, the number of rows submitted each day, automatically and by hand."""
     report, raw = _open(spark, input_dir, settings)
     counts = intake.daily_intake(raw, report.scheme.system_user)
-    return _keep_up_to_date(report, "daily_intake", counts, ["submit_day", "channel"])
+    return _keep_up_to_date(report, settings, "daily_intake", counts, ["submit_day", "channel"])
 
 
 def stream_group_points(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -113,9 +116,10 @@ def stream_group_points(spark: SparkSession, input_dir: str, settings: Settings
     table = KeyedTable(warehouse, "scoreboard", scored(group_sums(clean)).schema, GROUP_KEY)
 
     def add_batch(batch: DataFrame, number: int) -> None:
-        added = stage(group_sums(batch))
-        so_far = table.read(before=number).join(added, list(GROUP_KEY), "left_semi")
-        table.upsert(scored(panel.rollup_to_group(added.unionByName(so_far, allowMissingColumns=True))), number)
+        with temporary_stages(spark) as stage:
+            added = stage(group_sums(batch))
+            so_far = table.read(before=number).join(added, list(GROUP_KEY), "left_semi")
+            table.upsert(scored(panel.rollup_to_group(added.unionByName(so_far, allowMissingColumns=True))), number)
 
     for_each_batch(warehouse, "scoreboard", clean, add_batch)
     return table.read()
@@ -133,8 +137,9 @@ def stream_submission_sessions(
     table = KeyedTable(report.warehouse, "sessions", sessions.session_pieces(sent, gap).schema, sessions.SESSION_KEY)
 
     def merge_batch(batch: DataFrame, number: int) -> None:
-        pieces = stage(sessions.session_pieces(batch, gap))
-        table.upsert(sessions.session_changes(pieces, table.read(before=number), gap), number)
+        with temporary_stages(spark) as stage:
+            pieces = stage(sessions.session_pieces(batch, gap))
+            table.upsert(sessions.session_changes(pieces, table.read(before=number), gap), number)
 
     for_each_batch(report.warehouse, "sessions", sent, merge_batch)
     return table.read()
@@ -148,9 +153,11 @@ def _unpack_arrivals(report: Report, archives: DataFrame) -> DataFrame:
     rejected = AppendTable(warehouse, "arrived_archives_rejected", REJECTED_ARCHIVES)
 
     def unpack(batch: DataFrame, number: int) -> None:
-        rejected.append(deliveries.rejected_extracts(batch), number)
-        open_year = deliveries.delivered_feed(batch, report.scheme).where(F.col("ach_date") > report.scheme.cutoff)
-        with_rows = unpacked.append(open_year, number).select("archive_id").distinct()
+        with temporary_stages(report.spark) as stage:
+            delivered = deliveries.delivered_feed(batch, report.scheme, keep=stage)
+            rejected.append(delivered.rejected, number)
+            open_year = delivered.rows.where(F.col("ach_date") > report.scheme.cutoff)
+            with_rows = unpacked.append(open_year, number).select("archive_id").distinct()
         usable.append(batch.drop("file_bytes").join(with_rows, "archive_id", "left_semi"), number)
 
     for_each_batch(warehouse, "arrived_archives", archives, unpack)

@@ -11,35 +11,43 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from scorefold.sources.warehouse import Warehouse
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_PARTITIONS = 64
 _starting = threading.Lock()
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
     """Fill in settings that the session leaves open, for just as long as a stream needs to copy them at its start."""
     defaults = {
         # No state ever expires, so it is kept on disk and not on the heap.
         f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-        # Adaptive execution does not size the partitions of a state store.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # The checkpoint fixes this number for good, so it must not follow the executors that happen to be up.
+        _PARTITIONS: str(_STATE_PARTITIONS),
     }
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    before = {key: spark.conf.get(key, None) for key in defaults}
+    changes = {key: value for key, value in defaults.items() if before[key] is None}
+    if state_partitions is not None:
+        changes[_PARTITIONS] = str(state_partitions)
+    for key, value in changes.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key in changes:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])
 
 
-def catch_up(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> None:
+def catch_up(warehouse: Warehouse, name: str, writer: DataStreamWriter, state_partitions: int | None = None) -> None:
     """Process all that has arrived since the stream of this name last ran, then stop."""
     writer = writer.option("checkpointLocation", warehouse.progress_path(name)).trigger(availableNow=True)
-    with _starting, _stream_defaults(warehouse.spark):
+    with _starting, _stream_settings(warehouse.spark, state_partitions):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -47,9 +55,15 @@ def catch_up(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def for_each_batch(warehouse: Warehouse, name: str, stream: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
+def for_each_batch(
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    state_partitions: int | None = None,
+) -> None:
     """Catch up on a stream, passing the new or changed rows of each micro-batch, and its number, to ``write``.
 
     After a stop the last batch may be passed again, with the same rows and number.
     """
-    catch_up(warehouse, name, stream.writeStream.outputMode("update").foreachBatch(write))
+    catch_up(warehouse, name, stream.writeStream.outputMode("update").foreachBatch(write), state_partitions)

@@ -29,13 +29,18 @@ def _amount(text):
     return number if math.isfinite(number) else None
 
 
-def _extract_records(content):
+def extract_reader(content):
+    """A reader of the first member of an archive, which is empty if the archive is unreadable."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         text = archive.read(archive.namelist()[0]).decode("utf-8-sig")
     except (zipfile.BadZipFile, IndexError):
-        return []
-    reader = csv.DictReader(io.StringIO(text, newline=""))
+        text = ""
+    return csv.DictReader(io.StringIO(text, newline=""))
+
+
+def _extract_records(content):
+    reader = extract_reader(content)
     return list(reader) if set(EXTRACT_HEADINGS.values()) <= set(reader.fieldnames or ()) else []
 
 
@@ -54,7 +59,7 @@ def _text_of(element, tag):
     return "".join(node.data for part in element.getElementsByTagName(tag) for node in part.childNodes)
 
 
-def _sheet(file, name):
+def sheet_rows(file, name):
     """The rows of a sheet as dicts from column letter to text."""
     try:
         book = zipfile.ZipFile(io.BytesIO(file["file_bytes"]))
@@ -82,7 +87,7 @@ def _sheet(file, name):
 def _register_table(workbooks, table, sheet, letters_of):
     ids, rows = [], []
     for file in workbooks:
-        headings, *records = _sheet(file, sheet) or [{}]
+        headings, *records = sheet_rows(file, sheet) or [{}]
         for record in records:
             cells = [record.get(letter) or None for letter in letters_of(headings)]
             if any(cells):

@@ -10,8 +10,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorefold.sources.archives import parse_block, record_blocks, rejected_archives, zip_csv_scan
+from scorefold.sources.archives import zip_csv_all_columns, zip_csv_scan
+from scorefold.sources.csv_records import parse_block, record_blocks
 from tests.support.files import delivery, input_frame, zip_bytes
+from tests.support.plans import plan_of
 from tests.support.rows import assert_same_rows
 
 SCHEMA = StructType().add("number", "integer").add("note", "string")
@@ -37,18 +39,21 @@ def test_columns_are_found_by_heading_and_text_is_kept(archives):
         "N,NOTE",
     )
     expected = [(0, 1, 'a,"b"\r\nc\nd'), (0, 2, " padded\\ "), (1, 3, None), (1, None, None), (1, None, "null")]
-    assert_same_rows(zip_csv_scan(files, SCHEMA, HEADINGS), [*expected, (2, 5, "first member")])
-    assert rejected_archives(files, HEADINGS).isEmpty()
+    rows, rejected = zip_csv_scan(files, SCHEMA, HEADINGS)
+    assert_same_rows(rows, [*expected, (2, 5, "first member")])
+    assert rejected.isEmpty()
+    assert "Exchange" not in plan_of(rows) and "Arrow" not in plan_of(rows) + plan_of(rejected)
 
 
 def test_short_and_long_records_are_kept(archives):
     long_note = "x" * 200_000
-    rows = zip_csv_scan(archives(f"N,NOTE\n1\n2,two,surplus\n3,{long_note}\n"), SCHEMA, HEADINGS)
+    rows, _ = zip_csv_scan(archives(f"N,NOTE\n1\n2,two,surplus\n3,{long_note}\n"), SCHEMA, HEADINGS)
     assert_same_rows(rows, [(0, 1, None), (0, 2, "two"), (0, 3, long_note)])
 
 
-def test_damaged_archive_gives_a_reason_and_no_rows(archives):
-    text = b"N,NOTE\n" + b"1,fine\n" * 100
+@pytest.mark.parametrize("block_bytes", [64, 10**6])
+def test_damaged_archive_gives_a_reason_and_no_rows(archives, block_bytes):
+    text = b"N,NOTE\n" + b"1,fine\n" * 10_000
     files = archives(
         zip_bytes({"a.csv": text})[:-10],
         zip_bytes({"a.csv": text + b"2,last\n"}, zipfile.ZIP_STORED).replace(b"last", b"lost"),
@@ -60,29 +65,37 @@ def test_damaged_archive_gives_a_reason_and_no_rows(archives):
         "",
         "N,NOTE\n7,sound\n",
     )
-    assert_same_rows(zip_csv_scan(files, SCHEMA, HEADINGS, block_bytes=64), [(8, 7, "sound")])
-    reasons = rejected_archives(files, HEADINGS).select("archive_id", F.substring_index("reason", ":", 1))
+    rows, rejected = zip_csv_scan(files, SCHEMA, HEADINGS, block_bytes=block_bytes)
+    assert_same_rows(rows, [(8, 7, "sound")])
+    reasons = rejected.select("archive_id", F.substring_index("reason", ":", 1))
     assert_same_rows(reasons, enumerate(["unreadable"] * 6 + ["missing headings"] * 2))
 
 
 def test_trial_counts_records_and_not_lines(archives):
     files = archives('N,NOTE\n\n1,"two\nlines"\n\n2,b\n3,c\n', "N,NOTE\n9,only\n")
-    rows = zip_csv_scan(files, SCHEMA, HEADINGS, max_records=2)
+    rows, _ = zip_csv_scan(files, SCHEMA, HEADINGS, max_records=2)
     assert_same_rows(rows, [(0, 1, 1, "two\nlines"), (0, 2, 2, "b"), (1, 1, 9, "only")])
 
 
 def test_one_large_archive_is_parsed_by_many_tasks(archives, many_partitions):
     text = "N,NOTE\r\n" + "".join(f'{number},"é\r\n{number}"\r\n' for number in range(5_000))
-    rows = zip_csv_scan(archives(text), SCHEMA, HEADINGS, block_bytes=1_000)
+    rows, _ = zip_csv_scan(archives(text), SCHEMA, HEADINGS, block_bytes=1_000)
     assert_same_rows(rows, [(0, number, f"é\r\n{number}") for number in range(5_000)])
     assert max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()) < 1_500
 
 
+@pytest.mark.parametrize("block_bytes", [8, 10**6])
+def test_all_columns_of_archives_whose_headings_differ(archives, block_bytes):
+    rows, _ = zip_csv_all_columns(archives("A,,A\n1,lost,2\n3\n", "B,A\n4,5\n", "C\n", "", b""), block_bytes)
+    assert rows.columns == ["_source_file", "A", "A.1", "B", "C"]
+    assert_same_rows(rows, [(0, "1", "2", None, None), (0, "3", None, None, None), (1, "5", None, "4", None)])
+
+
 @settings(max_examples=2_000, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from(['"', '""', ",", "\n", "\r\n", "a", "é", " "]), max_size=30), st.integers(1, 20))
 def test_cutting_into_blocks_never_changes_the_records(pieces, block_bytes):
     text = "".join(pieces)
     whole = [(*record, None)[:2] for record in csv.reader(io.StringIO(text, newline="")) if record]
-    blocks = record_blocks(io.BytesIO(text.encode()), block_bytes)
-    parsed = [row for block in blocks for row in parse_block(b"A,B\n" + block, ["A", "B"]).to_pylist()]
+    blocks = record_blocks((bytes([byte]) for byte in text.encode()), block_bytes)
+    parsed = [row for block in blocks for row in parse_block(block, 2, {"A": 0, "B": 1}).to_pylist()]
     assert [(row["A"], row["B"]) for row in parsed] == whole

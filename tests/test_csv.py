@@ -1,15 +1,18 @@
 """Reading CSV files and writing CSV exports."""
 
 import csv
+import gzip
+import io
 import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorefold.operators.relational import MissingColumnsError, small_table
-from scorefold.plans.loading import load_untyped_lookups, read_csv_extracts
+from scorefold.operators.relational import small_table
+from scorefold.plans.loading import import_named_tables, load_untyped_lookups, read_csv_extracts
 from scorefold.sources.csv_files import CsvFiles, csv_scan_inferred, csv_scan_typed
 from scorefold.sources.exports import csv_export
 from tests.support.files import extract_text, feed_row
@@ -48,12 +51,11 @@ def test_each_file_has_its_own_column_order_and_line_ends(spark, folder):
     )
     expected = [(1, "a\r\nb"), (2, None), (3, None), (None, " padded\\"), (4, 'c\r\nd\ne "f"'), (5, None)]
     assert_same_rows(csv_scan_typed(spark, path, SCHEMA), expected)
-    assert csv_scan_typed(spark, path, SCHEMA, max_rows=2).count() == 2
 
 
 def test_file_without_a_needed_heading_is_named(spark, folder):
-    with pytest.raises(MissingColumnsError, match=r"1\.csv lacks the headings note"):
-        csv_scan_typed(spark, folder("n,note\n1,a\n", "n,NOTE\n2,b\n"), SCHEMA)
+    with pytest.raises(PythonException, match=r"1\.csv: missing headings: note"):
+        csv_scan_typed(spark, folder("n,note\n1,a\n", "n,NOTE\n2,b\n"), SCHEMA).collect()
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -70,11 +72,23 @@ def test_large_file_is_split_between_records(spark, folder, configure, many_part
     assert max(count for _, count in read.groupBy(F.spark_partition_id()).count().collect()) < 1_000
 
 
-def test_stray_quote_in_a_large_file_is_not_passed_over(spark, folder):
-    path, columns = folder('n,note\n1,5" nail\n2,plain\n3,6" nail\n'), {"note": "note"}
-    assert_same_rows(CsvFiles(spark, path).by_heading(columns), [('5" nail',), ("plain",), ('6" nail',)])
-    with pytest.raises(Exception, match="has a quote that neither opens nor closes a field"):
-        CsvFiles(spark, path, large_file_bytes=1).by_heading(columns).collect()
+@pytest.mark.parametrize("large_file_bytes", [1, 10**6], ids=["split", "whole"])
+def test_size_does_not_change_what_a_file_means(spark, folder, configure, large_file_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": "7"})
+    path = folder("a,b\r\n1,Y\n2,Y\n3,Y\n", "a,b\n4,Y\r\n5,Y\r\n6,Y\r\n", 'a,b\n7,5" x\n8,Y\n9,6" x\n')
+    Path(path, "packed.csv.gz").write_bytes(gzip.compress(b"b,a\n\xff,0"))
+    expected = [*((number, "Y") for number in "1234568"), ("7", '5" x'), ("9", '6" x'), ("0", "�")]
+    assert_same_rows(CsvFiles(spark, path, large_file_bytes).by_heading({"a": "a", "b": "b"}), expected)
+
+
+@pytest.mark.parametrize("large_file_bytes", [1, 10**6], ids=["split", "whole"])
+def test_a_jumble_of_quotes_is_read_like_the_standard_library(spark, folder, configure, large_file_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": "150"})
+    dice = random.Random(2)
+    text = "".join(dice.choices(['"', '""', ",", "\n", "\r\n", "a", "é"], k=3_000)) + '\n"\n' * 301
+    expected = [(*record, None)[:2] for record in csv.reader(io.StringIO(text, newline="")) if record]
+    files = CsvFiles(spark, folder(f"a,b\n{text}"), large_file_bytes)
+    assert_same_rows(files.by_heading({"a": "a", "b": "b"}), expected)
 
 
 def test_unpacked_extracts_get_the_types_of_the_feed(spark, folder):
@@ -100,6 +114,12 @@ def test_untyped_lookup_is_stored_and_described(warehouse, folder):
     assert_same_rows(warehouse.read("beds"), [("A", 2), ("B", None), ("C", 3)])
 
 
+def test_any_folder_of_files_becomes_a_named_table(spark, folder, tmp_path, settings, warehouse):
+    folder("ward,beds\nA,2\n", "floor,ward\n1.5,B\n", "unused\n")
+    import_named_tables(spark, str(tmp_path), settings, tables={"wards": {"csv": "csv"}})
+    assert_same_rows(warehouse.read("wards").drop("_source_file"), [("A", 2, None, None), ("B", None, 1.5, None)])
+
+
 @pytest.mark.parametrize("text", ['a,"b"', 'a,"b"\n'])
 def test_export_format(spark, warehouse, text):
     rows = [(text, True, 0.1 + 0.2), (" x ", False, None), ("", None, -1.0)]

@@ -1,10 +1,12 @@
 """The jobs that read archives and workbooks, against files that were decoded without Spark."""
 
+import re
+
 import pytest
 
 from scorefold.plans import loading, register, restatement
 from scorefold.streaming import jobs as streams
-from tests.support.dataset import by_key, payout_changes
+from tests.support.dataset import by_key, extract_reader, payout_changes, sheet_rows
 from tests.support.rows import assert_same_rows, rows_of
 
 EXPECTED = {
@@ -69,6 +71,39 @@ def test_job_matches_the_decoded_files(dataset, outcomes, job):
     assert_same_rows(outcomes[job].result(), expected)
 
 
+def sheet_records(file, sheet):
+    first, *rows = sheet_rows(file, sheet) or [{}]
+    headings = list(first.values())
+    names = [f"{name}.{headings[:at].count(name)}".removesuffix(".0") for at, name in enumerate(headings)]
+    records = [{name: row.get(letter) for letter, name in zip(first, names)} for row in rows]
+    return [record for record in records if any(record.values())]
+
+
+def described_by_file(table, files):
+    for name in {name for records in files.values() for record in records for name in record}:
+        cells = {
+            file_id: [record[name] for record in records if record.get(name) not in (None, "", "NULL", "n/a")]
+            for file_id, records in files.items()
+            if records
+        }
+        patterns = {"bigint": r"-?\d{1,18}", "double": r"-?\d+(\.\d+)?", "string": "(?s).*"}
+        texts = set().union(*cells.values())
+        fitting = (kind for kind, pattern in patterns.items() if all(re.fullmatch(pattern, text) for text in texts))
+        kind = next(fitting) if texts else "double"
+        for file_id, own in cells.items():
+            total = float(sum(map(len if kind == "string" else float, own))) if own else None
+            yield table, file_id, name, kind, len(files[file_id]), len(files[file_id]) - len(own), total
+
+
+def test_named_tables_are_described_file_by_file(spark, dataset):
+    extracts = {file["archive_id"]: list(extract_reader(file["file_bytes"])) for file in dataset.rows("feed_archives")}
+    expected = list(described_by_file("extracts", extracts))
+    for table in ("networks", "members"):
+        sheet, workbooks = loading.DELIVERED_TABLES[table]["sheet"], dataset.rows("register_workbooks")
+        expected += described_by_file(table, {file["workbook_id"]: sheet_records(file, sheet) for file in workbooks})
+    assert_same_rows(loading.import_named_tables(spark, dataset.path), expected)
+
+
 def test_restatement_diff(spark, dataset):
     old, new = by_key(dataset.expected("unit_measures")), by_key(dataset.after_refresh("unit_measures"))
     kinds = {key: "changed" for key in old.keys() & new.keys() if old[key] != new[key]}

@@ -9,6 +9,7 @@ import pytest
 from scorefold.operators.relational import MissingColumnsError
 from scorefold.plans import loading, performance, publishing
 from scorefold.schemas import INPUTS, PUBLISHED_POSITIONS
+from scorefold.sources import inputs as input_module
 from scorefold.sources.inputs import Inputs
 from scorefold.streaming import jobs as streams
 from tests.support.example import EXAMPLE
@@ -52,7 +53,7 @@ def as_delivered(tmp_path):
     for name in ("patient_lists", "area_lookup"):
         placed = [dict(zip(PUBLISHED_POSITIONS[name], record)) for record in _records(name)]
         _write_csv(folder / f"{name}.csv", ([cells.get(at, "other") for at in range(11)] for cells in [{}, *placed]))
-    _write_csv(folder / "projection_rules.csv", [["Code", "Rule", "Month", "Factor"], *_records("projection_rules")])
+    _write_csv(folder / "projection_rules.csv", [["IND_CD", "RULE", "M_FY", "C_GROWTH"], *_records("projection_rules")])
     _write_csv(folder / "system_suppliers.csv", [["Practice code", "Licences"], ["PA", 3]])
     return str(folder)
 
@@ -91,3 +92,40 @@ def test_missing_columns_and_tables_are_named(spark, tmp_path):
         inputs.read("submission_feed")
     with pytest.raises(FileNotFoundError, match="measure_map"):
         inputs.read("measure_map")
+
+
+def test_known_headings_count_for_more_than_positions(spark, tmp_path):
+    table = arrow_table("care_networks", [("N1", "North", "S", "Sub-area", 1, 2)]).select([1, 0, 2, 3, 4, 5])
+    pq.write_table(table, tmp_path / "care_networks.parquet")
+    inputs = Inputs(spark, str(tmp_path))
+    assert_same_rows(inputs.read("care_networks"), [("N1", "North", "S", "Sub-area", 1, 2)])
+    pq.write_table(table.rename_columns({"open_date": "Opened"}), tmp_path / "care_networks.parquet")
+    with pytest.raises(MissingColumnsError, match="out of place: pcn_cd, pcn_nm"):
+        inputs.read("care_networks")
+
+
+def test_parameter_file_is_bound_by_heading_and_never_by_position(spark, tmp_path):
+    path, inputs = tmp_path / "projection_rules.csv", Inputs(spark, str(tmp_path))
+    _write_csv(path, [["IND_CD", "M_FY", "RULE", "C_GROWTH", "Set by"], ["X", 5, "C_GROWTH", "1.50", "007"]])
+    expected = {"ind_cd": "X", "m_fy": 5, "rule_cd": "C_GROWTH", "c_growth": 1.5, "Set by": "007"}
+    assert inputs.read("projection_rules").first().asDict() == expected
+    _write_csv(path, [["IND_CD", "Method", "M_FY", "C_GROWTH"], ["X", "C_GROWTH", 5, 1.5]])
+    with pytest.raises(Exception, match="projection_rules.csv: missing headings: rule_cd"):
+        inputs.read("projection_rules")
+
+
+def test_passed_on_tables_keep_every_column_and_value(spark, tmp_path):
+    supplier = ("PA", "Vendor", "Product", "2020-01-01", "two\nlines", "0123")
+    _write_csv(tmp_path / "system_suppliers.csv", [[*INPUTS["system_suppliers"].names, "Contract no."], supplier])
+    assert_same_rows(publishing.dim_system_suppliers(spark, str(tmp_path)), [supplier])
+    wider = arrow_table("measure_map", EXAMPLE["measure_map"][:1]).append_column("checked_by", [["AB"]])
+    pq.write_table(wider, tmp_path / "measure_map.parquet")
+    assert Inputs(spark, str(tmp_path)).read("measure_map").toArrow().equals(wider)
+
+
+def test_file_too_large_for_a_cell_is_opened_by_its_path(spark, tmp_path, configure, monkeypatch):
+    (tmp_path / "feed_archives").mkdir()
+    (tmp_path / "feed_archives" / "100% of it.zip").write_bytes(extract_zip([feed_row()]))
+    monkeypatch.setattr(input_module, "_LARGEST_CELL", 10)
+    configure({"spark.sql.sources.binaryFile.maxLength": "10"})
+    assert_same_rows(loading.import_feed_archives(spark, str(tmp_path)).select("amount"), [(10.0,)])

@@ -84,6 +84,7 @@ NAMED_LIKE_THEIR_STATEMENT = [
 ]
 STATEMENTS = {job: job.__name__ for job in NAMED_LIKE_THEIR_STATEMENT} | {
     adhoc.sql_over_report_tables: "recent_denominators",
+    adhoc.run_sql_script: "network_review",
     streams.stream_feed_load: "load_feed",
     streams.stream_distinct_submissions: "distinct_submissions",
     streams.stream_unit_measures: "unit_measures",

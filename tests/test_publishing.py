@@ -60,7 +60,7 @@ def test_monthly_update_publishes_eight_exports(spark, sample, settings, warehou
 
 
 def test_monthly_update_finishes_after_a_stop(spark, awkward, settings, warehouse, monkeypatch):
-    export = publishing.csv_export
+    export = publishing.store_and_export
 
     def export_until_disk_is_full(target, name, table):
         if name == "fact_gpdata":
@@ -68,7 +68,7 @@ def test_monthly_update_finishes_after_a_stop(spark, awkward, settings, warehous
         return export(target, name, table)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
-        patch.setattr(publishing, "csv_export", export_until_disk_is_full)
+        patch.setattr(publishing, "store_and_export", export_until_disk_is_full)
         publishing.monthly_report_update(spark, awkward.path, settings)
     assert logged_stages(warehouse) == STAGES[:2]
 
@@ -102,6 +102,29 @@ def test_sql_mean_skips_nulls_and_counts_zeros(spark):
     assert_same_rows(adhoc.sql_over_tables(spark, query, {}), [(1.5, 0.5, None)])
 
 
+def test_sql_leaves_the_callers_views_alone(spark, example):
+    spark.range(3).createOrReplaceTempView("feed")
+    views = spark.sql("SHOW VIEWS IN global_temp").collect()
+    assert adhoc.sql_over_report_tables(spark, example, query="SELECT * FROM feed").count() == 14
+    assert adhoc.run_sql_script(spark, example, script="CREATE TEMP TABLE feed AS SELECT 1 AS one").count() == 1
+    assert (spark.table("feed").count(), spark.sql("SHOW VIEWS IN global_temp").collect()) == (3, views)
+    spark.catalog.dropTempView("feed")
+
+
+def test_script_runs_in_order_and_stops_at_a_failure(spark, example, settings, warehouse):
+    script = """
+        -- A comment; it isn't a statement.
+        create temporary table labels as select measure_label || ';' AS label from measure_map;;
+        CREATE TABLE Tally AS SELECT count(*) AS n /* ; */ FROM labels WHERE label = 'num;'; -- The end.
+    """
+    assert_same_rows(adhoc.run_sql_script(spark, example, settings, script=script), [(2,)])
+    doubling = "CREATE OR REPLACE TABLE tally AS SELECT 2 * n AS n FROM tally"
+    failing = "CREATE TABLE tally AS SELECT n / (n - n) AS n FROM tally"
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        adhoc.run_sql_script(spark, example, settings, script=[doubling, failing, doubling])
+    assert (warehouse.names(), rows_of(warehouse.read("tally"))) == (["tally"], [(4,)])
+
+
 def test_command_line_lists_every_job(capsys):
     cli.main(["list"])
     assert capsys.readouterr().out.splitlines()[::2] == list(jobs())

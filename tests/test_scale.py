@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from scorefold.operators.register import spells_near_days
 from scorefold.operators.relational import broadcast_if_small, collect_bounded, left_join_many, lookup, top_per_key
-from scorefold.plans import loading, performance
+from scorefold.plans import loading, performance, publishing, quality
 from scorefold.plans.report import Report
+from scorefold.sources.inputs import Inputs
 from tests.support.plans import assert_plan_scales, plan_of
 from tests.support.rows import assert_same_rows
 
@@ -87,3 +89,34 @@ def test_recent_panel_reads_the_feed_once_and_only_what_it_needs(spark, sample,
 def test_table_that_should_be_small_is_not_cut_off_silently(spark):
     with pytest.raises(ValueError, match="numbers has more than 5 rows"):
         collect_bounded(spark.range(6), 5, "numbers")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [performance.fact_performance, quality.fact_data_quality, publishing.publish_performance_report],
+    ids=lambda job: job.__name__,
+)
+def test_the_raw_feed_is_read_once(spark, awkward, monkeypatch, job):
+    rows_read, read = spark.sparkContext.accumulator(0), Inputs.read
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def read_and_count(inputs, name):
+        table = read(inputs, name)
+        return table.mapInArrow(count, table.schema) if name == "submission_feed" else table
+
+    monkeypatch.setattr(Inputs, "read", read_and_count)
+    job(spark, awkward.path).collect()
+    assert rows_read.value == len(awkward.tables["submission_feed"])
+
+
+def test_work_on_the_disjoint_spells_of_one_practice_grows_in_proportion(spark):
+    def pairs(count):
+        spells = spark.range(count).select(F.lit("P"), 3 * F.col("id"), 3 * F.col("id") + 2)
+        spells = spells.toDF("gp_cd", "start_rel", "end_rel")
+        return spells_near_days(spells, spells.select("gp_cd", F.col("start_rel").alias("overlap_start"))).count()
+
+    assert pairs(20_000) < 2.1 * pairs(10_000) < 20 * 10_000

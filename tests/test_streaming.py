@@ -105,3 +105,13 @@ def test_stream_leaves_the_session_as_it_found_it(spark, awkward):
     before = dict(spark.conf.getAll)
     streams.stream_daily_intake(spark, awkward.path)
     assert (spark.conf.getAll, spark.streams.active) == (before, [])
+
+
+@pytest.mark.parametrize(("setting", "expected"), [(None, 64), (3, 3)])
+def test_state_partitions_do_not_follow_the_cores(spark, tmp_path, settings, configure, setting, expected):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    folder = write_inputs(tmp_path / "input", **EXAMPLE)
+    streams.stream_unit_measures(spark, folder, replace(settings, state_partitions=setting))
+    assert len(list(Path(settings.output_dir).glob("streams/*/state/0/[0-9]*"))) == expected
+    assert spark.conf.get("spark.sql.shuffle.partitions", None) is None

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorefold.sources.workbooks import xlsx_scan_inferred, xlsx_sheet_scan
-from tests.support.files import delivery, input_frame, sheet_xml, workbook_bytes, zip_bytes
+from scorefold.plans.loading import import_named_tables
+from scorefold.sources.workbooks import Sheet, xlsx_sheet_scan
+from tests.support.files import add_file, delivery, input_frame, sheet_xml, workbook_bytes, zip_bytes
 from tests.support.rows import assert_same_rows
 
 SCHEMA = StructType().add("name", "string").add("day", "integer")
@@ -17,7 +18,8 @@ PLAIN = workbook_bytes({"Cover": sheet_xml([["Name"], ["no"]]), "Data": sheet_xm
 def scan(spark):
     def scan_files(files, columns=None):
         rows = [delivery(number, content, name) for number, (name, content) in enumerate(files.items())]
-        return xlsx_sheet_scan(input_frame(spark, "register_workbooks", rows), "Data", SCHEMA, columns or BY_HEADING)
+        sheet = Sheet("Data", SCHEMA, columns or BY_HEADING)
+        return xlsx_sheet_scan(input_frame(spark, "register_workbooks", rows), sheet)[0]
 
     return scan_files
 
@@ -28,13 +30,18 @@ def test_plain_and_zipped_workbooks(scan):
     assert rejected.isEmpty()
 
 
-def test_whole_sheet_with_inferred_types(spark):
-    other = workbook_bytes({"Data": sheet_xml([["Name", "x", "Day"], ["b", 2.5, "n/a"]])})
-    files = [delivery(0, b"", "empty.xlsx"), delivery(1, PLAIN, "a.xlsx"), delivery(2, other, "b.xlsx")]
-    rows, rejected = xlsx_scan_inferred(input_frame(spark, "register_workbooks", files), "Data")
-    assert rows.dtypes == [("Day", "bigint"), ("x", "double"), ("Name", "string")]
-    assert_same_rows(rows, [(1, 2.0, "a"), (None, 2.5, "b")])
-    assert_same_rows(rejected.select("file_name"), [("empty.xlsx",)])
+def test_named_table_has_the_columns_of_all_workbooks(spark, tmp_path, settings, warehouse):
+    rows = [["Name", "x", "Day", None, "x"], ["b", 2.5, "n/a", "no heading", " pad"], [], [None, None, None, "lost"]]
+    files = [b"", PLAIN, workbook_bytes({"Data": sheet_xml(rows)})]
+    add_file(tmp_path, "register_workbooks", [delivery(number, file, "a.xlsx") for number, file in enumerate(files)])
+    tables = {"visits": {"workbooks": "register_workbooks", "sheet": "Data"}}
+    described = import_named_tables(spark, str(tmp_path), settings, tables=tables)
+
+    stored = warehouse.read("visits")
+    assert stored.dtypes[1:] == [("Day", "bigint"), ("x", "double"), ("Name", "string"), ("x.1", "string")]
+    assert_same_rows(stored, [(1, 1, 2.0, "a", None), (2, None, 2.5, "b", " pad")])
+    expected = [("visits", 1, "x.1", "string", 1, 1, None), ("visits", 2, "x.1", "string", 1, 0, 4.0)]
+    assert_same_rows(described.where("column_name = 'x.1'"), expected)
 
 
 def test_every_kind_of_cell(scan):

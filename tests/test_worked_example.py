@@ -3,9 +3,9 @@
 import pytest
 
 from scorefold import Scheme, Settings
-from scorefold.plans import performance, quality, scorecards
+from scorefold.plans import feed_audit, performance, quality, register, scorecards
 from tests.support.example import EXAMPLE, submissions
-from tests.support.files import feed_row, write_inputs
+from tests.support.files import delivery, feed_row, register_workbook, write_inputs
 from tests.support.rows import assert_same_rows
 
 
@@ -136,3 +136,71 @@ def test_earnings_go_back_to_the_last_period_in_which_a_network_submitted(run):
 
 def test_no_status_changes_within_a_single_period(run):
     assert run(quality.quality_status_changes, submission_feed=submissions("PA", [(1, 2)], [20231031])).isEmpty()
+
+
+def test_network_without_a_population_is_listed(run):
+    sizes = {"A": 30_000, "B": 10_000, "C": 20_000, "D": None}
+    assert_same_rows(run(performance.group_population), [(code, size, 20_000.0) for code, size in sizes.items()])
+
+
+def test_national_rate_is_pooled_over_the_submitting_networks(run):
+    expected = [(20230731, 2, 170 / 300), (20230831, 1, 104 / 200), (20230930, 2, 182 / 300), (20231031, 2, 193 / 300)]
+    assert_same_rows(run(performance.benchmark_rate).drop("ind_cd"), expected)
+
+
+def test_national_prevalence_counts_only_the_people_of_submitting_networks(run):
+    expected = [(20230731, 0.0075), (20230831, 200 / 30_000), (20230930, 0.0075), (20231031, 0.0075)]
+    assert_same_rows(run(performance.benchmark_prevalence).drop("ind_cd"), expected)
+
+
+def test_repeated_patient_list_row_is_a_finding(run):
+    lists = [*EXAMPLE["patient_lists"], {"gp_cd": "PA", "pats": 30_000}, {"gp_cd": "PB", "sex": "MALE", "pats": 5}]
+    expected = [("population_listed_repeatedly", "PA"), ("open_network_without_members", "D")]
+    assert_same_rows(run(register.lookup_integrity, patient_lists=lists), expected)
+
+
+def test_horizon_that_has_not_passed_has_no_figures(run):
+    sent = [(20230831, "2023-09-02", "30"), (20230831, "2023-10-15", "10"), (20231031, "2023-11-24", "50")]
+    feed = [feed_row(ach_date=period, submit_date=day, raw_value=value) for period, day, value in sent]
+    maturity = run(feed_audit.submission_maturity, submission_feed=feed).where("within_days >= 14")
+    august = [(20230831, 14, 0.75, False), (20230831, 30, 0.75, False), (20230831, 60, 1.0, False)]
+    october = [(20231031, 14, 0.0, True), (20231031, 30, None, True), (20231031, 60, None, True)]
+    assert_same_rows(maturity.select("ach_date", "within_days", "den_share", "provisional"), august + october)
+
+
+def test_rate_without_a_practice_is_not_spoilt_by_its_own_counts(run):
+    counts = {"A1": (1, 1e18), "A2": (30, 40), "B1": (0, 0.1), "B2": (1, 1), "B3": (1, -1), "C1": (1, 2)}
+    feed = [row for code, pair in counts.items() for row in submissions(code, [pair], [20231031])]
+    spells = [{"gp_cd": code, "pcn_cd": code[0], "start_rel": 20200401} for code in counts]
+    influence = run(scorecards.unit_influence, submission_feed=feed, practice_spells=spells).where("gp_cd LIKE '_1'")
+    assert_same_rows(influence.select("gp_cd", "rate_without"), [("A1", 0.75), ("B1", 0.0), ("C1", None)])
+
+
+def test_correction_in_place_of_the_automatic_submission(run):
+    automatic = {"submit_user_id": "cro-processor", "last_submission": "N"}
+    feed = [row | automatic for row in submissions("PB", [(50, 100)], [20231031])]
+    feed += submissions("PB", [(80, 100)], [20231031])
+    impact = run(feed_audit.double_count_payout_impact, submission_feed=feed).where("pcn_cd = 'B'")
+    assert_same_rows(impact, [(20231031, "B", "X", 0.65, 0.8, 0.0, 2178.0, 2178.0)])
+
+
+def test_payout_is_shared_by_population(run):
+    spells = [*EXAMPLE["practice_spells"], {"gp_cd": "PX", "pcn_cd": "B", "start_rel": 20200401}]
+    sizes = {"PA": 30_000, "PB": 7_500, "PC": 20_000, "PX": 2_500}
+    lists = [{"gp_cd": code, "pats": size} for code, size in sizes.items()]
+    shares = run(scorecards.practice_payout_shares, practice_spells=spells, patient_lists=lists).where("pcn_cd = 'B'")
+    assert_same_rows(shares.select("gp_cd", "payout", "payout_proj"), [("PB", 1452.0, 2178.0), ("PX", 484.0, 726.0)])
+
+
+def test_payout_moves_with_a_gap_and_with_points(run):
+    movement = run(scorecards.payout_movement).where("pcn_cd = 'B'")
+    parts = movement.select("ach_date", "from_submission", "from_points", "from_prevalence")
+    assert_same_rows(parts, [(20230831, -968.0, 0.0, 0.0), (20230930, 1355.2, 0.0, 0.0), (20231031, 0.0, 580.8, 0.0)])
+
+
+def test_changes_in_a_new_edition_of_the_register(run):
+    edition = [("A", None, "S"), ("B", "Bee", "T"), ("C", None, "S", None, None, 20240101), ("E", "New", "S")]
+    workbooks = [delivery(1, register_workbook(edition, []), "register.xlsx")]
+    expected = [("B", "renamed", None, "Bee"), ("B", "moved", "S", "T"), ("C", "close_date_changed", None, "20240101")]
+    expected += [("D", "dropped", None, None), ("E", "added", None, "New")]
+    assert_same_rows(run(register.network_register_changes, register_workbooks=workbooks), expected)
