@@ -10,27 +10,26 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 from heapq import heapify, heappop, heappush
-from itertools import islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorefold.llm.frames import evaluated, limit_batch_bytes, set_aside, with_input_columns
 from scorefold.llm.perfect_hash import PerfectHash
-from scorefold.llm.words import trim_memo, utf8_texts
+from scorefold.llm.word_cache import WordCache, cut_at, join_between, offsets_of
+from scorefold.llm.words import utf8_texts
 
 # The split pattern that goes with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_PRE_TOKENS_AT_ONCE = 2**18
-
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     """Read a ``.tiktoken`` file, whose lines hold a token in Base64 and its rank. The rank is also the token's id."""
@@ -39,7 +38,7 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 class BytePairCodec:
-    """A vocabulary, ready to turn one text into ids and ids into bytes."""
+    """A vocabulary, ready to turn texts into ids and ids into bytes."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
@@ -80,27 +79,36 @@ class BytePairCodec:
         ids = [rank] if token == piece else self._merge(piece)
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def encode(self, text: str, memo: dict[str, bytes]) -> bytes:
-        """The ids of a text. ``memo`` carries the ids of recent pre-tokens from one call to the next."""
-        if len(text) <= _PRE_TOKENS_AT_ONCE:
-            pieces = iter(self._pattern.findall(text, concurrent=False))
-        else:
-            pieces = (match[0] for match in self._pattern.finditer(text))
-        parts = []
-        while block := list(islice(pieces, _PRE_TOKENS_AT_ONCE)):
-            unseen = set(block).difference(memo)
-            for piece in unseen:
-                memo[piece] = self._encode_piece(piece.encode())
-            parts.append(b"".join(map(memo.__getitem__, block)))
-            trim_memo(memo, unseen)
-        return b"".join(parts)
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        return pa.array(map(self._encode_piece, pieces.to_numpy(zero_copy_only=False)), pa.binary())
+
+    def _split_and_encode(self, texts: pa.Array, cache: WordCache) -> pa.Array:
+        split = self._pattern.findall
+        pieces = [split(text.decode(errors="replace"), concurrent=False) for text in texts.to_numpy(zero_copy_only=False)]
+        ids = cache.resolve(pa.array(chain.from_iterable(pieces), pa.binary()), self._encode_pieces)
+        return join_between(ids, offsets_of(list(map(len, pieces))))
+
+    def encode(self, texts: Sequence[bytes], cache: WordCache) -> pa.Array:
+        """The ids of each of some UTF-8 texts. The cache may serve many calls, but only this codec."""
+        data, ends = b"".join(texts), offsets_of(list(map(len, texts)))
+        if self._pattern.pattern != SPLIT_PATTERN:
+            return self._split_and_encode(cut_at(data, ends), cache)
+        # This pattern always cuts before a space that touches a visible character. So it can be matched against the
+        # distinct stretches between such spaces, which are far fewer, instead of the whole text.
+        codes = np.frombuffer(b" %b " % data, np.uint8)
+        visible = (codes > 0x20) & (codes < 0x7F)
+        is_cut = np.append((codes[1:-1] == 0x20) & (visible[:-2] | visible[2:]), True)
+        is_cut[ends] = True
+        cuts = np.flatnonzero(is_cut)
+        ids = cache.resolve(cut_at(data, cuts), partial(self._split_and_encode, cache=cache))
+        return join_between(ids, np.searchsorted(cuts, ends))
 
     def decode(self, ids: bytes | None) -> bytes | None:
         """The bytes that ids stand for, or None if one of them is cut short or not in the vocabulary."""
         if ids is None or len(ids) % 4:
             return None
         tokens = self._tokens.take(np.minimum(np.frombuffer(ids, "<u4"), len(self._tokens) - 1))
-        return pc.binary_join(pa.ListArray.from_arrays([0, len(tokens)], tokens), b"")[0].as_py()
+        return join_between(tokens, [0, len(tokens)])[0].as_py()
 
 
 def encode_texts(docs: DataFrame, codec: BytePairCodec, *, round_trip: bool = False) -> DataFrame:
@@ -113,14 +121,16 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec, *, round_trip: bool = Fa
         round_trip: Also decode the ids again in the same pass, and add the bytes as ``decoded``.
     """
     limit_batch_bytes(docs.sparkSession)
-    # Every worker unpacks a broadcast once, so each gets a memo of its own that lasts from task to task.
-    memo = docs.sparkSession.sparkContext.broadcast({})
+    # Every worker unpacks a broadcast once, so what it puts in here lasts from task to task.
+    worker = docs.sparkSession.sparkContext.broadcast([])
 
     @F.arrow_udf("ids binary, decoded binary")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [codec.encode(text.decode(errors="replace"), memo.value) for text in utf8_texts(texts)]
-        decoded = [codec.decode(row) if round_trip else None for row in ids]
-        return pa.StructArray.from_arrays([pa.array(ids, "binary"), pa.array(decoded, "binary")], ["ids", "decoded"])
+        if not worker.value:
+            worker.value.append(WordCache())
+        ids = codec.encode(list(utf8_texts(texts)), *worker.value)
+        decoded = pa.array([codec.decode(row.as_py()) if round_trip else None for row in ids], pa.binary())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
     rows = evaluated(set_aside(docs, text=F.col("text").cast("string")), encoded=encode("text"))
     names = ("ids", "decoded") if round_trip else ("ids",)

@@ -13,7 +13,8 @@ How much is pruned depends on the data. Vectors without any clusters lie near ev
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ _MIN_PIVOTS = 8
 # Far more than any rounding error, so that rounding never decides what is pruned.
 _SLACK = 1e-6
 _COSINES_AT_ONCE = 2**20
+_LOT_ROWS = 512
 
 
 def _is_usable(vector: Column) -> Column:
@@ -120,19 +122,28 @@ def _tiles(copies: DataFrame) -> DataFrame:
     return dealt.select(*_CELL, low, high, "block", "node", "weight", "vector")
 
 
+def _candidates(rows: np.ndarray, low: np.ndarray, high: np.ndarray, threshold: float) -> Iterator[list[np.ndarray]]:
+    """Lots of rows from two blocks that hold all their links, found in single precision with room for its error."""
+    directions = _directions(rows).astype(np.float32)
+    floor = threshold - _SLACK - rows.shape[1] * float(np.finfo(np.float32).eps)
+    lots = ([side[at : at + _LOT_ROWS] for at in range(0, len(side), _LOT_ROWS)] for side in (low, high))
+    pairs = combinations_with_replacement(next(lots), 2) if np.array_equal(low, high) else product(*lots)
+    for left, right in pairs:
+        cosines = directions[left] @ directions[right].T
+        if left is right:
+            np.fill_diagonal(cosines, -1)
+        if (near := cosines.max(axis=1) >= floor).any():
+            yield [left[near], right[cosines[near].max(axis=0) >= floor]]
+
+
 def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """For each linked vector of two blocks, the weight of its partners and a ``root`` that spans the links."""
     nodes, weights, blocks = (tile[name].to_numpy() for name in ("node", "weight", "block"))
     low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
     rows = _matrix(tile["vector"].combine_chunks())
     norms = np.linalg.norm(rows, axis=1)
-    targets = _directions(rows[high]).T
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    step = _COSINES_AT_ONCE // (len(high) + 1) + 1
-    for start in range(0, len(low), step):
-        left = low[start : start + step]
-        near = _directions(rows[left]) @ targets >= threshold - _SLACK
-        left, right = left[near.any(axis=1)], high[near.any(axis=0)]
+    for left, right in _candidates(rows, low, high, threshold):
         linked = rows[left] @ rows[right].T / np.outer(norms[left], norms[right]) >= threshold
         linked &= (left[:, None] < right) | (blocks[left, None] != blocks[right])
         links[left] += linked @ weights[right]

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorefold.sources.cells import literal_column
+
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-INPUT_ROW = "input_row"
+_SET_ASIDE = re.compile(r"input \d+ (.*)", re.DOTALL)
 
 
 def set_aside(df: DataFrame, **working: Column) -> DataFrame:
-    """Derive working columns and fold the input row into one, so that no input name can clash with a working name."""
-    return df.select(F.struct("*").alias(INPUT_ROW), *(value.alias(name) for name, value in working.items()))
+    """Derive working columns, and rename the input's own so that none can clash with a working name."""
+    renamed = (f"input {position} {name}" for position, name in enumerate(df.columns))
+    return df.select("*", *working.values()).toDF(*renamed, *working)
 
 
 def with_input_columns(df: DataFrame, **results: Column) -> DataFrame:
     """The columns that were ``set_aside``, then the results. A result replaces an input column of the same name."""
-    names = [name for name in df.schema[INPUT_ROW].dataType.names if name.lower() not in results]
-    kept = (F.col(INPUT_ROW).getField(name).alias(name) for name in names)
+    names = filter(None, map(_SET_ASIDE.fullmatch, df.columns))
+    kept = (literal_column(name[0]).alias(name[1]) for name in names if name[1].lower() not in results)
     return df.select(*kept, *(value.alias(name) for name, value in results.items()))
 
 
@@ -37,7 +42,7 @@ def digest(value: Column) -> dict[str, Column]:
 
 def has_word(text: Column) -> Column:
     """Whether a text holds anything but ASCII white space."""
-    return F.btrim(text, F.lit(" \t\n\x0b\x0c\r")) != ""
+    return F.ltrim(text, F.lit(" \t\n\x0b\x0c\r")) != ""
 
 
 def limit_batch_bytes(spark: SparkSession) -> None:

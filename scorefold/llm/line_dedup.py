@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorefold.llm.frames import INPUT_ROW, digest, evaluated, has_word, set_aside, with_input_columns
+from scorefold.llm.frames import digest, evaluated, has_word, set_aside, with_input_columns
 from scorefold.llm.suffix_array import suffix_array
 from scorefold.operators.order_statistics import with_running_total
 from scorefold.operators.relational import lookup
@@ -28,7 +28,7 @@ def _line_sequences(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
     """The lines that occur more than once, as the sequences of a suffix array, with positions in corpus order.
 
     No repeated run crosses a unique line, so each one ends a sequence. ``needs`` is the number of lines that make a
-    run from this line long enough to be deleted.
+    run from this line long enough to be deleted, and a sequence without any such run is left out.
     """
     keyed = docs.select("text", *(value.alias(name) for name, value in _document_key().items()))
     lines = keyed.select(*_DOCUMENT, F.posexplode(F.filter(F.split("text", "\n"), has_word)).alias("line_no", "line"))
@@ -49,8 +49,22 @@ def _line_sequences(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
         lines = lines.withColumn("sequence", line_no - in_document).withColumns(
             {"needs": F.coalesce(*long_enough, F.lit(min_lines)), "rest": F.max(line_no).over(sequence) - line_no + 1}
         )
+        lines = lines.withColumn("has_run", F.bool_or(F.col("needs") <= F.col("rest")).over(sequence)).where("has_run")
         lines = lines.sortWithinPartitions(*_DOCUMENT, line_no).withColumn("start", F.monotonically_increasing_id())
-        return stage(lines.withColumn("stop", F.col("start") + F.col("rest")).drop("sequence", "chars"))
+        return stage(lines.withColumn("stop", F.col("start") + F.col("rest")).drop("sequence", "chars", "has_run"))
+
+
+def _merge_equal_sequences(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of the first of all equal sequences, and the others as copies. They would add nothing to the array."""
+    hashes = digest(F.struct("symbol", "rest"))
+    sequences = lines.groupBy(*_DOCUMENT, "stop").agg(
+        F.min("line_no").alias("line_no"),
+        F.max("rest").alias("n_lines"),
+        *(F.bit_xor(value).alias(name) for name, value in hashes.items()),
+    )
+    firsts = stage(sequences.groupBy(*hashes).agg(F.min("stop").alias("stop")).select("stop"))
+    copies = sequences.join(firsts, "stop", "left_anti").select(*_DOCUMENT, "line_no", "n_lines")
+    return stage(lines.join(firsts, "stop", "left_semi")), copies
 
 
 def later_copies(docs: DataFrame, *, min_lines: int = 3, min_chars: int = 100) -> DataFrame:
@@ -61,7 +75,7 @@ def later_copies(docs: DataFrame, *, min_lines: int = 3, min_chars: int = 100) -
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    lines = _line_sequences(docs, min_lines, min_chars)
+    lines, whole_copies = _merge_equal_sequences(_line_sequences(docs, min_lines, min_chars))
     suffixes = suffix_array(lines).join(lines.where(F.col("needs") <= F.col("rest")), "start")
     depth, lcp = F.col("depth"), F.col("lcp")
     members = suffixes.withColumn("depth", F.explode(F.sequence("needs", F.least("rest", F.lit(min_lines)))))
@@ -71,7 +85,7 @@ def later_copies(docs: DataFrame, *, min_lines: int = 3, min_chars: int = 100) -
         F.min("start").alias("earliest"), F.min(F.when(lcp >= depth, lcp)).cast("int").alias("n_lines")
     )
     copies = lookup(members, runs.where(F.col("n_lines").isNotNull()), ["depth", "interval"], "inner")
-    return copies.where(F.col("start") > F.col("earliest")).select(*_DOCUMENT, "line_no", "n_lines")
+    return copies.where(F.col("start") > F.col("earliest")).select(whole_copies.columns).union(whole_copies)
 
 
 def _merged_spans(copies: DataFrame) -> DataFrame:
@@ -99,8 +113,7 @@ def remove_repeated_lines(docs: DataFrame, *, min_lines: int = 3, min_chars: int
     spans = _merged_spans(later_copies(docs, min_lines=min_lines, min_chars=min_chars))
     text, lines, removed = F.col("text"), F.col("lines"), F.col("removed")
     # Hashing the few spans of a partition saves sorting its texts.
-    rows = set_aside(docs, **_document_key()).join(spans.hint("shuffle_hash"), _DOCUMENT, "left")
-    rows = rows.withColumn("text", F.col(INPUT_ROW)["text"])
+    rows = set_aside(docs, text=text, **_document_key()).join(spans.hint("shuffle_hash"), _DOCUMENT, "left")
     rows = evaluated(rows, lines=F.when(F.col("spans").isNotNull(), F.split(text, "\n")))
     rows = evaluated(rows, numbers=F.array_compact(F.transform(lines, lambda line, at: F.when(has_word(line), at))))
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorefold.llm.frames import INPUT_ROW, set_aside, with_input_columns
+from scorefold.llm.frames import set_aside, with_input_columns
 from scorefold.sources.folders import stage
 
 TIERS = (256, 1024, 4096)
@@ -137,7 +137,7 @@ def pack_pieces(
     def place(pool: pa.Table) -> pa.Table:
         return _place_pool(pool, tiers, step_tokens)
 
-    pools = rows.drop(INPUT_ROW).withColumn("pool", F.pmod("draw", F.lit(rows.count() // pool_pieces + 1)))
+    pools = rows.select("piece", "length", "draw", F.pmod("draw", F.lit(rows.count() // pool_pieces + 1)).alias("pool"))
     placed = pools.groupBy("pool").applyInArrow(place, ", ".join(f"{name} long" for name in ("piece", *_PLACEMENT)))
     return with_input_columns(rows.join(placed, "piece"), **{name: F.col(name) for name in _PLACEMENT})
 

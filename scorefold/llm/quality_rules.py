@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from scorefold.llm.frames import evaluated, has_word, set_aside, with_input_columns
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_OTHER_SPACES = "\t\n\x0b\x0c\r"
 _SYMBOL = r"[#*$%&|<>]"
 _NOISE = r"[#*$%&|<>!?^~=]"
+# Anything but symbols, noise and the separators of menus.
+_UNMARKED = r"[^#*$%&|<>!?^~=»›·•]++"
 _SENTENCE_END = r"""[.!?…؟।]["'”’»)\]]*+(?:\s|\z)|[。！？]"""
 _MENU_SEPARATOR = r"\s[|>»›·•](?:\s|\z)"
 
@@ -55,19 +57,28 @@ class QualityRules:
     max_repeat_percent: int = 30
 
 
-def line_fault(rules: QualityRules, line: Column) -> Column:
+def _line_features(rules: QualityRules, line: Column) -> Column:
+    """What the rules read of a line. Prose has few ``marks`` and few ``short`` lines, so most rules read very little."""
+    chars = F.length(line)
+    return F.struct(
+        chars.alias("chars"),
+        has_word(line).alias("has_word"),
+        F.regexp_replace(line, _UNMARKED, "").alias("marks"),
+        F.when(chars <= rules.boilerplate_chars, F.lower(line)).alias("short"),
+    )
+
+
+def _line_fault(rules: QualityRules, line: Column, features: Column) -> Column:
     """The first rule that a line breaks: ``navigation``, ``boilerplate`` or ``punctuation``. Blank lines break none."""
-    chars, lowered = F.length(line), F.lower(line)
-    separators = F.regexp_count(line, F.lit(_MENU_SEPARATOR))
-    noise = F.regexp_count(line, F.lit(_NOISE))
-    short = chars <= rules.boilerplate_chars
-    menu_phrase = short & F.btrim(lowered, F.lit(" \t\r.!")).isin(*rules.menu_phrases)
-    stock_phrase = short & reduce(or_, map(lowered.contains, rules.boilerplate_phrases), F.lit(False))
+    chars, marks, short = (features[name] for name in ("chars", "marks", "short"))
+    separators = F.when(marks != "", F.regexp_count(line, F.lit(_MENU_SEPARATOR)))
+    is_menu = separators >= F.greatest(F.lit(2), chars / rules.menu_item_chars - 1)
+    is_noisy = F.regexp_count(marks, F.lit(_NOISE)) > F.greatest(F.lit(2), chars * rules.max_noise_share)
     return (
-        F.when(~has_word(line), F.lit(None))
-        .when(menu_phrase | (separators >= F.greatest(F.lit(2), chars / rules.menu_item_chars - 1)), "navigation")
-        .when(stock_phrase, "boilerplate")
-        .when(~line.rlike(_SENTENCE_END) | (noise > F.greatest(F.lit(2), chars * rules.max_noise_share)), "punctuation")
+        F.when(~features["has_word"], F.lit(None))
+        .when(is_menu | F.btrim(short, F.lit(" \t\r.!")).isin(*rules.menu_phrases), "navigation")
+        .when(reduce(or_, map(short.contains, rules.boilerplate_phrases), F.lit(False)), "boilerplate")
+        .when(is_noisy | ~line.rlike(_SENTENCE_END), "punctuation")
     )
 
 
@@ -75,19 +86,28 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
 
 
-def _chars(texts: Column) -> Column:
-    return F.length(F.concat_ws("", texts)).cast("long")
+def _words(text: Column) -> Column:
+    """The words between ASCII white space. Splitting at one plain character needs no regular expression."""
+    for space in _OTHER_SPACES:
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def _with_repeated_words(rows: DataFrame, width: int) -> DataFrame:
     """Count in ``n_repeat_words`` the ``words`` that lie in a window which occurs more than once.
 
-    Hashes clear the many documents without any such window. In the others, the windows themselves are sorted.
+    Equal windows agree in any four of their places. Hashes of those clear the many documents without a repeated window,
+    and only in the others are the windows themselves sorted.
     """
     words, windows = F.col("words"), F.col("windows")
     count = F.size(words) - width + 1
     starts = F.when(count > 1, F.sequence(F.lit(1), count))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice("word_hashes", start, width)))
+
+    def probe(start: Column) -> Column:
+        picked = (F.get("word_hashes", start + ((width - 1) * third // 3 - 1)) for third in range(4))
+        return reduce(lambda mixed, word: F.shiftleft(mixed, 1).bitwiseXOR(word), picked)
+
+    hashes = F.transform(starts, probe)
     spelt = F.transform(
         starts, lambda start: F.struct(F.concat_ws(" ", F.slice(words, start, width)).alias("text"), start.alias("at"))
     )
@@ -113,14 +133,20 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     row is judged by itself, repeated or not, and an empty table stays empty. Other columns pass through, nulls and
     all, unless they are named like a result.
     """
-    text, lines, faults = F.col("text"), F.col("lines"), F.col("faults")
-    rows = set_aside(docs, text=F.coalesce(text, F.lit("")))
-    rows = evaluated(rows, words=F.regexp_extract_all(text, F.lit(_WORD), 0), lines=F.split(text, "\n"))
-    rows = evaluated(rows, n_words=F.size("words").cast("long"), word_chars=_chars(F.col("words")))
-    rows = _with_repeated_words(rows, rules.repeat_window)
-    rows = evaluated(rows, faults=F.transform(lines, partial(line_fault, rules)), worded=F.filter(lines, has_word))
-    rows = evaluated(rows, clean=F.filter(lines, lambda _, index: F.get(faults, index).isNull()), chars=_chars(lines))
-    rows = evaluated(rows, lost_share=(F.col("chars") - _chars(F.col("clean"))) / F.greatest("chars", F.lit(1)))
+    text, lines, features, faults = map(F.col, ("text", "lines", "features", "faults"))
+    rows = evaluated(set_aside(docs, text=F.coalesce(text, F.lit(""))), words=_words(text))
+    word_chars = F.length(F.concat_ws("", "words")).cast("long")
+    rows = evaluated(rows, n_words=F.size("words").cast("long"), word_chars=word_chars)
+    rows = evaluated(_with_repeated_words(rows, rules.repeat_window), lines=F.split(text, "\n"))
+    rows = evaluated(rows, features=F.transform(lines, partial(_line_features, rules)))
+    rows = evaluated(rows, faults=F.zip_with(lines, features, partial(_line_fault, rules)))
+    lost = F.zip_with(features["chars"], faults, lambda chars, fault: F.nvl2(fault, chars, F.lit(0)))
+    rows = evaluated(
+        rows,
+        worded=F.filter(lines, lambda _, index: F.get(features, index)["has_word"]),
+        clean=F.filter(lines, lambda _, index: F.get(faults, index).isNull()),
+        lost_share=_total(lost) / F.greatest(_total(features["chars"]), F.lit(1)),
+    )
 
     n_words, repeated, lost_share = F.col("n_words"), F.col("n_repeat_words"), F.col("lost_share")
     base_failed = (n_words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * n_words)
@@ -128,7 +154,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
         rows,
         n_words=n_words,
         word_chars=F.col("word_chars"),
-        n_symbols=F.regexp_count(text, F.lit(_SYMBOL)).cast("long"),
+        n_symbols=F.regexp_count(F.concat_ws("", features["marks"]), F.lit(_SYMBOL)).cast("long"),
         n_dup_lines=(F.size("worded") - F.size(F.array_distinct("worded"))).cast("long"),
         n_repeat_words=repeated,
         base_failed=base_failed,

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from scorefold.llm.frames import limit_batch_bytes
-from scorefold.llm.words import trim_memo, utf8_texts, word_blocks
+from scorefold.llm.word_cache import WordCache, cut_at, join_between
+from scorefold.llm.words import utf8_texts
 
-_DIVIDER = b"\x01"
+_DIVIDER = b" \x01 "
+_WORDS_PER_CALL = 256
 
 
 def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
@@ -24,25 +27,24 @@ def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
     return np.array(encoding.ids, "<u4")
 
 
-def _ids_per_word(tokenizer: Tokenizer, words: Sequence[bytes], divider: np.ndarray) -> list[bytes]:
-    """Tokenise words in one call, with a divider between them. Only if that is ambiguous, call once for each."""
-    if len(divider) == 1:
-        ids = _ids(tokenizer, (b" %b " % _DIVIDER).join(words))
-        cuts = np.flatnonzero(ids == divider[0]).tolist()
-        if len(cuts) == len(words) - 1:
-            packed = ids.tobytes()
-            return [packed[4 * after + 4 : 4 * before] for after, before in pairwise([-1, *cuts, len(ids)])]
-    return [_ids(tokenizer, word).tobytes() for word in words]
+def _ids_of_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """Tokenise many words to a call, with a divider after each. Only where that is ambiguous, call once per word."""
+    divider, parts = _ids(tokenizer, _DIVIDER), [words[:0]]
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        some = words[start : start + _WORDS_PER_CALL]
+        ids = _ids(tokenizer, join_between(some, [0, len(some)], _DIVIDER)[0].as_py() + _DIVIDER)
+        ends = np.flatnonzero(ids == divider[0]) if len(divider) == 1 else ()
+        if len(ends) == len(some):
+            parts.append(cut_at(ids[ids != divider[0]], 4 * np.append(0, ends - np.arange(len(ends)))))
+        else:
+            parts.append(pa.array([_ids(tokenizer, word).tobytes() for word in some.to_pylist()], pa.binary()))
+    return pa.concat_arrays(parts)
 
 
-def _ids_from_memo(tokenizer: Tokenizer, text: bytes, divider: np.ndarray, memo: dict[bytes, bytes]) -> bytes:
-    parts = []
-    for words in word_blocks(text):
-        if unseen := list(set(words).difference(memo)):
-            memo.update(zip(unseen, _ids_per_word(tokenizer, unseen, divider)))
-        parts.append(b"".join(map(memo.__getitem__, words)))
-        trim_memo(memo, unseen)
-    return b"".join(parts)
+def _ids_by_word(tokenizer: Tokenizer, texts: pa.Array, cache: WordCache) -> pa.Array:
+    words = pc.ascii_split_whitespace(texts.fill_null(""))
+    ids = cache.resolve(words.flatten().cast(pa.binary()), partial(_ids_of_words, tokenizer))
+    return join_between(ids, words.offsets.to_numpy())
 
 
 def tokenize(
@@ -59,23 +61,22 @@ def tokenize(
     limit_batch_bytes(docs.sparkSession)
     definition = context.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     # Every worker unpacks a broadcast once, so what it puts in here lasts from task to task.
-    worker = context.broadcast({"memo": {}})
+    worker = context.broadcast([])
     ending = b"" if end_id is None else end_id.to_bytes(4, "little")
 
     @F.arrow_udf("binary")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        if "tokenizer" not in worker.value:
+        if not worker.value:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            worker.value["tokenizer"] = Tokenizer.from_str(definition.value)
-        tokenizer, memo = worker.value["tokenizer"], worker.value["memo"]
+            worker.value.extend([Tokenizer.from_str(definition.value), WordCache()])
+        tokenizer, cache = worker.value
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        divider = _ids(tokenizer, _DIVIDER)
-        for texts in map(utf8_texts, batches):
+        for texts in batches:
             if by_word:
-                ids = (_ids_from_memo(tokenizer, text, divider, memo) for text in texts)
+                ids = _ids_by_word(tokenizer, texts, cache)
             else:
-                ids = (_ids(tokenizer, text).tobytes() for text in texts)
-            yield pa.array([row + ending for row in ids], pa.binary())
+                ids = pa.array([_ids(tokenizer, text).tobytes() for text in utf8_texts(texts)], pa.binary())
+            yield pc.binary_join_element_wise(ids, ending, b"")
 
     return docs.withColumn("ids", token_ids(F.col("text").cast("string")))
