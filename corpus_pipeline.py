@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scorefold.llm import jobs
 from scorefold.llm.line_dedup import remove_repeated_lines
+from scorefold.llm.packing import pack_pieces
 from scorefold.llm.quality_classifier import score_quality
 from scorefold.llm.quality_rules import apply_quality_rules
 from scorefold.llm.simhash import simhash_groups
@@ -62,8 +63,11 @@ def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row and place its pieces in sequences. A null or empty text is just the closing id."""
-    return jobs.packing_plan(docs)
+    """Tokenise every row and place its pieces, with their ``ids``, in sequences. ``assemble_sequences`` joins them up.
+
+    A null or empty text is just the closing id, a long one is cut, and repeated rows are each packed.
+    """
+    return pack_pieces(jobs.token_pieces(docs))
 
 
 STAGES = [

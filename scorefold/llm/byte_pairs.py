@@ -114,8 +114,9 @@ class BytePairCodec:
 def encode_texts(docs: DataFrame, codec: BytePairCodec, *, round_trip: bool = False) -> DataFrame:
     """Add the token ``ids`` of each whole ``text``, without special tokens. Nothing is shuffled.
 
-    Null and empty texts give no ids, and long ones are read in blocks. Every row is encoded by itself, repeated or
-    not, and an empty table stays empty. Other columns pass through, unless they are named like a result.
+    Null and empty texts give no ids. A text of n bytes takes at most n log n steps, even as one unbroken word, and
+    equal ranks merge from the left. Every row is encoded by itself, repeated or not, and an empty table stays empty.
+    Other columns pass through, unless they are named like a result.
 
     Args:
         round_trip: Also decode the ids again in the same pass, and add the bytes as ``decoded``.

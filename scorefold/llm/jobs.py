@@ -85,16 +85,16 @@ def deduplicate_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     return remove_repeated_lines(read_table(spark, input_dir, "documents").select("doc_id", "text"))
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of some documents lies in sequences of up to 4,096 tokens, with a checksum of its ids."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ``ids`` of some documents in pieces of up to 4,096, each with a checksum."""
     path = _vocabulary(tokenizer_dir, "word_bpe_49k.json")
     pieces = cut_pieces(tokenize(docs.select("doc_id", "text"), path, end_id=END_OF_DOCUMENT, by_word=True))
-    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def pack_documents(spark: SparkSession, input_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into training sequences, and return the plan."""
-    return packing_plan(read_table(spark, input_dir, "documents"), tokenizer_dir)
+    """Pack all documents into training sequences, and return where each piece lies."""
+    return pack_pieces(token_pieces(read_table(spark, input_dir, "documents"), tokenizer_dir).drop("ids"))
 
 
 def group_near_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:

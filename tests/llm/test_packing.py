@@ -99,4 +99,4 @@ def test_assembled_sequences_hold_the_ids_of_odd_and_repeated_rows(spark):
 
 
 def test_no_documents(spark):
-    assert not records(jobs.packing_plan(documents(spark, [])))
+    assert not records(pack_pieces(jobs.token_pieces(documents(spark, []))))

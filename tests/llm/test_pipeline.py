@@ -1,6 +1,8 @@
 """The pipeline, stage by stage, on the generated corpus with made-up copies, junk and odd rows added."""
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from scorefold.llm import jobs
@@ -11,7 +13,7 @@ from tests.llm.support import ODD_TEXTS, by_id, prose, records, with_clashes
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
-def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, corpus_dir, corpus):
+def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, corpus_dir, corpus, tokenizer_dir):
     lines = corpus.sql(
         """SELECT DISTINCT unnest(string_split(text, chr(10))) AS line
            FROM documents JOIN labels USING (doc_id) WHERE quality = 1 AND lang = 'en' ORDER BY md5(line)"""
@@ -47,6 +49,9 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, corpus_dir, co
     assert (texts["with menu"], texts["quoting"]) == (f"{own}\n{passage}", other)
     assert set(kept["simhash_dedup"]) - {"copy"} == {"original", "with menu", "quoting"}
     assert set(kept["packing"]) == set(kept["simhash_dedup"])
+    tokens = Tokenizer.from_file(str(tokenizer_dir / "word_bpe_49k.json")).encode(other, add_special_tokens=False).ids
+    pieces = records(docs.where(docs.doc_id == ids["quoting"]).orderBy("start"))
+    assert np.frombuffer(b"".join(piece["ids"] for piece in pieces), "<u4").tolist() == [*tokens, 2]
 
 
 @pytest.mark.parametrize(("name", "step"), corpus_pipeline.STAGES)
