@@ -23,7 +23,7 @@ _MAX_TEMPLATE_CHARS = 5_000_000
 
 
 def _has_cue(cues: Sequence[str], lowered: Column) -> Column:
-    return reduce(or_, map(lowered.contains, cues))
+    return reduce(or_, map(lowered.contains, cues), F.lit(False))
 
 
 def _passages(lowered: Column, is_license_file: Column, cues: Sequence[str]) -> Column:
@@ -125,8 +125,12 @@ def scan_licenses(
 
     Args:
         templates: Pairs of a licence and one wording of it; by default ``standard_templates()``.
-        cues: Lower-case fragments, at least one of which is in any passage that is worth comparing.
+        cues: Lower-case fragments, at least one of which is in any passage that is worth comparing. A template
+            without one could never match and is refused. With an empty fragment, every passage is compared.
     """
+    templates = standard_templates() if templates is None else templates
+    if unreachable := {name for name, wording in templates if not any(cue in wording.lower() for cue in cues)}:
+        raise ValueError(f"no cue is in a template of {', '.join(sorted(unreachable))}")
     path, lowered, is_license_file = F.col("path"), F.col("lowered"), F.col("is_license_file")
     files = files.select("doc_id", "path", "text", path.rlike(_LICENSE_FILE).alias("is_license_file"))
     files = evaluated(files, lowered=F.lower("text")).select(
@@ -138,7 +142,7 @@ def scan_licenses(
         F.when(_has_cue(cues, lowered), _passages(lowered, is_license_file, cues)).alias("passages"),
     )
     files = stage(files)
-    own = _own_licenses(files, standard_templates() if templates is None else templates, min_similarity)
+    own = _own_licenses(files, templates, min_similarity)
     files = files.drop("passages").join(own, "file", "left")
     files = stage(files.withColumn("license", F.coalesce("license", F.when(is_license_file, UNRECOGNISED))))
 

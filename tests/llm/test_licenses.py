@@ -75,6 +75,11 @@ def test_every_template_holds_a_cue():
     assert all(any(cue in wording.lower() for cue in CUES) for _, wording in standard_templates())
 
 
+def test_a_template_that_no_cue_leads_to_is_refused(spark):
+    with pytest.raises(ValueError, match="Beerware"):
+        scan_licenses(small_table(spark, [], SCHEMA), templates=[("Beerware", "You can buy me a beer in return.")])
+
+
 def test_sparse_cosines_equal_dense_ones(spark):
     templates = [("A", "use it freely use it"), ("B", "never use it"), ("C", "share alike")]
     passages = ["use it", "never ever share it", "share alike", "nothing common"]
