@@ -14,6 +14,8 @@ WITH scored AS (
 )
 SELECT * EXCLUDE (full_value),
        p_pts_ach * full_value AS payout, 0.9 * full_value AS budget, p_pts_ach_proj * full_value AS payout_proj,
-       coalesce(sign(p_pts_ach) + len([edge FOR edge IN range(1, 10) IF edge / 10 <= p_pts_ach]), -1)::INTEGER
+       CASE WHEN p_pts_ach IS NULL THEN -1
+            WHEN p_pts_ach = 0 THEN 0
+            ELSE 1 + len([edge FOR edge IN range(1, 10) IF edge / 10 <= p_pts_ach]) END::INTEGER
            AS p_ind_pts_bin
 FROM scored
