@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scorefold.llm.byte_pairs import BytePairCodec, encode_texts, read_ranks
 from scorefold.llm.embedding_dedup import embedding_groups
 from scorefold.llm.language_id import identify_languages, train_language_model
+from scorefold.llm.licenses import scan_licenses
 from scorefold.llm.line_dedup import remove_repeated_lines
 from scorefold.llm.packing import cut_pieces, pack_pieces
 from scorefold.llm.quality_classifier import FactorisationMachine, score_quality, train_quality_model
@@ -57,6 +58,11 @@ def encode_documents(spark: SparkSession, input_dir: str, *, tokenizer_dir: str
     )
 
 
+def scan_files(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The own or inherited licence of every ``doc_id``, ``path`` and ``text`` of the table ``files``."""
+    return scan_licenses(read_table(spark, input_dir, "files"))
+
+
 def judge_urls(spark: SparkSession, input_dir: str, *, rules: Mapping[str, str] = URL_RULES) -> DataFrame:
     """Allow or block every page, by rule or by its host's reputation.
 
