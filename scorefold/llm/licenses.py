@@ -51,11 +51,6 @@ def _term_frequencies(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _unit_weights(terms: DataFrame, keys: Sequence[str], idf: Column, name: str) -> DataFrame:
-    weight = F.col("tf") * idf
-    return terms.withColumn(name, weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*keys))))
-
-
 def template_similarities(passages: DataFrame, keys: Sequence[str], templates: Sequence[tuple[str, str]]) -> DataFrame:
     """The TF-IDF cosine of each ``passage`` to each template with which it shares a term, with its ``license``.
 
@@ -67,14 +62,20 @@ def template_similarities(passages: DataFrame, keys: Sequence[str], templates: S
     numbered = [(number, *template) for number, template in enumerate(templates)]
     wordings = small_table(passages.sparkSession, numbered, "template int, license string, passage string")
     idf = 1 + F.log((1 + len(templates)) / (1 + F.zeroifnull("templates")))
+    weight = F.col("tf") * idf
+    squares = F.sum(weight * weight).alias("squares")
 
     known = _term_frequencies(wordings, ["template", "license"])
     known = known.withColumn("templates", F.count("*").over(Window.partitionBy("term")))
-    index = stage(_unit_weights(known, ["template"], idf, "template_weight"))
+    known = known.join(F.broadcast(known.groupBy("template").agg(squares)), "template")
+    index = stage(known.withColumn("template_weight", weight / F.sqrt("squares")))
 
     terms = _term_frequencies(passages, keys)
     terms = terms.join(F.broadcast(index.select("term", "templates").distinct()), "term", "left")
-    products = _unit_weights(terms, keys, idf, "weight").select(*keys, "term", "weight").join(F.broadcast(index), "term")
+    # Terms that no template has only lengthen a passage's vector, so they are summed into one row before any sort.
+    terms = terms.groupBy(*keys, F.when(F.isnotnull("templates"), F.col("term")).alias("term")).agg(squares)
+    unit_weight = F.sqrt(F.col("squares") / F.sum("squares").over(Window.partitionBy(*keys)))
+    products = terms.select(*keys, "term", unit_weight.alias("weight")).join(F.broadcast(index), "term")
     cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 9).alias("similarity")
     return products.groupBy(*keys, "template", "license").agg(cosine)
 
