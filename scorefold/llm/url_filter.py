@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import string
 from collections.abc import Collection, Mapping, Sequence
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorefold.llm.beta_quantile import with_beta_quantile
 from scorefold.operators.relational import lookup, sums
 from scorefold.sources.folders import stage
 
@@ -107,12 +107,6 @@ def _posteriors(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.withColumns({"alpha": weight * mean + bad, "beta": weight * (1 - mean) + pages - bad})
 
 
-def lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
-    """The rate that a beta distribution exceeds with the given confidence, by Wilson's closed-form approximation."""
-    z, size = NormalDist().inv_cdf(confidence), alpha + beta
-    return (alpha + z * z / 2 - z * F.sqrt(alpha * beta / size + z * z / 4)) / (size + z * z)
-
-
 def host_reputation(
     outcomes: DataFrame, *, confidence: float = 0.95, suffixes: Collection[str] = COMMON_SUFFIXES
 ) -> DataFrame:
@@ -126,11 +120,12 @@ def host_reputation(
         F.count("bad").cast("double").alias("labelled"), F.zeroifnull(F.sum("bad")).alias("bad")
     )
     alpha, beta = F.col("alpha"), F.col("beta")
-    return _posteriors(stage(_with_parents(counts, suffixes)), _LEVELS).select(
+    posteriors = _posteriors(stage(_with_parents(counts, suffixes)), _LEVELS)
+    return with_beta_quantile(posteriors, 1 - confidence).select(
         *_LEVELS,
         F.col("labelled").cast("long").alias("labelled_pages"),
         (alpha / (alpha + beta)).alias("bad_rate"),
-        lower_bound(alpha, beta, confidence).alias("bad_rate_bound"),
+        F.col("quantile").alias("bad_rate_bound"),
     )
 
 

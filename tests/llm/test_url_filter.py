@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 
 from scorefold.llm import jobs
+from scorefold.llm.beta_quantile import with_beta_quantile
 from scorefold.llm.definitions import FITTING_URL_RULES
-from scorefold.llm.url_filter import filter_urls, lower_bound, prior_strength
+from scorefold.llm.url_filter import filter_urls, prior_strength
 from scorefold.operators.relational import small_table
 from tests.llm.support import by_id, records, with_clashes
-from tests.support.rows import assert_same_rows, evaluate
+from tests.support.rows import assert_same_rows
 
 OUTCOMES = "url string, bad boolean"
 
@@ -78,11 +79,34 @@ def test_the_strength_of_the_prior_is_recovered(spark):
     assert prior_strength(counts, ["parent"]) == pytest.approx(20, rel=0.15)
 
 
-def test_the_bound_is_close_to_the_quantile(spark):
-    shapes = [(2.0, 9.0), (10.0, 10.0), (30.0, 4.0), (300.0, 700.0)]
-    quantiles = [np.quantile(np.random.default_rng(0).beta(*shape, 100_000), 0.05) for shape in shapes]
-    bounds = evaluate(spark, lambda alpha, beta: lower_bound(alpha, beta, 0.95), "alpha double, beta double", shapes)
-    assert bounds == pytest.approx(quantiles, abs=0.03)
+def quantiles(spark, shapes, probability):
+    rows = small_table(spark, shapes, "alpha double, beta double")
+    found = {(row["alpha"], row["beta"]): row["quantile"] for row in records(with_beta_quantile(rows, probability))}
+    return [found[shape] for shape in shapes]
+
+
+@pytest.mark.parametrize("probability", [0.01, 0.05, 0.5, 0.95])
+def test_the_bound_is_the_quantile_however_lopsided_the_posterior(spark, probability):
+    drawn = [(2.0, 9.0), (10.0, 10.0), (30.0, 4.0), (300.0, 700.0), (2.0, 0.1), (0.5, 0.5), (3e11, 7e11)]
+    expected = {shape: np.quantile(np.random.default_rng(0).beta(*shape, 2_000_000), probability) for shape in drawn}
+    for shape in (0.001, 0.02, 0.3, 1.0, 5.0, 1e6):
+        expected |= {(shape, 1.0): probability ** (1 / shape), (1.0, shape): 1 - (1 - probability) ** (1 / shape)}
+    assert quantiles(spark, list(expected), probability) == pytest.approx(list(expected.values()), abs=0.003)
+
+
+def test_shapes_that_are_zero_or_null(spark):
+    assert quantiles(spark, [(0.0, 2.0), (2.0, -1e-17), (None, 1.0)], 0.05) == [0.0, 1.0, None]
+    with pytest.raises(ValueError, match="between 0 and 1"):
+        quantiles(spark, [(1.0, 1.0)], 1.0)
+
+
+def test_a_new_host_of_a_junk_domain_is_blocked_where_hosts_are_all_or_nothing(spark):
+    outcomes = [row for site in range(12) for host in "abc" for row in labelled(f"{host}.s{site}.org", 0, 20)]
+    outcomes += [row for site in range(6) for row in labelled(f"hacked.s{site}.org", 20, 0)]
+    outcomes += [row for host in "abcdefghijklmnop" for row in labelled(f"{host}.junk.org", 20, 0)]
+    pages = pages_at(spark, ["https://new.junk.org/", "https://new.s0.org/"])
+    judged = filter_urls(pages, small_table(spark, outcomes, OUTCOMES))
+    assert_same_rows(judged.select("host", "verdict"), [("new.junk.org", "block"), ("new.s0.org", "allow")])
 
 
 def test_the_job_matches_sql(spark, corpus_dir, corpus):
