@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorefold.llm.frames import set_aside, with_input_columns
+from scorefold.operators.relational import broadcast_if_small
 from scorefold.sources.folders import stage
 
 TIERS = (256, 1024, 4096)
@@ -90,6 +91,15 @@ def _place_pool(pool: pa.Table, tiers: Sequence[int], step_tokens: int) -> pa.Ta
     return pa.table(list(np.array(rows, np.int64).T), ["piece", *_PLACEMENT])
 
 
+def _deal_into_pools(pieces: DataFrame, pool_pieces: int) -> DataFrame:
+    """Add each piece's ``pool``. Rows that share an id also share a draw, so a pool that they crowd is dealt out again."""
+    count = F.lit(pieces.count() // pool_pieces + 1)
+    pieces = pieces.withColumn("pool", F.pmod("draw", count))
+    crowded = stage(pieces.groupBy("pool").agg((F.count("*") > 2 * pool_pieces).alias("crowded")).where("crowded"))
+    pool = F.when(F.col("crowded"), F.pmod(F.xxhash64("piece"), count)).otherwise(F.col("pool"))
+    return pieces.join(broadcast_if_small(crowded), "pool", "left").withColumn("pool", pool).drop("crowded")
+
+
 def cut_pieces(docs: DataFrame, context: int = TIERS[-1]) -> DataFrame:
     """Cut the ``ids`` of each ``doc_id`` into pieces of at most ``context`` tokens.
 
@@ -116,9 +126,10 @@ def pack_pieces(
     Offsets are gapless from 0. A sequence in any tier but the longest fills its window exactly, so only the longest
     windows are ever padded. Sequence and step ids are unique but not consecutive.
 
-    Ties between equal lengths are broken by a hash of ``doc_id`` and ``start``, so the result does not depend on how the
-    input is partitioned. Repeated rows are each placed, and an empty table stays empty. Other columns pass through,
-    unless they are named like a result; drop ``ids`` first if only the plan is wanted.
+    Ties between equal lengths are broken by a hash of ``doc_id`` and ``start``, so with unique ids the result does not
+    depend on how the input is partitioned. Rows with repeated or null ids are each placed, and may be any share of the
+    input. An empty table stays empty. Other columns pass through, unless they are named like a result; drop ``ids``
+    first if only the plan is wanted.
 
     Args:
         tiers: The context sizes, in tokens.
@@ -130,14 +141,13 @@ def pack_pieces(
         raise ValueError("tiers must be positive, and no longer than step_tokens")
     fits = F.col("length").between(1, tiers[-1])
     length = F.when(fits, F.col("length")).otherwise(F.raise_error(f"a piece must have 1 to {tiers[-1]} tokens"))
-    # Pieces without an id are dealt by their row, as they would otherwise all meet in one pool.
-    draw = F.xxhash64("doc_id", "start", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
+    draw = F.xxhash64("doc_id", "start")
     rows = stage(set_aside(pieces, piece=F.monotonically_increasing_id(), length=length, draw=draw))
 
     def place(pool: pa.Table) -> pa.Table:
         return _place_pool(pool, tiers, step_tokens)
 
-    pools = rows.select("piece", "length", "draw", F.pmod("draw", F.lit(rows.count() // pool_pieces + 1)).alias("pool"))
+    pools = _deal_into_pools(rows.select("piece", "length", "draw"), pool_pieces)
     placed = pools.groupBy("pool").applyInArrow(place, ", ".join(f"{name} long" for name in ("piece", *_PLACEMENT)))
     return with_input_columns(rows.join(placed, "piece"), **{name: F.col(name) for name in _PLACEMENT})
 

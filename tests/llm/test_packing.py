@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -100,3 +100,11 @@ def test_assembled_sequences_hold_the_ids_of_odd_and_repeated_rows(spark):
 
 def test_no_documents(spark):
     assert not records(pack_pieces(jobs.token_pieces(documents(spark, []))))
+
+
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_an_id_with_a_third_of_all_pieces_is_spread_over_the_pools(spark, hot_id):
+    rows = [(hot_id if number % 3 == 0 else number, 0, 1 + number % 900) for number in range(6_000)]
+    placed = records(pack_pieces(small_table(spark, rows, "doc_id long, start long, length long"), pool_pieces=200))
+    assert Counter((row["doc_id"], row["start"], row["length"]) for row in placed) == Counter(rows)
+    assert max(Counter(row["sequence_id"] >> 32 for row in placed).values()) < 400
