@@ -107,7 +107,7 @@ def publish_quality_report(spark: SparkSession, input_dir: str, settings: Settin
         has_flags = set(FLAGS) <= set(rows.columns)
         return (F.count_if(F.greatest(*FLAGS)) if has_flags else F.lit(None).cast("long")).alias("flagged_rows")
 
-    return _describe(publish_quality(Report.open(spark, input_dir, settings).summed()), flagged_rows)
+    return _describe(publish_quality(Report.open(spark, input_dir, settings).summed_for_quality()), flagged_rows)
 
 
 def _store_register(report: Report) -> None:

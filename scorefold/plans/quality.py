@@ -13,7 +13,7 @@ from scorefold.sources.folders import stage
 
 def fact_data_quality(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store expected against received submissions of the latest periods, with flags for zero and missing counts."""
-    report = Report.open(spark, input_dir, settings).summed()
+    report = Report.open(spark, input_dir, settings).summed_for_quality()
     return report.store("fact_data_quality", report.fact_data_quality)
 
 

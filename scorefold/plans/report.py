@@ -130,6 +130,14 @@ class Report:
                 self.as_of = raw.get["as_of"]
         return self
 
+    def summed_for_quality(self) -> Report:
+        """A summed report that covers the quality report's periods. Closed years are read only if these reach into one."""
+        if not self._is_summed:
+            open_year = self.given(feed=filter_values(self.feed, {"ach_date": self.scheme.open_year_periods})).summed()
+            if len(open_year.grid.periods) >= self.scheme.quality_periods:
+                return open_year
+        return self.summed()
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a stored table, and return it as read back."""
         return self.warehouse.replace(name, rows)

@@ -1,6 +1,7 @@
 """What has to hold for the jobs to work on large and lopsided data."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import Window
@@ -113,6 +114,15 @@ def test_the_raw_feed_is_read_once(spark, awkward, monkeypatch, job):
     assert rows_read.value == len(awkward.tables["submission_feed"])
 
 
+def test_the_quality_report_sums_closed_years_only_if_it_reaches_into_one(spark, awkward, settings):
+    report = Report.open(spark, awkward.path, settings).summed_for_quality()
+    assert report.measures.where(F.col("ach_date") <= report.scheme.cutoff).isEmpty()
+    assert_same_rows(report.fact_data_quality, awkward.expected("fact_data_quality"))
+
+    longer = replace(settings, scheme=replace(settings.scheme, quality_periods=13))
+    assert min(Report.open(spark, awkward.path, longer).summed_for_quality().quality_grid.periods) <= report.scheme.cutoff
+
+
 def test_work_on_the_disjoint_spells_of_one_practice_grows_in_proportion(spark):
     def pairs(count):
         spells = spark.range(count).select(F.lit("P"), 3 * F.col("id"), 3 * F.col("id") + 2)
