@@ -42,8 +42,8 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of repeated line runs. Every row stays, even one whose text is null or left empty."""
-    shortened = remove_repeated_lines(docs.select(DOCUMENT_COLUMNS))
+    """Delete every later copy of a line, however short. Every row stays, even one whose text is null or left empty."""
+    shortened = remove_repeated_lines(docs.select(DOCUMENT_COLUMNS), min_lines=1)
     return _rewritten(shortened, F.col("text"), F.col("removed_lines") > 0)
 
 

@@ -87,8 +87,8 @@ def group_near_copies(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def deduplicate_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every document without the later copies of repeated line runs, and the spans that were removed."""
-    return remove_repeated_lines(read_table(spark, input_dir, "documents").select("doc_id", "text"))
+    """Every document without the later copies of repeated lines, however short, and the spans that were removed."""
+    return remove_repeated_lines(read_table(spark, input_dir, "documents").select("doc_id", "text"), min_lines=1)
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

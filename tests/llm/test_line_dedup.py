@@ -5,6 +5,7 @@ from os.path import commonprefix
 
 import pytest
 
+import corpus_pipeline
 from scorefold.llm import jobs
 from scorefold.llm.line_dedup import remove_repeated_lines
 from scorefold.llm.suffix_array import suffix_array
@@ -82,4 +83,16 @@ def test_no_documents(spark):
 
 
 def test_the_job_matches_brute_force(spark, corpus_dir, corpus_texts):
-    assert_same_rows(jobs.deduplicate_lines(spark, corpus_dir).drop("removed_spans"), without_repeats(corpus_texts))
+    found = jobs.deduplicate_lines(spark, corpus_dir)
+    assert_same_rows(found.drop("removed_spans"), without_repeats(corpus_texts, min_lines=1))
+
+
+def test_the_stage_and_the_job_delete_short_repeated_lines(spark, tmp_path):
+    # These pages are made up for the test.
+    texts = ["one\nShare this\nTop", "Share this\ntwo", "three\nShare this\nTop", "four\nagain\nagain"]
+    rows = [(number, text, "en", "web", len(text)) for number, text in enumerate(texts)]
+    docs = small_table(spark, rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = list(enumerate([texts[0], "two", "three", "four\nagain"]))
+    assert_same_rows(corpus_pipeline.line_dedup(spark, docs, str(tmp_path)).select("doc_id", "text"), expected)
+    assert_same_rows(jobs.deduplicate_lines(spark, str(tmp_path)).select("doc_id", "text"), expected)
