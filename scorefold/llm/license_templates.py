@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 RESERVED = "LicenseRef-All-Rights-Reserved"
 UNRECOGNISED = "NOASSERTION"
 
@@ -37,8 +39,11 @@ _NAMES = {
     ),
     "Unlicense": ("Unlicense",),
 }
+BARE_NAMES = frozenset(name for names in _NAMES.values() for name in names)
 _NOTICES = (
     "{}",
+    "Under {}",
+    "Governed by {}",
     "Licensed under {}",
     "Released under the {}",
     "This work is licensed under the {}",
@@ -78,11 +83,26 @@ _PASSAGES = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     RESERVED: "All rights reserved.",
 }
+_AFFERO_CLAUSE = """Remote Network Interaction. Notwithstanding any other provision of this License, if you modify the
+    Program, your modified version must prominently offer all users interacting with it remotely through a computer
+    network (if your version supports such interaction) an opportunity to receive the Corresponding Source of your
+    version by providing access to the Corresponding Source from a network server at no charge, through some standard
+    or customary means of facilitating copying of software."""
+
+
+def full_texts() -> dict[str, str]:
+    """The whole texts of licences, older versions among them so that these are not taken for their successors.
+
+    The AGPL is approximated by the GPL, whose terms it shares, under its own name and with the clause that it adds.
+    """
+    folder = files(__package__).joinpath("license_texts")
+    texts = {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in folder.iterdir()}
+    return texts | {"AGPL-3.0": texts["GPL-3.0"].replace("GNU General", "GNU Affero General") + _AFFERO_CLAUSE}
 
 
 def standard_templates() -> list[tuple[str, str]]:
-    """Pairs of a licence and one wording of it: its passage or header, its SPDX tag, and short notices that name it."""
-    templates = list(_PASSAGES.items())
+    """Pairs of a licence and one wording of it: its full text, passage or header, SPDX tag, and short notices."""
+    templates = [*sorted(full_texts().items()), *_PASSAGES.items()]
     for license_id, names in _NAMES.items():
         templates.append((license_id, f"SPDX-License-Identifier: {license_id}"))
         templates += [(license_id, notice.format(name)) for name in names for notice in _NOTICES]

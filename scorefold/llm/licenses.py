@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorefold.llm.frames import digest, evaluated
-from scorefold.llm.license_templates import CUES, RESERVED, UNRECOGNISED, standard_templates
+from scorefold.llm.license_templates import BARE_NAMES, CUES, RESERVED, UNRECOGNISED, standard_templates
 from scorefold.operators.relational import lookup, small_table
 from scorefold.sources.folders import stage
 
@@ -18,18 +18,21 @@ _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:-[\w.-]*)?(?:\.(?:t
 _UNCOMMENTED_LINE = r"(?m)^(?![ \t]*+(?:#|//|/?\*|--|;|%|<!--)).++"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_BREAK = r"\n|(?<=[.!?;])\s"
+_WRAPPED_SENTENCE_BREAK = rf"{_PARAGRAPH_BREAK}|(?<=[.!?;])\s"
 _TOKEN = r"\p{L}+|\d+(?:\.\d+)?"
 _MAX_TEMPLATE_CHARS = 5_000_000
+# From the shortest to the longest of the standard notices.
+_WINDOW_WORDS = range(2, 14)
 
 
 def _has_cue(cues: Sequence[str], lowered: Column) -> Column:
     return reduce(or_, map(lowered.contains, cues), F.lit(False))
 
 
-def _passages(lowered: Column, is_license_file: Column, cues: Sequence[str]) -> Column:
+def _passages(lowered: Column, cues: Sequence[str]) -> Column:
     """The parts of a text that may state a licence, wherever they stand. A lower ``scope`` is a wider part."""
     scopes = (
-        F.array(F.when(is_license_file, lowered)),
+        F.array(lowered),
         F.split(F.regexp_replace(lowered, _UNCOMMENTED_LINE, ""), r"\n\r?\n"),
         F.split(lowered, _PARAGRAPH_BREAK),
         F.split(lowered, _SENTENCE_BREAK),
@@ -42,6 +45,18 @@ def _passages(lowered: Column, is_license_file: Column, cues: Sequence[str]) ->
     return F.concat(*(with_cues(scope, parts) for scope, parts in enumerate(scopes)))
 
 
+def _windows(sentences: DataFrame, keys: Sequence[str], cues: Sequence[str]) -> DataFrame:
+    """In place of each ``passage``, every short run of its words that holds a cue."""
+    words = F.filter(F.split("passage", r"\s+"), lambda word: word.rlike(_TOKEN))
+    longest = F.transform("words", lambda _, at: F.array_join(F.slice("words", at + 1, max(_WINDOW_WORDS)), " "))
+    spans = evaluated(sentences, words=words)
+    spans = spans.select(*keys, F.explode(F.filter(longest, partial(_has_cue, cues))).alias("span"))
+    spans = spans.withColumn("length", F.explode(F.lit(list(_WINDOW_WORDS)))).withColumn("words", F.split("span", " "))
+    window = F.array_join(F.slice("words", 1, F.col("length")), " ").alias("passage")
+    windows = spans.where(F.col("length") <= F.size("words")).select(*keys, window)
+    return windows.where(_has_cue(cues, F.col("passage")))
+
+
 def _term_frequencies(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The damped frequency ``tf`` of every word and pair of words in each ``passage``, partitioned by passage."""
     uniform = F.regexp_replace(F.replace(F.lower("passage"), F.lit("licence"), F.lit("license")), r"(?<=\d)\.0\b", "")
@@ -55,7 +70,8 @@ def template_similarities(passages: DataFrame, keys: Sequence[str], templates: S
     """The TF-IDF cosine of each ``passage`` to each template with which it shares a term, with its ``license``.
 
     Terms are weighted by how few templates have them, so a passage scores the same in any corpus. The templates are
-    broadcast as an inverted index, which is why their size is checked.
+    broadcast as an inverted index, which is why their size is checked. ``covered`` tells whether the passage has every
+    word of the template.
     """
     if sum(len(wording) for _, wording in templates) > _MAX_TEMPLATE_CHARS:
         raise ValueError(f"templates must not exceed {_MAX_TEMPLATE_CHARS} characters")
@@ -64,10 +80,11 @@ def template_similarities(passages: DataFrame, keys: Sequence[str], templates: S
     idf = 1 + F.log((1 + len(templates)) / (1 + F.zeroifnull("templates")))
     weight = F.col("tf") * idf
     squares = F.sum(weight * weight).alias("squares")
+    words = F.count_if(~F.col("term").contains(" "))
 
     known = _term_frequencies(wordings, ["template", "license"])
     known = known.withColumn("templates", F.count("*").over(Window.partitionBy("term")))
-    known = known.join(F.broadcast(known.groupBy("template").agg(squares)), "template")
+    known = known.join(F.broadcast(known.groupBy("template").agg(squares, words.alias("words"))), "template")
     index = stage(known.withColumn("template_weight", weight / F.sqrt("squares")))
 
     terms = _term_frequencies(passages, keys)
@@ -77,7 +94,7 @@ def template_similarities(passages: DataFrame, keys: Sequence[str], templates: S
     unit_weight = F.sqrt(F.col("squares") / F.sum("squares").over(Window.partitionBy(*keys)))
     products = terms.select(*keys, "term", unit_weight.alias("weight")).join(F.broadcast(index), "term")
     cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 9).alias("similarity")
-    return products.groupBy(*keys, "template", "license").agg(cosine)
+    return products.groupBy(*keys, "template", "license").agg(cosine, (words == F.max("words")).alias("covered"))
 
 
 def _best(*precedence: Column) -> Column:
@@ -86,14 +103,49 @@ def _best(*precedence: Column) -> Column:
     return F.min(F.struct(*order, "license", "similarity", "path")).alias("best")
 
 
-def _own_licenses(files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
-    """The best match among each file's passages. A passage that many files share is scored only once."""
+def _passage_matches(files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
+    """The licences that each file's passages match. A passage that many files share is scored only once."""
     hashes = digest(F.col("passage"))
     passages, keys = files.select("file", "path", F.inline("passages")).withColumns(hashes), list(hashes)
     scores = template_similarities(passages.select(*keys, "passage").distinct(), keys, templates)
     matches = scores.where(F.col("similarity") >= min_similarity).groupBy(*keys, "license")
     matches = matches.agg(F.max("similarity").alias("similarity"))
-    found = lookup(passages.drop("passage"), matches, keys, "inner").groupBy("file").agg(_best(F.col("scope")))
+    return lookup(passages.drop("passage"), matches, keys, "inner").drop(*keys)
+
+
+def _window_matches(
+    files: DataFrame, templates: Sequence[tuple[str, str]], cues: Sequence[str], min_similarity: float
+) -> DataFrame:
+    """The licences that windows of each file's sentences match.
+
+    A window may cut off the word that tells licences apart, so it must have all words of some template of the licence.
+    Bare names do not count here, since a sentence may mention a licence without granting it.
+    """
+    templates = [(name, wording) for name, wording in templates if wording not in BARE_NAMES]
+    hashes = digest(F.col("passage"))
+    sentences = files.select("file", "path", F.explode("sentences").alias("passage")).withColumns(hashes)
+    keys = list(hashes)
+    distinct = stage(sentences.select(*keys, "passage").distinct())
+    # A window can only cover a template that its sentence covers.
+    covering = template_similarities(distinct, keys, templates).where("covered")
+    windows = _windows(distinct.join(covering, keys, "left_semi"), keys, cues).distinct()
+    scores = template_similarities(windows.withColumn("window", F.xxhash64("passage")), [*keys, "window"], templates)
+    matches = scores.groupBy(*keys, "window", "license").agg(
+        F.max("similarity").alias("similarity"), F.bool_or("covered").alias("covered")
+    )
+    matches = matches.where(F.col("covered") & (F.col("similarity") >= min_similarity)).groupBy(*keys, "license")
+    matches = matches.agg(F.max("similarity").alias("similarity"))
+    return lookup(sentences.drop("passage"), matches, keys, "inner").drop(*keys)
+
+
+def _own_licenses(
+    files: DataFrame, templates: Sequence[tuple[str, str]], cues: Sequence[str], min_similarity: float
+) -> DataFrame:
+    """The best match of each file. Windows rank last, so they are not scored where a passage grants a licence."""
+    matches = stage(_passage_matches(files, templates, min_similarity))
+    undecided = files.where(F.size("sentences") > 0).join(matches.where(F.col("license") != RESERVED), "file", "anti")
+    matches = matches.unionByName(_window_matches(undecided, templates, cues, min_similarity), allowMissingColumns=True)
+    found = matches.groupBy("file").agg(_best(F.isnull("scope"), F.col("scope")))
     return found.select("file", "best.license", "best.similarity")
 
 
@@ -115,10 +167,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Give each ``doc_id``, ``path`` and ``text`` a ``license``, its ``origin``, ``similarity`` and ``license_path``.
 
-    Every comment block, paragraph and sentence of the whole text that holds a cue is compared with the templates, and
-    so is a licence file (``LICENSE``, ``COPYING`` and the like) as a whole. The widest passage that matches decides;
-    ties go to the greater similarity, then the first licence and path by name. The origin is then ``own``. Other files
-    have the licence of the nearest licence file in their folder or above, as ``inherited``, or else nulls and ``none``.
+    A text that holds a cue is compared with the templates as a whole, and so is every comment block, paragraph,
+    sentence and window of 2 to 13 words that holds one. The widest passage that matches decides; ties go to the
+    greater similarity, then the first licence and path by name. The origin is then ``own``. Other files have the
+    licence of the nearest licence file (``LICENSE``, ``COPYING`` and the like) in their folder or above, as
+    ``inherited``, or else nulls and ``none``.
     A licence file that matches nothing is ``NOASSERTION``, and keeps those further up from applying.
 
     Null and empty texts state no licence, and a file with a null path inherits none. Repeated rows each get a row.
@@ -134,17 +187,19 @@ def scan_licenses(
         raise ValueError(f"no cue is in a template of {', '.join(sorted(unreachable))}")
     path, lowered, is_license_file = F.col("path"), F.col("lowered"), F.col("is_license_file")
     files = files.select("doc_id", "path", "text", path.rlike(_LICENSE_FILE).alias("is_license_file"))
+    sentences = F.array_distinct(F.filter(F.split(lowered, _WRAPPED_SENTENCE_BREAK), partial(_has_cue, cues)))
     files = evaluated(files, lowered=F.lower("text")).select(
         F.monotonically_increasing_id().alias("file"),
         "doc_id",
         "path",
         "is_license_file",
         F.regexp_extract_all(path, F.lit("(?<![^/])([^/]++)/")).alias("folder"),
-        F.when(_has_cue(cues, lowered), _passages(lowered, is_license_file, cues)).alias("passages"),
+        F.when(_has_cue(cues, lowered), _passages(lowered, cues)).alias("passages"),
+        F.when(_has_cue(cues, lowered), sentences).alias("sentences"),
     )
     files = stage(files)
-    own = _own_licenses(files, templates, min_similarity)
-    files = files.drop("passages").join(own, "file", "left")
+    own = _own_licenses(files, templates, cues, min_similarity)
+    files = files.drop("passages", "sentences").join(own, "file", "left")
     files = stage(files.withColumn("license", F.coalesce("license", F.when(is_license_file, UNRECOGNISED))))
 
     has_own, inherited = F.col("license").isNotNull(), F.col("best")

@@ -4,19 +4,22 @@ import math
 import textwrap
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
-from scorefold.llm.license_templates import CUES, RESERVED, UNRECOGNISED, standard_templates
+from scorefold.llm.license_templates import CUES, RESERVED, UNRECOGNISED, full_texts, standard_templates
 from scorefold.llm.licenses import scan_licenses, template_similarities
 from scorefold.operators.relational import small_table
 from tests.llm.support import ODD_TEXTS, prose, records, with_clashes
 
 SCHEMA = "doc_id long, path string, text string"
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def longest_wording(license_id):
-    wordings = (" ".join(wording.split()) for name, wording in standard_templates() if name == license_id)
+    excerpts = (template for template in standard_templates() if template[0] == license_id)
+    wordings = (" ".join(wording.split()) for name, wording in excerpts if wording != full_texts().get(name))
     return max(wordings, key=len)
 
 
@@ -61,6 +64,38 @@ def test_own_and_inherited_licences(spark, many_partitions):
     assert outcomes == {path: TREE[path][1:] if path in TREE else (None, "none", None) for _, path, _ in rows}
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system has no licence files")
+def test_real_licence_files_match_as_a_whole(spark):
+    names = {"Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0"}
+    names |= {name: f"{name}.0" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    rows = []
+    for name in names:
+        text = (SYSTEM_LICENSES / name).read_text()
+        terms = text.partition("END OF TERMS AND CONDITIONS")[0]
+        tree = {"LICENSE": text, "cut/COPYING": terms, "cut/main.c": "int m;", "docs/terms.txt": terms}
+        rows += [(None, f"{name}/{path}", content) for path, content in tree.items()]
+    found = records(scan_licenses(small_table(spark, rows, SCHEMA)))
+    assert {row["path"]: row["license"] for row in found} == {path: names[path.split("/")[0]] for _, path, _ in rows}
+    assert min(row["similarity"] for row in found) > 0.8
+
+
+def test_notices_among_other_words(spark):
+    # These notices and their holders are made up for the test.
+    notices = {
+        "Copyright (c) 2020 Acme Inc, licensed under the MIT License.": "MIT",
+        "All rights reserved. Acme Inc wrote this tool in 2020 and offers it under the ISC License to you.": "ISC",
+        "# Widget parser by Acme Inc and friends, released under the Apache\n# License, Version 2.0 in May 2020 at the "
+        "yearly widget fair": "Apache-2.0",
+        "Photos by Acme Studio from the summer fair, licensed under CC BY-NC-SA 4.0 since 2020.": "CC-BY-NC-SA-4.0",
+        "Copyright (c) 2020 Acme Widget Holdings Inc and its many partners, all rights reserved.": RESERVED,
+        "Copyright (c) 2020 Acme Inc, this work is licensed under the Frobnitz License.": None,
+        "Acme Widget Holdings Inc shipped its old parser under the Apache License, Version 1.1 back in 2001.": None,
+        "Our lawyers spent a week comparing the MIT License against several alternatives.": None,
+    }
+    found = records(scan_licenses(small_table(spark, [(at, None, text) for at, text in enumerate(notices)], SCHEMA)))
+    assert {row["doc_id"]: row["license"] for row in found} == dict(enumerate(notices.values()))
+
+
 def test_a_licence_at_the_root_reaches_every_file_with_a_path(spark):
     rows = [(1, "LICENSE", "The Unlicense"), (2, "top.c", ""), (3, "/x/y.c", ""), (4, None, "")]
     found = records(scan_licenses(small_table(spark, rows, SCHEMA)))
