@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scorefold.operators.hierarchy import attach_hierarchy, is_open, spell_covers
 from scorefold.operators.panel import Grid, restrict_to_grid, with_submit_status
 from scorefold.operators.payout import member_population
-from scorefold.operators.relational import lookup, sums
+from scorefold.operators.relational import lookup, spread_by_key, sums
 from scorefold.schemas import GROUP_KEY, MEASURES
 
 _NETWORK = ["edition", "pcn_cd"]
@@ -36,22 +36,34 @@ def edition_members(grid: Grid, networks: DataFrame, spells: DataFrame) -> DataF
     return lookup(active.groupBy(*_NETWORK, "gp_cd").agg(F.count("*").alias("spells")), networks, _NETWORK, "inner")
 
 
+def _contributions(grid: Grid, measures: DataFrame, members: DataFrame, depth: int) -> DataFrame:
+    """What each practice adds to its networks in the editions that cover a period. Rows multiply after the join."""
+    listings = (F.col("spells") * F.col("places")).alias("listings")
+    listed = members.groupBy("gp_cd", "pcn_cd").agg(F.collect_list(F.struct("edition", listings)).alias("listed"))
+    periods, period = grid.period_array(), F.col("ach_date")
+    last_place = F.least(F.array_position(periods, period).cast("int") + (depth - 1), F.size(periods))
+    counted = restrict_to_grid(grid, measures).withColumn("last_edition", F.get(periods, last_place - 1))
+    counted = counted.join(listed.hint("merge"), "gp_cd").select("*", F.inline("listed"))
+    counted = counted.where(F.col("edition").between(period, F.col("last_edition")))
+    return counted.select("edition", *GROUP_KEY, *((F.col(name) * F.col("listings")).alias(name) for name in MEASURES))
+
+
 def edition_panels(
     grid: Grid, measures: DataFrame, networks: DataFrame, members: DataFrame, patient_lists: DataFrame, depth: int
 ) -> DataFrame:
-    """Each edition's dense panel of its latest ``depth`` periods, under its own membership and with its populations."""
-    periods = grid.period_array()
-    later = F.slice(periods, F.array_position(periods, F.col("ach_date")).cast("int"), depth)
-    counted = restrict_to_grid(grid, measures).withColumn("edition", F.explode(later))
-    counted = counted.join(members, ["edition", "gp_cd"])
-    listings = F.col("spells") * F.col("places")
-    contributions = counted.select("edition", *GROUP_KEY, *((F.col(name) * listings).alias(name) for name in MEASURES))
-
-    earlier = F.slice(F.reverse(F.filter(periods, lambda period: period <= F.col("edition"))), 1, depth)
-    cells = networks.select(*_NETWORK, F.explode(earlier).alias("ach_date"))
-    cells = cells.withColumn("ind_cd", F.explode(F.map_values(grid.indicator_map())))
-    panels = contributions.unionByName(cells, allowMissingColumns=True).groupBy("edition", *GROUP_KEY)
+    """Each edition's dense panel of its latest ``depth`` periods, under its own membership and with its populations.
 
+    The measures and networks are counted to size the tasks, so pass stored ones.
+    """
     populations = member_population(members, patient_lists).groupBy(*_NETWORK)
     populations = populations.agg(F.sum(F.col("pats") * F.col("spells")).alias("pcn_list"))
-    return with_submit_status(panels.agg(*sums(*MEASURES))).join(populations, _NETWORK, "left")
+
+    earlier = F.slice(F.reverse(F.filter(grid.period_array(), lambda period: period <= F.col("edition"))), 1, depth)
+    cells = networks.join(populations.hint("merge"), _NETWORK, "left")
+    cells = cells.select(*_NETWORK, "pcn_list", F.explode(earlier).alias("ach_date"))
+    cells = cells.withColumn("ind_cd", F.explode(F.map_values(grid.indicator_map())))
+
+    parts = _contributions(grid, measures, members, depth).unionByName(cells, allowMissingColumns=True)
+    row_count = depth * (measures.count() + networks.count() * len(grid.indicators))
+    panels = spread_by_key(parts, GROUP_KEY, row_count).groupBy("edition", *GROUP_KEY)
+    return with_submit_status(panels.agg(*sums(*MEASURES), F.max("pcn_list").alias("pcn_list")))

@@ -21,7 +21,7 @@ def backfill_report_history(spark: SparkSession, input_dir: str, settings: Setti
     """
     report = Report.open(spark, input_dir, settings).summed()
     scheme, grid, read = report.scheme, report.grid, report.read
-    networks = editions.edition_networks(grid, read("care_networks"), read("area_lookup"))
+    networks = stage(editions.edition_networks(grid, read("care_networks"), read("area_lookup")))
     members = stage(editions.edition_members(grid, networks, read("practice_spells")))
     panels = editions.edition_panels(grid, report.measures, networks, members, read("patient_lists"), scheme.lag_count)
     panels = stage(panels)
