@@ -1,11 +1,15 @@
 """What a task holds must not grow with the input, even in a session with Spark's default settings."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from scorefold.operators import editions, forecast, relational
+from scorefold.plans import loading
 from scorefold.plans.report import Report
-from tests.support.example import EXAMPLE
-from tests.support.files import write_inputs
+from tests.support.example import EXAMPLE, submissions
+from tests.support.files import delivery, extract_zip, write_inputs
+
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @pytest.fixture
@@ -23,3 +27,36 @@ def test_editions_are_summed_and_lagged_in_tasks_of_bounded_size(spark, settings
     assert stored.count() == 40
     assert panels.rdd.getNumPartitions() >= 20
     assert forecast.impute_editions(stored, report.scheme).rdd.getNumPartitions() >= 20
+
+
+@pytest.fixture
+def two_years(tmp_path):
+    """An input folder with one period of a closed year, and four of the open one that are also delivered again."""
+    feed = [*submissions("PA", [(90, 200)], [20230331]), *EXAMPLE["submission_feed"]]
+    archives = [delivery(1, extract_zip(EXAMPLE["submission_feed"]))]
+    return write_inputs(tmp_path, **EXAMPLE | {"submission_feed": feed, "feed_archives": archives})
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        loading.append_extract,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_feed_is_stored_without_a_sort(spark, settings, two_years, configure, monkeypatch, job):
+    configure({OPEN_FILES: "0", "spark.sql.parquet.compression.codec": "zstd"})
+    spark.conf.unset(OPEN_FILES)
+    seen, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        if "tables/feed" in path:
+            conf = writer._df.sparkSession.conf
+            holds_all_periods = int(conf.get(OPEN_FILES)) > len(settings.scheme.periods)
+            seen.append((holds_all_periods, conf.get("spark.sql.parquet.compression.codec")))
+            assert spark.conf.get(OPEN_FILES, None) is None
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    job(spark, two_years, settings)
+    assert set(seen) == {(True, "zstd")}
