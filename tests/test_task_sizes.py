@@ -41,6 +41,7 @@ def two_years(tmp_path):
     "job",
     [
         loading.append_extract,
+        loading.load_feed,
     ],
     ids=lambda job: job.__name__,
 )
