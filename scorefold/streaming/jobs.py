@@ -25,7 +25,7 @@ from scorefold.sources.folders import temporary_stages
 from scorefold.sources.incremental import WITHDRAWN, AppendTable, KeyedTable
 from scorefold.sources.inputs import Inputs
 from scorefold.sources.warehouse import FeedTable
-from scorefold.streaming.runner import catch_up, for_each_batch
+from scorefold.streaming.runner import append_to_files, for_each_batch
 
 
 def _open(
@@ -52,8 +52,7 @@ def stream_feed_load(spark: SparkSession, input_dir: str, settings: Settings = D
     """Load arriving extract files into ``live_feed``. Spark's file sink commits each batch exactly once."""
     report, raw = _open(spark, input_dir, settings)
     table = FeedTable(report.warehouse, report.scheme, "live_feed")
-    writer = table.laid_out(_on_rows(report, raw).feed).writeStream.partitionBy(*table.PARTITIONS)
-    catch_up(report.warehouse, "live_feed", writer.format("parquet").option("path", table.path))
+    append_to_files(report.warehouse, "live_feed", table.laid_out(_on_rows(report, raw).feed), table.PARTITIONS)
     return table.read()
 
 

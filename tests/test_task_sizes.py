@@ -2,10 +2,12 @@
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from scorefold.operators import editions, forecast, relational
 from scorefold.plans import loading
 from scorefold.plans.report import Report
+from scorefold.streaming import jobs as streams
 from tests.support.example import EXAMPLE, submissions
 from tests.support.files import delivery, extract_zip, write_inputs
 
@@ -61,3 +63,17 @@ def test_feed_is_stored_without_a_sort(spark, settings, two_years, configure, mo
     monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
     job(spark, two_years, settings)
     assert set(seen) == {(True, "zstd")}
+
+
+def test_streamed_feed_is_stored_without_a_sort(spark, settings, two_years, configure, monkeypatch):
+    configure({OPEN_FILES: "0"})
+    spark.conf.unset(OPEN_FILES)
+    seen, wait = [], StreamingQuery.awaitTermination
+
+    def wait_and_note(query):
+        wait(query)
+        seen.append(int(spark.conf.get(OPEN_FILES)) > len(settings.scheme.periods))
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", wait_and_note)
+    assert streams.stream_feed_load(spark, two_years, settings).count() == 16
+    assert (seen, spark.conf.get(OPEN_FILES, None)) == ([True], None)
