@@ -14,11 +14,12 @@ from scorefold.functions.fiscal import days_after, fiscal_year_label
 from scorefold.functions.parsing import strict_date, yn_to_number
 from scorefold.operators.feed import SCORED_TYPES, is_accepted, is_automatic, is_current, pivot_measures
 from scorefold.operators.labels import LABEL_KEY
-from scorefold.operators.relational import broadcast_if_small, join_null_safe
+from scorefold.operators.relational import broadcast_if_small, spread_by_key
 from scorefold.sources.folders import stage
 
 KEPT_OUTCOMES = ("kept", "kept_without_value")
 VALUE_KEY = ("ach_date", "org_code", "ind_code", "field_name")
+_SUBMISSION_KEY = ("ach_date", "org_code", "ind_code", "submit_date", "submit_time")
 
 # 2**14 registers give a standard error below 1 percent.
 _DISTINCT_SKETCH_BITS = 14
@@ -57,11 +58,14 @@ def unseen_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
     A repeat has the period and submit date of its first copy, so only stored rows that share these with an arrived row
     are compared. Dates are free text and are hashed into buckets, which bounds the list that is broadcast.
+    Repeats are too rare to be worth looking for before the shuffle.
     """
     day = F.pmod(F.hash("submit_date"), _DAY_BUCKETS).alias("day_bucket")
     touched = F.broadcast(arrived.select("ach_date", day).distinct())
-    comparable = stored.select("*", day).join(touched, touched.columns, "left_semi").hint("merge")
-    return join_null_safe(arrived.distinct(), comparable, arrived.columns, "left_anti")
+    comparable = stored.select("*", day).join(touched, touched.columns, "left_semi").select(*arrived.columns)
+    copies = arrived.withColumn("is_new", F.lit(True)).unionByName(comparable.withColumn("is_new", F.lit(False)))
+    rows = spread_by_key(copies, _SUBMISSION_KEY, copies.count()).groupBy(*arrived.columns)
+    return rows.agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
 
 
 def _accepted_versions(feed: DataFrame, system_user: str) -> DataFrame:

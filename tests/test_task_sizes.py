@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import StreamingQuery
 
-from scorefold.operators import editions, forecast, relational
+from scorefold.operators import editions, forecast, intake, relational
 from scorefold.plans import loading
 from scorefold.plans.report import Report
 from scorefold.streaming import jobs as streams
 from tests.support.example import EXAMPLE, submissions
-from tests.support.files import delivery, extract_zip, write_inputs
+from tests.support.files import delivery, extract_zip, feed_row, write_inputs
+from tests.support.rows import assert_same_rows
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -77,3 +78,12 @@ def test_streamed_feed_is_stored_without_a_sort(spark, settings, two_years, conf
     monkeypatch.setattr(StreamingQuery, "awaitTermination", wait_and_note)
     assert streams.stream_feed_load(spark, two_years, settings).count() == 16
     assert (seen, spark.conf.get(OPEN_FILES, None)) == ([True], None)
+
+
+def test_repeats_are_dropped_in_tasks_of_bounded_size(spark, settings, tmp_path, two_rows_per_task):
+    rows = [feed_row(org_code=f"P{number}", submit_time=None) for number in range(20)]
+    feed = Report.open(spark, write_inputs(tmp_path, submission_feed=rows * 2), settings).feed
+    unseen = intake.unseen_rows(feed, feed.where("org_code = 'P0'"))
+    assert unseen.columns == feed.columns
+    assert_same_rows(unseen.select("org_code"), [(f"P{number}",) for number in range(1, 20)])
+    assert unseen.rdd.getNumPartitions() >= 21
