@@ -72,7 +72,8 @@ def _accepted_versions(feed: DataFrame, system_user: str) -> DataFrame:
     """Rows and amounts per value: of its newest version, and of automatic rows that are not marked as that."""
     kinds = {"current": is_current(), "leftover": ~is_current()}
     accepted = feed.where(is_accepted(system_user) & F.isnotnull("field_name"))
-    return accepted.groupBy(*VALUE_KEY).agg(
+    versions = spread_by_key(accepted.select(*VALUE_KEY, "last_submission", "amount"), VALUE_KEY, feed.count())
+    return versions.groupBy(*VALUE_KEY).agg(
         *(F.count_if(is_kind).alias(f"{kind}_rows") for kind, is_kind in kinds.items()),
         *(F.sum(F.when(is_kind, F.col("amount"))).alias(f"{kind}_amount") for kind, is_kind in kinds.items()),
     )

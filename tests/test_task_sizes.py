@@ -5,11 +5,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import StreamingQuery
 
 from scorefold.operators import editions, forecast, intake, relational
-from scorefold.plans import loading
+from scorefold.plans import feed_audit, loading
 from scorefold.plans.report import Report
 from scorefold.streaming import jobs as streams
 from tests.support.example import EXAMPLE, submissions
 from tests.support.files import delivery, extract_zip, feed_row, write_inputs
+from tests.support.plans import plan_of
 from tests.support.rows import assert_same_rows
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -87,3 +88,12 @@ def test_repeats_are_dropped_in_tasks_of_bounded_size(spark, settings, tmp_path,
     assert unseen.columns == feed.columns
     assert_same_rows(unseen.select("org_code"), [(f"P{number}",) for number in range(1, 20)])
     assert unseen.rdd.getNumPartitions() >= 21
+
+
+def test_versions_are_counted_in_tasks_of_bounded_size(spark, tmp_path, two_rows_per_task):
+    versions = [{}, {"submit_user_id": "cro-processor", "last_submission": None, "raw_value": "7"}]
+    rows = [feed_row(org_code=f"P{number}", **version) for number in range(20) for version in versions]
+    doubled = feed_audit.double_counted_submissions(spark, write_inputs(tmp_path, submission_feed=rows))
+    assert "Aggregate" not in plan_of(doubled).partition("Exchange")[2]
+    assert_same_rows(doubled.drop(*intake.VALUE_KEY), [(1, 1, 10.0, 7.0)] * 20)
+    assert doubled.rdd.getNumPartitions() >= 20
