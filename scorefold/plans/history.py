@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from scorefold.functions.fiscal import fiscal_year_label
 from scorefold.operators import editions, forecast, payout
 from scorefold.operators.relational import union_all
 from scorefold.plans import loading
-from scorefold.plans.report import Report
+from scorefold.plans.report import Performance, Report
+from scorefold.session import run_together
 from scorefold.sources.folders import stage
 
 
@@ -44,15 +47,34 @@ def _freeze(report: Report, after: int, year_end: int) -> None:
     first_periods = (first for first in report.scheme.periods[::12] if after < first <= year_end)
     years = (fiscal_year_label(F.lit(first), start_month) for first in first_periods)
     terms = report.store(_closed_table(year_end, "terms"), report.read("scheme_years").where(F.col("fy").isin(*years)))
+    copy_feed = partial(report.store, _closed_table(year_end, "feed"), closing.feed.where(period > after))
+    performance, _ = run_together(report.spark, closing.performance, copy_feed)
     tables = {
-        "fact_performance": closing.performance().fact_on_yearly_terms(terms).where(period > after),
-        "feed": closing.feed.where(period > after),
+        "fact_performance": performance.fact_on_yearly_terms(terms).where(period > after),
         "organisation": closing.organisation,
         "unit_population": closing.unit_population,
     }
     report.warehouse.replace_all({_closed_table(year_end, name): rows for name, rows in tables.items()})
 
 
+def _close_year(report: Report, year_end: int) -> list[int]:
+    """Freeze and close a year unless that has been done, and return the ends of all closed years."""
+    feed = loading.stored_feed(report)
+    last_closed = max(feed.closed_year_ends(), default=0)
+    if year_end > last_closed:
+        _freeze(report, last_closed, year_end)
+        feed.close_year(year_end)
+    return feed.closed_year_ends()
+
+
+def _performance_after(report: Report, year_end: int) -> Performance:
+    """A performance that covers the periods after a year end. Earlier ones are read only if the trend needs them."""
+    later = report.given(feed=report.feed.where(F.col("ach_date") > year_end)).summed()
+    if len(later.grid.periods) < report.scheme.lag_count:
+        return report.performance()
+    return later.performance(later.listed_grid([period for period in report.scheme.periods if period > year_end]))
+
+
 def year_end_rollover(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, *, year_end: int | None = None
 ) -> DataFrame:
@@ -68,14 +90,10 @@ def year_end_rollover(
     year_end = year_end or settings.scheme.cutoff
     opened = Report.on_inputs(spark, input_dir, settings)
     report = Report(opened.read, opened.warehouse, opened.scheme.after_closing([year_end]))
-    feed = loading.stored_feed(report)
-    last_closed = max(feed.closed_year_ends(), default=0)
-    if year_end > last_closed:
-        _freeze(report, last_closed, year_end)
-        feed.close_year(year_end)
+    year_ends, _ = run_together(spark, partial(_close_year, report, year_end), lambda: report.delivered)
 
-    year_ends, restated = feed.closed_year_ends(), report.given(feed=loading.refresh_feed(report))
-    fact = restated.performance().fact_on_yearly_terms(report.read("scheme_years"))
+    restated = report.given(feed=loading.refresh_feed(report))
+    fact = _performance_after(restated, year_ends[-1]).fact_on_yearly_terms(report.read("scheme_years"))
     open_year = report.store("open_year_performance", fact.where(F.col("ach_date") > year_ends[-1]))
     closed = union_all(report.warehouse.read(_closed_table(end, "fact_performance")) for end in year_ends)
     return closed.withColumn("year_status", F.lit("closed")).union(open_year.withColumn("year_status", F.lit("open")))

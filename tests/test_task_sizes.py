@@ -5,10 +5,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import StreamingQuery
 
 from scorefold.operators import editions, forecast, intake, relational
-from scorefold.plans import feed_audit, loading
+from scorefold.plans import feed_audit, history, loading
 from scorefold.plans.report import Report
 from scorefold.streaming import jobs as streams
-from tests.support.example import EXAMPLE, submissions
+from tests.support.example import EXAMPLE, PERIODS, submissions
 from tests.support.files import delivery, extract_zip, feed_row, write_inputs
 from tests.support.plans import plan_of
 from tests.support.rows import assert_same_rows
@@ -97,3 +97,15 @@ def test_versions_are_counted_in_tasks_of_bounded_size(spark, tmp_path, two_rows
     assert "Aggregate" not in plan_of(doubled).partition("Exchange")[2]
     assert_same_rows(doubled.drop(*intake.VALUE_KEY), [(1, 1, 10.0, 7.0)] * 20)
     assert doubled.rdd.getNumPartitions() >= 20
+
+
+def test_rollover_sums_each_period_once(spark, settings, two_years, monkeypatch):
+    periods, summed = [], Report.summed
+
+    def sum_and_note(report):
+        periods.extend(summed(report).grid.periods)
+        return report
+
+    monkeypatch.setattr(Report, "summed", sum_and_note)
+    fact = history.year_end_rollover(spark, two_years, settings)
+    assert periods == sorted(row.ach_date for row in fact.where("pcn_cd = 'A'").collect()) == [20230331, *PERIODS]
