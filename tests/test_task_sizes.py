@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import StreamingQuery
 
 from scorefold.operators import editions, forecast, intake, relational
-from scorefold.plans import feed_audit, history, loading
+from scorefold.plans import feed_audit, history, loading, publishing
 from scorefold.plans.report import Report
 from scorefold.streaming import jobs as streams
 from tests.support.example import EXAMPLE, PERIODS, submissions
@@ -45,6 +45,7 @@ def two_years(tmp_path):
     "job",
     [
         loading.append_extract,
+        publishing.delivery_gate,
         loading.load_feed,
     ],
     ids=lambda job: job.__name__,
