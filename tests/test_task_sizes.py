@@ -47,6 +47,7 @@ def two_years(tmp_path):
         loading.append_extract,
         publishing.delivery_gate,
         loading.load_feed,
+        publishing.monthly_report_update,
     ],
     ids=lambda job: job.__name__,
 )
