@@ -49,6 +49,7 @@ def two_years(tmp_path):
         loading.load_feed,
         publishing.monthly_report_update,
         loading.refresh_current_year,
+        streams.stream_archive_refresh,
     ],
     ids=lambda job: job.__name__,
 )
