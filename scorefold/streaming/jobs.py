@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scorefold.config import DEFAULTS, Settings
 from scorefold.operators import feed, intake, panel, payout, quality, sessions
-from scorefold.operators.relational import first_per_key
+from scorefold.operators.relational import first_per_key, spread_by_key
 from scorefold.plans.loading import stored_feed
 from scorefold.plans.report import Report
 from scorefold.schemas import FEED, GROUP_KEY, UNIT_KEY
@@ -171,5 +171,6 @@ def stream_archive_refresh(spark: SparkSession, input_dir: str, settings: Settin
     """
     report, archives = _open(spark, input_dir, settings, "feed_archives")
     table, restated = run_together(spark, lambda: stored_feed(report), lambda: _unpack_arrivals(report, archives))
-    cells = table.refresh_after_cutoff(restated).groupBy("ach_date", "org_code", "ind_code")
+    stored, keys = table.refresh_after_cutoff(restated), ["ach_date", "org_code", "ind_code"]
+    cells = spread_by_key(stored.select(*keys, "amount"), keys, stored.count()).groupBy(*keys)
     return cells.agg(F.count("*").alias("row_count"), F.sum("amount").alias("amount_total"))

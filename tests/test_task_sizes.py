@@ -103,6 +103,18 @@ def test_versions_are_counted_in_tasks_of_bounded_size(spark, tmp_path, two_rows
     assert doubled.rdd.getNumPartitions() >= 20
 
 
+def test_refreshed_feed_is_totalled_in_tasks_of_bounded_size(spark, settings, tmp_path, two_rows_per_task):
+    codes = [f"P{number}" for number in range(20)]
+    archives = [delivery(1, extract_zip([feed_row(org_code=code, raw_value="3") for code in codes * 2]))]
+    closed = [feed_row(ach_date=20230331, org_code=code, raw_value="*") for code in ("P0", None)]
+    inputs = write_inputs(tmp_path, submission_feed=closed, feed_archives=archives)
+    totals = streams.stream_archive_refresh(spark, inputs, settings)
+    assert "Aggregate" not in plan_of(totals).partition("Exchange")[2]
+    expected = [(20230331, "P0", 1, None), (20230331, None, 1, None), *((20231031, code, 2, 6.0) for code in codes)]
+    assert_same_rows(totals.drop("ind_code"), expected)
+    assert totals.rdd.getNumPartitions() >= 21
+
+
 def test_rollover_sums_each_period_once(spark, settings, two_years, monkeypatch):
     periods, summed = [], Report.summed
 
