@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from scorefold.operators.relational import small_table
 from scorefold.plans.loading import import_named_tables, load_untyped_lookups, read_csv_extracts
+from scorefold.sources import csv_splits
 from scorefold.sources.csv_files import CsvFiles, csv_scan_inferred, csv_scan_typed
 from scorefold.sources.exports import csv_export
 from tests.support.files import extract_text, feed_row
@@ -91,6 +92,22 @@ def test_a_jumble_of_quotes_is_read_like_the_standard_library(spark, folder, con
     assert_same_rows(files.by_heading({"a": "a", "b": "b"}), expected)
 
 
+def test_text_of_a_large_file_is_passed_on_packed(spark, folder, configure, monkeypatch):
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    staged, stage = [], csv_splits.stage
+
+    def stage_and_note(rows):
+        staged.append(stage(rows))
+        return staged[-1]
+
+    monkeypatch.setattr(csv_splits, "stage", stage_and_note)
+    rows = [{"n": str(number), "note": 'a "long" note,\nin many lines ' * 20} for number in range(3_000)]
+    text = extract_text(rows, ("n", "note"), "\n")
+    files = CsvFiles(spark, folder(text), large_file_bytes=100)
+    assert_same_rows(files.by_heading({"n": "n", "note": "note"}), [row.values() for row in rows])
+    assert staged[0].agg(F.sum(F.length("text"))).first()[0] < len(text) / 5
+
+
 def test_unpacked_extracts_get_the_types_of_the_feed(spark, folder):
     path = folder(extract_text([feed_row(raw_value="Y"), feed_row(ach_date="soon", raw_value="*", ind_code="other")]))
     rows = read_csv_extracts(spark, path).select("ach_date", "ind_code", "amount")
