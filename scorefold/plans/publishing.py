@@ -20,7 +20,7 @@ from scorefold.plans import loading
 from scorefold.plans.acceptance import DeliveryError, delivery_faults, file_verdicts
 from scorefold.plans.report import Report
 from scorefold.schemas import REPORT_LOOKUPS
-from scorefold.session import run_for_each, run_together
+from scorefold.session import in_session, run_for_each, run_together, small_task_session
 from scorefold.sources.exports import read_export, store_and_export
 from scorefold.sources.folders import stage
 from scorefold.sources.warehouse import FeedTable
@@ -95,9 +95,9 @@ def publish_performance_report(spark: SparkSession, input_dir: str, settings: Se
     def den_total(rows: DataFrame) -> Column:
         return (F.sum("den") if "den" in rows.columns else F.lit(None).cast("double")).alias("den_total")
 
-    report = Report.open(spark, input_dir, settings).summed()
+    report = Report.open(small_task_session(spark), input_dir, settings).summed()
     report.organisation = stage(report.organisation)
-    return _describe(publish_performance(report), den_total)
+    return in_session(spark, _describe(publish_performance(report), den_total))
 
 
 def publish_quality_report(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -107,7 +107,8 @@ def publish_quality_report(spark: SparkSession, input_dir: str, settings: Settin
         has_flags = set(FLAGS) <= set(rows.columns)
         return (F.count_if(F.greatest(*FLAGS)) if has_flags else F.lit(None).cast("long")).alias("flagged_rows")
 
-    return _describe(publish_quality(Report.open(spark, input_dir, settings).summed_for_quality()), flagged_rows)
+    report = Report.open(small_task_session(spark), input_dir, settings).summed_for_quality()
+    return in_session(spark, _describe(publish_quality(report), flagged_rows))
 
 
 def _store_register(report: Report) -> None:
@@ -161,6 +162,8 @@ def _check_delivery(report: Report) -> str:
 
 def _run_stages(report: Report, names: Iterable[str], started: float) -> None:
     for name in names:
+        # Loading holds no rows, and smaller tasks would only give the feed more files.
+        report = report if name == "feed" else report.in_small_tasks()
         _STAGES[name](report)
         _record_stage(report, name, time.monotonic() - started)
         started = time.monotonic()

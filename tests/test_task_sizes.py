@@ -1,10 +1,12 @@
 """What a task holds must not grow with the input, even in a session with Spark's default settings."""
 
+from random import Random
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import StreamingQuery
 
-from scorefold.operators import editions, forecast, intake, relational
+from scorefold.operators import editions, forecast, intake, panel, relational
 from scorefold.plans import feed_audit, history, loading, publishing
 from scorefold.plans.report import Report
 from scorefold.streaming import jobs as streams
@@ -115,6 +117,50 @@ def test_refreshed_feed_is_totalled_in_tasks_of_bounded_size(spark, settings, tm
     assert totals.rdd.getNumPartitions() >= 21
 
 
+def test_grid_is_expanded_in_tasks_of_bounded_size(spark, warehouse, two_rows_per_task):
+    codes = [None, "P0", *(f"P{number}" for number in range(20))]
+    practices = relational.small_table(spark, [(code,) for code in codes], "gp_cd string").coalesce(1)
+    cells = panel.scaffold(panel.Grid((20230930, 20231031), {"N1": "I1"}), warehouse.replace("practices", practices))
+    assert_same_rows(cells, [(code, period, "N1", "I1") for code in codes for period in (20230930, 20231031)])
+    assert max(cells.rdd.glom().map(len).collect()) == 2
+
+
+@pytest.fixture
+def large_feed(tmp_path, configure):
+    """An input folder with a feed of 40 MB, which the session would read and sum in a single task."""
+    configure({"spark.sql.files.minPartitionNum": "1", "spark.sql.shuffle.partitions": "1"})
+    # The practice codes are made up for the test, long and random so that they do not pack.
+    closed = [feed_row(ach_date=20230331, org_code=Random(seed).randbytes(1_000).hex()) for seed in range(20_000)]
+    archives = [delivery(1, extract_zip(EXAMPLE["submission_feed"]))]
+    return write_inputs(tmp_path, **EXAMPLE | {"submission_feed": closed, "feed_archives": archives})
+
+
+def test_raw_feed_is_summed_in_tasks_of_bounded_size(spark, settings, large_feed, configure):
+    configure({"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"})
+    report = Report.open(spark, large_feed, settings).summed()
+    assert report.feed.rdd.getNumPartitions() >= 3
+    assert len(report.measures.inputFiles()) >= 3
+    assert report.measures.count() == 20_000
+    assert report.feed.sparkSession is report.measures.sparkSession is spark
+
+
+def test_monthly_update_sums_in_tasks_of_bounded_size(spark, settings, warehouse, large_feed):
+    options = spark.conf.getAll
+    fact = publishing.monthly_report_update(spark, large_feed, settings)
+    measures = warehouse.read("unit_measures")
+    assert (measures.where("ach_date = 20230331").count(), measures.count()) == (20_000, 20_007)
+    assert len(measures.inputFiles()) >= 3
+    assert Report.open(spark, large_feed, settings).on_stored_feed().feed.rdd.getNumPartitions() >= 3
+    assert fact.sparkSession is spark and spark.conf.getAll == options
+
+
+def test_deliveries_are_not_unpacked_again_for_small_tasks(spark, settings, two_years):
+    report = Report.on_inputs(spark, two_years, settings)
+    archives, workbooks = report.delivered, report.register_edition
+    bounded = report.in_small_tasks()
+    assert bounded.delivered is archives and bounded.register_edition is workbooks
+
+
 def test_rollover_sums_each_period_once(spark, settings, two_years, monkeypatch):
     periods, summed = [], Report.summed
 
